@@ -34,6 +34,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_lengths(left)[:, None] + (squared_lengths(right) - 2 * left @ right.T)
 
 
+def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row-by-row squared distances, summed in index order to match `squared_distance` to the bit."""
+    return np.square(left - right).cumsum(axis=1)[:, -1]
+
+
 @dataclass(frozen=True)
 class Cells:
     """Cells numbered by the rows of `centres`. A vector belongs to the cell of its nearest centre."""

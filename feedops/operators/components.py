@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedops import settings
 from feedops.functions.vectors import to_matrix
-from feedops.operators.cells import ROUNDING, CellBounds, Cells, squared_lengths
+from feedops.operators.cells import ROUNDING, CellBounds, Cells, paired_distances, squared_lengths
 from feedops.operators.keyed import lookup
 from feedops.operators.tiles import match_tiles, strips
 from feedops.session import materialize
@@ -114,7 +114,7 @@ def _spanning_links(queries: pa.Table, items: pa.Table, squared_radius: float) -
         query += strip.start
         apart = roots[of_query[query]] != roots[of_item[item]]
         query, item = query[apart], item[apart]
-        linked = np.square(probes[query] - points[item]).sum(axis=1) <= squared_radius
+        linked = paired_distances(probes[query], points[item]) <= squared_radius
         roots = _join(roots, of_query[query[linked]], of_item[item[linked]])
     joined = roots != np.arange(len(nodes))
     return pa.table({"node": nodes[joined], "other": nodes[roots[joined]]})

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from feedops import settings
 from feedops.functions.vectors import to_matrix
-from feedops.operators.cells import ROUNDING, CellBounds, Cells, squared_lengths
+from feedops.operators.cells import ROUNDING, CellBounds, Cells, paired_distances, squared_lengths
 from feedops.operators.keyed import top_per_key
 from feedops.operators.tiles import best_pairs, match_tiles, strips
 from feedops.session import materialize
@@ -145,7 +145,7 @@ class _Search:
             limit = np.minimum(limit + margin[strip], np.finfo(np.float64).max)
             query, item = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(points))
             query += strip.start
-            distance = np.square(probes[query] - points[item]).sum(axis=1)
+            distance = paired_distances(probes[query], points[item])
             best = best_pairs(query, item, distance, k[query])
             found.append((query[best], item[best], distance[best]))
 

@@ -40,7 +40,8 @@ def valid_at(moment: str) -> str:
 
 
 def squared_distance(left: str, right: str) -> str:
-    return f"pow(array_distance({left}::DOUBLE[32], {right}::DOUBLE[32]), 2)"
+    terms = (f"pow({left}[{axis}]::DOUBLE - {right}[{axis}], 2)" for axis in range(1, 33))
+    return f"({' + '.join(terms)})"
 
 
 def character_pairs(text: str) -> str:

@@ -6,6 +6,7 @@ import pytest
 from feedops import settings
 from feedops.session import build_session
 from feedops.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import configured
 
 
@@ -30,6 +31,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -26,5 +26,15 @@ def test_on_sample_tables(spark, data_root, name):
 
 
 @every_query
-def test_on_the_paths_for_large_data(spark, data_root, as_if_large, name):
-    check(spark, name, data_root / "sf0.001")
+def test_on_awkward_tables(spark, awkward, name):
+    check(spark, name, awkward)
+
+
+@every_query
+def test_on_the_paths_for_large_data(spark, awkward, as_if_large, name):
+    check(spark, name, awkward)
+
+
+@every_query
+def test_on_empty_tables(spark, empty, name):
+    check(spark, name, empty)
