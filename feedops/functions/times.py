@@ -92,7 +92,7 @@ def utc_midnight(day: ColumnOrName) -> Column:
 
 
 def within_tokyo_days(instant: ColumnOrName, first: date, last: date) -> Column:
-    """Whether an instant lies in a span of Tokyo days, as a range that Parquet scans can skip by."""
+    """Whether an instant lies in a span of Tokyo days, as a range that scans can skip by."""
     start, end = (datetime.combine(day, time(), TOKYO) for day in (first, last + timedelta(days=1)))
     return (column(instant) >= start) & (column(instant) < end)
 

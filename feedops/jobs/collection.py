@@ -1,18 +1,20 @@
 """Batch jobs that maintain the collection and the vectors behind it."""
 
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import materialize, observed
 from feedops.models.projection import Projection
 from feedops.models.topic_cells import train_topic_cells
 from feedops.operators.vector_index import VectorIndex
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
-from feedops.session import materialize
-from feedops.sources.warehouse import LOAD, Load, Metrics, Warehouse, observed, partition_values
+from feedops.sources.tables import LOAD, Load, Metrics, partition_values
+from feedops.sources.warehouse import Warehouse
 
 
 class TextEncoder(Protocol):
@@ -56,9 +58,7 @@ def expire_articles(warehouse: Warehouse, now: datetime, days: int = DEFAULT_DAY
 
 def publish_index(warehouse: Warehouse, collection: DataFrame) -> str:
     """Build and save an index for approximate search, and return its folder."""
-    folder = warehouse.new_model_folder("vector_index")
-    VectorIndex.build(as_items(collection)).save(folder)
-    return folder
+    return warehouse.save_model("vector_index", VectorIndex.build(as_items(collection)).save)
 
 
 def partition_by_topic(warehouse: Warehouse, collection: DataFrame, cells: int = 32) -> Metrics:
@@ -75,8 +75,7 @@ def compress_vectors(warehouse: Warehouse, collection: DataFrame) -> str:
     """Write `news_vectors_reduced`, and return the folder of the projection to use on queries."""
     articles = materialize(collection)
     projection = Projection.train(articles, "embedding")
-    folder = warehouse.new_model_folder("projection")
-    projection.save(warehouse.spark, folder)
+    folder = warehouse.save_model("projection", partial(projection.save, warehouse.spark))
     projected = articles.withColumn("projected", projection.apply("embedding"))
     reduced = projected.select("url", "title", "published_epoch", "projected.*")
     reduced, totals = observed(reduced, mean_residual=F.avg("residual"))

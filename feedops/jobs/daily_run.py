@@ -1,9 +1,9 @@
 """The scheduled run: users, weather and news side by side, then the reports that need them.
 
-Every step resumes from its own saved progress, so after a failure the run is simply started again.
+Every task resumes from its own saved progress, so after a failure the run is simply started again.
 """
 
-from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import in_parallel
 from feedops.jobs.recommendations import recommend_for_history
 from feedops.jobs.users import publish_locations
 from feedops.jobs.weather import refresh_daily_stats
 from feedops.models.search_model import SearchModel
-from feedops.session import in_parallel
 from feedops.sources.dataset import Dataset
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.news import import_news, ingest_news, update_collection
-from feedops.streaming.users import run_user_flow
+from feedops.streaming.users import run_user_flow, stored_history
 from feedops.streaming.weather import import_weather, ingest_weather
 
+# The methods of `DailyRun` that can also be started one by one, in an order that works.
+TASKS = ("locations", "users", "weather", "news", "vectors", "daily_stats", "recommendations")
+
 # The tables of a run, each with an array of the values that its summary counts distinctly.
 _COUNTED_VALUES = {
     "locations": "array(name)",
@@ -36,59 +39,78 @@ _COUNTED_VALUES = {
 }
 
 
-def run_all(warehouse: Warehouse, inputs: Dataset, landing: str, now: datetime) -> None:
-    """Bring all tables up to date with `inputs` and with the user drops in `landing`."""
-    publish_locations(warehouse, inputs.read("locations"))
-    in_parallel(
-        warehouse.spark,
-        lambda: run_user_flow(warehouse, landing, now),
-        lambda: _update_weather(warehouse, inputs),
-        lambda: _index_news(warehouse, inputs, _update_news(warehouse, inputs)["num_inserted_rows"]),
-    )
-    history = warehouse.read("users_anonymized")
-    model = SearchModel(warehouse.read("news_vectors"), inputs.read("term_vectors"))
-    in_parallel(
-        warehouse.spark,
-        lambda: refresh_daily_stats(warehouse, warehouse.read("weather"), history, now),
-        lambda: recommend_for_history(warehouse, history, model, now),
-    )
-
-
-def table_summary(warehouse: Warehouse) -> DataFrame:
-    """For each table of a run, its rows and its distinct places, users or urls."""
-
-    def summary(name: str, values: str) -> DataFrame:
-        return (
-            warehouse.read(name)
-            .select(F.posexplode_outer(F.expr(values)).alias("index", "value"))
-            .agg(
-                F.lit(name).alias("table_name"),
-                F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("row_count"),
-                F.count_distinct("value").alias("distinct_count"),
-            )
+@dataclass(frozen=True)
+class DailyRun:
+    """Brings a warehouse up to date with `inputs` and with the user drops in `landing`."""
+
+    warehouse: Warehouse
+    inputs: Dataset
+    landing: str
+    now: datetime
+
+    def run(self) -> None:
+        """Run all tasks. One that fails keeps those that read its tables from starting."""
+        spark = self.warehouse.spark
+        self.locations()
+        in_parallel(spark, self.users, self.weather, lambda: self.vectors(self.news()))
+        in_parallel(spark, self.daily_stats, self.recommendations)
+
+    def locations(self) -> None:
+        publish_locations(self.warehouse, self.inputs.read("locations"))
+
+    def users(self) -> None:
+        run_user_flow(self.warehouse, self.landing, self.now)
+
+    def weather(self) -> None:
+        if self.inputs.has("weather"):
+            import_weather(self.warehouse, self.inputs.read("weather"))
+        ingest_weather(self.warehouse, self.inputs.stream("weather_responses"))
+
+    def news(self) -> int:
+        """Merge the new responses and return the number of inserted rows."""
+        if self.inputs.has("news"):
+            import_news(self.warehouse, self.inputs.read("news"))
+        merged = ingest_news(self.warehouse, self.inputs.stream("news_responses"))
+        return merged["num_inserted_rows"]
+
+    def vectors(self, num_inserted_rows: int = 0) -> None:
+        """Index the new articles, and report how many more they were than the merge announced.
+
+        This runs even if nothing was inserted: an earlier run may have stopped between the two.
+        """
+        news = self.warehouse.table(schemas.NEWS).stream()
+        followed = update_collection(self.warehouse, news, self.inputs.read("title_vectors"))
+        backlog = followed.total() - num_inserted_rows
+        self.warehouse.report(
+            "index_news", {"num_inserted_rows": num_inserted_rows, "backlog_rows": backlog}
         )
 
-    return reduce(DataFrame.union, (summary(*table) for table in _COUNTED_VALUES.items()))
+    def daily_stats(self) -> None:
+        weather = self.warehouse.table(schemas.WEATHER).read()
+        refresh_daily_stats(self.warehouse, weather, stored_history(self.warehouse), self.now)
 
+    def recommendations(self) -> None:
+        collection = self.warehouse.table(schemas.NEWS_VECTORS).read()
+        model = SearchModel(collection, self.inputs.read("term_vectors"))
+        recommend_for_history(self.warehouse, stored_history(self.warehouse), model, self.now)
 
-def _update_weather(warehouse: Warehouse, inputs: Dataset) -> Counter:
-    if inputs.has("weather"):
-        import_weather(warehouse, inputs.read("weather"))
-    return ingest_weather(warehouse, inputs.stream("weather_responses"))
 
+def table_summary(warehouse: Warehouse) -> DataFrame:
+    """For each table of a run, its rows and its distinct places, users or urls."""
 
-def _update_news(warehouse: Warehouse, inputs: Dataset) -> Counter:
-    if inputs.has("news"):
-        import_news(warehouse, inputs.read("news"))
-    return ingest_news(warehouse, inputs.stream("news_responses"))
-
-
-def _index_news(warehouse: Warehouse, inputs: Dataset, num_inserted_rows: int) -> None:
-    """Index the new articles, and report how that compares with what the merge announced.
-
-    This runs even if nothing was inserted: an earlier run may have stopped between the two steps.
-    """
-    news = warehouse.table(schemas.NEWS).stream()
-    followed = update_collection(warehouse, news, inputs.read("title_vectors")).total()
-    backlog = followed - num_inserted_rows
-    warehouse.report("index_news", {"num_inserted_rows": num_inserted_rows, "backlog_rows": backlog})
+    def values_of(name: str, values: str) -> DataFrame:
+        listed = F.posexplode_outer(F.expr(values)).alias("index", "value")
+        rows = warehouse.read(name).select(F.lit(name).alias("table_name"), listed)
+        return rows.fillna({"index": 0})
+
+    # One row that counts for nothing keeps an empty table in the result.
+    names = F.explode(F.lit(list(_COUNTED_VALUES))).alias("table_name")
+    return (
+        reduce(DataFrame.union, (values_of(*table) for table in _COUNTED_VALUES.items()))
+        .unionByName(warehouse.spark.range(1).select(names), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("index") == 0).alias("row_count"),
+            F.count_distinct("value").alias("distinct_count"),
+        )
+    )

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import observed
 from feedops.models.search_model import SearchModel
 from feedops.plans.query_vectors import profile_query
 from feedops.plans.served_reports import daily_user_sketches, migrated_results
 from feedops.sources.result_json import served_hits
-from feedops.sources.warehouse import Metrics, Warehouse, observed
+from feedops.sources.tables import Metrics
+from feedops.sources.warehouse import Warehouse
+
+SEARCH_MODEL = "search"
 
 
 def publish_search_model(warehouse: Warehouse, model: SearchModel) -> str:
     """Save a new snapshot of the search model and return its folder."""
-    folder = warehouse.new_model_folder("search")
-    model.save(folder)
-    return folder
+    return warehouse.save_model(SEARCH_MODEL, model.save)
 
 
 def recommend_for_history(
@@ -50,9 +52,8 @@ def migrate_served_results(warehouse: Warehouse, served: DataFrame) -> Metrics:
 
 
 def store_reach_sketches(warehouse: Warehouse, served: DataFrame) -> Metrics:
-    """Write the days that `served` covers to `title_reach_sketches`; other days stay as they are."""
+    """Write the days that `served` covers to `title_reach_sketches`, leaving the others."""
     table = warehouse.table(schemas.TITLE_REACH_SKETCHES)
     sketches = table.clustered(daily_user_sketches(served_hits(served)))
-    sketches, totals = observed(sketches, sketches=F.count("*"))
-    table.replace_partitions(sketches)
-    return warehouse.report("store_reach_sketches", totals.get)
+    written = table.replace_partitions(sketches)
+    return warehouse.report("store_reach_sketches", {"sketches": written})

@@ -1,4 +1,8 @@
-"""Jobs that train a model on the data before a cutoff, store it, and score the data after it."""
+"""Jobs that train a model on the data before a cutoff, store it, and score the data after it.
+
+Scoring uses the stored model. A freshly fitted one still holds its session, which cannot be sent
+to a task.
+"""
 
 from datetime import datetime
 
@@ -7,19 +11,19 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize, observed
 from feedops.functions.times import in_utc
 from feedops.functions.vectors import cosine, is_usable
 from feedops.models import deletion_risk, temperature
 from feedops.models.title_encoder import TitleEncoder
-from feedops.session import materialize
-from feedops.sources.warehouse import Metrics, Warehouse, observed
+from feedops.sources.tables import Metrics
+from feedops.sources.warehouse import Warehouse
 
 
 def publish_title_encoder(warehouse: Warehouse, title_vectors: DataFrame) -> TitleEncoder:
     """Train an encoder on the usable title vectors, save it, and return the saved model."""
     examples = title_vectors.filter(is_usable("embedding")).withColumnRenamed("title", "text")
-    folder = warehouse.new_model_folder("title_encoder")
-    TitleEncoder.train(examples).save(folder)
+    folder = warehouse.save_model("title_encoder", TitleEncoder.train(examples).save)
     return TitleEncoder.load(warehouse.spark, folder)
 
 
@@ -37,7 +41,8 @@ def train_title_encoder(
     encoder = publish_title_encoder(warehouse, titles.filter(is_training))
 
     held_out = titles.filter(~is_training)
-    predictions = encoder.encode(held_out.withColumnRenamed("title", "text")).toDF("title", "predicted")
+    texts = held_out.withColumnRenamed("title", "text")
+    predictions = encoder.encode(texts).toDF("title", "predicted")
     scored, totals = observed(
         held_out.join(predictions, "title").withColumn("cosine", cosine("predicted", "embedding")),
         mean_cosine=F.avg("cosine"),
@@ -51,8 +56,7 @@ def train_temperature_model(warehouse: Warehouse, weather: DataFrame, cutoff: da
     """Learn from readings before `cutoff`, and write `temperature_forecasts` for the rest."""
     examples = materialize(temperature.forecast_examples(weather))
     is_past = F.col("timestamp") < in_utc(cutoff)
-    folder = warehouse.new_model_folder("temperature")
-    temperature.train(examples.filter(is_past)).save(folder)
+    folder = warehouse.save_model("temperature", temperature.train(examples.filter(is_past)).save)
     forecasts, totals = observed(
         temperature.predict(LinearRegressionModel.load(folder), examples.filter(~is_past)),
         mean_absolute_error=F.avg(F.abs(F.col("predicted") - F.col("actual"))),
@@ -64,8 +68,7 @@ def train_temperature_model(warehouse: Warehouse, weather: DataFrame, cutoff: da
 
 def train_deletion_model(warehouse: Warehouse, changes: DataFrame, cutoff: datetime) -> Metrics:
     """Learn from changes up to `cutoff`, and write `deletion_risks` for the users at that time."""
-    folder = warehouse.new_model_folder("deletion_risk")
-    deletion_risk.train(changes, cutoff).save(folder)
+    folder = warehouse.save_model("deletion_risk", deletion_risk.train(changes, cutoff).save)
     model = LogisticRegressionModel.load(folder)
     scored = deletion_risk.score(model, deletion_risk.users_at(changes, cutoff))
     users = warehouse.publish("deletion_risks", scored)

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import counted, in_parallel
+from feedops.operators.keyed import lookup
 from feedops.plans.synthetic_users import synthetic_users
 from feedops.plans.user_changes import applicable_changes
 from feedops.plans.user_history import compacted_log, deleted_ids, purged
 from feedops.plans.user_quality import with_rejection_reason
+from feedops.sources.tables import LOAD, Load, Metrics, partition_values
 from feedops.sources.user_drops import write_drop
-from feedops.sources.warehouse import Load, Metrics, Warehouse
+from feedops.sources.warehouse import Warehouse
+
+DEFAULT_USERS = 10
 
 
 def publish_locations(warehouse: Warehouse, locations: DataFrame) -> Metrics:
@@ -21,7 +26,7 @@ def publish_locations(warehouse: Warehouse, locations: DataFrame) -> Metrics:
 
 
 def create_users(
-    entries: DataFrame, locations: DataFrame, landing: str, now: datetime, n: int = 10
+    entries: DataFrame, locations: DataFrame, landing: str, now: datetime, n: int = DEFAULT_USERS
 ) -> str:
     """Land `n` synthetic users as a new drop of INSERT events, and return the drop's path."""
     return write_drop(synthetic_users(entries, locations, n, now), landing, now)
@@ -31,11 +36,12 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> Metrics:
     """Split a raw log into `users_cdc_quarantine`, with a reason, and `users_cdc_accepted`."""
     judged = with_rejection_reason(raw)
     rejected, accepted = judged.filter("reason IS NOT NULL"), judged.filter("reason IS NULL")
-    metrics = {
-        "quarantined_rows": warehouse.publish("users_cdc_quarantine", rejected),
-        "accepted_rows": warehouse.publish("users_cdc_accepted", accepted.drop("reason")),
-    }
-    return warehouse.report("quarantine", metrics)
+    held, passed = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.publish("users_cdc_quarantine", rejected),
+        lambda: warehouse.publish("users_cdc_accepted", accepted.drop("reason")),
+    )
+    return warehouse.report("quarantine", {"quarantined_rows": held, "accepted_rows": passed})
 
 
 def compact_log(warehouse: Warehouse, raw: DataFrame, horizon: datetime) -> Metrics:
@@ -59,13 +65,17 @@ def retain_raw_log(warehouse: Warehouse, raw: DataFrame) -> Metrics:
 
 
 def erase_deleted_users(warehouse: Warehouse) -> Metrics:
-    """Purge the names and birth dates of deleted users from `users_cdc_retained`."""
+    """Purge the names and birth dates of deleted users from `users_cdc_retained`.
+
+    Only the partitions that still hold such details are rewritten. The metrics count all erased
+    ids and rows, including those of earlier calls.
+    """
     table = warehouse.table(schemas.USERS_CDC_RETAINED)
 
     def apply(load: Load) -> Metrics:
-        rows = table.stage(load, purged(table.read(), deleted_ids(table.read())))
-        table.replace_partitions(rows)
-        totals = [F.count_distinct("id").alias("erased_ids"), F.count("*").alias("erased_rows")]
-        return rows.filter("erased").agg(*totals).first().asDict()
+        ids, id_count = counted(deleted_ids(table.read()))
+        due = partition_values(lookup(table.read().filter("NOT erased"), ids, ["id"], "semi"), LOAD)
+        table.rewrite(load, purged(table.read_for_rewrite(load, F.col(LOAD).isin(due)), ids))
+        return {"erased_ids": id_count, "erased_rows": table.read().filter("erased").count()}
 
     return warehouse.apply_next_load("erase_deleted_users", apply)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from feedops import schemas
 from feedops.functions.times import in_utc, tokyo_day, within_tokyo_days
 from feedops.plans.weather_merge import upsert_any_change
-from feedops.plans.weather_stats import daily_report, daily_report_history
-from feedops.sources.warehouse import Metrics, Warehouse, observed
+from feedops.plans.weather_stats import daily_report, daily_report_history, dated_hours
+from feedops.sources.tables import Load, Metrics, partition_values
+from feedops.sources.warehouse import Warehouse
+from feedops.sources.weather_feed import hourly_rows
 
 
 def refresh_daily_stats(
@@ -30,15 +32,26 @@ def backfill_daily_stats(
         weather = weather.filter(within_tokyo_days("timestamp", min(days), max(days)))
         weather = weather.filter(tokyo_day("timestamp").isin(*days))
     report = table.clustered(daily_report_history(weather, changes))
-    report, totals = observed(report, written_rows=F.count("*"))
-    table.replace_partitions(report, including=days)
-    return warehouse.report("backfill_daily_stats", totals.get)
+    written = table.replace_partitions(report, including=days)
+    return warehouse.report("backfill_daily_stats", {"written_rows": written})
 
 
 def revise_weather(warehouse: Warehouse, weather: DataFrame, responses: DataFrame) -> Metrics:
-    """Write `weather_revised`: a copy of `weather` that takes every change from the responses."""
+    """Upsert responses into `weather_revised`, a copy of `weather` that takes every change.
+
+    The first call starts the copy from `weather`. Later calls rewrite, and count, only the days
+    that their responses cover.
+    """
+    table = warehouse.table(schemas.WEATHER_REVISED)
     actions = ("inserted", "updated", "kept")
     counters = {f"{action}_rows": F.count_if(F.col("action") == action) for action in actions}
-    revised, totals = observed(upsert_any_change(weather, responses), **counters)
-    warehouse.publish("weather_revised", revised)
-    return warehouse.report("revise_weather", totals.get)
+
+    def covered_days() -> DataFrame:
+        return table.read_partitions(partition_values(dated_hours(hourly_rows(responses)), "date"))
+
+    def apply(load: Load) -> Metrics:
+        stored = weather if table.was_empty(load) else covered_days()
+        revised = dated_hours(upsert_any_change(stored, responses))
+        return table.rewrite(load, table.clustered(revised), **counters)
+
+    return warehouse.apply_next_load("revise_weather", apply)

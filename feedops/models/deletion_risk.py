@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.times import DAY_MICROS, in_utc, micros_between
 from feedops.plans.user_changes import USER_LOG
-from feedops.session import materialize
 
 HORIZON = timedelta(days=28)
 
@@ -25,7 +25,8 @@ def users_at(changes: DataFrame, cutoff: datetime) -> DataFrame:
     """The users that existed at `cutoff`: features as of then, and whether they then `deleted`."""
     cutoff = in_utc(cutoff)
     moment = F.col("timestamp")
-    state = F.struct(USER_LOG.is_delete.alias("is_delete"), "date_of_birth", "gender", "news_category", moment)
+    details = ["timestamp", "date_of_birth", "gender", "news_category"]
+    state = F.struct(USER_LOG.is_delete.alias("is_delete"), *details)
     age = cutoff.year - F.year("state.date_of_birth")
     plausible_age = F.when(age.between(*_PLAUSIBLE_AGES), age)
     idle_days = micros_between("state.timestamp", F.lit(cutoff)) / DAY_MICROS

@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame
 from feedops.functions.vectors import from_matrix
 
 # The inputs that transformer exports take, and the attribute of a tokenized text behind each.
-_MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+_MODEL_INPUTS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedops.functions.columns import ColumnOrName
 from feedops.functions.vectors import DIMENSIONS, from_matrix, mean_vector, to_matrix
-from feedops.operators.cells import squared_lengths
+from feedops.operators.distances import squared_lengths
 from feedops.sources.files import SharedPath
 
 
@@ -43,7 +43,7 @@ class Projection:
         SharedPath(spark, f"{folder}/projection.json").create_text(json.dumps(stored))
 
     def apply(self, vector: ColumnOrName) -> Column:
-        """A struct of the `reduced` coordinates and the `residual`, the squared length they lose."""
+        """A struct of the `reduced` coordinates and the `residual` squared length they lose."""
 
         @F.arrow_udf("reduced array<double>, residual double")
         def project(vectors: pa.Array) -> pa.Array:

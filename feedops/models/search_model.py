@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from feedops import schemas
+from feedops.execution import in_parallel, materialize
 from feedops.functions.columns import ColumnOrName, column
 from feedops.operators.keyed import lookup
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
 from feedops.plans.query_vectors import vectors_of, with_query_ids
 from feedops.plans.search import DEFAULT_HITS
-from feedops.session import materialize
 from feedops.sources.files import SharedPath
 from feedops.sources.result_json import format_hits
 
@@ -38,10 +38,16 @@ class SearchModel:
 
     def save(self, folder: str) -> None:
         """Write a snapshot to a new folder. The defaults come last, so a partial one won't load."""
-        self.collection.write.parquet(f"{folder}/collection")
-        self.term_vectors.write.parquet(f"{folder}/terms")
+        spark = self.collection.sparkSession
+        # Sorted files let the recency filter of a search skip the older articles.
+        by_age = self.collection.sortWithinPartitions("published_epoch")
+        in_parallel(
+            spark,
+            lambda: by_age.write.parquet(f"{folder}/collection"),
+            lambda: self.term_vectors.write.parquet(f"{folder}/terms"),
+        )
         defaults = json.dumps({"n": self.n, "n_days_ago": self.n_days_ago})
-        SharedPath(self.collection.sparkSession, f"{folder}/defaults.json").create_text(defaults)
+        SharedPath(spark, f"{folder}/defaults.json").create_text(defaults)
 
     def answer(
         self,
@@ -83,11 +89,8 @@ def _formatted(hits: DataFrame) -> DataFrame:
         F.timestamp_seconds("published_epoch").alias("published_at"),
         "distance",
     )
-    return (
-        hits.groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-        .select("query_id", format_hits("hits").alias("result"), F.col("hits.url").alias("hit_urls"))
-    )
+    lists = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    return lists.withColumns({"result": format_hits("hits"), "hit_urls": F.col("hits.url")})
 
 
 def _query_text(rows: DataFrame, query: Column) -> Column:

@@ -27,7 +27,10 @@ def forecast_examples(weather: DataFrame) -> DataFrame:
     """
     lag = F.col("lag")
     target = F.timestamp_micros(F.unix_micros("timestamp") + lag * HOUR_MICROS)
-    lagged = [F.max(F.when(lag == h, F.col("temperature_2m"))).alias(f"lag_{h}") for h in (0, *_LAGS)]
+    lagged = [
+        F.max(F.when(lag == hours, F.col("temperature_2m"))).alias(f"lag_{hours}")
+        for hours in (0, *_LAGS)
+    ]
     return (
         readings(weather)
         .withColumn("lag", F.explode(F.lit([0, *_LAGS])))
@@ -84,7 +87,8 @@ def _features() -> list[Column]:
         _reading(24) - _reading(27),
         _reading(48) - _reading(51),
     ]
-    return waves + [F.when(F.abs(change) <= _MAX_CHANGE, change).otherwise(0.0) for change in changes]
+    plausible = [F.when(F.abs(change) <= _MAX_CHANGE, change).otherwise(0.0) for change in changes]
+    return waves + plausible
 
 
 def _as_vectors(examples: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from feedops.functions.columns import evaluated_once
 from feedops.functions.text import character_grams
-from feedops.functions.vectors import DIMENSIONS, mean_vector, squared_length, sum_vector, unit_length
+from feedops.functions.vectors import (
+    DIMENSIONS,
+    mean_vector,
+    squared_length,
+    sum_vector,
+    unit_length,
+)
 from feedops.operators.keyed import lookup
 
 _SCHEMA = "gram string, offset array<double>"
@@ -36,11 +42,10 @@ class TitleEncoder:
     def train(cls, examples: DataFrame) -> "TitleEncoder":
         """Learn from rows of `text` and usable `embedding`, which are read twice."""
         mean = F.lit([x or 0.0 for x in examples.agg(mean_vector("embedding")).first()[0]])
-        deviations = examples.select(
-            "text", evaluated_once(F.zip_with("embedding", mean, lambda x, m: x - m)).alias("deviation")
-        )
+        deviation = evaluated_once(F.zip_with("embedding", mean, lambda x, m: x - m))
         totals = (
-            deviations.withColumn("spread", squared_length("deviation"))
+            examples.select("text", deviation.alias("deviation"))
+            .withColumn("spread", squared_length("deviation"))
             .select("deviation", "spread", F.explode(_grams("text")).alias("gram"))
             .groupBy("gram")
             .agg(

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.vectors import mean_vector, squared_distance
 from feedops.operators.cells import Cells
-from feedops.session import materialize
 
 _FIRST_ITERATIONS = 15
 

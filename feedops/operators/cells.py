@@ -12,36 +12,20 @@ from pyspark.sql import functions as F
 
 from feedops.functions.columns import ColumnOrName
 from feedops.functions.vectors import to_matrix
+from feedops.operators.distances import ROUNDING, squared_distances, squared_lengths
 from feedops.operators.tiles import strips
 
 # Bounds the centres, which are collected and sent to every task.
 MAX_CELLS = 16_384
 
-# Relative margin for the rounding errors of distances that are derived from dot products.
-ROUNDING = 1e-10
-
 _ANGLE_ROUNDING = 1e-6
 _SAMPLED_ROWS_PER_CELL = 100
 _SAMPLE_ITERATIONS = 6
 
 
-def squared_lengths(points: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", points, points)
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All squared distances by one matrix product, exact up to `ROUNDING`."""
-    return squared_lengths(left)[:, None] + (squared_lengths(right) - 2 * left @ right.T)
-
-
-def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row-by-row squared distances, summed in index order to match `squared_distance` to the bit."""
-    return np.square(left - right).cumsum(axis=1)[:, -1]
-
-
 @dataclass(frozen=True)
 class Cells:
-    """Cells numbered by the rows of `centres`. A vector belongs to the cell of its nearest centre."""
+    """Cells numbered by the rows of `centres`. A vector belongs to its nearest centre."""
 
     centres: np.ndarray
 
@@ -61,7 +45,8 @@ class Cells:
     def from_sample(cls, rows: DataFrame, row_count: int, count: int) -> "Cells":
         """Learn rough cells quickly, for uses in which their quality affects only the speed."""
         fraction = min(_SAMPLED_ROWS_PER_CELL * min(count, MAX_CELLS) / row_count, 1.0)
-        return cls.train(rows.sample(fraction=fraction, seed=0), count, _SAMPLE_ITERATIONS, "random")
+        sample = rows.sample(fraction=fraction, seed=0)
+        return cls.train(sample, count, _SAMPLE_ITERATIONS, "random")
 
     def cell_of(self, vector: ColumnOrName) -> Column:
         @F.arrow_udf("int")
@@ -84,8 +69,8 @@ class Cells:
         return rows.withColumn("_placement", place("vector")).select(*rows.columns, "_placement.*")
 
     def _nearest(self, points: np.ndarray) -> np.ndarray:
-        distances = (squared_distances(points[strip], self.centres) for strip in strips(len(points)))
-        return np.concatenate([part.argmin(axis=1) for part in distances])
+        parts = (squared_distances(points[strip], self.centres) for strip in strips(len(points)))
+        return np.concatenate([distances.argmin(axis=1) for distances in parts])
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import settings
+from feedops.execution import Counted, counted, materialize
 from feedops.functions.vectors import to_matrix
-from feedops.operators.cells import ROUNDING, CellBounds, Cells, paired_distances, squared_lengths
+from feedops.operators.cells import CellBounds, Cells
+from feedops.operators.distances import Screen, paired_distances
 from feedops.operators.keyed import lookup
-from feedops.operators.tiles import match_tiles, strips
-from feedops.session import materialize
+from feedops.operators.tiles import match_all, match_groups, strips
 
 _EDGES = "node bigint, other bigint"
 
@@ -34,16 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor in expectation (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
     Contractions", 2018), and a graph that fits one task takes one pass.
     """
-    merges = []
-    edges = edges.distinct()
-    while not merges or not edges.isEmpty():
+    merges, edges, edge_count = [], edges.distinct(), None
+    while edge_count != 0:
         draw = F.lit(len(merges))
         drawn = edges.select("node", "other", F.xxhash64("node", draw), F.xxhash64("other", draw))
         stars = materialize(drawn.mapInArrow(_contract_locally, _EDGES))
         leader = F.min_by("other", F.xxhash64("other", draw)).alias("component")
         merges.append(materialize(stars.groupBy("node").agg(leader)))
         edges = _renamed(_renamed(stars, "node", merges[-1]), "other", merges[-1])
-        edges = materialize(edges.filter("node != other").distinct())
+        edges, edge_count = counted(edges.filter("node != other").distinct())
 
     labels = merges.pop()
     while merges:
@@ -51,32 +51,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def links_within(nodes: DataFrame, squared_radius: float) -> DataFrame:
+def links_within(nodes: Counted, squared_radius: float) -> DataFrame:
     """Edges that connect exactly the nodes (`node`, `vector`) that chains of near pairs connect.
 
-    A tile returns a spanning forest and not its pairs, so dense clusters yield few edges. `nodes`
-    is read several times and should be materialized.
+    A tile returns a spanning forest and not its pairs, so dense clusters yield few edges.
     """
-    queries = nodes.select(F.col("node").alias("query_id"), "vector")
-    items = nodes.select(F.col("node").alias("item_id"), "vector")
+    queries = nodes.rows.select(F.col("node").alias("query_id"), "vector")
+    items = nodes.rows.select(F.col("node").alias("item_id"), "vector")
 
-    def link_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
+    def link(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _spanning_links(query_block, item_block, squared_radius)
 
-    node_count = nodes.count()
-    tiles = node_count / settings.TILE_ROWS.get(nodes.sparkSession)
+    tiles = nodes.size / settings.TILE_ROWS.get(items.sparkSession)
     if tiles <= _MAX_UNPRUNED_TILES:
-        return match_tiles(queries, items, link_tile, _EDGES)
+        return match_all(Counted(queries, nodes.size), Counted(items, nodes.size), link, _EDGES)
 
-    cells = Cells.from_sample(items, node_count, math.ceil(tiles * _CELLS_PER_TILE))
+    cells = Cells.from_sample(items, nodes.size, math.ceil(tiles * _CELLS_PER_TILE))
     items = materialize(cells.with_placement(items))
     reach = CellBounds.measure(cells, items).cells_within("vector", F.lit(float(squared_radius)))
     # Links are symmetric, so a pair of cells is searched from the lower one only.
     onward = F.filter("reach", lambda cell: cell >= F.col("cell"))
-    visits = materialize(items.withColumn("reach", reach)).select(
-        F.col("item_id").alias("query_id"), "vector", F.explode(onward).alias("cell")
+    visits = items.withColumn("reach", reach).select(
+        F.col("item_id").alias("query_id"), "vector", onward.alias("cell")
     )
-    return match_tiles(visits, items, link_tile, _EDGES, on=["cell"])
+    return match_groups(materialize(visits), items, ["cell"], link, _EDGES)
 
 
 def _renamed(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -103,15 +101,9 @@ def _spanning_links(queries: pa.Table, items: pa.Table, squared_radius: float) -
     nodes, numbers = np.unique(ends, return_inverse=True)
     of_query, of_item = np.split(numbers, [len(probes)])
 
-    probe_lengths, point_lengths = squared_lengths(probes), squared_lengths(points)
-    padded = np.column_stack([probes, probe_lengths, np.ones(len(probes))])
-    weights = np.vstack([-2 * points.T, np.ones(len(points)), point_lengths])
-    limit = squared_radius + ROUNDING * (probe_lengths.max() + point_lengths.max())
-
-    roots = np.arange(len(nodes))
+    screen, roots = Screen(probes, points), np.arange(len(nodes))
     for strip in strips(len(probes)):
-        query, item = np.divmod(np.flatnonzero(padded[strip] @ weights <= limit), len(points))
-        query += strip.start
+        query, item = screen.shortlist(strip, squared_radius)
         apart = roots[of_query[query]] != roots[of_item[item]]
         query, item = query[apart], item[apart]
         linked = paired_distances(probes[query], points[item]) <= squared_radius

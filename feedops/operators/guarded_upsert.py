@@ -85,15 +85,15 @@ class GuardedUpsert:
         )
 
     def _slices(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
-        """One row per key and slice, with its ordered `offers` and the row it has at its `start`."""
+        """One row per key and slice, with its ordered `offers` and the row at its `start`."""
         slice_rows = min(settings.SLICE_ROWS.get(offers.sparkSession), _MAX_SLICE_OFFERS)
-        timeline = Timeline.fit(offers, self.keys, self.order, slice_rows)
+        timeline = Timeline.fit(offers, self.keys, self.order, slice_rows=slice_rows)
         columns = [*self.keys, F.struct(*self.measures).alias("row")]
         both = stored.select(*columns).unionByName(
             offers.select(*columns, *self.order), allowMissingColumns=True
         )
         slices = (
-            timeline.with_slice(timeline.cluster(both))
+            timeline.cluster(both.withColumn(SLICE, F.lit(UNSLICED)))
             .groupBy(*self.keys, SLICE)
             .agg(F.sort_array(F.collect_list(F.struct(*self.order, "row"))).alias("offers"))
         )

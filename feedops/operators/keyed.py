@@ -65,20 +65,27 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int) -> bool:
 
 
 def split_by_batch(
-    stored: DataFrame, batch: DataFrame, key: str, batch_rows: int
+    stored: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split a large table into the rows that may share a key with a batch, and the rest.
 
-    If the hashes of the batch's `batch_rows` keys fit a broadcast, the table is split while it is
-    scanned, so that only the first part needs a shuffle. Otherwise the first part is all of it.
+    If the hashes of the batch's keys fit a broadcast, the table is split while it is scanned, so
+    that only the first part needs a shuffle. Otherwise the first part is all of it. The batch is
+    counted unless `batch_rows` is given.
     """
-    if not fits_broadcast(batch, batch_rows * _HASH_BYTES) or stored.isEmpty():
-        return stored, stored.limit(0)
+    whole = stored, stored.limit(0)
+    if stored.isEmpty():
+        return whole
+    batch_rows = batch.count() if batch_rows is None else batch_rows
+    if not fits_broadcast(batch, batch_rows * _HASH_BYTES):
+        return whole
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")).distinct())
     in_batch = F.xxhash64(key) == F.col("_hash")
     return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
 
 
-def rows_near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_near_batch(
+    stored: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None
+) -> DataFrame:
     """The first part of `split_by_batch`: all that a join of `stored` with the batch needs."""
-    return stored if stored.isEmpty() else split_by_batch(stored, batch, key, batch.count())[0]
+    return split_by_batch(stored, batch, key, batch_rows)[0]

@@ -1,13 +1,15 @@
 """Exact k-nearest-neighbor join by squared Euclidean distance, with per-query filters.
 
-While one side is at most a few dozen tiles, every query meets every item of its group and the cost
-is linear in the larger side. Beyond that the items are divided into cells. Each query searches its
-own cell first, and then only the cells that could hold something nearer than what it found.
+While the queries, or the items of a group, are at most a few dozen tiles, every query meets every
+item of its group and the cost is linear in the larger side. Beyond that the items are divided into
+cells. Each query searches its own cell first, and then only the cells that could hold something
+nearer than what it found.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from feedops import settings
+from feedops.execution import Counted, counted_together, materialize, observed
 from feedops.functions.vectors import to_matrix
-from feedops.operators.cells import ROUNDING, CellBounds, Cells, paired_distances, squared_lengths
+from feedops.operators.cells import CellBounds, Cells
+from feedops.operators.distances import Screen, paired_distances
 from feedops.operators.keyed import top_per_key
-from feedops.operators.tiles import best_pairs, match_tiles, strips
-from feedops.session import materialize
+from feedops.operators.tiles import Kernel, best_pairs, match_all, match_groups, strips
 
 # Below this many tiles on the smaller side, ruling cells out costs more than it saves.
-_MAX_UNPRUNED_TILES = 48
+_MAX_UNPRUNED_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -57,40 +60,42 @@ def nearest(
 ) -> DataFrame:
     """The `k` nearest items of every query, ties going to the lower `item_id`.
 
-    `queries` has `query_id` and `vector`; `items` has `item_id` and `vector`. Vectors are finite
-    and of one length. Candidates agree with the query in the integer columns `on` and meet every
-    condition in `where`. A query may have several rows that differ only in `on`, to search several
-    groups as one. The result has `query_id`, `rank`, `item_id`, `distance` and the `carry` columns
-    of the item. Turn `prune` off if the groups are cells of vector space already.
+    `queries` has a unique `query_id` and a `vector`; `items` has `item_id` and `vector`. Vectors
+    are finite and of one length. Candidates agree with the query in the integer columns `on`,
+    where a query may list several values in an array, and meet every condition in `where`. The
+    result has `query_id`, `rank`, `item_id`, `distance` and the `carry` columns of the item. Turn
+    `prune` off if the groups are cells of vector space already.
     """
-    query_columns = dict.fromkeys(["query_id", "vector", *on, *(c.query_column for c in where)])
-    item_columns = dict.fromkeys(["item_id", "vector", *on, *carry, *(c.item_column for c in where)])
-    queries = queries.select(*query_columns, F.lit(k).cast("int").alias("k")).filter("k > 0")
-    queries, items = materialize(queries), materialize(items.select(*item_columns))
-    query_count, max_k = queries.agg(F.count("*"), F.max("k")).first()
-    search = _Search(tuple(where), tuple(carry), max_k or 1)
-
-    tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
-    large = _MAX_UNPRUNED_TILES * tile_rows
-    if prune and query_count > large and (item_count := items.count()) > large:
-        cells = Cells.from_sample(items, item_count, math.ceil(2 * item_count / tile_rows))
-        hits = search.through_cells(queries, items, on, cells)
+    of_query = dict.fromkeys(["query_id", "vector", *on, *(c.query_column for c in where)])
+    of_item = dict.fromkeys(["item_id", "vector", *on, *carry, *(c.item_column for c in where)])
+    queries = queries.select(*of_query, F.lit(k).cast("int").alias("k")).filter("k > 0")
+    queries, depth = observed(queries, max_k=F.max("k"))
+    asking, offered = counted_together(queries, items.select(*of_item))
+
+    fields = [*queries.select("query_id", "k").schema, *items.select("item_id", *carry).schema]
+    search = _Search(
+        kernel=lambda query_block, item_block: _search_tile(query_block, item_block, where, carry),
+        schema=StructType(fields).add("distance", DoubleType()),
+        max_k=depth.get["max_k"] or 1,
+    )
+    if prune and (cells := _cells_if_large(asking, offered, on)):
+        hits = search.through_cells(asking.rows, offered.rows, on, cells)
+    elif on:
+        hits = search.within_groups(asking.rows, offered.rows, on)
     else:
-        hits = search.within_groups(queries, items, on)
+        hits = match_all(asking, offered, search.kernel, search.schema)
     return search.ranked(hits).select("query_id", "rank", "item_id", "distance", *carry)
 
 
 @dataclass(frozen=True)
 class _Search:
-    where: tuple[Condition, ...]
-    carry: tuple[str, ...]
+    kernel: Kernel
+    schema: StructType
     max_k: int
 
     def within_groups(self, queries: DataFrame, items: DataFrame, on: Sequence[str]) -> DataFrame:
         """The best `k` hits of each query in every tile of its groups."""
-        of_query, of_item = queries.select("query_id", "k"), items.select("item_id", *self.carry)
-        schema = StructType([*of_query.schema, *of_item.schema]).add("distance", DoubleType())
-        return match_tiles(queries, items, lambda q, i: self._search_tile(q, i), schema, on)
+        return match_groups(queries, items, on, self.kernel, self.schema)
 
     def through_cells(
         self, queries: DataFrame, items: DataFrame, on: Sequence[str], cells: Cells
@@ -103,59 +108,53 @@ class _Search:
         at_home = materialize(self.ranked(self.within_groups(queries, items, groups)))
 
         radii = at_home.filter("rank = k").select("query_id", F.col("distance").alias("radius"))
-        queries = materialize(queries.join(radii, "query_id", "left").fillna({"radius": math.inf}))
-        visits = (
-            queries.withColumnRenamed("cell", "home")
-            .withColumn("cell", F.explode(bounds.cells_within("vector", "radius")))
-            .filter("cell != home")
-            .drop("home")
-        )
+        queries = queries.join(radii, "query_id", "left").fillna({"radius": math.inf})
+        elsewhere = F.array_remove(bounds.cells_within("vector", "radius"), F.col("cell"))
+        visits = materialize(queries.withColumn("cell", elsewhere))
         return at_home.drop("rank").unionByName(self.within_groups(visits, items, groups))
 
     def ranked(self, hits: DataFrame) -> DataFrame:
         top = top_per_key(hits, ["query_id"], ["distance", "item_id"], self.max_k)
         return top.filter("rank <= k")
 
-    def _search_tile(self, queries: pa.Table, items: pa.Table) -> pa.Table:
-        """Shortlist by matrix product, then decide by exactly computed distances.
-
-        Equal vectors thus get equal distances in every tile, which the tie rule depends on.
-        """
-        items = items.sort_by("item_id")
-        probes, points = to_matrix(queries["vector"]), to_matrix(items["vector"])
-        k = np.minimum(queries["k"].to_numpy(), len(points))
-        has_radius = "radius" in queries.column_names
-        radius = queries["radius"].to_numpy() if has_radius else np.full(len(probes), np.inf)
-        operands = [(condition, *condition.operands(queries, items)) for condition in self.where]
-
-        # A score is the squared distance less the squared length of the query.
-        probe_lengths, point_lengths = squared_lengths(probes), squared_lengths(points)
-        weights = np.vstack([-2 * points.T, point_lengths])
-        padded = np.column_stack([probes, np.ones(len(probes))])
-        margin = ROUNDING * (probe_lengths + point_lengths.max())
-
-        found = []
-        for strip in strips(len(probes)):
-            scores = padded[strip] @ weights
-            for condition, of_items, of_queries in operands:
-                np.putmask(scores, ~condition.holds(of_items, of_queries[strip, None]), np.inf)
-            limit = radius[strip] - probe_lengths[strip]
-            if np.isinf(limit).any():
-                limit = np.minimum(limit, _kth_smallest(scores, k[strip]))
-            limit = np.minimum(limit + margin[strip], np.finfo(np.float64).max)
-            query, item = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(points))
-            query += strip.start
-            distance = paired_distances(probes[query], points[item])
-            best = best_pairs(query, item, distance, k[query])
-            found.append((query[best], item[best], distance[best]))
-
-        query, item, distance = map(np.concatenate, zip(*found))
-        of_query = {name: queries[name].take(query) for name in ("query_id", "k")}
-        of_item = {name: items[name].take(item) for name in ("item_id", *self.carry)}
-        return pa.table({**of_query, **of_item, "distance": distance})
-
-
-def _kth_smallest(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
-    depth = k.max()
-    smallest = np.sort(np.partition(scores, depth - 1, axis=1)[:, :depth], axis=1)
-    return smallest[np.arange(len(k)), k - 1]
+
+def _cells_if_large(queries: Counted, items: Counted, on: Sequence[str]) -> Cells | None:
+    """Cells that cut the group of a typical item into half tiles, unless one side is small."""
+    tile_rows = settings.TILE_ROWS.get(items.rows.sparkSession)
+    large = _MAX_UNPRUNED_TILES * tile_rows
+    if min(queries.size, items.size) <= large:
+        return None
+    groups = items.rows.groupBy(*on).count()
+    group_size = groups.agg(F.sum(F.pow("count", 2))).first()[0] / items.size
+    if group_size <= large:
+        return None
+    return Cells.from_sample(items.rows, items.size, math.ceil(2 * group_size / tile_rows))
+
+
+def _search_tile(
+    queries: pa.Table, items: pa.Table, where: Sequence[Condition], carry: Sequence[str]
+) -> pa.Table:
+    """Shortlist by matrix product, then decide by exactly computed distances.
+
+    Equal vectors thus get equal distances in every tile, which the tie rule depends on.
+    """
+    items = items.sort_by("item_id")
+    probes, points = to_matrix(queries["vector"]), to_matrix(items["vector"])
+    k = np.minimum(queries["k"].to_numpy(), len(points))
+    has_radius = "radius" in queries.column_names
+    radius = queries["radius"].to_numpy() if has_radius else np.full(len(probes), np.inf)
+    tests = [(condition.holds, *condition.operands(queries, items)) for condition in where]
+
+    screen, found = Screen(probes, points), []
+    for strip in strips(len(probes)):
+        passed = [holds(of_items, of_queries[strip, None]) for holds, of_items, of_queries in tests]
+        allowed = reduce(np.logical_and, passed) if passed else None
+        query, item = screen.shortlist(strip, radius[strip], k[strip], allowed)
+        distance = paired_distances(probes[query], points[item])
+        best = best_pairs(query, item, distance, k[query])
+        found.append((query[best], item[best], distance[best]))
+
+    query, item, distance = map(np.concatenate, zip(*found))
+    of_query = {name: queries[name].take(query) for name in ("query_id", "k")}
+    of_item = {name: items[name].take(item) for name in ("item_id", *carry)}
+    return pa.table({**of_query, **of_item, "distance": distance})

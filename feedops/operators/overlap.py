@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from feedops import settings
+from feedops.execution import counted_together
+from feedops.functions.columns import evaluated_once
 from feedops.operators.keyed import top_per_key
-from feedops.operators.tiles import best_pairs, match_tiles, strips
-from feedops.session import materialize
+from feedops.operators.tiles import best_pairs, match_all, match_groups, strips
 
-# Up to this many tiles of queries, an item is copied less often per tile than it would be per token.
+# Up to this many tiles of queries, a copy of each item per tile costs less than one per token.
 _MAX_UNROUTED_TILES = 16
 _BUCKETS_PER_TILE = 16
 
@@ -31,24 +32,25 @@ def most_similar(
     pairs without a common token never share a tile. The result has `query_id`, `rank`, `item_id`,
     `similarity` and the `carry` columns of the item.
     """
-    has_tokens = F.size("tokens") > 0
-    queries = materialize(queries.select("query_id", "tokens")).filter(has_tokens)
-    items = materialize(items.select("item_id", *carry, "tokens")).filter(has_tokens)
+    tokens, has_tokens = evaluated_once(F.col("tokens")).alias("tokens"), F.size("tokens") > 0
+    queries = queries.select("query_id", tokens).filter(has_tokens)
+    items = items.select("item_id", *carry, tokens).filter(has_tokens)
+    asking, offered = counted_together(queries, items)
     fields = [queries.schema["query_id"], *items.drop("tokens").schema]
     schema = StructType(fields).add("similarity", DoubleType())
 
     def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _search_tile(query_block, item_block, k, carry)
 
-    tiles = queries.count() / settings.TILE_ROWS.get(queries.sparkSession)
+    tiles = asking.size / settings.TILE_ROWS.get(queries.sparkSession)
     if tiles <= _MAX_UNROUTED_TILES:
-        hits = match_tiles(queries, items, search_tile, schema)
+        hits = match_all(asking, offered, search_tile, schema)
     else:
         buckets = math.ceil(tiles * _BUCKETS_PER_TILE)
         hashes = F.transform("tokens", lambda token: F.pmod(F.xxhash64(token), buckets))
         bucket = F.explode(F.array_distinct(hashes))
-        queries, items = queries.withColumn("bucket", bucket), items.withColumn("bucket", bucket)
-        hits = match_tiles(queries, items, search_tile, schema, on=["bucket"]).distinct()
+        routed = (side.rows.withColumn("bucket", bucket) for side in (asking, offered))
+        hits = match_groups(*routed, ["bucket"], search_tile, schema).distinct()
     top = top_per_key(hits, ["query_id"], [F.desc("similarity"), "item_id"], k)
     return top.select("query_id", "rank", "item_id", "similarity", *carry)
 
@@ -74,8 +76,9 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, carry: Sequence[str
         found.append((query[best], item[best], similarity[best]))
 
     query, item, similarity = map(np.concatenate, zip(*found))
+    query_ids = queries["query_id"].take(query)
     of_item = {name: items[name].take(item) for name in ("item_id", *carry)}
-    return pa.table({"query_id": queries["query_id"].take(query), **of_item, "similarity": similarity})
+    return pa.table({"query_id": query_ids, **of_item, "similarity": similarity})
 
 
 def _postings(token_sets: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:

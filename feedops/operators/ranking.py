@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.columns import ColumnOrName, position_in_task
 from feedops.operators.timeline import Running, Timeline
-from feedops.session import materialize
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -29,11 +29,11 @@ def median_per_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     """
     rows = rows.select(*keys, value).filter(F.col(value).isNotNull())
     timeline = Timeline.fit(rows, keys, [value])
-    counts = timeline.cluster(rows).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counts = timeline.with_running(counts, {"_up_to": Running.sum("_copies")})
-    counts = timeline.with_running(counts, {"_from": Running.sum("_copies")}, reverse=True)
+    by_value = timeline.cluster(rows).groupBy(*timeline.group, value)
+    counts, so_far = by_value.agg(F.count("*").alias("_copies")), Running.sum("_copies")
     return (
-        counts.withColumn("value_count", F.col("_up_to") + F.col("_from") - F.col("_copies"))
+        timeline.with_columns(counts, {"_up_to": so_far, "_from": so_far.in_reverse()})
+        .withColumn("value_count", F.col("_up_to") + F.col("_from") - F.col("_copies"))
         .filter(F.least("_up_to", "_from") * 2 >= F.col("value_count"))
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"), F.max("value_count").alias("value_count"))

@@ -20,7 +20,8 @@ class ChangeLog:
 
     Every change but a delete writes its whole row. Changes take effect in the order of
     `sequence`. Among rivals with the same key and sequence a delete wins, else the last by
-    `arrival`. `delete_when` is an SQL condition. Keys and sequence must not be null.
+    `arrival`, the columns that identify a row. `delete_when` is an SQL condition. Keys and
+    sequence must not be null.
     """
 
     keys: tuple[str, ...]
@@ -42,19 +43,27 @@ class ChangeLog:
 
         Deletes stay as tombstones, so the result can be folded again with later arrivals.
         """
-        order = [F.desc(self.sequence), self.is_delete.desc(), *map(F.desc, self.arrival)]
-        return first_per_key(changes, [*self.keys, *per], order)
+        return self._prevailing(changes, [*self.keys, *per])
+
+    def settled(self, changes: DataFrame, timeline: Timeline | None = None) -> DataFrame:
+        """One change per key and sequence value: resends and losing rivals are dropped.
+
+        Given the `timeline` that is to run over the result, the two share one shuffle.
+        """
+        if timeline is None:
+            return self.latest(changes, per=[self.sequence])
+        return self._prevailing(timeline.cluster(changes), [*timeline.group, self.sequence])
 
-    def settled(self, changes: DataFrame) -> DataFrame:
-        """One change per key and sequence value: resends and losing rivals are dropped."""
-        return self.latest(changes, per=[self.sequence])
+    def versions(self, changes: DataFrame) -> DataFrame:
+        """The rows of `history` without their periods, which takes no ordered pass."""
+        return self.settled(changes).filter(~self.is_delete)
 
     def current(self, changes: DataFrame) -> DataFrame:
         """Type 1: the latest change of every key that is not deleted."""
         return self.latest(changes).filter(~self.is_delete)
 
     def timeline(self, changes: DataFrame) -> Timeline:
-        return Timeline.fit(changes, self.keys, [self.sequence])
+        return Timeline.fit(changes, self.keys, [self.sequence], identity=self.arrival)
 
     def with_previous(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Settled changes with `previous`: a struct of the key's `columns` just before the change.
@@ -63,12 +72,14 @@ class ChangeLog:
         """
         timeline = self.timeline(changes)
         state = F.when(~self.is_delete, F.struct(*columns))
-        return timeline.with_previous(self.settled(timeline.cluster(changes)), "previous", state)
+        rows = timeline.with_previous(self.settled(changes, timeline), "previous", state)
+        return rows.select(*changes.columns, "previous")
 
     def intervals(self, changes: DataFrame) -> DataFrame:
         """Settled changes, deletes included, each with the `END` that the next one gives it."""
         timeline = self.timeline(changes)
-        return timeline.with_next(self.settled(timeline.cluster(changes)), END, self.sequence)
+        rows = timeline.with_next(self.settled(changes, timeline), END, self.sequence)
+        return rows.select(*changes.columns, END)
 
     def history(self, changes: DataFrame) -> DataFrame:
         """Type 2: a version per change, valid from `START` until `END`. A delete only ends one."""
@@ -100,3 +111,7 @@ class ChangeLog:
         """Settled changes after `horizon`, plus each key's prevailing change up to it."""
         recent = F.when(F.col(self.sequence) > horizon, F.col(self.sequence))
         return self.latest(changes.withColumn("_recent", recent), per=["_recent"]).drop("_recent")
+
+    def _prevailing(self, changes: DataFrame, group: Sequence[str]) -> DataFrame:
+        order = [F.desc(self.sequence), self.is_delete.desc(), *map(F.desc, self.arrival)]
+        return first_per_key(changes, group, order)

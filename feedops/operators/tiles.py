@@ -1,9 +1,11 @@
-"""Compare the rows of two frames group by group, in tiles of bounded size.
+"""Compare the rows of two frames in tiles of bounded size.
 
 A similarity search must look at many pairs but keeps few. Here no pair ever becomes a row: a task
 receives a tile, which is a block of queries and a block of items from one group, and returns only
 what it keeps. A group of any size is cut into as many tiles as it needs, so a hot group spreads
 over the cluster and nothing is broadcast but block counts.
+
+The two frames have the columns `query_id` and `item_id`.
 """
 
 import math
@@ -11,13 +13,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from feedops import settings
+from feedops.execution import Counted, counted
 from feedops.operators.keyed import fits_broadcast, lookup
-from feedops.session import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -25,32 +27,36 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 _STRIP_ROWS = 64
 
 
-def match_tiles(
+def match_all(
+    queries: Counted, items: Counted, kernel: Kernel, schema: StructType | str
+) -> DataFrame:
+    """Apply `kernel` so that each query meets each item once. One side should be a few tiles."""
+    tile_rows = settings.TILE_ROWS.get(queries.rows.sparkSession)
+    blocks = {
+        name: F.lit(max(math.ceil(side.size / tile_rows), 1))
+        for name, side in (("_query_blocks", queries), ("_item_blocks", items))
+    }
+    return _match(queries.rows.withColumns(blocks), items.rows.withColumns(blocks), kernel, schema)
+
+
+def match_groups(
     queries: DataFrame,
     items: DataFrame,
+    on: Sequence[str],
     kernel: Kernel,
     schema: StructType | str,
-    on: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply `kernel` so that each query meets each item with equal `on` columns exactly once.
+    """Apply `kernel` so that each query meets each item with equal `on` columns once.
 
-    The frames have the columns `query_id` and `item_id`, and `on` names integer columns. Both
-    frames are read twice and should be materialized.
+    These columns are integers. A query may have arrays of distinct integers in their place, to
+    visit several groups. Both frames are read twice and should be materialized.
     """
-    if on:
-        grid = _block_counts(queries, on, "_query_blocks")
-        grid = materialize(grid.join(_block_counts(items, on, "_item_blocks"), list(on)))
-        if fits_broadcast(grid, grid.count() * len(grid.columns) * 8):
-            grid = F.broadcast(grid)
-        queries, items = lookup(queries, grid, on, "inner"), lookup(items, grid, on, "inner")
-    else:
-        counts = {"_query_blocks": _block_count(queries), "_item_blocks": _block_count(items)}
-        queries, items = queries.withColumns(counts), items.withColumns(counts)
-
-    tile = [*on, "_query_block", "_item_block"]
-    query_tiles = _spread(queries, own="query", other="item").groupBy(*tile)
-    item_tiles = _spread(items, own="item", other="query").groupBy(*tile)
-    return query_tiles.cogroup(item_tiles).applyInArrow(kernel, schema)
+    for name in on:
+        if isinstance(queries.schema[name].dataType, ArrayType):
+            queries = queries.withColumn(name, F.explode(name))
+    grid = _blocks_per_group(queries, items, on)
+    sized = (lookup(side, grid, on, "inner") for side in (queries, items))
+    return _match(*sized, kernel, schema, on)
 
 
 def strips(rows: int) -> Iterator[slice]:
@@ -68,16 +74,43 @@ def best_pairs(
     return np.flatnonzero(place < k)
 
 
-def _block_count(rows: DataFrame) -> Column:
-    return F.lit(max(math.ceil(rows.count() / settings.TILE_ROWS.get(rows.sparkSession)), 1))
+def _blocks_per_group(queries: DataFrame, items: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Into how many blocks each side is cut, for the groups that have rows on both sides."""
+    tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
+    is_query = F.col("_is_query")
+    blocks = [
+        F.ceil(F.count_if(side) / tile_rows).cast("int").alias(name)
+        for name, side in (("_query_blocks", is_query), ("_item_blocks", ~is_query))
+    ]
+    grid, groups = counted(
+        queries.select(*on, F.lit(True).alias("_is_query"))
+        .union(items.select(*on, F.lit(False)))
+        .groupBy(*on)
+        .agg(*blocks)
+        .filter("_query_blocks > 0 AND _item_blocks > 0")
+    )
+    return F.broadcast(grid) if fits_broadcast(grid, groups * len(grid.columns) * 8) else grid
+
 
+def _match(
+    queries: DataFrame,
+    items: DataFrame,
+    kernel: Kernel,
+    schema: StructType | str,
+    on: Sequence[str] = (),
+) -> DataFrame:
+    def match_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
+        # Blocks are filled by hash, so one can stay empty.
+        has_pairs = query_block.num_rows and item_block.num_rows
+        return kernel(query_block, item_block) if has_pairs else pa.table({})
 
-def _block_counts(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    blocks = F.ceil(F.count("*") / settings.TILE_ROWS.get(rows.sparkSession))
-    return rows.groupBy(*on).agg(blocks.cast("int").alias(name))
+    tile = [*on, "_query_block", "_item_block"]
+    query_tiles = _into_tiles(queries, own="query", other="item").groupBy(*tile)
+    item_tiles = _into_tiles(items, own="item", other="query").groupBy(*tile)
+    return query_tiles.cogroup(item_tiles).applyInArrow(match_tile, schema)
 
 
-def _spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side, and copy it for every block of the other.
 
     Every column is aliased, because a cogroup rejects two sides that share a column's identity.

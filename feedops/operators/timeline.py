@@ -7,9 +7,9 @@ places the cuts: results are exact wherever they fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,20 +25,55 @@ MAX_CUTS = 50_000
 
 _SAMPLED_ROWS_PER_SLICE = 100
 _CUTS_PER_SLICE = 4
+_HASH_RANGE = 1 << 52
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+@dataclass(frozen=True)
+class Neighbor:
+    """A value as of the key's preceding or following row, null where there is no such row."""
+
+    value: Column
+    shift: str
+    facing_edge: Callable[[Column, Column], Column]
+
+    @classmethod
+    def previous(cls, value: ColumnOrName) -> "Neighbor":
+        return cls(column(value), "lag", F.max_by)
+
+    @classmethod
+    def next(cls, value: ColumnOrName) -> "Neighbor":
+        return cls(column(value), "lead", F.min_by)
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """Aggregate: what a slice hands on."""
+        return self.facing_edge(self.value, F.struct(*order))
+
+    def carry(self, summary: str, keys: Sequence[str]) -> Column:
+        """What a slice receives, given one row with a `summary` per slice."""
+        return F.call_function(self.shift, summary).over(Window.partitionBy(*keys).orderBy(SLICE))
+
+    def over(self, group: Sequence[str], order: Sequence[str], carry: Column) -> Column:
+        """The result for each row of a slice that has received `carry`."""
+        window = Window.partitionBy(*group).orderBy(*order)
+        return F.call_function(self.shift, self.value, F.lit(1), carry).over(window)
+
+
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate: what to aggregate, how, and how to combine two partial results."""
+    """An aggregate over the key's rows up to this one or, `in_reverse`, from this one on.
+
+    `combine` merges two partial results. The other methods mean the same as in `Neighbor`.
+    """
 
     value: Column
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column]
 
     @classmethod
     def sum(cls, value: ColumnOrName) -> "Running":
-        return cls(column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+        return cls(column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b), F.asc)
 
     @classmethod
     def count(cls, condition: Column | bool = True) -> "Running":
@@ -46,11 +81,35 @@ class Running:
 
     @classmethod
     def min(cls, value: ColumnOrName) -> "Running":
-        return cls(column(value), F.min, F.least)
+        return cls(column(value), F.min, F.least, F.asc)
 
     @classmethod
     def max(cls, value: ColumnOrName) -> "Running":
-        return cls(column(value), F.max, F.greatest)
+        return cls(column(value), F.max, F.greatest, F.asc)
+
+    def in_reverse(self) -> "Running":
+        return replace(self, direction=F.desc)
+
+    def summary(self, order: Sequence[str]) -> Column:
+        return self.aggregate(self.value)
+
+    def carry(self, summary: str, keys: Sequence[str]) -> Column:
+        slices = Window.partitionBy(*keys).orderBy(self.direction(SLICE))
+        return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def over(self, group: Sequence[str], order: Sequence[str], carry: Column) -> Column:
+        window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
+        so_far = self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return self.combine(carry, so_far)
+
+
+@dataclass(frozen=True)
+class _Slicing:
+    """Which rows belong to hot keys, the slice of each, and whether many tie in key and order."""
+
+    is_hot: Column
+    number: Column
+    has_heavy_ties: bool
 
 
 @dataclass(frozen=True)
@@ -59,12 +118,12 @@ class Timeline:
 
     A timeline applies to any frame that has its key and order columns, so it can be fitted on
     rows that are cheap to scan and used on rows derived from them. Rows that tie in key and order
-    share a slice; aggregate them first if they can be many.
+    share a slice; if they can be many, `cluster` them and aggregate by `group` and order first.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None = None
+    slicing: _Slicing | None = None
 
     @classmethod
     def fit(
@@ -72,123 +131,119 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        identity: Sequence[str] = (),
         slice_rows: int | None = None,
     ) -> "Timeline":
-        """Find the keys with more than about `slice_rows` rows and choose their cuts."""
+        """Find the keys with more than about `slice_rows` rows and choose their cuts.
+
+        If stored columns tell the rows apart, name them in `identity`. The sample is then drawn
+        by their hash, right at the scan, and nothing is computed for the other rows.
+        """
         slice_rows = slice_rows or settings.SLICE_ROWS.get(rows.sparkSession)
-        key_hash = F.xxhash64(*keys).alias("_key_hash")
-        hot_sizes = _estimate_hot_keys(rows.select(key_hash), slice_rows)
+        draw = F.pmod(F.xxhash64(*identity), _HASH_RANGE) / _HASH_RANGE if identity else F.rand(0)
+        key_hash = F.xxhash64(*keys)
+        hot_sizes = _estimate_hot_keys(rows, key_hash, draw, slice_rows)
         if not hot_sizes:
             return cls(tuple(keys), tuple(order))
 
         is_hot = key_hash.isin(list(hot_sizes))
-        position = F.struct(key_hash, *order)
-        fraction = min(_CUTS_PER_SLICE / slice_rows, 0.9 * MAX_CUTS / sum(hot_sizes.values()), 1.0)
-        cuts = _sample_sorted(rows.filter(is_hot).select(position.alias("cut")), fraction)
-        slice_number = F.when(is_hot, _count_up_to(cuts, position)).otherwise(UNSLICED)
-        return cls(tuple(keys), tuple(order), slice_number)
+        position = F.struct(key_hash.alias("_key_hash"), *order)
+        fraction = min(_CUTS_PER_SLICE / slice_rows, 0.9 * MAX_CUTS / sum(hot_sizes.values()))
+        sample = rows.filter(is_hot).filter(draw < fraction).select(position.alias("cut"))
+        cuts, cut_count, most_copies = _as_sorted_constant(sample.limit(MAX_CUTS))
+        number = F.when(is_hot, _count_up_to(cuts, cut_count, position)).otherwise(UNSLICED)
+        slicing = _Slicing(is_hot, number, has_heavy_ties=most_copies > _CUTS_PER_SLICE)
+        return cls(tuple(keys), tuple(order), slicing)
 
     @property
     def has_hot_keys(self) -> bool:
-        return self.slice_number is not None
+        return self.slicing is not None
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        """The columns in which the rows of one window agree."""
+        return (*self.keys, SLICE) if self.slicing else self.keys
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by key now if that is safe, so that finer groupings need no further shuffle."""
-        return rows if self.has_hot_keys else rows.repartition(*self.keys)
+        """Give rows their `group` columns and shuffle by them, once for all finer groupings.
+
+        Heavy ties cannot be cut. They are left in place, for the next aggregation to shrink them
+        before its own shuffle.
+        """
+        if self.slicing is None:
+            return rows.repartition(*self.group)
+        sliced = self.with_slice(rows)
+        return sliced if self.slicing.has_heavy_ties else sliced.repartition(*self.group)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, which rises along a hot key's rows and is `UNSLICED` elsewhere."""
-        return rows.withColumn(SLICE, self.slice_number if self.has_hot_keys else F.lit(UNSLICED))
+        """Add the column `SLICE`, which rises along a hot key's rows and is else `UNSLICED`."""
+        return rows.withColumn(SLICE, self.slicing.number if self.slicing else F.lit(UNSLICED))
 
     def with_previous(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add `value` as of the key's preceding row, null in its first row."""
-        return self._with_neighbor(rows, name, column(value), F.lag, F.max_by)
+        return self.with_columns(rows, {name: Neighbor.previous(value)})
 
     def with_next(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add `value` as of the key's following row, null in its last row."""
-        return self._with_neighbor(rows, name, column(value), F.lead, F.min_by)
+        return self.with_columns(rows, {name: Neighbor.next(value)})
 
-    def with_running(
-        self, rows: DataFrame, totals: Mapping[str, Running], reverse: bool = False
-    ) -> DataFrame:
-        """Add aggregates over the key's rows up to this one or, in reverse, from this one on."""
-        so_far = self._within_slice(reverse).rowsBetween(Window.unboundedPreceding, 0)
-        local = {name: t.aggregate(t.value).over(so_far) for name, t in totals.items()}
-        if not self.has_hot_keys:
-            return rows.withColumns(local)
-
-        earlier = self._across_slices(reverse).rowsBetween(Window.unboundedPreceding, -1)
-        summaries = [t.aggregate(t.value).alias(name) for name, t in totals.items()]
-        carry = F.struct(*[t.aggregate(name).over(earlier).alias(name) for name, t in totals.items()])
-        whole = {name: t.combine(F.col("_carry")[name], F.col(name)) for name, t in totals.items()}
-        return self._with_carry(rows, local, summaries, carry).withColumns(whole).drop("_carry")
-
-    def _with_neighbor(
-        self, rows: DataFrame, name: str, value: Column, shift: Callable, edge: Callable
-    ) -> DataFrame:
-        if not self.has_hot_keys:
-            return rows.withColumn(name, shift(value).over(self._within_slice()))
-
-        # The struct tells a neighbor whose value is null from the edge of a slice.
-        boxed = F.struct(value.alias("value"))
-        carried = self._with_carry(
-            rows,
-            local={name: shift(boxed).over(self._within_slice())},
-            summaries=[edge(boxed, F.struct(*self.order)).alias("_edge")],
-            carry=shift("_edge").over(self._across_slices()),
-        )
-        return carried.withColumn(name, F.coalesce(name, "_carry")["value"]).drop("_carry")
+    def with_columns(self, rows: DataFrame, wanted: Mapping[str, Neighbor | Running]) -> DataFrame:
+        """Add any number of neighbor values and running aggregates, with at most one shuffle."""
+        if self.slicing is None:
+            return self._windowed(rows, wanted, lambda name: F.lit(None))
 
-    def _with_carry(
-        self, rows: DataFrame, local: dict[str, Column], summaries: list[Column], carry: Column
-    ) -> DataFrame:
-        """Add the `local` columns and `_carry`, which `carry` derives from per-slice summaries."""
-        sliced = self.with_slice(rows)
-        group = [*self.keys, SLICE]
+        sliced = rows if SLICE in rows.columns else self.with_slice(rows)
+        carry = F.struct(*[how.carry(name, self.keys).alias(name) for name, how in wanted.items()])
         carries = (
-            sliced.filter(F.col(SLICE) != UNSLICED)
-            .groupBy(*group)
-            .agg(*summaries)
-            .select(F.struct(*group).alias("_group"), carry.alias("_carry"))
+            sliced.filter(self.slicing.is_hot)
+            .groupBy(*self.group)
+            .agg(*[how.summary(self.order).alias(name) for name, how in wanted.items()])
+            .select(F.struct(*self.group).alias("_group"), carry.alias("_carry"))
         )
-        same_slice = all_of(F.col(name).eqNullSafe(F.col("_group")[name]) for name in group)
-        joined = sliced.withColumns(local).join(F.broadcast(carries), same_slice, "left")
-        return joined.drop(SLICE, "_group")
+        same_slice = all_of(F.col(name).eqNullSafe(F.col("_group")[name]) for name in self.group)
+        supplied = sliced.join(F.broadcast(carries), same_slice, "left")
+        windowed = self._windowed(supplied, wanted, lambda name: F.col("_carry")[name])
+        return windowed.select(*rows.columns, *wanted)
 
-    def _within_slice(self, reverse: bool = False) -> WindowSpec:
-        group = [*self.keys, SLICE] if self.has_hot_keys else self.keys
-        direction = F.desc if reverse else F.asc
-        return Window.partitionBy(*group).orderBy(*map(direction, self.order))
-
-    def _across_slices(self, reverse: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if reverse else F.asc(SLICE))
+    def _windowed(
+        self,
+        rows: DataFrame,
+        wanted: Mapping[str, Neighbor | Running],
+        carry: Callable[[str], Column],
+    ) -> DataFrame:
+        return rows.withColumns(
+            {name: how.over(self.group, self.order, carry(name)) for name, how in wanted.items()}
+        )
 
 
-def _estimate_hot_keys(hashes: DataFrame, slice_rows: int) -> dict[int, float]:
+def _estimate_hot_keys(
+    rows: DataFrame, key_hash: Column, draw: Column, slice_rows: int
+) -> dict[int, float]:
     """Estimated row counts by key hash. Any key left out holds under 1 / `MAX_HOT_KEYS` of all."""
     fraction = min(_SAMPLED_ROWS_PER_SLICE / slice_rows, 1.0)
     largest = (
-        hashes.sample(fraction=fraction, seed=0)
-        .groupBy("_key_hash")
+        rows.filter(draw < fraction)
+        .groupBy(key_hash)
         .count()
         .filter(F.col("count") > slice_rows * fraction)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return {key_hash: count / fraction for key_hash, count in largest.collect()}
+    return {value: count / fraction for value, count in largest.collect()}
 
 
-def _sample_sorted(positions: DataFrame, fraction: float) -> Column:
-    """A sorted sample of the column `cut` as a constant, so that every pass sees the same cuts."""
-    sample = positions.sample(fraction=fraction, seed=0).limit(MAX_CUTS)
-    text = sample.agg(F.to_json(F.collect_list("cut"), _JSON_OPTIONS)).first()[0]
-    cuts_type = ArrayType(positions.schema["cut"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), cuts_type, _JSON_OPTIONS))
+def _as_sorted_constant(sample: DataFrame) -> tuple[Column, int, int]:
+    """The distinct values of `cut`, their number, and the most copies that any of them has.
+
+    They become a constant so that every pass and every retried task sees the same cuts.
+    """
+    summary = [F.to_json(F.collect_list("cut"), _JSON_OPTIONS), F.count("*"), F.max("count")]
+    text, cut_count, most_copies = sample.groupBy("cut").count().agg(*summary).first()
+    cuts = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _JSON_OPTIONS)
+    return F.sort_array(cuts), cut_count, most_copies or 0
 
 
-def _count_up_to(cuts: Column, position: Column) -> Column:
+def _count_up_to(cuts: Column, cut_count: int, position: Column) -> Column:
     """How many of the sorted `cuts` are at or before `position`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count)

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.functions.vectors import to_matrix
-from feedops.operators.cells import Cells, chosen_cells, squared_distances
+from feedops.execution import counted, materialize
+from feedops.functions.vectors import from_matrix, to_matrix
+from feedops.operators.cells import Cells, chosen_cells
+from feedops.operators.distances import squared_distances
 from feedops.operators.nearest import nearest
-from feedops.session import materialize
 
 _CELLS_SCHEMA = "cell int, centre array<double>, size bigint"
 _CALIBRATION_QUERIES = 500
@@ -32,9 +33,8 @@ class VectorIndex:
 
     @classmethod
     def build(cls, items: DataFrame) -> "VectorIndex":
-        """Index `item_id` and `vector` in a number of cells that grows with the root of the rows."""
-        items = materialize(items.select("item_id", "vector"))
-        item_count = items.count()
+        """Index `item_id` and `vector`. The number of cells grows with the root of the rows."""
+        items, item_count = counted(items.select("item_id", "vector"))
         if item_count == 0:
             return cls(items.withColumn("cell", F.lit(0)), Cells(np.empty((0, 0))), np.empty(0))
         cells = Cells.from_sample(items, item_count, max(round(math.sqrt(item_count) / 3), 2))
@@ -50,18 +50,19 @@ class VectorIndex:
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, with the members of each cell next to each other."""
-        rows = zip(range(len(self.cells)), self.cells.centres.tolist(), self.sizes.tolist())
-        cells = self.members.sparkSession.createDataFrame(list(rows), _CELLS_SCHEMA)
+        numbers, centres = np.arange(len(self.cells)), from_matrix(self.cells.centres)
+        table = pa.table({"cell": numbers, "centre": centres, "size": self.sizes})
+        cells = self.members.sparkSession.createDataFrame(table, _CELLS_SCHEMA)
         cells.coalesce(1).write.parquet(f"{folder}/cells")
         by_cell = self.members.hint("rebalance", "cell").sortWithinPartitions("cell")
         by_cell.write.parquet(f"{folder}/members")
 
     def probes_needed(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells such queries must search to find the share `recall` of their `k` nearest."""
+        """How many cells such queries must search for the share `recall` of their `k` nearest."""
         by_chance = queries.select("query_id", "vector").orderBy(F.xxhash64("query_id"))
         sample = materialize(by_chance.limit(_CALIBRATION_QUERIES))
         true_cells = (
-            nearest(sample, self.members, k, carry=["cell"])
+            nearest(sample, self.members, k, carry=["cell"], prune=False)
             .groupBy("query_id")
             .agg(F.collect_list("cell").alias("cells"))
             .join(sample, "query_id")
@@ -73,9 +74,8 @@ class VectorIndex:
         return int(np.quantile(places, recall, method="higher")) if places else 1
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Like `nearest`, within each query's `probes` nearest cells, or more if they lack `k` items."""
-        visits = queries.withColumn("cells", self._cells_to_visit(k, probes))
-        visits = materialize(visits).withColumn("cell", F.explode("cells"))
+        """Like `nearest`, within each query's `probes` nearest cells, or as many as hold `k`."""
+        visits = queries.withColumn("cell", self._cells_to_visit(k, probes))
         return nearest(visits, self.members, k, on=["cell"], prune=False)
 
     def _cells_to_visit(self, k: int, probes: int) -> Column:

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.columns import differs
 from feedops.functions.times import SECOND_MICROS, micros_between, parse_instant, tokyo_day
 from feedops.operators.keyed import first_per_key, lookup
 from feedops.operators.merge import rows_to_insert
 from feedops.operators.ranking import median_per_key, with_row_numbers
 from feedops.operators.timeline import Timeline
-from feedops.session import materialize
-from feedops.sources.news_feed import (
-    LISTING_ORDER,
-    PULL_ORDER,
-    articles_of,
-    parse_responses,
-)
+from feedops.sources.news_feed import LISTING_ORDER, PULL_ORDER, articles_of, parse_responses
 
 
 def first_rows(news: DataFrame) -> DataFrame:
@@ -69,7 +64,7 @@ def publisher_daily(news: DataFrame) -> DataFrame:
 
 def headline_lifetimes(responses: DataFrame) -> DataFrame:
     """How long, how often and how high each url stood in the feed, and in how many stints."""
-    pulls = (
+    pulls = materialize(
         parse_responses(responses)
         .filter(F.exists("articles", lambda article: article.isNotNull()))
         .select(*PULL_ORDER, F.col("articles.url").alias("urls"))

@@ -28,7 +28,8 @@ def with_query_ids(rows: DataFrame, key: str, term_vectors: DataFrame) -> DataFr
 
 def vectors_of(rows: DataFrame, term_vectors: DataFrame) -> DataFrame:
     """The `vector` of each distinct `query_id` in `rows`, unless its terms add up to zero."""
-    terms = rows.select("query_id").distinct().withColumn("term", F.explode(F.split("query_id", " ")))
+    searches = rows.select("query_id").distinct()
+    terms = searches.withColumn("term", F.explode(F.split("query_id", " ")))
     parts = F.sort_array(F.collect_list(F.struct("term", "embedding"))).alias("parts")
     return (
         lookup(terms, term_vectors, ["term"], "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedops import settings
+from feedops.execution import materialize
 from feedops.functions.columns import is_true
 from feedops.functions.times import in_utc
 from feedops.functions.vectors import squared_distance
@@ -19,7 +20,6 @@ from feedops.operators.vector_index import VectorIndex
 from feedops.plans.collection import as_items
 from feedops.plans.query_vectors import profile_query, vectors_of, with_query_ids
 from feedops.plans.search import DEFAULT_HITS
-from feedops.session import materialize
 
 # Hits beyond those wanted that a shared list holds in reserve for users who have seen some.
 _RESERVE_HITS = 13
@@ -27,7 +27,7 @@ _RESERVE_HITS = 13
 
 @dataclass(frozen=True)
 class Audience:
-    """`users` (`user_id`, `query_id`) and the distinct `queries` (`query_id`, `vector`) they need."""
+    """`users` (`user_id`, `query_id`) and their distinct `queries` (`query_id`, `vector`)."""
 
     users: DataFrame
     queries: DataFrame
@@ -85,7 +85,8 @@ def staleness(
     )
     items = as_items(candidates).withColumn("is_new", F.col("stored_at") > in_utc(snapshot_at))
     new_only_if_live = Condition("is_new", np.less_equal, "is_live")
-    live, snapshot = (F.collect_list(F.when(flag, F.col("item_id"))) for flag in (is_live, ~is_live))
+    live = F.collect_list(F.when(is_live, F.col("item_id")))
+    snapshot = F.collect_list(F.when(~is_live, F.col("item_id")))
     comparison = (
         nearest(queries, items, n, where=[new_only_if_live])
         .groupBy(F.col("query_id.terms").alias("terms"))
@@ -129,7 +130,7 @@ def diversified(
 def approximate(
     audience: Audience, index: VectorIndex, n: int = DEFAULT_HITS, recall: float = 0.97
 ) -> DataFrame:
-    """`n` articles per user from the index, about the share `recall` of them truly among the best."""
+    """`n` articles per user from the index, about the share `recall` of them among the best."""
     by_user = lookup(audience.users, audience.queries, ["query_id"], "inner")
     probes = index.probes_needed(by_user.withColumn("query_id", F.col("user_id")), n, recall)
     return audience.hand_out(index.search(audience.queries, n, probes))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.columns import evaluated_once
 from feedops.functions.numbers import floor_div
 from feedops.functions.text import character_grams
@@ -16,7 +17,6 @@ from feedops.operators.nearest import Condition, nearest
 from feedops.operators.overlap import most_similar
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
 from feedops.plans.query_vectors import vectors_of, with_query_ids
-from feedops.session import materialize
 
 DEFAULT_HITS = 3
 
@@ -71,7 +71,7 @@ def replay_searches(
             (F.unix_seconds("requested_at") - F.col("window_seconds")).alias("published_after"),
             F.unix_micros("requested_at").alias("requested"),
         )
-        .withColumn("day", F.explode(F.sequence(day_of("published_after"), F.lit(last_day or 0))))
+        .withColumn("day", F.sequence(day_of("published_after"), F.lit(last_day or 0)))
     )
     items = as_items(collection).withColumns(
         {"stored": F.unix_micros("stored_at"), "day": day_of("published_epoch")}

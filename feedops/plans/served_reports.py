@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.times import just_before, utc_day
 from feedops.operators.keyed import lookup, top_per_key
 from feedops.operators.ranking import with_row_numbers
 from feedops.plans.news_reports import first_rows
 from feedops.plans.user_changes import USER_LOG
-from feedops.session import materialize
-from feedops.sources.result_json import format_hits, parse_results
+from feedops.sources.result_json import format_hits, parse_results, served_hits
 
 # A user sketch has 2^14 registers: at most 16 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -17,8 +17,16 @@ _SKETCH_BITS = 14
 
 def title_ranking(recommended: DataFrame) -> DataFrame:
     """How often each `title` occurs, ranked from 1 by count and then by title."""
-    counts = recommended.groupBy("title").count()
-    return with_row_numbers(counts, [F.desc("count"), F.asc_nulls_last("title")], "rank")
+    return _ranked(recommended.groupBy("title").count())
+
+
+def listed_title_ranking(lists: DataFrame) -> DataFrame:
+    """The `title_ranking` of a column `result` of JSON lists in either shape.
+
+    Many users share a list, so each distinct list is parsed once and weighted by its copies.
+    """
+    hits = served_hits(lists.groupBy("result").agg(F.count("*").alias("copies")))
+    return _ranked(hits.groupBy("title").agg(F.sum("copies").alias("count")))
 
 
 def migrated_results(served: DataFrame) -> DataFrame:
@@ -58,8 +66,8 @@ def turnover(hits: DataFrame) -> DataFrame:
     """
     url_days = Window.partitionBy("user_id", "url").orderBy("served_on")
     user_days = Window.partitionBy("user_id").orderBy("served_on")
-    latest = F.col("latest_repeats")
-    kept = F.when(latest.seen_on == F.col("previous.served_on"), latest.urls).otherwise(0)
+    repeats = F.col("repeats")
+    kept = F.when(repeats.seen_on == F.col("previous.served_on"), repeats.urls).otherwise(0)
     return (
         hits.filter(F.col("url").isNotNull())
         .select("user_id", "served_on", "url")
@@ -68,7 +76,7 @@ def turnover(hits: DataFrame) -> DataFrame:
         .groupBy("user_id", "served_on", "seen_on")
         .agg(F.count("*").alias("urls"))
         .groupBy("user_id", "served_on")
-        .agg(F.sum("urls").alias("size"), F.max(F.struct("seen_on", "urls")).alias("latest_repeats"))
+        .agg(F.sum("urls").alias("size"), F.max(F.struct("seen_on", "urls")).alias("repeats"))
         .withColumn("previous", F.lag(F.struct("served_on", "size")).over(user_days))
         .filter(F.col("previous").isNotNull())
         .select(
@@ -145,6 +153,10 @@ def heavy_hitters(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    return with_row_numbers(counts, [F.desc("count"), F.asc_nulls_last("title")], "rank")
+
+
 def _segments_on(user_days: DataFrame, anonymized: DataFrame, segment: list[str]) -> DataFrame:
     """The user days at whose UTC midnight the user existed, with the `segment` columns then."""
     dated = anonymized.withColumn("served_on", F.date_add(utc_day(just_before("timestamp")), 1))

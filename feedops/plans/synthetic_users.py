@@ -1,9 +1,10 @@
 """Synthetic users, drawn at random from lists of names, categories and places."""
 
+import math
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.functions.times import in_utc
@@ -19,6 +20,10 @@ AGES = range(18, 61)
 _COMMON_YEAR = 2001
 _ROW_OVERHEAD_BYTES = 32
 
+# The fewest and the most users that one task makes, and so one file of the drop holds.
+_MIN_TASK_USERS = 10_000
+_MAX_TASK_USERS = 1_000_000
+
 
 def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datetime) -> DataFrame:
     """`n` INSERT events as text, every detail chosen uniformly and independently.
@@ -39,7 +44,7 @@ def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datet
     birth_date = F.make_date(now.year - _draw(AGES), "month", F.floor(F.rand() * month_length) + 1)
     male_name, female_name = _draw(ranges["male first names"]), _draw(ranges["female first names"])
     users = (
-        entries.sparkSession.range(n)
+        _blank_rows(entries.sparkSession, n)
         .select((F.rand() < 0.5).alias("is_male"), _draw(range(1, 13)).alias("month"))
         .select(
             F.lit("INSERT").alias("change_type"),
@@ -59,6 +64,13 @@ def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datet
     return users.select(*user_drops.COLUMNS)
 
 
+def _blank_rows(spark: SparkSession, n: int) -> DataFrame:
+    if n < 0:
+        raise ValueError(f"cannot make {n} users")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n / _MAX_TASK_USERS))
+    return spark.range(n, numPartitions=min(tasks, n // _MIN_TASK_USERS + 1))
+
+
 def _numbered(lists: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, range]]:
     """The values of all lists with a `number`, and the range of numbers that each list takes."""
     labelled = (values.withColumn("list", F.lit(name)) for name, values in lists.items())

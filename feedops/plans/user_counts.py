@@ -136,7 +136,7 @@ def cohort_retention(changes: DataFrame, now: datetime) -> DataFrame:
     signed_up = F.min("first_version").over(by_week)
     is_live = F.max_by(~USER_LOG.is_delete, "timestamp").cast("int")
     steps = (
-        USER_LOG.settled(USER_LOG.timeline(changes).cluster(changes))
+        USER_LOG.settled(changes, USER_LOG.timeline(changes))
         .groupBy("id", tokyo_week(just_before("timestamp")).alias("week"))
         .agg(
             is_live.alias("is_live"),

@@ -9,7 +9,7 @@ from feedops.functions.columns import differs
 from feedops.functions.times import in_utc
 from feedops.operators.keyed import lookup
 from feedops.operators.scd import END, START
-from feedops.operators.timeline import Running
+from feedops.operators.timeline import Neighbor, Running
 from feedops.plans.user_changes import (
     DETAILS,
     ENVELOPE,
@@ -27,6 +27,18 @@ def profiles_as_of(anonymized: DataFrame, moment: datetime) -> DataFrame:
     return versions.select("id", *PROFILE, *period)
 
 
+def life_summaries(history: DataFrame, users: DataFrame) -> DataFrame:
+    """Per id in the history its versions and their span, with the user's details unless deleted."""
+    lives = history.groupBy("id").agg(
+        F.count("*").alias("versions"),
+        F.min(START).alias("first_start"),
+        F.max_by(END, START).alias("last_end"),
+        F.max_by("generations", START).alias("generations"),
+    )
+    details = users.select("id", "last_name", "first_name", "location", "news_category")
+    return lives.join(details, "id", "left")
+
+
 def net_changes(changes: DataFrame, since: datetime) -> DataFrame:
     """What a copy of the users table taken at `since` must do to catch up, one row per id."""
     state = F.when(~USER_LOG.is_delete, F.struct(*DETAILS))
@@ -58,11 +70,10 @@ def compacted_history(anonymized: DataFrame) -> DataFrame:
     change then takes its end, and its number of versions, from the next one.
     """
     timeline = USER_LOG.timeline(anonymized)
-    rows = USER_LOG.settled(timeline.cluster(anonymized)).select(
-        "id", "timestamp", F.when(~USER_LOG.is_delete, F.struct(*PROFILE)).alias("state")
-    )
-    rows = timeline.with_running(rows, {"changes_left": Running.count()}, reverse=True)
-    turns = timeline.with_previous(rows, "previous", "state").filter(differs("state", "previous"))
+    state = F.when(~USER_LOG.is_delete, F.struct(*PROFILE)).alias("state")
+    rows = USER_LOG.settled(anonymized, timeline).select(*timeline.group, "timestamp", state)
+    context = {"previous": Neighbor.previous("state"), "changes_left": Running.count().in_reverse()}
+    turns = timeline.with_columns(rows, context).filter(differs("state", "previous"))
     versions = F.col("changes_left") - F.coalesce("next.changes_left", F.lit(0))
     return (
         timeline.with_next(turns, "next", F.struct("timestamp", "changes_left"))
@@ -125,11 +136,15 @@ def deleted_ids(raw: DataFrame) -> DataFrame:
     return USER_LOG.latest(applicable_changes(raw)).filter(USER_LOG.is_delete).select("id")
 
 
-def purged(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """Raw rows without names and birth dates for the given ids, whose rows are marked `erased`."""
-    marked = lookup(raw.drop("erased"), ids.withColumn("erased", F.lit(True)), ["id"])
-    blanked = {name: F.when(F.col("erased").isNull(), F.col(name)) for name in PERSONAL_DETAILS}
-    return marked.withColumns({**blanked, "erased": F.col("erased").isNotNull()})
+def purged(log: DataFrame, ids: DataFrame) -> DataFrame:
+    """A raw log without the names and birth dates of `ids`, whose rows get `erased` set."""
+    is_due = F.col("is_due").isNotNull()
+    blanked = {name: F.when(~is_due, F.col(name)) for name in PERSONAL_DETAILS}
+    return (
+        lookup(log, ids.withColumn("is_due", F.lit(True)), ["id"])
+        .withColumns({**blanked, "erased": F.col("erased") | is_due})
+        .drop("is_due")
+    )
 
 
 def change_feed(known: DataFrame, changes: DataFrame) -> DataFrame:
@@ -138,9 +153,9 @@ def change_feed(known: DataFrame, changes: DataFrame) -> DataFrame:
     Changes are reduced to one per user and drop first, which bounds the window.
     """
     user = F.when(~USER_LOG.is_delete, F.struct("timestamp", *DETAILS))
-    candidate = F.struct(USER_LOG.precedence.alias("precedence"), user.alias("user")).alias("change")
-    per_drop = USER_LOG.latest(changes, per=["dropped_at"]).select("id", "dropped_at", candidate)
-    rows = per_drop.unionByName(known.select("id", candidate), allowMissingColumns=True)
+    change = F.struct(USER_LOG.precedence.alias("precedence"), user.alias("user")).alias("change")
+    per_drop = USER_LOG.latest(changes, per=["dropped_at"]).select("id", "dropped_at", change)
+    rows = per_drop.unionByName(known.select("id", change), allowMissingColumns=True)
 
     def user_up_to(offset: int) -> Column:
         drops = Window.partitionBy("id").orderBy(F.asc_nulls_first("dropped_at"))

@@ -1,6 +1,6 @@
 """Reports on faults in the raw user change log: bad rows, contradictions and late arrival."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.functions.numbers import floor_div
@@ -13,7 +13,9 @@ from feedops.functions.times import (
 )
 from feedops.operators.keyed import lookup
 from feedops.operators.quality import first_violation, rule_report
+from feedops.operators.timeline import Running, Timeline
 from feedops.plans.user_changes import (
+    ARRIVAL,
     DETAILS,
     USER_LOG,
     applicability_rules,
@@ -52,7 +54,7 @@ def sequence_anomalies(raw: DataFrame) -> DataFrame:
     timeline = USER_LOG.timeline(changes)
     settled = (
         timeline.cluster(changes)
-        .groupBy("id", "timestamp")
+        .groupBy(*timeline.group, "timestamp")
         .agg(
             F.max_by("change_type", USER_LOG.precedence).alias("change_type"),
             (F.min("text") != F.max("text")).alias("rivals_disagree"),
@@ -75,34 +77,29 @@ def sequence_anomalies(raw: DataFrame) -> DataFrame:
 def lateness_per_drop(raw: DataFrame) -> DataFrame:
     """Per drop, how many applicable rows were repeats, out of order or over a day late.
 
-    Rows are counted per drop before each window, so a window holds at most one row per drop.
+    A user's rows are ordered by drop and then by instant, so a later instant before a row can
+    only come from an earlier drop. The repeats are all rows but the first of each id and instant.
     """
-    copies = (
-        applicable_changes(raw)
-        .groupBy("id", "timestamp", "dropped_at")
-        .agg(F.count("*").alias("copies"))
-    )
-    earlier_drops = (
-        Window.partitionBy("id").orderBy("dropped_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    high_marks = (
-        applicable_changes(raw)
-        .groupBy("id", "dropped_at")
-        .agg(F.max("timestamp").alias("newest"))
-        .select("id", "dropped_at", F.max("newest").over(earlier_drops).alias("newest_before"))
-    )
-    first_drop = F.min("dropped_at").over(Window.partitionBy("id", "timestamp"))
-    repeats = F.col("copies") - (F.col("dropped_at") == first_drop).cast("int")
+    changes = applicable_changes(raw).select("id", "timestamp", *ARRIVAL)
+    by_drop = Timeline.fit(changes, ["id"], ["dropped_at", "timestamp", "line_no"], ARRIVAL)
     delay = micros_between("timestamp", "dropped_at")
-    overtaken = F.col("newest_before") > F.col("timestamp")
-    return (
-        lookup(copies.withColumn("repeats", repeats), high_marks, ["id", "dropped_at"])
+    drops = (
+        by_drop.with_columns(changes, {"newest": Running.max("timestamp")})
         .groupBy("dropped_at")
         .agg(
-            F.sum("copies").alias("valid_rows"),
-            F.sum("repeats").alias("repeated"),
-            F.sum(F.when(overtaken, F.col("copies")).otherwise(0)).alias("out_of_order"),
-            F.sum(F.when(delay > DAY_MICROS, F.col("copies")).otherwise(0)).alias("over_one_day"),
+            F.count("*").alias("valid_rows"),
+            F.count_if(F.col("newest") > F.col("timestamp")).alias("out_of_order"),
+            F.count_if(delay > DAY_MICROS).alias("over_one_day"),
             floor_div(F.max(delay), SECOND_MICROS).alias("max_delay_seconds"),
         )
     )
+    first_copies = (
+        changes.groupBy("id", "timestamp")
+        .agg(F.min("dropped_at").alias("dropped_at"))
+        .groupBy("dropped_at")
+        .agg(F.count("*").alias("first_copies"))
+    )
+    repeated = (F.col("valid_rows") - F.coalesce("first_copies", F.lit(0))).alias("repeated")
+    return drops.join(first_copies, "dropped_at", "left").select(
+        "dropped_at", "valid_rows", repeated, "out_of_order", "over_one_day", "max_delay_seconds"
+    )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.columns import is_true
 from feedops.functions.numbers import ceil_div, finite, floor_div, is_finite
 from feedops.functions.times import (
@@ -20,7 +21,7 @@ from feedops.operators.keyed import lookup
 from feedops.operators.ranking import median_per_key
 from feedops.operators.scd import END, START
 from feedops.operators.timeline import Running, Timeline
-from feedops.session import materialize
+from feedops.sources.weather_feed import KEYS
 
 
 def readings(weather: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ def rolling_day(weather: DataFrame) -> DataFrame:
         }
 
     today = totals(own=True)
-    yesterday = {f"earlier_{name}": total for name, total in totals(own=False).items()}
+    yesterday = {f"earlier_{name}": t.in_reverse() for name, t in totals(own=False).items()}
     whole = {name: t.combine(F.col(f"earlier_{name}"), F.col(name)) for name, t in today.items()}
-    timeline = Timeline.fit(rows, ["location", "day"], ["at", "is_own"])
-    rows = timeline.with_running(timeline.with_running(rows, today), yesterday, reverse=True)
     return (
-        rows.filter("is_own")
+        Timeline.fit(rows, ["location", "day"], ["at", "is_own"], identity=KEYS)
+        .with_columns(rows, {**today, **yesterday})
+        .filter("is_own")
         .withColumns(whole)
         .withColumn("temp_avg", F.try_divide("temp_sum", "temp_count"))
         .select("location", "timestamp", "hours", "temp_min", "temp_max", "temp_avg", "rain_sum")
@@ -130,10 +131,11 @@ def rain_spells(weather: DataFrame) -> DataFrame:
     is_wet = is_true(finite("rain") > 0)
     continues = is_true(micros_between("wet_before", "timestamp") <= HOUR_MICROS)
     timeline = Timeline.fit(weather, ["location"], ["timestamp"])
-    rows = timeline.with_previous(weather, "wet_before", F.when(is_wet, F.col("timestamp")))
+    wet_hour = F.when(is_wet, F.col("timestamp"))
+    rows = timeline.with_previous(timeline.cluster(weather), "wet_before", wet_hour)
     spell_start = Running.max(F.when(~continues, F.col("timestamp")))
     return (
-        timeline.with_running(rows.filter(is_wet), {"first_hour": spell_start})
+        timeline.with_columns(rows.filter(is_wet), {"first_hour": spell_start})
         .groupBy("location", "first_hour")
         .agg(
             F.max("timestamp").alias("last_hour"),
@@ -177,7 +179,8 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
         F.struct(F.col("opens").alias("at"), F.lit(-1).alias("sign")),
         F.struct(F.col("closes").alias("at"), F.lit(1).alias("sign")),
     )
-    stays = materialize(stays.select("id", "location", opens.alias("opens"), closes.alias("closes")))
+    period = [opens.alias("opens"), closes.alias("closes")]
+    stays = materialize(stays.select("id", "location", *period))
     probes = stays.select("id", "location", F.lit(False).alias("is_hour"), F.inline(ends))
     rows = probes.unionByName(hours, allowMissingColumns=True)
     totals = {
@@ -188,7 +191,7 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
     # A probe sorts before an hour at the same instant. The id lets equal instants be sliced.
     return (
         Timeline.fit(rows, ["location"], ["at", "is_hour", "id"])
-        .with_running(rows, totals)
+        .with_columns(rows, totals)
         .filter(~F.col("is_hour"))
         .groupBy("id", "location")
         .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in totals])

@@ -15,6 +15,11 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _QUANTILE_ACCURACY = 2_000
 
 
+def dated_hours(hours: DataFrame) -> DataFrame:
+    """Add the `date`, in Tokyo, of each row's `timestamp`."""
+    return hours.withColumn("date", tokyo_day("timestamp"))
+
+
 def daily_report(weather: DataFrame, history: DataFrame, day: date) -> DataFrame:
     """One day's temperatures per location, with its current users (null if there are none)."""
     is_partitioned = "date" in weather.columns
@@ -47,15 +52,15 @@ def daily_quantiles(weather: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("temperature_2m", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     named = [F.col("estimates")[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
-        weather.filter(is_finite("temperature_2m"))
-        .groupBy(tokyo_day("timestamp").alias("date"))
+        dated_hours(weather.filter(is_finite("temperature_2m")))
+        .groupBy("date")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
         .select("date", "readings", *named)
     )
 
 
 def _per_day(hours: DataFrame, aggregates: list[Column]) -> DataFrame:
-    return hours.groupBy(tokyo_day("timestamp").alias("date"), "location").agg(*aggregates)
+    return dated_hours(hours).groupBy("date", "location").agg(*aggregates)
 
 
 def _temperatures() -> list[Column]:

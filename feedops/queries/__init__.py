@@ -1,6 +1,8 @@
 """Every job and report as a ready-made query: a function of a session and an input folder.
 
 A query that maintains tables does so in a new warehouse under the cluster's shared folder and
-returns the stored result. To keep the tables, or to choose other dates, call the job behind it.
+returns the stored result. To keep the tables from run to run, call the job behind it. Dates are
+optional parameters, whose defaults are in `calendar`.
+
 The `*_sql` modules state the same results in DuckDB SQL, as an independent check.
 """

@@ -1,8 +1,9 @@
-"""The dates for which the ready-made queries report."""
+"""The dates for which the ready-made queries report unless they are given others."""
 
 from datetime import UTC, date, datetime
 
 NOW = datetime(2024, 1, 15, tzinfo=UTC)
+TODAY = NOW.date()
 
 # The first run after all staged responses were fetched.
 AFTER_PENDING_PULLS = datetime(2024, 1, 17, tzinfo=UTC)
@@ -10,8 +11,10 @@ AFTER_PENDING_PULLS = datetime(2024, 1, 17, tzinfo=UTC)
 # The instant of past snapshots, and the horizon of log compaction.
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
+# The days that the change log covers, and the date at whose start the first of them is over.
 FIRST_USER_DAY = date(2023, 10, 17)
 LAST_USER_DAY = date(2024, 1, 14)
+FIRST_USER_MIDNIGHT = date(2023, 10, 18)
 
 # The period for which every place should have weather; the end is excluded.
 WEATHER_START = datetime(2024, 1, 1, 15, tzinfo=UTC)

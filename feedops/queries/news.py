@@ -1,8 +1,11 @@
 """Queries on the headline feed, the news table and the collection of article vectors."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops.execution import spread
 from feedops.functions.times import from_epoch, parse_instant, tokyo_day
 from feedops.jobs import collection as jobs
 from feedops.jobs import training
@@ -19,7 +22,11 @@ from feedops.streaming import news as streams
 
 
 def ingest_news(spark: SparkSession, folder: str) -> DataFrame:
-    """The news table after the articles with unseen urls were added from the staged responses."""
+    """The news table after the articles with unseen urls were added from the staged responses.
+
+    As with one SQL merge per response, all copies of a new url within a response are added, and
+    an article without a url is added every time. Stored rows never change.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     streams.import_news(warehouse, data.read("news"))
     streams.ingest_news(warehouse, data.stream("news_responses"))
@@ -66,7 +73,10 @@ def news_missed_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_news_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The searchable collection, filled by following the news table as a stream."""
+    """The searchable collection, filled by following the news table as a stream.
+
+    Each url enters once, with its first row that has a readable time and a usable title vector.
+    """
     collection = _indexed(spark, folder).read("news_vectors")
     return collection.select("url", "title", "published_epoch", "embedding")
 
@@ -78,10 +88,10 @@ def vector_collection_audit(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("row_no", "url", "status")
 
 
-def vector_collection_expiry(spark: SparkSession, folder: str) -> DataFrame:
+def vector_collection_expiry(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The active and the archived articles, after those outside the recency window were moved."""
     warehouse = _indexed(spark, folder)
-    jobs.expire_articles(warehouse, NOW)
+    jobs.expire_articles(warehouse, now)
     active = warehouse.read("news_vectors").withColumn("tier", F.lit("active"))
     archived = warehouse.read("news_vectors_archive").withColumn("tier", F.lit("archived"))
     published_day = tokyo_day(from_epoch("published_epoch")).alias("published_day")
@@ -89,7 +99,7 @@ def vector_collection_expiry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_related_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article's three most similar articles from the same few days."""
+    """Every article's three most similar ones from the same few days, for a related-reading box."""
     return articles.related_articles(_collection(spark, folder))
 
 
@@ -102,7 +112,10 @@ def news_category_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_story_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article with the story, of reprints and rewrites, that it belongs to."""
+    """Every article with the story, of reprints and rewrites, that it belongs to.
+
+    A story is all that chains of nearly equal vectors connect. It is named by its first url.
+    """
     return articles.story_groups(_collection(spark, folder))
 
 
@@ -112,29 +125,34 @@ def news_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_index_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article with its learned topic cell and its distance to that cell's centre."""
+    """Every article with its learned topic cell, by which the collection is partitioned."""
     warehouse = Warehouse.scratch(spark)
     jobs.partition_by_topic(warehouse, _collection(spark, folder))
     return warehouse.read("news_vectors_by_cell").select("url", "cell", "distance")
 
 
 def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article's vector at half its size, and how much of it is lost."""
+    """Every article's vector projected to half its size, and how much of it is lost."""
     warehouse = Warehouse.scratch(spark)
     jobs.compress_vectors(warehouse, _collection(spark, folder))
     return warehouse.read("news_vectors_reduced").select("url", "reduced", "residual")
 
 
 def title_ngram_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every title as a sparse vector of character pairs."""
-    return title_gram_vectors(_news(spark, folder))
+    """Every title as a sparse vector of character pairs: an embedding that needs no model."""
+    return title_gram_vectors(spread(_news(spark, folder)))
 
 
-def title_encoder_training(spark: SparkSession, folder: str) -> DataFrame:
-    """The vectors that a locally trained model predicts for titles that it has not seen."""
+def title_encoder_training(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The vectors that a locally trained model predicts for titles that it has not seen.
+
+    It learns from the titles stored before `cutoff`, to stand in when the outside model is down.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     news, title_vectors = data.read("news"), data.read("title_vectors")
-    training.train_title_encoder(warehouse, news, title_vectors, TRAINING_CUTOFF)
+    training.train_title_encoder(warehouse, news, title_vectors, cutoff)
     return warehouse.read("title_predictions")
 
 

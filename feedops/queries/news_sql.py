@@ -12,13 +12,13 @@ from feedops.queries.users_sql import LOAD_DIMENSION_FILES
 
 _TEXTS = "author, title, description, url, url_to_image, published_at, content"
 
-_INSERTED = f"""{LISTINGS},
+INSERTED = f"""{LISTINGS},
 inserted AS (
-    SELECT * FROM listings ANTI JOIN news USING (url)
+    SELECT * FROM listings ANTI JOIN main.news USING (url)
     QUALIFY url IS NULL OR rank() OVER (PARTITION BY url ORDER BY fetched_at, response_id) = 1)"""
 
 INGEST_NEWS = f"""
-WITH {_INSERTED}
+WITH {INSERTED}
 SELECT source, {_TEXTS} FROM news
 UNION ALL
 SELECT CASE WHEN has_source THEN {{'id': source_id, 'name': source_name}} END, {_TEXTS}
@@ -37,7 +37,7 @@ SELECT response_id, position, source_id, source_name, {_TEXTS},
 FROM listings"""
 
 NEWS_MERGE_METRICS = f"""
-WITH {_INSERTED}
+WITH {INSERTED}
 SELECT response_id,
        CASE WHEN document IS NULL THEN 'invalid'
             WHEN json_type(document, '$.articles') = 'ARRAY' THEN 'ok' ELSE 'no_articles' END
@@ -117,7 +117,8 @@ categories AS (
     WHERE isfinite(size) AND size > 0
       AND term IN (SELECT kanji FROM entries WHERE file_name = 'news_categories.csv')),
 lists AS (
-    SELECT url, (SELECT min(({squared_distance("embedding", "direction")}, term), 2) FROM categories)
+    SELECT url,
+           (SELECT min(({squared_distance("embedding", "direction")}, term), 2) FROM categories)
                     AS best
     FROM collection)
 SELECT url, best[1][2] AS category, best[1][1] AS distance, best[2][2] AS runner_up FROM lists"""
@@ -139,3 +140,13 @@ WITH counts AS (
     FROM (SELECT row_no, unnest({character_pairs("title")}) AS gram FROM news) GROUP BY ALL)
 SELECT *, occurrences / sqrt(sum(occurrences * occurrences) OVER (PARTITION BY row_no)) AS weight
 FROM counts"""
+
+ENCODER_TITLES = f"""
+WITH {COLLECTION}
+SELECT title, embedding,
+       embedding IS NOT NULL AND min(stored_at) < TIMESTAMPTZ '2024-01-12 00:00:00Z' AS is_training
+FROM news LEFT JOIN usable_titles USING (title) WHERE title IS NOT NULL GROUP BY title, embedding"""
+
+TEXTS_TO_EMBED = """
+SELECT text FROM (SELECT title AS text FROM news UNION SELECT query FROM search_requests)
+WHERE text IS NOT NULL"""

@@ -1,105 +1,152 @@
-"""Queries that search the collection, for ad-hoc requests and for user profiles."""
+"""Queries that search the collection, for ad-hoc requests and for user profiles.
+
+A text is embedded as the sum of its terms' vectors, scaled to length 1. Articles rank by squared
+Euclidean distance and then by url. Recent articles are those of the last three days before `now`.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedops.execution import in_parallel, materialize, spread
 from feedops.jobs import recommendations as jobs
 from feedops.jobs.collection import publish_index
 from feedops.models.search_model import SearchModel
 from feedops.operators.vector_index import VectorIndex
-from feedops.plans import recommendations, search
+from feedops.plans import recommendations, search, served_reports
 from feedops.plans.collection import build_collection, is_recent
 from feedops.plans.recommendations import Audience
-from feedops.plans.user_changes import PROFILE, anonymized_history, current_profiles
+from feedops.plans.user_changes import PROFILE, USER_LOG, anonymized_changes, current_profiles
 from feedops.queries.calendar import NOW, SEARCH_SNAPSHOT
-from feedops.session import materialize
 from feedops.sources.dataset import Dataset
 from feedops.sources.result_json import served_hits
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.recommendations import update_recommendations
 
 
-def news_search_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest recent articles for every request, by its own hit count and recency window."""
+def news_search_hits(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The exact nearest articles for every request, by its own hit count and recency window."""
     data = Dataset(spark, folder)
     requests, terms = data.read("search_requests"), data.read("term_vectors")
-    return search.search_hits(requests, _collection(data), terms, NOW)
+    return search.search_hits(requests, _collection(data), terms, now)
 
 
 def news_search_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The hits of every request in the collection as it stood when the request was made."""
+    """The hits that every request had when it was made, for backtests that must not see ahead."""
     data = Dataset(spark, folder)
     requests, terms = data.read("search_requests"), data.read("term_vectors")
     return search.replay_searches(requests, _collection(data), terms)
 
 
-def news_text_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The recent titles that overlap most with each request's text, without any embedding."""
+def news_text_search(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The recent titles that overlap most with each request's text, without any embedding.
+
+    Similarity is the share of character pairs in common, which suits text that has no spaces.
+    """
     data = Dataset(spark, folder)
-    return search.text_search(data.read("search_requests"), data.read("news"), NOW)
+    return search.text_search(data.read("search_requests"), data.read("news"), now)
 
 
-def news_search_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the search model, then answer all requests from it with the last two days' news."""
+def news_search_model(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Publish the search model, then answer all requests from it with the last two days' news.
+
+    Each request gets its hits as JSON text and as a list of urls; both are empty without hits.
+    """
     data = Dataset(spark, folder)
-    model = SearchModel.load(spark, jobs.publish_search_model(Warehouse.scratch(spark), _model(data)))
+    published = jobs.publish_search_model(Warehouse.scratch(spark), _model(data))
     requests = data.read("search_requests").select("request_id", "query")
-    return model.answer(requests, "query", NOW, n=3, n_days_ago=2)
+    return SearchModel.load(spark, published).answer(requests, "query", now, n=3, n_days_ago=2)
+
 
+def news_recommendations(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Three recent articles, as JSON, for every version in the anonymised user history.
 
-def news_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Three recent articles, as JSON, for every version in the anonymised user history."""
+    A version searches for its age decade, gender, location and category.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    history = anonymized_history(data.read("users_cdc_raw"), NOW).select("id", *PROFILE)
-    jobs.recommend_for_history(warehouse, materialize(history), _model(data), NOW)
+    history = USER_LOG.versions(anonymized_changes(data.read("users_cdc_raw"), now))
+    history = materialize(history.select("id", *PROFILE))
+    jobs.recommend_for_history(warehouse, history, _model(data), now)
     return warehouse.read("news_recommendations")
 
 
-def user_news_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Three recent articles per current user, by gender, location and category alone."""
+def recommended_title_popularity(
+    spark: SparkSession, folder: str, now: datetime = NOW
+) -> DataFrame:
+    """How often each title occurs in fresh recommendations, to see what a run is about to push."""
+    return served_reports.listed_title_ranking(news_recommendations(spark, folder, now))
+
+
+def user_news_recommendations(
+    spark: SparkSession, folder: str, now: datetime = NOW, model_folder: str | None = None
+) -> DataFrame:
+    """Three recent articles per current user, by gender, location and category alone.
+
+    The rows name neither id nor age. Without a `model_folder`, a search model is published first.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    users = materialize(_profiles(data).drop("id", "generations"))
-    jobs.recommend_for_users(warehouse, users, jobs.publish_search_model(warehouse, _model(data)), NOW)
+    users, published = in_parallel(
+        spark,
+        lambda: materialize(_profiles(data, now).drop("id", "generations")),
+        lambda: model_folder or jobs.publish_search_model(warehouse, _model(data)),
+    )
+    jobs.recommend_for_users(warehouse, users, published, now)
     return warehouse.read("user_news_recommendations")
 
 
-def recommendations_unseen(spark: SparkSession, folder: str) -> DataFrame:
+def recommendations_unseen(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Three recent articles per current user, among those that they were never served."""
     data = Dataset(spark, folder)
-    served = served_hits(data.read("served_results"))
-    return recommendations.unseen(_audience(data), _candidates(data), served)
+    served = served_hits(spread(data.read("served_results")))
+    return recommendations.unseen(_audience(data, now), _candidates(data, now), served)
+
 
+def recommendations_diversified(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Three articles per current user that fit the profile without repeating one story.
 
-def recommendations_diversified(spark: SparkSession, folder: str) -> DataFrame:
-    """Three articles per current user that fit the profile without repeating one story."""
+    They are picked in turn from the 20 nearest, with a bonus for distance from earlier picks.
+    """
     data = Dataset(spark, folder)
-    return recommendations.diversified(_audience(data), _candidates(data))
+    return recommendations.diversified(_audience(data, now), _candidates(data, now))
 
 
-def recommendations_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Three recent articles per current user, from a stored approximate index."""
+def recommendations_approx(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Three recent articles per current user from a stored index, which spares most comparisons.
+
+    Distances are exact, but a few hits are not among the user's true three nearest.
+    """
     data = Dataset(spark, folder)
-    index = VectorIndex.load(spark, publish_index(Warehouse.scratch(spark), _candidates(data)))
-    return recommendations.approximate(_audience(data), index)
+    audience, published = in_parallel(
+        spark,
+        lambda: _audience(data, now),
+        lambda: publish_index(Warehouse.scratch(spark), _candidates(data, now)),
+    )
+    return recommendations.approximate(audience, VectorIndex.load(spark, published))
 
 
-def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How today's recommendations spread over the recent articles."""
+def recommendation_coverage(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """How today's recommendations spread over the recent articles, also those that reach nobody."""
     data = Dataset(spark, folder)
-    return recommendations.coverage(_audience(data), _candidates(data))
+    return recommendations.coverage(_audience(data, now), _candidates(data, now))
 
 
-def recommendation_staleness(spark: SparkSession, folder: str) -> DataFrame:
-    """What each user loses if the search model's snapshot is a day old."""
+def recommendation_staleness(
+    spark: SparkSession, folder: str, now: datetime = NOW, snapshot_at: datetime = SEARCH_SNAPSHOT
+) -> DataFrame:
+    """What each user loses with an old snapshot of the search model, to decide when to renew it."""
     data = Dataset(spark, folder)
-    return recommendations.staleness(_audience(data), _candidates(data), SEARCH_SNAPSHOT)
+    return recommendations.staleness(_audience(data, now), _candidates(data, now), snapshot_at)
+
 
+def stream_recommendations(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Each current user's top three articles, kept from the streams of changes and of news.
 
-def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current user's top three articles, kept from the streams of changes and of news."""
+    A changed profile replaces a list, a nearer article displaces a hit, and a delete removes it.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     changes, news = data.stream("users_cdc_raw"), data.stream("news")
     titles, terms = data.read("title_vectors"), data.read("term_vectors")
-    update_recommendations(warehouse, changes, news, titles, terms, NOW)
+    update_recommendations(warehouse, changes, news, titles, terms, now)
     return warehouse.read("live_recommendations").drop("bucket")
 
 
@@ -107,17 +154,17 @@ def _collection(data: Dataset) -> DataFrame:
     return build_collection(data.read("news"), data.read("title_vectors"))
 
 
-def _candidates(data: Dataset) -> DataFrame:
-    return _collection(data).filter(is_recent(NOW))
+def _candidates(data: Dataset, now: datetime) -> DataFrame:
+    return _collection(data).filter(is_recent(now))
 
 
 def _model(data: Dataset) -> SearchModel:
     return SearchModel(_collection(data), data.read("term_vectors"))
 
 
-def _profiles(data: Dataset) -> DataFrame:
-    return current_profiles(data.read("users_cdc_raw"), NOW)
+def _profiles(data: Dataset, now: datetime) -> DataFrame:
+    return current_profiles(data.read("users_cdc_raw"), now)
 
 
-def _audience(data: Dataset) -> Audience:
-    return Audience.of(_profiles(data), data.read("term_vectors"))
+def _audience(data: Dataset, now: datetime) -> Audience:
+    return Audience.of(_profiles(data, now), data.read("term_vectors"))

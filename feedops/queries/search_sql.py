@@ -15,7 +15,7 @@ from feedops.queries.shared_sql import (
 _DISTANCE = squared_distance("vector", "embedding")
 
 
-def _embedded(source: str) -> str:
+def embedded(source: str) -> str:
     """The table `embedded`: the unit `vector` of each distinct `query` in `source`."""
     return f"""
 usable_terms AS (
@@ -34,7 +34,7 @@ embedded AS (
     WHERE size > 0)"""
 
 
-def _best(n: int, condition: str = "true") -> str:
+def best(n: int, condition: str = "true") -> str:
     """The `n` nearest recent articles of every embedded query."""
     return f"""(
     SELECT query, rank, best[rank][2] AS url, best[rank][1] AS distance
@@ -46,12 +46,12 @@ def _best(n: int, condition: str = "true") -> str:
 def _with_hit_urls(source: str, condition: str = "true") -> str:
     return f"""
 SELECT {source}.*, coalesce(urls, []) AS hit_urls FROM {source}
-LEFT JOIN (SELECT query, list(url ORDER BY rank) AS urls FROM {_best(3, condition)} GROUP BY query)
+LEFT JOIN (SELECT query, list(url ORDER BY rank) AS urls FROM {best(3, condition)} GROUP BY query)
     USING (query)"""
 
 
-_FOR_REQUESTS = f"{COLLECTION}, {_embedded('search_requests')}"
-_FOR_USERS = f"{USERS}, {COLLECTION}, {_embedded('current_users')}"
+_FOR_REQUESTS = f"{COLLECTION}, {embedded('search_requests')}"
+_FOR_USERS = f"{USERS}, {COLLECTION}, {embedded('current_users')}"
 
 NEWS_SEARCH_HITS = f"""
 WITH {_FOR_REQUESTS}
@@ -89,7 +89,8 @@ pairs AS (
     SELECT request_id, url, title, count(*) / (query_size + title_size - count(*)) AS similarity
     FROM query_grams JOIN title_grams USING (gram)
     GROUP BY request_id, url, title, query_size, title_size)
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, url) AS rank,
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, url) AS rank,
        url, title, similarity
 FROM pairs QUALIFY rank <= 3"""
 
@@ -99,23 +100,29 @@ WITH {_FOR_REQUESTS}, asking AS (SELECT request_id, query FROM search_requests)
 
 HISTORY_HIT_URLS = f"""
 WITH {USERS}, {COLLECTION}, asking AS (SELECT id AS user_id, query FROM versions),
-{_embedded("asking")} {_with_hit_urls("asking")}"""
+{embedded("asking")} {_with_hit_urls("asking")}"""
+
+RECOMMENDED_TITLE_POPULARITY = f"""
+WITH {USERS}, {COLLECTION}, {embedded("versions")}
+SELECT title, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, title) AS rank
+FROM versions JOIN {best(3)} USING (query) JOIN recent USING (url) GROUP BY title"""
 
 CURRENT_USER_HIT_URLS = f"""
 WITH {USERS}, {COLLECTION},
 asking AS (SELECT concat_ws(' ', gender, location, news_category) AS query FROM current_users),
-{_embedded("asking")} {_with_hit_urls("asking")}"""
+{embedded("asking")} {_with_hit_urls("asking")}"""
 
 RECOMMENDATIONS_UNSEEN = f"""
 WITH {_FOR_USERS}, {RESULT_HITS},
 distances AS (SELECT query, url, {_DISTANCE} AS distance FROM embedded JOIN recent ON true)
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY distance, url) AS rank, url, distance
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY distance, url) AS rank,
+       url, distance
 FROM (SELECT id AS user_id, url, distance FROM current_users JOIN distances USING (query))
 ANTI JOIN hits USING (user_id, url) QUALIFY rank <= 3"""
 
 RECOMMENDATIONS_DIVERSIFIED = f"""
 WITH {_FOR_USERS},
-pool AS (SELECT query, rank, url, distance, embedding FROM {_best(20)} JOIN recent USING (url)),
+pool AS (SELECT query, rank, url, distance, embedding FROM {best(20)} JOIN recent USING (url)),
 first_pick AS (SELECT * FROM pool WHERE rank = 1),
 second_pick AS (
     SELECT DISTINCT ON (query) p.* REPLACE (2 AS rank) FROM pool p JOIN first_pick a USING (query)
@@ -135,22 +142,23 @@ RECOMMENDATION_COVERAGE = f"""
 WITH {_FOR_USERS},
 reach AS (
     SELECT url, title, count(rank) AS users, count(*) FILTER (rank = 1) AS first_choice
-    FROM recent LEFT JOIN (FROM current_users JOIN {_best(3)} USING (query)) USING (url)
+    FROM recent LEFT JOIN (FROM current_users JOIN {best(3)} USING (query)) USING (url)
     GROUP BY ALL)
 SELECT *, users / nullif(sum(users) OVER (), 0) AS share FROM reach"""
 
 RECOMMENDATION_STALENESS = f"""
 WITH {_FOR_USERS},
-live AS {_best(3)},
-dated AS {_best(3, "stored_at <= TIMESTAMPTZ '2024-01-14 00:00:00Z'")},
+live AS {best(3)},
+dated AS {best(3, "stored_at <= TIMESTAMPTZ '2024-01-14 00:00:00Z'")},
 losses AS (
     SELECT query, count(*) AS missed FROM live ANTI JOIN dated USING (query, url) GROUP BY query)
 SELECT id AS user_id, coalesce(missed, 0) AS missed, live_distance, snapshot_distance
 FROM current_users JOIN embedded USING (query)
 LEFT JOIN losses USING (query)
 LEFT JOIN (SELECT query, avg(distance) AS live_distance FROM live GROUP BY query) USING (query)
-LEFT JOIN (SELECT query, avg(distance) AS snapshot_distance FROM dated GROUP BY query) USING (query)"""
+LEFT JOIN (SELECT query, avg(distance) AS snapshot_distance FROM dated GROUP BY query)
+    USING (query)"""
 
 STREAM_RECOMMENDATIONS = f"""
 WITH {_FOR_USERS}
-SELECT id AS user_id, rank, url, distance FROM current_users JOIN {_best(3)} USING (query)"""
+SELECT id AS user_id, rank, url, distance FROM current_users JOIN {best(3)} USING (query)"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedops.execution import spread
 from feedops.jobs import recommendations as jobs
 from feedops.plans import served_reports
 from feedops.plans.user_changes import anonymized_changes
@@ -23,7 +24,7 @@ def title_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def served_results_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored lists with the old JSON shape rewritten to the new one."""
+    """The stored lists with the old JSON shape rewritten, so that readers need know only one."""
     warehouse = Warehouse.scratch(spark)
     jobs.migrate_served_results(warehouse, _served(spark, folder))
     return warehouse.read("served_results_migrated")
@@ -41,7 +42,7 @@ def served_turnover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def served_top_titles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """The three most served titles per location and age decade."""
+    """The three most served titles per location and age decade, by each user's profile then."""
     changes = anonymized_changes(Dataset(spark, folder).read("users_cdc_raw"), NOW)
     return served_reports.top_titles_by_segment(served_hits(spark, folder), changes)
 
@@ -62,9 +63,12 @@ def title_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles that make up at least half a percent of all served articles."""
+    """The titles that make up at least half a percent of all served articles.
+
+    They are found in bounded memory, without keeping a count for every title.
+    """
     return served_reports.heavy_hitters(served_hits(spark, folder))
 
 
 def _served(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).read("served_results")
+    return spread(Dataset(spark, folder).read("served_results"))

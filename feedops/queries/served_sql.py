@@ -6,7 +6,8 @@ SERVED_HITS = f"WITH {RESULT_HITS} SELECT * FROM hits"
 
 TITLE_POPULARITY = f"""
 WITH {RESULT_HITS}
-SELECT title, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, title NULLS LAST) AS rank
+SELECT title, count(*) AS count,
+       row_number() OVER (ORDER BY count(*) DESC, title NULLS LAST) AS rank
 FROM (SELECT unnest(document ->> '$.documents[*][*]') AS title FROM results
       WHERE shape = 'old'
         AND list_has_all(['VARCHAR', 'NULL'], json_type(document, '$.documents[*][*]')))
@@ -23,7 +24,8 @@ FROM hits LEFT JOIN publishers USING (url) GROUP BY served_on, publisher"""
 SERVED_TURNOVER = f"""
 WITH {RESULT_HITS},
 days AS (
-    SELECT user_id, served_on, list(DISTINCT url) AS urls FROM hits WHERE url IS NOT NULL GROUP BY ALL),
+    SELECT user_id, served_on, list(DISTINCT url) AS urls
+    FROM hits WHERE url IS NOT NULL GROUP BY ALL),
 pairs AS (
     SELECT *, lag(served_on) OVER past AS previous_on, lag(urls) OVER past AS earlier
     FROM days WINDOW past AS (PARTITION BY user_id ORDER BY served_on))

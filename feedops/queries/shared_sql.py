@@ -19,7 +19,8 @@ def instant(text: str) -> str:
 
 
 def day(text: str) -> str:
-    readable = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND NOT starts_with({text}, '0000')"
+    has_form = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    readable = f"{has_form} AND NOT starts_with({text}, '0000')"
     return f"TRY_CAST(CASE WHEN {readable} THEN {text} END AS DATE)"
 
 

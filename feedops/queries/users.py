@@ -1,13 +1,18 @@
-"""Queries on users: their change log, current table, history and counts."""
+"""Queries on users: their change log, current table, history and counts.
 
-from datetime import timedelta
+A change is a row of `users_cdc_raw` with a known change type, an id and a readable timestamp. Of
+several changes with one id and instant a delete counts, else the last to arrive. A current user is
+an id whose latest change is no delete. Every change but a delete opens a version of the user, which
+lasts until their next change.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.jobs import daily_run, training
+from feedops.jobs import training
 from feedops.jobs import users as jobs
-from feedops.operators.scd import END, START
 from feedops.plans import user_counts, user_history, user_quality
 from feedops.plans.recommendations import query_demand
 from feedops.plans.user_changes import (
@@ -19,12 +24,13 @@ from feedops.plans.user_changes import (
     typed,
 )
 from feedops.queries.calendar import (
-    AFTER_PENDING_PULLS,
     DELETION_RISK_CUTOFF,
     FIRST_USER_DAY,
+    FIRST_USER_MIDNIGHT,
     LAST_USER_DAY,
     NEW_YEAR,
     NOW,
+    TODAY,
 )
 from feedops.session import scratch_folder
 from feedops.sources import dimension_files, user_drops
@@ -34,7 +40,10 @@ from feedops.streaming import users as streams
 
 
 def setup_locations(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Publish the place list as the table `locations` of `schema`, by default a new schema."""
+    """Publish the place list as the table `locations`, which the user and weather jobs read.
+
+    It replaces that table in `schema`, by default a new schema.
+    """
     warehouse = Warehouse(spark, schema) if schema else Warehouse.scratch(spark)
     jobs.publish_locations(warehouse, Dataset(spark, folder).read("locations"))
     return warehouse.read("locations")
@@ -47,16 +56,22 @@ def load_dimension_files(spark: SparkSession, folder: str) -> DataFrame:
     return dimension_files.read_files(spark, restored)
 
 
-def create_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Land a drop with as many synthetic users as the change log has rows, and read it back."""
-    entries, locations = load_dimension_files(spark, folder), Dataset(spark, folder).read("locations")
-    landing = scratch_folder(spark, "landing")
-    drop = jobs.create_users(entries, locations, landing, NOW, n=_raw(spark, folder).count())
+def create_users(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Land a drop with as many synthetic users as the change log has rows, and read it back.
+
+    Such drops feed the user flow in demos and load tests without any real person's data.
+    """
+    entries = load_dimension_files(spark, folder)
+    locations, landing = Dataset(spark, folder).read("locations"), scratch_folder(spark, "landing")
+    drop = jobs.create_users(entries, locations, landing, now, n=_raw(spark, folder).count())
     return user_drops.read_drops(spark, drop)
 
 
 def users_cdc_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the change log as CSV drops and load them into the raw table."""
+    """Land the change log as CSV drops and load them into the append-only raw table.
+
+    Nothing is checked or typed, so a later fix can always start again from what was sent.
+    """
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
     user_drops.land_drops(_raw(spark, folder), landing)
     streams.ingest_drops(warehouse, landing)
@@ -64,24 +79,34 @@ def users_cdc_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_cdc_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean log: raw changes with a known change type, their times and dates typed."""
+    """The clean log: raw changes with a known change type, their times and dates typed.
+
+    Unreadable times and dates become null rather than stopping the stream.
+    """
     warehouse = Warehouse.scratch(spark)
     streams.clean_changes(warehouse, _raw_stream(spark, folder))
     return warehouse.read("users_cdc_clean")
 
 
 def users_scd1(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of current users, kept from the change stream."""
+    """The table of current users, kept from the change stream.
+
+    An older change that arrives late never wins and never brings a deleted user back.
+    """
     warehouse = Warehouse.scratch(spark)
     streams.update_users(warehouse, typed(_raw_stream(spark, folder)))
-    return warehouse.read("users")
+    return streams.stored_users(warehouse)
+
 
+def users_anonymized_scd2(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The anonymised history of all users, kept from the change stream.
 
-def users_anonymized_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """The anonymised history of all users, kept from the change stream."""
+    One row per version, valid from `__START_AT` until `__END_AT`, with an age decade in place of
+    name and birth date. Late changes are spliced in where they belong.
+    """
     warehouse = Warehouse.scratch(spark)
-    streams.update_history(warehouse, typed(_raw_stream(spark, folder)), NOW)
-    return warehouse.read("users_anonymized")
+    streams.update_history(warehouse, typed(_raw_stream(spark, folder)), now)
+    return streams.stored_history(warehouse)
 
 
 def users_anonymized_at_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,86 +116,89 @@ def users_anonymized_at_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("users_cdc_aged_at_ingest")
 
 
-def users_cdc_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the user flow on last year's drops, again on the rest, and sum up each user's rows."""
+def users_cdc_flow(
+    spark: SparkSession, folder: str, now: datetime = NOW, restart_at: datetime = NEW_YEAR
+) -> DataFrame:
+    """Carry CSV drops through all user streams, with a restart, and sum up each user's rows.
+
+    The first run sees the drops before `restart_at`; the second picks up only the others.
+    """
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    is_early = F.col("dropped_at") < NEW_YEAR
+    is_early = F.col("dropped_at") < restart_at
     for is_due in (is_early, ~is_early):
         user_drops.land_drops(_raw(spark, folder).filter(is_due), landing)
-        streams.run_user_flow(warehouse, landing, NOW)
-    users = warehouse.read("users").select("id", "last_name", "first_name", "location", "news_category")
-    return (
-        warehouse.read("users_anonymized")
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("versions"),
-            F.min(START).alias("first_start"),
-            F.max_by(END, START).alias("last_end"),
-            F.max_by("generations", START).alias("generations"),
-        )
-        .join(users, "id", "left")
-    )
-
-
-def scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the user, weather, news and recommendation jobs in order, and count what they stored."""
-    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    user_drops.land_drops(_raw(spark, folder), landing)
-    daily_run.run_all(warehouse, Dataset(spark, folder), landing, AFTER_PENDING_PULLS)
-    return daily_run.table_summary(warehouse)
+        streams.run_user_flow(warehouse, landing, now)
+    history, users = streams.stored_history(warehouse), streams.stored_users(warehouse)
+    return user_history.life_summaries(history, users)
 
 
 def stream_users_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The net effect of every drop on the users table, as a feed."""
+    """The net effect of every drop on the users table, as a feed for downstream copies.
+
+    One row per drop and user that it inserted, updated or deleted. Changes that lose emit nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     streams.emit_change_feed(warehouse, typed(_raw_stream(spark, folder)))
     return warehouse.read("users_change_feed")
 
 
 def stream_user_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Live user counts per location and category, kept from the change stream."""
+    """Live user counts per location and category; users who move or leave are taken off again."""
     warehouse = Warehouse.scratch(spark)
     streams.update_segments(warehouse, typed(_raw_stream(spark, folder)))
     return warehouse.read("user_segments")
 
 
 def users_cdc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw changes that cannot be applied, each with the reason."""
+    """The raw changes that cannot be applied, each with the reason, to be repaired and resent."""
     warehouse = Warehouse.scratch(spark)
     jobs.quarantine(warehouse, _raw(spark, folder))
     return warehouse.read("users_cdc_quarantine")
 
 
 def users_erasure(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored raw log after the names and birth dates of deleted users were purged."""
+    """The stored raw log after the names and birth dates of deleted users were purged.
+
+    Every row stays, so the log still gives the same current users; purged rows are `erased`.
+    """
     warehouse = Warehouse.scratch(spark)
     jobs.retain_raw_log(warehouse, _raw(spark, folder))
     jobs.erase_deleted_users(warehouse)
     return warehouse.read("users_cdc_retained")
 
 
-def users_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The change log with everything up to the new year folded into one row per user."""
+def users_log_compaction(
+    spark: SparkSession, folder: str, horizon: datetime = NEW_YEAR
+) -> DataFrame:
+    """A shorter change log, with everything up to `horizon` folded into one row per user.
+
+    It gives the same users as the full log from then on. Deletes stay as bare tombstones.
+    """
     warehouse = Warehouse.scratch(spark)
-    jobs.compact_log(warehouse, _raw(spark, folder), NEW_YEAR)
+    jobs.compact_log(warehouse, _raw(spark, folder), horizon)
     return warehouse.read("users_cdc_compacted").drop(*ARRIVAL)
 
 
-def user_deletion_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's estimated chance of deleting their account within four weeks, and the outcome."""
+def user_deletion_risk(
+    spark: SparkSession, folder: str, cutoff: datetime = DELETION_RISK_CUTOFF
+) -> DataFrame:
+    """Each user's estimated chance of deleting their account within four weeks, and the outcome.
+
+    Training and scoring see only the changes up to `cutoff`.
+    """
     warehouse = Warehouse.scratch(spark)
-    training.train_deletion_model(warehouse, _changes(spark, folder), DELETION_RISK_CUTOFF)
+    training.train_deletion_model(warehouse, _changes(spark, folder), cutoff)
     return warehouse.read("deletion_risks")
 
 
 def users_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per drop and data-quality rule, the rows that pass and fail."""
+    """Per drop and data-quality rule, the rows that pass and fail, to spot a bad delivery."""
     locations = Dataset(spark, folder).read("locations")
     return user_quality.quality_per_drop(_raw(spark, folder), locations)
 
 
 def users_sequence_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes that contradict a user's life cycle or each other."""
+    """Changes that contradict a user's life cycle or each other: faults of the source system."""
     return user_quality.sequence_anomalies(_raw(spark, folder))
 
 
@@ -179,28 +207,30 @@ def users_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     return user_quality.lateness_per_drop(_raw(spark, folder))
 
 
-def users_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The anonymised users as they stood at the new year."""
-    return user_history.profiles_as_of(anonymized_changes(_raw(spark, folder), NOW), NEW_YEAR)
+def users_as_of(
+    spark: SparkSession, folder: str, moment: datetime = NEW_YEAR, now: datetime = NOW
+) -> DataFrame:
+    """The anonymised users as they stood at a past `moment`, however late their changes came."""
+    return user_history.profiles_as_of(anonymized_changes(_raw(spark, folder), now), moment)
 
 
-def users_net_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The net difference between the users at the new year and now."""
-    return user_history.net_changes(_changes(spark, folder), NEW_YEAR)
+def users_net_changes(spark: SparkSession, folder: str, since: datetime = NEW_YEAR) -> DataFrame:
+    """The inserts, updates and deletes that bring an old copy of the users table up to date."""
+    return user_history.net_changes(_changes(spark, folder), since)
 
 
-def users_history_compacted(spark: SparkSession, folder: str) -> DataFrame:
+def users_history_compacted(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The anonymised history with a new period only where the profile really changed."""
-    return user_history.compacted_history(anonymized_changes(_raw(spark, folder), NOW))
+    return user_history.compacted_history(anonymized_changes(_raw(spark, folder), now))
 
 
 def users_field_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every edit of a user's field, with the old and the new value."""
+    """An audit trail: every edit of a user's field, with the old and the new value."""
     return user_history.field_changes(_raw(spark, folder))
 
 
 def users_location_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """User moves between each pair of locations."""
+    """User moves between each pair of locations, and their balance with the opposite direction."""
     return user_history.location_moves(_changes(spark, folder))
 
 
@@ -211,35 +241,41 @@ def user_locations(spark: SparkSession, folder: str) -> DataFrame:
     return user_counts.reconciled_location_counts(users, history)
 
 
-def profile_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct search texts that profiles produce, and how many rows need each."""
-    return query_demand(anonymized_history(_raw(spark, folder), NOW))
+def profile_queries(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The distinct search texts that profiles produce, to size the embedding work."""
+    return query_demand(anonymized_history(_raw(spark, folder), now))
 
 
-def users_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Users per location at the end of every Tokyo day."""
-    return user_counts.daily_location_counts(_changes(spark, folder), FIRST_USER_DAY, LAST_USER_DAY)
+def users_daily_counts(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = FIRST_USER_DAY,
+    last_day: date = LAST_USER_DAY,
+) -> DataFrame:
+    """Users per location at the end of every Tokyo day, also on days without changes."""
+    return user_counts.daily_location_counts(_changes(spark, folder), first_day, last_day)
 
 
-def users_counts_restated(spark: SparkSession, folder: str) -> DataFrame:
-    """The user count known at each midnight, next to the count in hindsight."""
-    first_midnight = FIRST_USER_DAY + timedelta(days=1)
-    return user_counts.restated_counts(_changes(spark, folder), first_midnight, NOW.date())
+def users_counts_restated(
+    spark: SparkSession, folder: str, first_day: date = FIRST_USER_MIDNIGHT, last_day: date = TODAY
+) -> DataFrame:
+    """The user count known at each UTC midnight, next to what late changes later made of it."""
+    return user_counts.restated_counts(_changes(spark, folder), first_day, last_day)
 
 
-def users_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def users_cohort_retention(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """How many users of each weekly sign-up cohort still have an account, week by week."""
-    return user_counts.cohort_retention(_changes(spark, folder), NOW)
+    return user_counts.cohort_retention(_changes(spark, folder), now)
 
 
-def users_segment_cube(spark: SparkSession, folder: str) -> DataFrame:
+def users_segment_cube(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Current users by age decade, gender, location and category, with all subtotals."""
-    return user_counts.segment_cube(current_profiles(_raw(spark, folder), NOW))
+    return user_counts.segment_cube(current_profiles(_raw(spark, folder), now))
 
 
-def users_anonymity_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Current users whose anonymised group is small enough to recognise them."""
-    return user_counts.recognisable_users(current_profiles(_raw(spark, folder), NOW))
+def users_anonymity_risk(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Current users who could be recognised, as under five share their age, gender and place."""
+    return user_counts.recognisable_users(current_profiles(_raw(spark, folder), now))
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ _PROFILE = "generations, gender, location, news_category"
 _DROP_COLUMNS = ("change_type", "id", "timestamp", *_DETAILS)
 _AS_LANDED = ", ".join(f"nullif({name}, '') AS {name}" for name in _DROP_COLUMNS)
 
+LANDED_USERS = f"""
+users_cdc_raw AS (SELECT {_AS_LANDED}, dropped_at, line_no FROM main.users_cdc_raw), {USERS}"""
+
 SETUP_LOCATIONS = "SELECT name, lat, lon FROM locations"
 
 LOAD_DIMENSION_FILES = """
@@ -48,7 +51,7 @@ SELECT change_type, id, moment AS timestamp,
 FROM typed WHERE has_type"""
 
 USERS_CDC_FLOW = f"""
-WITH users_cdc_raw AS (SELECT {_AS_LANDED}, dropped_at, line_no FROM main.users_cdc_raw), {USERS},
+WITH {LANDED_USERS},
 lives AS (
     SELECT id, count(*) AS versions, min(valid_from) AS first_start,
            arg_max_null(valid_to, valid_from) AS last_end,
@@ -62,7 +65,8 @@ WITH {USERS},
 states AS (
     SELECT d.id, d.dropped_at,
            arg_max_null(
-               CASE WHEN change_type <> 'DELETE' THEN struct_pack(moment, born, {_TEXT_DETAILS}) END,
+               CASE WHEN change_type <> 'DELETE'
+                    THEN struct_pack(moment, born, {_TEXT_DETAILS}) END,
                (moment, change_type = 'DELETE', v.dropped_at, line_no)) AS later
     FROM (SELECT DISTINCT id, dropped_at FROM valid) d
     JOIN valid v ON v.id = d.id AND v.dropped_at <= d.dropped_at
@@ -133,7 +137,8 @@ USERS_LATE_CHANGES = f"""
 WITH {USERS},
 arrivals AS (
     SELECT dropped_at, epoch_us(dropped_at) - epoch_us(moment) AS delay,
-           row_number() OVER (PARTITION BY id, moment ORDER BY dropped_at, line_no) > 1 AS is_repeat,
+           row_number() OVER (PARTITION BY id, moment ORDER BY dropped_at, line_no) > 1
+               AS is_repeat,
            moment < max(moment) OVER (
                PARTITION BY id ORDER BY epoch_us(dropped_at)
                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_overtaken
@@ -161,7 +166,8 @@ compared AS (
                AS action,
            CASE WHEN a.id = b.id THEN concat_ws(',', {_CHANGED_FIELDS}) END AS changed_fields
     FROM (FROM versions WHERE {valid_at(NEW_YEAR)}) a FULL JOIN current_users b ON a.id = b.id)
-SELECT * FROM compared JOIN (SELECT id, max(moment) AS timestamp FROM changes GROUP BY id) USING (id)
+SELECT * FROM compared
+JOIN (SELECT id, max(moment) AS timestamp FROM changes GROUP BY id) USING (id)
 WHERE changed_fields IS DISTINCT FROM ''"""
 
 USERS_HISTORY_COMPACTED = f"""
@@ -220,7 +226,8 @@ midnights AS (
     SELECT {utc_time("DATE '2023-10-18' + n::INT")} AS as_of FROM range(90) AS numbers(n)),
 states AS (
     SELECT as_of, id, NOT max((moment, change_type = 'DELETE'))[2] AS is_live,
-           coalesce(NOT (max((moment, change_type = 'DELETE')) FILTER (dropped_at <= as_of))[2], false)
+           coalesce(NOT (max((moment, change_type = 'DELETE')) FILTER (dropped_at <= as_of))[2],
+                    false)
                AS seemed_live
     FROM midnights JOIN valid ON moment <= as_of GROUP BY ALL)
 SELECT as_of, count(*) FILTER (seemed_live) AS reported, count(*) FILTER (is_live) AS restated,
@@ -253,3 +260,12 @@ SELECT id, generations, gender, location, count(*) OVER peers AS group_size,
        count(DISTINCT news_category) OVER peers AS distinct_categories
 FROM current_users
 WINDOW peers AS (PARTITION BY generations, gender, location) QUALIFY group_size < 5"""
+
+DELETION_OUTCOMES = f"""
+WITH {USERS},
+leavers AS (
+    SELECT id FROM changes
+    WHERE change_type = 'DELETE' AND moment > TIMESTAMPTZ '2023-12-17 00:00:00Z'
+      AND moment <= TIMESTAMPTZ '2024-01-14 00:00:00Z')
+SELECT id, id IN (FROM leavers) AS deleted FROM versions
+WHERE {valid_at("TIMESTAMPTZ '2023-12-17 00:00:00Z'")}"""

@@ -1,5 +1,7 @@
 """Queries on the hourly weather and on the responses that revise it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedops.jobs import training
@@ -14,18 +16,30 @@ from feedops.streaming import weather as streams
 
 
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather table after the staged responses; an hour changes only if both measures do."""
+    """The weather table after the staged responses; an hour changes only if both measures do.
+
+    The outcome is that of merging the responses one by one, in the order of their pulls.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     streams.import_weather(warehouse, data.read("weather"))
     streams.ingest_weather(warehouse, data.stream("weather_responses"))
     return warehouse.read("weather").drop("date")
 
 
-def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Today's temperature range and mean per location, with the current users there."""
+def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly reading under its Tokyo day, as the base for ad-hoc daily reports."""
+    hours = weather_stats.dated_hours(_weather(spark, folder))
+    return hours.select("date", "location", hours.temperature_2m.alias("temp"), "rain")
+
+
+def daily_stats(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Today's temperature range and mean per location, with the current users there.
+
+    Today is the Tokyo day with the UTC date of `now`. Where nobody lives, the count is null.
+    """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    history = anonymized_history(data.read("users_cdc_raw"), NOW)
-    jobs.refresh_daily_stats(warehouse, data.read("weather"), history, NOW)
+    history = anonymized_history(data.read("users_cdc_raw"), now)
+    jobs.refresh_daily_stats(warehouse, data.read("weather"), history, now)
     return warehouse.read("daily_stats")
 
 
@@ -48,13 +62,19 @@ def weather_upsert_any_change(spark: SparkSession, folder: str) -> DataFrame:
     """The weather table if a change in either measure is taken, with what happened to each row."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     jobs.revise_weather(warehouse, data.read("weather"), data.read("weather_responses"))
-    return warehouse.read("weather_revised")
+    return warehouse.read("weather_revised").drop("date")
+
 
+def temperature_forecast(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Temperatures predicted three hours ahead, as a fallback for failed pulls.
 
-def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Temperatures predicted three hours ahead, next to the actual and the earlier reading."""
+    The model learns from the readings before `cutoff`. Each later reading (`actual`) is listed with
+    its prediction and with the reading three hours earlier (`baseline`).
+    """
     warehouse = Warehouse.scratch(spark)
-    training.train_temperature_model(warehouse, _weather(spark, folder), TRAINING_CUTOFF)
+    training.train_temperature_model(warehouse, _weather(spark, folder), cutoff)
     return warehouse.read("temperature_forecasts")
 
 
@@ -79,10 +99,12 @@ def weather_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     return weather_merge.forecast_errors(_responses(spark, folder))
 
 
-def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of hours for which a place has no temperature."""
+def weather_gaps(
+    spark: SparkSession, folder: str, start: datetime = WEATHER_START, end: datetime = WEATHER_END
+) -> DataFrame:
+    """The stretches of hours for which a place has no temperature, to be pulled again."""
     locations = Dataset(spark, folder).read("locations")
-    return weather_series.gaps(_weather(spark, folder), locations, WEATHER_START, WEATHER_END)
+    return weather_series.gaps(_weather(spark, folder), locations, start, end)
 
 
 def weather_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +118,12 @@ def weather_rolling_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_rain_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every unbroken spell of rain per location."""
+    """Every unbroken spell of rain per location, with its length, total and peak."""
     return weather_series.rain_spells(_weather(spark, folder))
 
 
 def weather_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Temperatures that are implausible for their location and hour of the day."""
+    """Spikes that would distort the daily range: over 10 degrees off the usual for that hour."""
     return weather_series.outliers(_weather(spark, folder))
 
 

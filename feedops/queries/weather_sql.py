@@ -52,6 +52,9 @@ SELECT response_id, count(*) FILTER (outcome = 'inserted') AS inserted,
        count(*) FILTER (outcome = 'blocked') AS blocked
 FROM well_formed LEFT JOIN replay USING (response_id) GROUP BY response_id"""
 
+DAILY_WEATHER = f"""
+SELECT {tokyo_day("timestamp")} AS date, location, temperature_2m AS "temp", rain FROM weather"""
+
 DAILY_STATS = f"""
 WITH {USERS}, {_DAILY}
 SELECT daily.*, user_count FROM daily
@@ -82,7 +85,8 @@ kept AS (SELECT timestamp, location, [{_TEMPERATURE}, {_RAIN}] AS held FROM weat
 SELECT timestamp, location, coalesce(offer, held)[1] AS temperature_2m,
        coalesce(offer, held)[2] AS rain,
        CASE WHEN held IS NULL THEN 'inserted'
-            WHEN coalesce(offer, held) IS DISTINCT FROM held THEN 'updated' ELSE 'kept' END AS action
+            WHEN coalesce(offer, held) IS DISTINCT FROM held THEN 'updated'
+            ELSE 'kept' END AS action
 FROM kept FULL JOIN offered USING (timestamp, location)"""
 
 WEATHER_HOURLY_ROWS = f"WITH {RESPONSE_HOURS} SELECT * FROM response_hours"
@@ -126,7 +130,8 @@ WITH expected AS (
     FROM (SELECT name, unnest(range(14 * 24)) AS n FROM locations)),
 missing AS (
     SELECT *, n - row_number() OVER (PARTITION BY location ORDER BY n) AS run
-    FROM expected ANTI JOIN (FROM weather WHERE isfinite(temperature_2m)) USING (location, timestamp))
+    FROM expected
+    ANTI JOIN (FROM weather WHERE isfinite(temperature_2m)) USING (location, timestamp))
 SELECT location, min(timestamp) AS gap_start, max(timestamp) + INTERVAL 1 HOUR AS gap_end,
        count(*) AS missing_hours
 FROM missing GROUP BY location, run"""
@@ -158,7 +163,8 @@ WITH marked AS (
                AND epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER series <= 3600e6) IS NOT TRUE
                   AS opens
     FROM weather WINDOW series AS (PARTITION BY location ORDER BY timestamp)),
-runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY location ORDER BY timestamp) AS run FROM marked)
+runs AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY location ORDER BY timestamp) AS run FROM marked)
 SELECT location, min(timestamp) AS first_hour, max(timestamp) AS last_hour, count(*) AS hours,
        sum(rain) AS rain_total, max(rain) AS rain_peak
 FROM runs WHERE {_RAIN} > 0 GROUP BY location, run"""
@@ -176,3 +182,10 @@ SELECT id, count(*) AS hours, count(*) FILTER (rain > 0) AS wet_hours,
        count(DISTINCT w.location) AS places, sum(rain) AS rain_total
 FROM versions v JOIN weather w ON v.location = w.location AND {valid_at("w.timestamp")}
 WHERE isfinite(rain) GROUP BY id"""
+
+FORECAST_TARGETS = """
+SELECT w.location, w.timestamp, w.temperature_2m AS actual, earlier.temperature_2m AS baseline
+FROM weather w JOIN weather earlier
+  ON earlier.location = w.location AND earlier.timestamp = w.timestamp - INTERVAL 3 HOUR
+WHERE w.timestamp >= TIMESTAMPTZ '2024-01-12 00:00:00Z'
+  AND isfinite(w.temperature_2m) AND isfinite(earlier.temperature_2m)"""

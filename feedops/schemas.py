@@ -1,6 +1,6 @@
 """The columns of the input tables and the layout of the tables that jobs maintain."""
 
-from feedops.sources.warehouse import TableSpec
+from feedops.sources.tables import TableSpec
 
 USER_DROP = (
     "change_type string, id string, timestamp string, date_of_birth string, gender string,"
@@ -77,6 +77,7 @@ USER_SEGMENTS = TableSpec(
 )
 
 WEATHER = TableSpec("weather", WEATHER_HOUR, "date", "date")
+WEATHER_REVISED = TableSpec("weather_revised", f"{WEATHER_HOUR}, action string", "date", "date")
 WEATHER_REJECTS = TableSpec("weather_rejects", WEATHER_RESPONSE)
 WEATHER_LATEST = TableSpec("weather_latest", f"{WEATHER_HOUR}, {DELIVERY}", "date", "date")
 WEATHER_DAILY_STATS = TableSpec(

@@ -23,10 +23,13 @@ class Setting:
 SLICE_ROWS = Setting("spark.feedops.sliceRows", 50_000)
 
 # Rows on each side of one tile of a similarity search.
-TILE_ROWS = Setting("spark.feedops.tileRows", 4_096)
+TILE_ROWS = Setting("spark.feedops.tileRows", 8_192)
 
 # Hash partitions of the per-user tables. A warehouse keeps the value that it started with.
 USER_BUCKETS = Setting("spark.feedops.userBuckets", 8)
 
 # The most bytes of measured data that a join may broadcast.
-BROADCAST_BYTES = Setting("spark.feedops.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.feedops.broadcastBytes", 32 * 1024**2)
+
+# A backlog of CSV drops is loaded in batches of about this size, so a failure costs only one.
+DROP_BATCH_BYTES = Setting("spark.feedops.dropBatchBytes", 1024**4)

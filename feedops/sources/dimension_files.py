@@ -9,6 +9,7 @@ LAST_NAMES = "last_names.csv"
 MALE_FIRST_NAMES = "first_names_male.csv"
 FEMALE_FIRST_NAMES = "first_names_female.csv"
 NEWS_CATEGORIES = "news_categories.csv"
+FILES = (LAST_NAMES, MALE_FIRST_NAMES, FEMALE_FIRST_NAMES, NEWS_CATEGORIES)
 
 _HEADER = "no,kanji,alphabet"
 _SCHEMA = "no int, kanji string, alphabet string"

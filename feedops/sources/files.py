@@ -1,6 +1,8 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import copy
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,15 +11,17 @@ class SharedPath:
     """A path on the cluster's file system, for markers and receipts rather than for data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def qualified(self) -> str:
         """The absolute form, with its scheme, by which two spellings can be compared."""
@@ -29,11 +33,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's visible entries; none if the folder is missing."""
+    def names(self) -> Iterator[str]:
+        """The names of a folder's visible entries; none if the folder is missing."""
         entries = self._system.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return (name for name in names if not name.startswith((".", "_")))
+
+    def is_empty(self) -> bool:
+        return not any(self.names())
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -44,13 +51,13 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a new file under a hidden name and rename it, so it is never seen half written."""
-        draft = SharedPath(self._spark, f"{self._path.getParent()}/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
+        draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self))
 
 

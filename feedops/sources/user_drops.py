@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops import schemas
+from feedops import schemas, settings
 from feedops.functions.columns import TASK_POSITIONS, position_in_task
 from feedops.functions.times import SECOND_MICROS, format_utc, in_utc
 from feedops.sources.files import SharedPath
@@ -72,7 +72,8 @@ def stream_drops(spark: SparkSession, landing: str) -> DataFrame:
     A file that is not named like a drop counts as dropped when it was last modified.
     """
     SharedPath(spark, landing).make_folder()
-    rows = spark.readStream.schema(schemas.USER_DROP).options(**_READ_OPTIONS).csv(landing)
+    reader = spark.readStream.schema(schemas.USER_DROP).options(**_READ_OPTIONS)
+    rows = reader.option("maxBytesPerTrigger", settings.DROP_BATCH_BYTES.get(spark)).csv(landing)
     path = F.col("_metadata.file_path")
     named_time = F.try_to_timestamp(
         F.concat(F.regexp_extract(path, _DROP_NAME, 1), F.lit("Z")),

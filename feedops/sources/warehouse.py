@@ -1,154 +1,35 @@
-"""Stored tables: Parquet tables in one catalog schema, changed in restartable loads.
-
-A load is one unit of input, such as a micro-batch. Its writes can all be repeated: an append
-overwrites the partition named after the load, and a merge first stages the new contents of the
-partitions that it touches and then overwrites them. A retry reuses what was staged, so it never
-merges into a half-updated table. A receipt with the load's metrics marks it as done.
-
-Each table has one writer at a time.
-"""
+"""Where jobs keep their results: one catalog schema and its folder."""
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops import settings
+from feedops.execution import observed
 from feedops.session import scratch_folder
-from feedops.sources.files import OwnFolder, SharedPath
+from feedops.sources.files import SharedPath
+from feedops.sources.tables import LOAD, Load, Metrics, Table, TableSpec, sql_text
 
 logger = logging.getLogger(__name__)
 
-Metrics = dict[str, int | float | None]
-LOAD = "load_id"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, columns (as DDL) and partition column, which by default is the load."""
-
-    name: str
-    columns: str
-    partition: str | None = LOAD
-    partition_type: str = "string"
-
-
-class Load:
-    """One attempt at applying a unit of input. Attempts at the same input share a name."""
-
-    def __init__(self, spark: SparkSession, name: str, staging: SharedPath):
-        self.name = name
-        self._spark = spark
-        self._staging = staging
-        self._folders: list[OwnFolder] = []
-
-    def stage(self, label: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` durably, or return what an earlier attempt stored under this label."""
-        marker = self._staging / f"{label}.staged"
-        if not marker.exists():
-            folder = OwnFolder(self._staging, label)
-            self._folders.append(folder)
-            rows.write.parquet(str(folder.path))
-            marker.create_text(str(folder.path))
-        return self._spark.read.schema(rows.schema).parquet(marker.read_text())
-
-    def release(self) -> None:
-        """Remove the rows that this attempt staged."""
-        for folder in self._folders:
-            folder.remove()
-
-
-class Table:
-    """A table that is created if absent and re-registered if only its files exist."""
-
-    def __init__(self, warehouse: "Warehouse", spec: TableSpec):
-        self._spark = warehouse.spark
-        self._spec = spec
-        self._folder = warehouse.root / spec.name
-        self.name = warehouse.qualify(spec.name)
-        if not self._spark.catalog.tableExists(self.name):
-            self._register()
-
-    def read(self) -> DataFrame:
-        return self._spark.table(self.name)
-
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        return self.read().filter(F.col(self._spec.partition).isin(list(values)))
-
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that `load` appended."""
-        return self.read_partitions([load.name]).drop(LOAD)
-
-    def read_before(self, load: Load) -> DataFrame:
-        """An append-only table without anything that an attempt at `load` appended."""
-        return self.read().filter(F.col(LOAD) != load.name).drop(LOAD)
-
-    def stream(self) -> DataFrame:
-        """Follow an append-only table. Start this only after its writer has finished cleanly."""
-        reader = self._spark.readStream.schema(self._spec.columns)
-        return reader.option("recursiveFileLookup", True).parquet(str(self._folder))
-
-    def append(self, rows: DataFrame, load: Load) -> int:
-        """Add `rows` once, however often the load is attempted, and return their number."""
-        counted, totals = observed(rows, size=F.count("*"))
-        self._overwrite(counted.withColumn(LOAD, F.lit(load.name)))
-        return totals.get["size"]
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into well-sized files: large partitions are split, small ones combined."""
-        return rows.hint("rebalance", self._spec.partition)
-
-    def stage(self, load: Load, changed: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-        """Stage new contents for some partitions; `carried` rows are copied without a shuffle."""
-        rows = self.clustered(changed)
-        return load.stage(self._spec.name, rows if carried is None else rows.unionByName(carried))
-
-    def replace_partitions(self, rows: DataFrame, including: Iterable = ()) -> None:
-        """Overwrite the partitions that occur in `rows`, and empty the others in `including`."""
-        partition = self._spec.partition
-        rows, totals = observed(rows, written=F.collect_set(F.col(partition).cast("string")))
-        self._overwrite(rows)
-        for value in set(map(str, including)).difference(totals.get["written"]):
-            nothing = self._spark.createDataFrame([], self._spec.columns)
-            target = f"{self.name} PARTITION ({partition} = {_quote(value)})"
-            self._spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite an unpartitioned table."""
-        self._overwrite(rows)
-
-    def _register(self) -> None:
-        columns, partition = self._spec.columns, self._spec.partition
-        layout = f"PARTITIONED BY ({partition} {self._spec.partition_type})" if partition else ""
-        had_files = self._folder.exists()
-        self._folder.make_folder()
-        self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                {layout} LOCATION {_quote(self._folder)}"""
-        )
-        if partition and had_files:
-            self._spark.catalog.recoverPartitions(self.name)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
-        self._spark.catalog.refreshTable(self.name)
-
 
 class Warehouse:
-    """A catalog schema whose folder holds tables, stream checkpoints, models and receipts."""
+    """A catalog schema whose folder holds tables, stream checkpoints, models and receipts.
+
+    A receipt holds the metrics of a job's load and marks that load as done.
+    """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
         self.spark = spark
         self.schema = schema
         wanted = SharedPath(spark, location).qualified() if location else None
-        placement = f"LOCATION {_quote(wanted)}" if wanted else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_quote(schema)}) {placement}")
+        placement = f"LOCATION {sql_text(wanted)}" if wanted else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({sql_text(schema)}) {placement}")
         self.root = SharedPath(spark, spark.catalog.getDatabase(schema).locationUri)
         if wanted and wanted != self.root.qualified():
             raise ValueError(f"schema {schema} already exists at {self.root}, not at {location}")
@@ -162,11 +43,16 @@ class Warehouse:
         return f"{self.schema}.{name}"
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self, spec)
+        return Table(self.spark, self.qualify(spec.name), self.root / spec.name, spec)
 
     def read(self, name: str) -> DataFrame:
-        """A table or view by name, without the column that tells which load added a row."""
-        return self.spark.table(self.qualify(name)).drop(LOAD)
+        """A table or view by name, without the column that tells which load added a row.
+
+        A session without a metastore starts with an empty catalog; it reads the table's files.
+        """
+        if self.spark.catalog.tableExists(self.qualify(name)):
+            return self.spark.table(self.qualify(name)).drop(LOAD)
+        return self.spark.read.parquet(str(self.root / name)).drop(LOAD)
 
     def publish(self, name: str, rows: DataFrame, partition: str | None = None) -> int:
         """Replace a table that is recomputed as a whole, and return its number of rows."""
@@ -183,15 +69,28 @@ class Warehouse:
         return totals.get["size"]
 
     def define_view(self, name: str, select: str) -> None:
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualify(name)} AS {select}")
+        if not self.spark.catalog.tableExists(self.qualify(name)):
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualify(name)} AS {select}")
 
-    def checkpoint_folder(self, job: str) -> str:
-        return f"{self.root}/_checkpoints/{job}"
+    def checkpoint_folder(self, job: str) -> SharedPath:
+        return self.root / f"_checkpoints/{job}"
 
-    def new_model_folder(self, model: str) -> str:
-        """Where to save the next version of a model; earlier versions stay in place."""
-        versions = self.root / f"_models/{model}"
-        return f"{versions}/{max(map(int, versions.names()), default=0) + 1}"
+    def save_model(self, name: str, save: Callable[[str], None]) -> str:
+        """Have `save` write the next version of a model, and return the folder that it was given.
+
+        Earlier versions stay in place, and the new one counts only once it is complete.
+        """
+        folder = str(self.root / f"_models/{name}/{uuid.uuid4().hex}")
+        save(folder)
+        (self._releases(name) / str(self._latest_version(name) + 1)).create_text(folder)
+        return folder
+
+    def model_folder(self, name: str, version: int | None = None) -> str:
+        """The folder of a version of a model, counted from 1; by default that of the latest."""
+        release = self._releases(name) / str(version or self._latest_version(name))
+        if not release.exists():
+            raise LookupError(f"{self.schema} has no such version of the model {name}")
+        return release.read_text()
 
     def user_bucket(self, user_id: str) -> Column:
         """The partition of the per-user tables that holds the id in column `user_id`."""
@@ -210,7 +109,7 @@ class Warehouse:
         receipt = self._receipts(job) / f"{number}.json"
         if receipt.exists():
             return json.loads(receipt.read_text())["metrics"]
-        load = Load(self.spark, f"{job}-{number}", self._staging(job, number))
+        load = Load(self.spark, f"{job}-{number}", self._staging(job) / str(number))
         metrics = action(load)
         receipt.create_text(json.dumps({"job": job, "load": number, "metrics": metrics}))
         load.release()
@@ -219,14 +118,14 @@ class Warehouse:
 
     def apply_next_load(self, job: str, action: Callable[[Load], Metrics]) -> Metrics:
         """Run `action` as a batch job's next load, after completing one that was interrupted."""
-        number = len(self._receipts(job).names())
-        if self._staging(job, number).exists():
+        number = len(list(self._receipts(job).names()))
+        if (self._staging(job) / str(number)).exists():
             self.apply_load(job, number, action)
             number += 1
         return self.apply_load(job, number, action)
 
-    def has_run(self, job: str) -> bool:
-        return self._receipts(job).exists()
+    def has_started(self, job: str) -> bool:
+        return self._receipts(job).exists() or self._staging(job).exists()
 
     def report(self, job: str, metrics: Metrics) -> Metrics:
         """Keep the metrics of a job that is safe to repeat and so needs no load of its own."""
@@ -243,24 +142,14 @@ class Warehouse:
         )
         return receipts.select("job", "load", F.explode("metrics").alias("metric", "value"))
 
-    def _receipts(self, job: str) -> SharedPath:
-        return self.root / f"_metrics/receipts/{job}"
-
-    def _staging(self, job: str, number: int) -> SharedPath:
-        return self.root / f"_staging/{job}/{number}"
+    def _latest_version(self, model: str) -> int:
+        return max(map(int, self._releases(model).names()), default=0)
 
+    def _releases(self, model: str) -> SharedPath:
+        return self.root / f"_models/{model}/versions"
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The distinct values of a partition column: at most one per folder of the table."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
-
-
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """`rows`, and named aggregates that the first action on them computes along the way."""
-    totals = Observation()
-    return rows.observe(totals, *[value.alias(name) for name, value in aggregates.items()]), totals
-
+    def _receipts(self, job: str) -> SharedPath:
+        return self.root / f"_metrics/receipts/{job}"
 
-def _quote(value: object) -> str:
-    """An SQL string literal, for the clauses that take no parameters."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _staging(self, job: str) -> SharedPath:
+        return self.root / f"_staging/{job}"

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import counted, in_parallel, materialize, observed, spread
 from feedops.operators.keyed import rows_near_batch
 from feedops.operators.merge import rows_to_insert
 from feedops.operators.ranking import with_row_numbers
 from feedops.plans.collection import SOURCE_COLUMNS, with_index_status
 from feedops.plans.news_reports import first_listings
-from feedops.session import materialize
 from feedops.sources.news_feed import LISTING_ORDER, PULL_ORDER, listed_articles, parse_responses
-from feedops.sources.warehouse import Load, Metrics, Warehouse
+from feedops.sources.tables import Load, Metrics
+from feedops.sources.warehouse import Warehouse
 from feedops.streaming.runner import drain
 
 
@@ -22,7 +23,7 @@ def import_news(warehouse: Warehouse, articles: DataFrame) -> Metrics:
     table = warehouse.table(schemas.NEWS)
 
     def apply(load: Load) -> Metrics:
-        if warehouse.has_run("ingest_news"):
+        if warehouse.has_started("ingest_news"):
             raise RuntimeError("importing now would reuse the row numbers of ingested articles")
         return {"imported_rows": table.append(articles, load)}
 
@@ -37,22 +38,28 @@ def ingest_news(warehouse: Warehouse, responses: DataFrame) -> Counter:
     """
     table = warehouse.table(schemas.NEWS)
     rejects = warehouse.table(schemas.NEWS_REJECTS)
+    is_rejected = F.col("status") != "ok"
 
-    def apply(batch: DataFrame, load: Load) -> Metrics:
-        is_rejected = F.col("status") != "ok"
-        parsed = parse_responses(batch).withColumn("body", F.when(is_rejected, F.col("body")))
-        parsed = materialize(parsed)
-        offers = listed_articles(parsed)
+    def insert(offers: DataFrame, offer_count: int, load: Load) -> int:
         stored = table.read_before(load)
-        new = rows_to_insert(rows_near_batch(stored, offers, "url"), offers, "url", PULL_ORDER)
+        known = rows_near_batch(stored, offers, "url", offer_count)
+        new = rows_to_insert(known, offers, "url", PULL_ORDER)
         last_row_no = stored.agg(F.max("row_no")).first()[0] or 0
         rows = with_row_numbers(new, LISTING_ORDER, "row_no").withColumns(
             {"row_no": F.col("row_no") + last_row_no, "stored_at": F.col("fetched_at")}
         )
-        return {
-            "num_inserted_rows": table.append(rows, load),
-            "rejected_responses": rejects.append(parsed.filter(is_rejected), load),
-        }
+        return table.append(rows, load)
+
+    def apply(batch: DataFrame, load: Load) -> Metrics:
+        parsed = parse_responses(spread(batch))
+        parsed, listed = observed(parsed, size=F.sum(F.array_size("articles")))
+        parsed = materialize(parsed.withColumn("body", F.when(is_rejected, F.col("body"))))
+        inserted, rejected = in_parallel(
+            warehouse.spark,
+            lambda: insert(listed_articles(parsed), listed.get["size"] or 0, load),
+            lambda: rejects.append(parsed.filter(is_rejected), load),
+        )
+        return {"num_inserted_rows": inserted, "rejected_responses": rejected}
 
     return drain(warehouse, "ingest_news", responses, apply)
 
@@ -69,15 +76,15 @@ def update_collection(warehouse: Warehouse, news: DataFrame, title_vectors: Data
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         indexed = collection.read_before(load).unionByName(archive.read_before(load))
-        first_row_no = batch.agg(F.min("row_no")).first()[0]
         judged = indexed.select("row_no").union(rejects.read_before(load).select("row_no"))
-        appended = batch.join(judged.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")
         known_urls = rows_near_batch(indexed.select("url"), batch, "url")
-        rows = materialize(with_index_status(appended, title_vectors, known_urls))
-        return {
-            "indexed_rows": collection.append(rows.filter("status = 'indexed'"), load),
-            "rejected_rows": rejects.append(rows.filter("status != 'indexed'"), load),
-        }
+        rows = materialize(with_index_status(_appended(batch, judged), title_vectors, known_urls))
+        added, rejected = in_parallel(
+            warehouse.spark,
+            lambda: collection.append(rows.filter("status = 'indexed'"), load),
+            lambda: rejects.append(rows.filter("status != 'indexed'"), load),
+        )
+        return {"indexed_rows": added, "rejected_rows": rejected}
 
     return drain(warehouse, "update_collection", news.select(*SOURCE_COLUMNS), apply)
 
@@ -90,8 +97,17 @@ def emit_first_seen(warehouse: Warehouse, responses: DataFrame, news: DataFrame)
     feed = warehouse.table(schemas.NEWS_FIRST_SEEN)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        listings = materialize(first_listings(batch))
-        seen = rows_near_batch(news.select("url").union(feed.read_before(load).select("url")), listings, "url")
+        listings, size = counted(first_listings(spread(batch)))
+        urls = news.select("url").union(feed.read_before(load).select("url"))
+        seen = rows_near_batch(urls, listings, "url", size)
         return {"emitted_rows": feed.append(listings.join(seen, "url", "left_anti"), load)}
 
     return drain(warehouse, "emit_first_seen", responses, apply)
+
+
+def _appended(batch: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows whose `row_no` is new. The range filter lets the scan skip nearly all old files."""
+    if judged.isEmpty():
+        return batch
+    first_row_no = batch.agg(F.min("row_no")).first()[0]
+    return batch.join(judged.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")

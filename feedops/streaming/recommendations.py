@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import in_parallel
 from feedops.functions.times import in_utc
 from feedops.operators.keyed import rows_near_batch, top_per_key
 from feedops.operators.nearest import nearest
@@ -19,9 +20,10 @@ from feedops.plans.collection import SOURCE_COLUMNS, as_items, build_collection,
 from feedops.plans.recommendations import Audience
 from feedops.plans.search import DEFAULT_HITS
 from feedops.plans.user_changes import USER_LOG, anonymized, typed
-from feedops.sources.warehouse import Load, Metrics, Warehouse
+from feedops.sources.tables import Load, Metrics
+from feedops.sources.warehouse import Warehouse
 from feedops.streaming.runner import drain
-from feedops.streaming.user_state import stage_users
+from feedops.streaming.user_state import UserMerge
 
 _NEW_ARTICLES, _ALL_ARTICLES = 0, 1
 
@@ -36,6 +38,7 @@ def update_recommendations(
 ) -> Counter:
     """Keep `live_recommendations` current from two streams. `now` must not go back between runs."""
     articles = warehouse.table(schemas.LIVE_ARTICLES)
+    profiles = warehouse.table(schemas.LIVE_PROFILES)
     searches = warehouse.table(schemas.LIVE_SEARCHES)
     recommendations = warehouse.table(schemas.LIVE_RECOMMENDATIONS)
 
@@ -44,25 +47,30 @@ def update_recommendations(
         entries = build_collection(rows, title_vectors)
         return articles.append(entries.join(known, "url", "left_anti"), load)
 
-    def apply(batch: DataFrame, load: Load) -> Metrics:
-        added = add_articles(batch.filter("article IS NOT NULL").select("article.*"), load)
-        changes = batch.filter("change IS NOT NULL").select("change.*")
-        users = stage_users(warehouse, schemas.LIVE_PROFILES, changes, load)
-        users.publish()
+    def merge_profiles(rows: DataFrame, load: Load) -> UserMerge:
+        merge = UserMerge.plan(warehouse, profiles, rows, load)
+        merge.commit()
+        return merge
 
-        new_articles = articles.read_load(load).filter(is_recent(now))
-        known = load.stage("searches_before", searches.read())
+    def apply(batch: DataFrame, load: Load) -> Metrics:
+        added, users, known = in_parallel(
+            warehouse.spark,
+            lambda: add_articles(batch.filter("article IS NOT NULL").select("article.*"), load),
+            lambda: merge_profiles(batch.filter("change IS NOT NULL").select("change.*"), load),
+            lambda: load.stage("searches_before", searches.read()),
+        )
+        recent = articles.read().filter(is_recent(now))
+        fresh = articles.read_load(load).filter(is_recent(now))
         is_intact = F.forall("hits", lambda hit: is_recent(now, epoch=hit.published_epoch))
-        lists_stand = new_articles.isEmpty() and known.filter(~is_intact).isEmpty()
+        lists_stand = fresh.isEmpty() and known.filter(~is_intact).isEmpty()
         buckets = users.buckets if lists_stand else range(warehouse.user_buckets)
-        profiles = users.table.read_partitions(buckets).filter(~USER_LOG.is_delete)
-        audience = Audience.of(profiles, term_vectors)
+        current = profiles.read_partitions(buckets).filter(~USER_LOG.is_delete)
+        audience = Audience.of(current, term_vectors)
 
-        recent = articles.read().filter(is_recent(now))
-        searches.replace(_refreshed(known.filter(is_intact), audience.queries, new_articles, recent))
+        searches.replace(_refreshed(known.filter(is_intact), audience.queries, fresh, recent))
         lists = audience.hand_out(_ranked_hits(searches.read()))
-        lists = recommendations.clustered(lists.withColumn("bucket", warehouse.user_bucket("user_id")))
-        recommendations.replace_partitions(lists, including=buckets)
+        lists = lists.withColumn("bucket", warehouse.user_bucket("user_id"))
+        recommendations.replace_partitions(recommendations.clustered(lists), including=buckets)
         return {**users.metrics, "added_articles": added}
 
     changes = anonymized(typed(raw_changes), in_utc(now).year).select(F.struct("*").alias("change"))

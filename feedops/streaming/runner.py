@@ -5,7 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedops.sources.warehouse import Load, Metrics, Warehouse
+from feedops.sources.tables import Load, Metrics
+from feedops.sources.warehouse import Warehouse
 
 
 def drain(
@@ -16,6 +17,10 @@ def drain(
     Progress is kept in the warehouse under the job's name, so the next call resumes from there,
     also after a failure.
     """
+    checkpoint = warehouse.checkpoint_folder(job)
+    if not checkpoint.exists() and warehouse.has_started(job):
+        # Batches would be numbered from 0 again and be mistaken for the loads that are done.
+        raise RuntimeError(f"{job} has run before, but its checkpoint {checkpoint} is missing")
     totals = Counter()
 
     def apply_batch(batch: DataFrame, number: int) -> None:
@@ -24,7 +29,7 @@ def drain(
     query = (
         stream.writeStream.foreachBatch(apply_batch)
         .queryName(warehouse.qualify(job))
-        .option("checkpointLocation", warehouse.checkpoint_folder(job))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(availableNow=True)
         .start()
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import materialize, spread
 from feedops.plans.served_reports import rolling_title_counts
-from feedops.session import materialize
 from feedops.sources.result_json import served_hits
-from feedops.sources.warehouse import Load, Metrics, Warehouse, partition_values
+from feedops.sources.tables import Load, Metrics, partition_values
+from feedops.sources.warehouse import Warehouse
 from feedops.streaming.runner import drain
 
 
@@ -18,15 +19,15 @@ def update_title_counts(warehouse: Warehouse, served: DataFrame) -> Counter:
     table = warehouse.table(schemas.ROLLING_TITLE_COUNTS)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        increments = materialize(rolling_title_counts(served_hits(batch)))
+        increments = materialize(rolling_title_counts(served_hits(spread(batch))))
         windows = partition_values(increments, "last_day")
         counts = (
-            table.read_partitions(windows)
+            table.read_for_rewrite(load, F.col("last_day").isin(windows))
             .unionByName(increments)
             .groupBy("last_day", "title")
             .agg(F.sum("hits").alias("hits"), F.sum("hits_last_day").alias("hits_last_day"))
         )
-        table.replace_partitions(table.stage(load, counts))
+        table.rewrite(load, table.clustered(counts))
         return {"refreshed_windows": len(windows)}
 
-    return drain(warehouse, "update_title_counts", served, apply)
+    return drain(warehouse, "update_title_counts", served.select("served_on", "result"), apply)

@@ -6,48 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.operators.keyed import split_by_batch
-from feedops.operators.quality import expect
+from feedops.operators.quality import drop_violations, rule_counters
 from feedops.plans.user_changes import USER_LOG, applicability_rules
-from feedops.session import materialize
-from feedops.sources.warehouse import Load, Metrics, Table, TableSpec, Warehouse, partition_values
+from feedops.sources.tables import Load, Metrics, Table
+from feedops.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class StagedUsers:
-    """A batch merged into a state table but not yet published.
+class UserMerge:
+    """What a batch of typed changes does to a state table.
 
     `changes` are the batch's applicable rows. `before` and `after` are the states of the same set
-    of users, which includes all that the batch names. `before` reads the table, so whatever
-    derives from it must be staged before `publish` is called.
+    of users, which includes all that the batch names; the other users in the touched `buckets` are
+    `untouched`. These frames read the table, so whatever derives from them must be stored before
+    `commit` is called.
     """
 
     table: Table
+    load: Load
     changes: DataFrame
     before: DataFrame
-    staged: DataFrame
+    after: DataFrame
+    untouched: DataFrame
     buckets: list[int]
     metrics: Metrics
 
-    @property
-    def after(self) -> DataFrame:
-        return self.staged.filter("is_merged")
-
-    def publish(self) -> None:
-        self.table.replace_partitions(self.staged)
-
-
-def stage_users(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, load: Load) -> StagedUsers:
-    """Fold a batch of typed changes into the buckets that it touches."""
-    table = warehouse.table(spec)
-    bucketed = batch.withColumn("bucket", warehouse.user_bucket("id")).select(table.read().columns)
-    changes, counts = expect(bucketed, applicability_rules())
-    changes = materialize(changes)
-    buckets = partition_values(changes, "bucket")
-    stored = table.read_partitions(buckets)
-    before, untouched = split_by_batch(stored, changes, "id", counts.get["kept_rows"])
-    staged = table.stage(
-        load,
-        changed=USER_LOG.latest(before.unionByName(changes)).withColumn("is_merged", F.lit(True)),
-        carried=untouched.withColumn("is_merged", F.lit(False)),
-    )
-    return StagedUsers(table, changes, before, staged, buckets, counts.get)
+    @classmethod
+    def plan(cls, warehouse: Warehouse, table: Table, batch: DataFrame, load: Load) -> "UserMerge":
+        rules = applicability_rules()
+        rows = batch.withColumn("bucket", warehouse.user_bucket("id")).select(*table.columns)
+        summary = rows.agg(F.collect_set("bucket").alias("buckets"), *rule_counters(rules))
+        metrics = summary.first().asDict()
+        buckets = metrics.pop("buckets")
+
+        changes = drop_violations(rows, rules)
+        stored = table.read_for_rewrite(load, F.col("bucket").isin(buckets))
+        before, untouched = split_by_batch(stored, changes, "id", metrics["kept_rows"])
+        after = USER_LOG.latest(before.unionByName(changes))
+        return cls(table, load, changes, before, after, untouched, buckets, metrics)
+
+    def commit(self) -> None:
+        """Rewrite the touched buckets. Untouched users are copied over without a shuffle."""
+        self.table.rewrite(self.load, self.table.clustered(self.after).unionByName(self.untouched))

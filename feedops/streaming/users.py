@@ -1,18 +1,21 @@
 """The user flow: CSV drops to raw and clean logs, then to current users and their history."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
+from feedops.execution import in_parallel, materialize, observed
 from feedops.functions.times import in_utc, utc_day
 from feedops.operators.keyed import split_by_batch
 from feedops.operators.quality import expect
 from feedops.operators.scd import END, START
 from feedops.plans.user_changes import (
     DETAILS,
+    ENVELOPE,
     PROFILE,
     USER_LOG,
     anonymized,
@@ -21,11 +24,11 @@ from feedops.plans.user_changes import (
     typed,
 )
 from feedops.plans.user_history import change_feed
-from feedops.session import in_parallel
+from feedops.sources.tables import Load, Metrics, Table
 from feedops.sources.user_drops import stream_drops, with_line_numbers
-from feedops.sources.warehouse import Load, Metrics, Table, Warehouse
+from feedops.sources.warehouse import Warehouse
 from feedops.streaming.runner import drain
-from feedops.streaming.user_state import stage_users
+from feedops.streaming.user_state import UserMerge
 
 SEGMENT = ("location", "news_category")
 
@@ -75,12 +78,12 @@ def update_users(warehouse: Warehouse, changes: DataFrame) -> Counter:
     bring a deleted user back.
     """
     state = warehouse.table(schemas.USERS_LATEST)
-    warehouse.define_view("users", _without_deletes(state, ["id", "timestamp", *DETAILS]))
+    _define_users(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        users = stage_users(warehouse, schemas.USERS_LATEST, batch, load)
-        users.publish()
-        return users.metrics
+        merge = UserMerge.plan(warehouse, state, batch, load)
+        merge.commit()
+        return merge.metrics
 
     return drain(warehouse, "update_users", changes, apply)
 
@@ -93,33 +96,47 @@ def update_history(warehouse: Warehouse, changes: DataFrame, now: datetime) -> C
     """
     log = warehouse.table(schemas.USERS_CDC_ANONYMIZED)
     intervals = warehouse.table(schemas.USERS_INTERVALS)
-    columns = ["id", "timestamp", *PROFILE, f"timestamp AS {START}", END]
-    warehouse.define_view("users_anonymized", _without_deletes(intervals, columns))
+    _define_history(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         applicable, counts = expect(batch, applicability_rules())
-        size = log.append(anonymized(applicable, in_utc(now).year), load)
+        applicable, earliest = observed(applicable, day=F.unix_date(_month(F.min("timestamp"))))
+        size = log.append(applicable, load)
         logged = log.read_load(load)
-        first_month = logged.agg(_month(F.min("timestamp"))).first()[0]
-        in_reach = intervals.read().filter(F.col("end_month") >= first_month)
+        first_month = F.date_from_unix_date(F.lit(earliest.get["day"]))
+        in_reach = intervals.read_for_rewrite(load, F.col("end_month") >= first_month)
         affected, untouched = split_by_batch(in_reach, logged, "id", size)
         end_month = F.coalesce(_month(F.col(END)), F.lit(_OPEN_MONTH))
         spliced = USER_LOG.splice(affected, logged).withColumn("end_month", end_month)
-        intervals.replace_partitions(intervals.stage(load, spliced, untouched))
+        intervals.rewrite(load, spliced.unionByName(untouched))
         return counts.get
 
-    return drain(warehouse, "update_history", changes, apply)
+    return drain(warehouse, "update_history", anonymized(changes, in_utc(now).year), apply)
+
+
+def stored_users(warehouse: Warehouse) -> DataFrame:
+    """The current users, as `update_users` last left them."""
+    _define_users(warehouse)
+    return warehouse.read("users")
+
+
+def stored_history(warehouse: Warehouse) -> DataFrame:
+    """The anonymised history, as `update_history` last left it."""
+    _define_history(warehouse)
+    return warehouse.read("users_anonymized")
 
 
 def emit_change_feed(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Append each drop's net effect to `users_change_feed`. Drops must come whole and in order."""
     feed = warehouse.table(schemas.USERS_CHANGE_FEED)
+    state = warehouse.table(schemas.USERS_CHANGE_FEED_STATE)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        users = stage_users(warehouse, schemas.USERS_CHANGE_FEED_STATE, batch, load)
-        effects = load.stage("effects", change_feed(users.before, users.changes))
-        users.publish()
-        return {**users.metrics, "emitted_rows": feed.append(effects, load)}
+        merge = UserMerge.plan(warehouse, state, batch, load)
+        effects = change_feed(merge.before, merge.changes)
+        emitted = load.once("effects", lambda: feed.append(effects, load))
+        merge.commit()
+        return {**merge.metrics, "emitted_rows": emitted}
 
     return drain(warehouse, "emit_change_feed", changes, apply)
 
@@ -127,26 +144,27 @@ def emit_change_feed(warehouse: Warehouse, changes: DataFrame) -> Counter:
 def update_segments(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Keep `user_segments` current: a changed user leaves one count and enters another."""
     segments = warehouse.table(schemas.USER_SEGMENTS)
+    state = warehouse.table(schemas.USER_SEGMENTS_STATE)
 
     def tally(states: DataFrame, step: int) -> DataFrame:
         return states.filter(~USER_LOG.is_delete).select(*SEGMENT, F.lit(step).alias("user_count"))
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        users = stage_users(warehouse, schemas.USER_SEGMENTS_STATE, batch, load)
+        merge = UserMerge.plan(warehouse, state, batch, load)
+        merge = replace(merge, after=materialize(merge.after))
         counts = (
             segments.read()
-            .unionByName(tally(users.before, -1))
-            .unionByName(tally(users.after, 1))
+            .unionByName(tally(merge.before, -1))
+            .unionByName(tally(merge.after, 1))
             .groupBy(*SEGMENT)
             .agg(F.sum("user_count").alias("user_count"))
             .filter("user_count > 0")
         )
-        counts = load.stage("counts", counts)
-        users.publish()
-        segments.replace(counts)
-        return users.metrics
+        segments.replace(load.stage("counts", counts))
+        merge.commit()
+        return merge.metrics
 
-    return drain(warehouse, "update_segments", changes, apply)
+    return drain(warehouse, "update_segments", changes.select(*ENVELOPE, *SEGMENT), apply)
 
 
 def _log_valid_rows(warehouse: Warehouse, job: str, rows: DataFrame, table: Table) -> Counter:
@@ -158,6 +176,17 @@ def _log_valid_rows(warehouse: Warehouse, job: str, rows: DataFrame, table: Tabl
     return drain(warehouse, job, rows, apply)
 
 
+def _define_users(warehouse: Warehouse) -> None:
+    state = warehouse.table(schemas.USERS_LATEST)
+    warehouse.define_view("users", _without_deletes(state, ["id", "timestamp", *DETAILS]))
+
+
+def _define_history(warehouse: Warehouse) -> None:
+    intervals = warehouse.table(schemas.USERS_INTERVALS)
+    columns = ["id", "timestamp", *PROFILE, f"timestamp AS {START}", END]
+    warehouse.define_view("users_anonymized", _without_deletes(intervals, columns))
+
+
 def _without_deletes(table: Table, columns: list[str]) -> str:
     return f"SELECT {', '.join(columns)} FROM {table.name} WHERE NOT ({USER_LOG.delete_when})"
 

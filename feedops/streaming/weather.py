@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
-from feedops.functions.times import tokyo_day
+from feedops.execution import in_parallel
 from feedops.plans.weather_merge import WEATHER_UPSERT, latest_per_hour
-from feedops.plans.weather_stats import daily_summary
-from feedops.sources.warehouse import Load, Metrics, Warehouse, observed, partition_values
+from feedops.plans.weather_stats import daily_summary, dated_hours
+from feedops.sources.tables import Load, Metrics, partition_values
+from feedops.sources.warehouse import Warehouse
 from feedops.sources.weather_feed import hourly_rows, is_well_formed
 from feedops.streaming.runner import drain
 
@@ -19,11 +20,9 @@ def import_weather(warehouse: Warehouse, hours: DataFrame) -> Metrics:
     table = warehouse.table(schemas.WEATHER)
 
     def apply(load: Load) -> Metrics:
-        if warehouse.has_run("ingest_weather"):
+        if warehouse.has_started("ingest_weather"):
             raise RuntimeError("importing now would overwrite hours that were ingested")
-        rows, totals = observed(table.clustered(_dated(hours)), imported_rows=F.count("*"))
-        table.replace_partitions(rows)
-        return totals.get
+        return {"imported_rows": table.replace_partitions(table.clustered(dated_hours(hours)))}
 
     return warehouse.apply_load("import_weather", 0, apply)
 
@@ -37,17 +36,22 @@ def ingest_weather(warehouse: Warehouse, responses: DataFrame) -> Counter:
     table = warehouse.table(schemas.WEATHER)
     rejects = warehouse.table(schemas.WEATHER_REJECTS)
 
-    def apply(batch: DataFrame, load: Load) -> Metrics:
-        rejected = rejects.append(batch.filter(~is_well_formed()), load)
-        offers = _dated(hourly_rows(batch))
-        stored = table.read_partitions(partition_values(offers, "date"))
-        merged, totals = observed(
-            table.stage(load, _dated(WEATHER_UPSERT.apply(stored, offers))),
+    def upsert(offers: DataFrame, load: Load) -> Metrics:
+        stored = table.read_for_rewrite(load, F.col("date").isin(partition_values(offers, "date")))
+        return table.rewrite(
+            load,
+            table.clustered(dated_hours(WEATHER_UPSERT.apply(stored, offers))),
             num_inserted_rows=F.count_if(F.col("inserted") > 0),
             num_updated_rows=F.coalesce(F.sum("updated"), F.lit(0)),
         )
-        table.replace_partitions(merged)
-        return {**totals.get, "malformed_responses": rejected}
+
+    def apply(batch: DataFrame, load: Load) -> Metrics:
+        merged, rejected = in_parallel(
+            warehouse.spark,
+            lambda: upsert(dated_hours(hourly_rows(batch)), load),
+            lambda: rejects.append(batch.filter(~is_well_formed()), load),
+        )
+        return {**merged, "malformed_responses": rejected}
 
     return drain(warehouse, "ingest_weather", responses, apply)
 
@@ -58,15 +62,11 @@ def update_daily_summary(warehouse: Warehouse, responses: DataFrame) -> Counter:
     summary = warehouse.table(schemas.WEATHER_DAILY_STATS)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        offers = _dated(hourly_rows(batch))
+        offers = dated_hours(hourly_rows(batch))
         days = partition_values(offers, "date")
-        latest = hours.stage(load, latest_per_hour(hours.read_partitions(days).unionByName(offers)))
-        hours.replace_partitions(latest)
-        summary.replace_partitions(summary.clustered(daily_summary(latest)))
+        stored = hours.read_for_rewrite(load, F.col("date").isin(days))
+        hours.rewrite(load, hours.clustered(latest_per_hour(stored.unionByName(offers))))
+        summary.replace_partitions(summary.clustered(daily_summary(hours.read_partitions(days))))
         return {"refreshed_days": len(days)}
 
     return drain(warehouse, "update_daily_summary", responses, apply)
-
-
-def _dated(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("date", tokyo_day("timestamp"))

@@ -10,13 +10,11 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedops import schemas
-from tests.helpers import utc
+from tests.helpers import arrow_table, utc
 
 PLACES = ["北町", "南村", "north", "North", " 北町", "", "東市", "西市"]
 CATEGORIES = ["温泉", "登山", "宇宙", "温泉 登山", "無", ""]
@@ -49,7 +47,8 @@ UNREADABLE_TIMES = [
     "２０２４-01-05T10:00:00",
     "now",
 ]
-BIRTH_DATES = ["1984-12-31", "1994-01-01", "2031-05-09", "1900-01-01", "2023-02-30", "84-1-1", "", None]
+BIRTH_DATES = ["1984-12-31", "1994-01-01", "2031-05-09", "1900-01-01"]
+BIRTH_DATES += ["2023-02-30", "84-1-1", "", None]
 
 # Instants at which some query draws a line: midnights in UTC and Tokyo, week ends and cutoffs.
 USER_EDGES = ["2023-10-16T15:00", "2023-10-22T15:00", "2023-11-30T00:00", "2023-12-17T00:00"]
@@ -61,9 +60,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
     """Write every input table; those missing from `tables` are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in schemas.INPUTS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 
@@ -80,7 +77,8 @@ class _Draw(random.Random):
         return pool[-1] if self.random() < 1 / 3 else self.choice([None, *pool])
 
     def near(self, edges):
-        seconds = self.choice([0, 0, 0, 1e-6, -1e-6, 0.5, 1, -1, 3600, 86400, self.randrange(300_000)])
+        offsets = [0, 0, 0, 1e-6, -1e-6, 0.5, 1, -1, 3600, 86400, self.randrange(300_000)]
+        seconds = self.choice(offsets)
         return utc(self.choice(edges)) + timedelta(seconds=seconds)
 
     def time_text(self, edges):
@@ -120,14 +118,16 @@ class _Draw(random.Random):
         return [(*change, self.choice(drops), line) for change, line in zip(changes, lines)]
 
     def locations(self):
-        spots = [(35.0, 139.0), (35.0625, 138.9375), (34.9375, 139.0625), (-0.03, 0.03), (35.1, 139.0)]
+        spots = [(35.0, 139.0), (35.0625, 138.9375), (34.9375, 139.0625)]
+        spots += [(-0.03, 0.03), (35.1, 139.0)]
         return [(name, *self.choice(spots)) for name in [*PLACES[1:], "無人島"]]
 
     def dimension_lines(self):
         odd = ['7,"模型, ""小""",x', "x,陶芸", "9,,Nashi", "10,盆栽,Bonsai,surplus", "", "  ", "1.5, 茶 ,"]
         plain = [f"{number},{name},Name" for number, name in enumerate([*CATEGORIES, "温泉"])]
         files = ["last_names", "first_names_male", "first_names_female", "news_categories", "別 %+"]
-        lines = list(enumerate(["no,kanji,alphabet", *plain, *odd, "no,kanji,alphabet", "#1,a,b"], 1))
+        header = "no,kanji,alphabet"
+        lines = list(enumerate([header, *plain, *odd, header, "#1,a,b"], 1))
         return [(f"{file}.csv", *line) for file in files for line in self.sample(lines, len(lines))]
 
     def weather(self):
@@ -183,9 +183,10 @@ class _Draw(random.Random):
             return self.damaged({"status": "ok", "articles": articles})
 
         bodies = [body() for _ in range(70)]
-        bodies += ['{"articles": []}', '{"articles": null}', '{"articles": {}}', '[{"articles": []}]']
+        bodies += ['{"articles": []}', '{"articles": null}', '{"articles": {}}']
+        bodies += ['[{"articles": []}]']
         ids = self.sample(range(500), len(bodies))
-        return [(number, self.near(["2024-01-15T03:00"]), text) for number, text in zip(ids, bodies)]
+        return [(n, self.near(["2024-01-15T03:00"]), text) for n, text in zip(ids, bodies)]
 
     def damaged(self, document):
         text = json.dumps(document, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
@@ -224,18 +225,23 @@ class _Draw(random.Random):
             titles = [self.skewed(TITLES) for _ in urls]
             if self.random() < 0.5:
                 hits = [
-                    {"id": url, "title": title, "publishedAt": self.time_text(NEWS_EDGES), "distance": 1}
+                    dict(id=url, title=title, publishedAt=self.time_text(NEWS_EDGES), distance=1)
                     for url, title in zip(urls, titles)
                 ]
                 return hits + self.choice([[], [], [], [], [{}], [None], [3]])
+            nestings = [[titles], [titles[:2], [], titles[2:]]]
             lists = {
                 "ids": self.choice([[urls], [urls], [urls[:1], urls[1:]], [urls[:2]], None]),
-                "documents": self.choice([[titles], [titles[:2], [], titles[2:]]] * 4 + [[], [[7]]]),
+                "documents": self.choice(nestings * 4 + [[], [[7]]]),
                 "metadatas": self.choice([[[{"publishedAt": -1}, None, {}]], None]),
                 "distances": [[1e-7, None, 0.1]],
             }
-            return lists | self.choice([{}] * 12 + [{"documents": ["a"]}, {"documents": [titles, None]}])
+            faults = [{"documents": ["a"]}, {"documents": [titles, None]}]
+            return lists | self.choice([{}] * 12 + faults)
 
         days = [date(2024, 1, day) for day in (1, 2, 9, 10, 14)]
-        rows = [(self.skewed(USER_IDS) or "B", self.choice(days), self.damaged(result())) for _ in range(400)]
+        rows = [
+            (self.skewed(USER_IDS) or "B", self.choice(days), self.damaged(result()))
+            for _ in range(400)
+        ]
         return rows + rows[:30]

@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 
 from feedops import settings
-from feedops.session import build_session
-from feedops.sources.warehouse import Warehouse
+from feedops.session import build_session, shared_folder
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import configured
+from tests.concurrency import OUTCOME, spark_tests_running
+from tests.helpers import session_with
+
+# No job runs long enough to repay the JVM's optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,20 +18,39 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")
+    shared_folder(session)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def as_if_large(spark):
+    """A session in which small data takes the paths for large data, and which is not in UTC."""
+    options = {
+        settings.SLICE_ROWS.key: 6,
+        settings.TILE_ROWS.key: 24,
+        settings.BROADCAST_BYTES.key: 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.crossJoin.enabled": False,
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    return session_with(spark, options)
+
+
+@pytest.fixture(scope="session")
+def sample() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -41,21 +63,20 @@ def empty(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+@pytest.fixture(scope="session")
+def folders(sample, awkward, empty) -> dict[str, Path]:
+    return {"sample": sample, "awkward": awkward, "empty": empty}
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small data take the paths for large data, in a session that is not in UTC."""
-    options = {
-        settings.SLICE_ROWS.key: 6,
-        settings.TILE_ROWS.key: 24,
-        settings.BROADCAST_BYTES.key: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with configured(spark, options):
+@pytest.fixture(scope="session", autouse=True)
+def running_tests(request):
+    with spark_tests_running(request):
         yield
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that was started ahead of its turn, instead of calling it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -1,32 +1,48 @@
 """Shared means of building inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedops import schemas
+from feedops.session import scratch_folder
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-@contextmanager
-def configured(spark, options: dict):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+def session_with(spark: SparkSession, options: dict) -> SparkSession:
+    """A session of the same application with other settings."""
+    session = spark.newSession()
+    for key, value in options.items():
+        session.conf.set(key, value)
+    return session
+
+
+def new_folder(spark: SparkSession) -> Path:
+    folder = Path(scratch_folder(spark, "test").removeprefix("file:"))
+    folder.mkdir(parents=True)
+    return folder
+
+
+def arrow_table(columns: str, rows: list[tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:

@@ -2,27 +2,38 @@
 
 import pytest
 
-from feedops.queries import news_sql, search_sql, served_sql, users_sql, weather_sql
+from feedops.queries import daily_run_sql, news_sql, search_sql, served_sql, users_sql, weather_sql
 from feedops.queries.catalog import QUERIES
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (users_sql, weather_sql, news_sql, search_sql, served_sql)
+    for module in (daily_run_sql, users_sql, weather_sql, news_sql, search_sql, served_sql)
     for name in QUERIES
     if hasattr(module, name.upper())
+} | {
+    "news_search_model": search_sql.SEARCH_MODEL_HIT_URLS,
+    "news_recommendations": search_sql.HISTORY_HIT_URLS,
+    "user_news_recommendations": search_sql.CURRENT_USER_HIT_URLS,
 }
 
+# Their spacing and number format are not fixed; the tests of the search model cover their content.
+JSON_COLUMNS = ("result", "recommendations")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 every_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
 def check(spark, name, folder):
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(STATEMENTS[name], folder))
+    result = QUERIES[name](spark, str(folder)).drop(*JSON_COLUMNS)
+    assert_same_rows(result, run_sql(STATEMENTS[name], folder))
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
 
 @every_query
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_on_sample_tables(spark, sample, name):
+    check(spark, name, sample)
 
 
 @every_query
@@ -31,8 +42,8 @@ def test_on_awkward_tables(spark, awkward, name):
 
 
 @every_query
-def test_on_the_paths_for_large_data(spark, awkward, as_if_large, name):
-    check(spark, name, awkward)
+def test_on_the_paths_for_large_data(as_if_large, awkward, name):
+    check(as_if_large, name, awkward)
 
 
 @every_query
