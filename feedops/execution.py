@@ -48,12 +48,13 @@ def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observat
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a file scan that has too few splits among all cores, ahead of costly per-row work.
+    """Share a scan of a few small files among all cores, ahead of costly per-row work.
 
-    A large table has enough splits and is returned as it is.
+    Such files may hold fewer row groups than there are cores. A large table is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores // 2
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -17,6 +17,7 @@ from feedops.jobs.users import publish_locations
 from feedops.jobs.weather import refresh_daily_stats
 from feedops.models.search_model import SearchModel
 from feedops.sources.dataset import Dataset
+from feedops.sources.places import default_places
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.news import import_news, ingest_news, update_collection
 from feedops.streaming.users import run_user_flow, stored_history
@@ -56,7 +57,9 @@ class DailyRun:
         in_parallel(spark, self.daily_stats, self.recommendations)
 
     def locations(self) -> None:
-        publish_locations(self.warehouse, self.inputs.read("locations"))
+        is_given = self.inputs.has("locations")
+        places = self.inputs.read("locations") if is_given else default_places(self.inputs.spark)
+        publish_locations(self.warehouse, places)
 
     def users(self) -> None:
         run_user_flow(self.warehouse, self.landing, self.now)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
-from feedops.execution import counted, in_parallel
-from feedops.operators.keyed import lookup
+from feedops.execution import in_parallel
+from feedops.operators.keyed import Measured, lookup
 from feedops.plans.synthetic_users import synthetic_users
 from feedops.plans.user_changes import applicable_changes
 from feedops.plans.user_history import compacted_log, deleted_ids, purged
@@ -73,9 +73,11 @@ def erase_deleted_users(warehouse: Warehouse) -> Metrics:
     table = warehouse.table(schemas.USERS_CDC_RETAINED)
 
     def apply(load: Load) -> Metrics:
-        ids, id_count = counted(deleted_ids(table.read()))
+        deleted = Measured.of(deleted_ids(table.read()))
+        ids = deleted.broadcast_if_small()
         due = partition_values(lookup(table.read().filter("NOT erased"), ids, ["id"], "semi"), LOAD)
         table.rewrite(load, purged(table.read_for_rewrite(load, F.col(LOAD).isin(due)), ids))
-        return {"erased_ids": id_count, "erased_rows": table.read().filter("erased").count()}
+        erased = table.read().filter("erased")
+        return {"erased_ids": deleted.rows.count(), "erased_rows": erased.count()}
 
     return warehouse.apply_next_load("erase_deleted_users", apply)

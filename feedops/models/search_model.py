@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from feedops import schemas
-from feedops.execution import in_parallel, materialize
+from feedops.execution import in_parallel
 from feedops.functions.columns import ColumnOrName, column
-from feedops.operators.keyed import lookup
+from feedops.operators.keyed import Measured, lookup
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
 from feedops.plans.query_vectors import vectors_of, with_query_ids
@@ -63,22 +63,22 @@ class SearchModel:
         """
         rows = rows.withColumn("_query", _query_text(rows, column(query)))
         distinct = rows.select(F.col("_query").alias("query")).distinct()
-        texts = materialize(with_query_ids(distinct, "query", self.term_vectors))
+        texts = Measured.of(with_query_ids(distinct, "query", self.term_vectors))
         days = self.n_days_ago if n_days_ago is None else n_days_ago
         hits = nearest(
-            vectors_of(texts, self.term_vectors),
+            vectors_of(texts.rows, self.term_vectors),
             as_items(self.collection.filter(is_recent(now, days))),
             self.n if n is None else n,
             carry=["title", "published_epoch"],
         )
-        answers = lookup(texts, _formatted(hits), ["query_id"], "inner").select(
-            F.col("query").alias("_query"), "result", "hit_urls"
-        )
+        searches = texts.broadcast_if_small().toDF("_query", "_search")
+        answers = Measured.of(_formatted(hits)).broadcast_if_small()
         never_null = {
             "result": F.coalesce("result", F.lit("[]")),
             "hit_urls": F.coalesce("hit_urls", F.array()),
         }
-        return lookup(rows, answers, ["_query"]).withColumns(never_null).drop("_query")
+        answered = lookup(lookup(rows, searches, ["_query"]), answers, ["_search"])
+        return answered.withColumns(never_null).drop("_query", "_search")
 
 
 def _formatted(hits: DataFrame) -> DataFrame:
@@ -90,7 +90,11 @@ def _formatted(hits: DataFrame) -> DataFrame:
         "distance",
     )
     lists = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-    return lists.withColumns({"result": format_hits("hits"), "hit_urls": F.col("hits.url")})
+    return lists.select(
+        F.col("query_id").alias("_search"),
+        format_hits("hits").alias("result"),
+        F.col("hits.url").alias("hit_urls"),
+    )
 
 
 def _query_text(rows: DataFrame, query: Column) -> Column:

@@ -25,6 +25,7 @@ def train_topic_cells(
         members = _settle(articles, Cells.train(articles, count, _FIRST_ITERATIONS), max_misplaced)
     centres = materialize(_centres(members))
     distance = squared_distance("vector", "centre").alias("distance")
+    # There are at most `MAX_CELLS` centres, however large the collection is.
     placed = members.join(F.broadcast(centres), "cell")
     return centres, placed.select(*collection.columns, "cell", distance)
 

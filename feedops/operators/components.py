@@ -13,9 +13,9 @@ from feedops import settings
 from feedops.execution import Counted, counted, materialize
 from feedops.functions.vectors import to_matrix
 from feedops.operators.cells import CellBounds, Cells
-from feedops.operators.distances import Screen, paired_distances
+from feedops.operators.distances import Screen
 from feedops.operators.keyed import lookup
-from feedops.operators.tiles import match_all, match_groups, strips
+from feedops.operators.tiles import match_all, match_groups
 
 _EDGES = "node bigint, other bigint"
 
@@ -102,11 +102,10 @@ def _spanning_links(queries: pa.Table, items: pa.Table, squared_radius: float) -
     of_query, of_item = np.split(numbers, [len(probes)])
 
     screen, roots = Screen(probes, points), np.arange(len(nodes))
-    for strip in strips(len(probes)):
-        query, item = screen.shortlist(strip, squared_radius)
+    for query, item in screen.shortlists(squared_radius):
         apart = roots[of_query[query]] != roots[of_item[item]]
         query, item = query[apart], item[apart]
-        linked = paired_distances(probes[query], points[item]) <= squared_radius
+        linked = screen.exact(query, item) <= squared_radius
         roots = _join(roots, of_query[query[linked]], of_item[item[linked]])
     joined = roots != np.arange(len(nodes))
     return pa.table({"node": nodes[joined], "other": nodes[roots[joined]]})

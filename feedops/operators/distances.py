@@ -1,7 +1,11 @@
 """Squared Euclidean distances between the rows of two matrices, for use inside tasks."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 # Relative margin for the rounding errors of distances that are derived from dot products.
 ROUNDING = 1e-10
 
@@ -9,7 +13,13 @@ ROUNDING = 1e-10
 _FAR = 1e30
 _TINY = 1e-30
 
-_LANES = 256
+# Work is done in pieces that fit the CPU cache.
+_BLOCK_PROBES = 256
+_BLOCK_POINTS = 512
+_BLOCK_PAIRS = 1_024
+_FIRST_BLOCK_POINTS = 16
+
+_LANES_PER_HIT = 3
 
 
 def squared_lengths(points: np.ndarray) -> np.ndarray:
@@ -21,19 +31,15 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_lengths(left)[:, None] + (squared_lengths(right) - 2 * left @ right.T)
 
 
-def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row-by-row squared distances, summed in index order to match Spark's to the bit."""
-    return np.square(left - right).cumsum(axis=1)[:, -1]
-
-
 class Screen:
     """Rules out most pairs of `probes` and `points` by a matrix product in single precision.
 
     The product is lowered by more than its rounding error, so it never exceeds a true distance
-    and no pair that matters is lost. The few pairs that remain are then measured exactly.
+    and no pair that matters is lost. The few pairs that remain can then be measured exactly.
     """
 
     def __init__(self, probes: np.ndarray, points: np.ndarray):
+        self._probes, self._points = probes, points
         origin = np.median(points, axis=0)
         probes, points = probes - origin, points - origin
         self._scale = max(np.abs(probes).max(), np.abs(points).max()) or 1.0
@@ -43,41 +49,72 @@ class Screen:
         self._error = 2 * (probes.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._probe_lengths = squared_lengths(probes)
         left = [probes, (1 - self._error) * self._probe_lengths, np.ones(len(probes))]
-        right = [-2 * points.T, np.ones(len(points)), (1 - self._error) * squared_lengths(points)]
+        right = [-2 * points, np.ones(len(points)), (1 - self._error) * squared_lengths(points)]
         self._left = np.column_stack(left).astype(np.float32)
-        self._right = np.ascontiguousarray(np.vstack(right), np.float32)
+        self._right = np.column_stack(right).astype(np.float32)
 
-    def shortlist(
+    def shortlists(
         self,
-        strip: slice,
         squared_radius: np.ndarray | float,
         k: np.ndarray | None = None,
-        allowed: np.ndarray | None = None,
+        allowed: PairTest | None = None,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few probes at a time, the probe and point numbers of pairs that may be in range.
+
+        `allowed` tests pairs by these numbers. With `k`, which is at most the number of points,
+        pairs that are certainly not among a probe's `k` nearest are left out as well.
+        """
+        limits = np.full(len(self._probes), np.minimum(squared_radius / self._scale**2, _FAR))
+        for start in range(0, len(self._probes), _BLOCK_PROBES):
+            strip = slice(start, start + _BLOCK_PROBES)
+            yield self._shortlist(strip, limits[strip], None if k is None else k[strip], allowed)
+
+    def exact(self, probe: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The squared distances of some pairs, summed in index order to match Spark's own."""
+        distances = np.empty(len(probe))
+        for start in range(0, len(probe), _BLOCK_PAIRS):
+            pairs = slice(start, start + _BLOCK_PAIRS)
+            squares = np.square(self._probes[probe[pairs]] - self._points[point[pairs]])
+            distances[pairs] = squares.cumsum(axis=1)[:, -1]
+        return distances
+
+    def _shortlist(
+        self, strip: slice, limit: np.ndarray, k: np.ndarray | None, allowed: PairTest | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The probe and point numbers of the pairs that may lie within the radius.
+        """Go through the points block by block, narrowing each probe's `limit` on the way.
 
-        Only probes in `strip` and pairs marked in `allowed` count. With `k`, pairs that are
-        certainly not among a probe's `k` nearest are left out as well.
+        Points are dealt into a few lanes. The `k`-th least of the lanes' least bounds is enough
+        for `k` points, and far cheaper to keep track of than the `k`-th least bound itself.
         """
-        bounds = self._left[strip] @ self._right
-        if allowed is not None:
-            bounds += np.multiply(~allowed, _FAR, dtype=np.float32)
-        limit = np.full(len(bounds), np.minimum(squared_radius / self._scale**2, _FAR / 2))
-        if k is not None:
-            # A point is no longer than the probe plus their distance, which bounds its error too.
-            kth = _kth_smallest_or_above(bounds, k) + 6 * self._error * self._probe_lengths[strip]
-            limit = np.minimum(limit, kth / (1 - 4 * self._error))
-        is_near = bounds <= (limit + _TINY).astype(np.float32)[:, None]
-        probe, point = np.divmod(np.flatnonzero(is_near), bounds.shape[1])
-        return probe + strip.start, point
-
-
-def _kth_smallest_or_above(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Per row, the `k`-th smallest among the minima of disjoint sets of its values.
-
-    That is usually the row's `k`-th smallest value, never less, and far cheaper to find.
-    """
-    rows, width = values.shape
-    lanes = min(max(_LANES, 4 * int(k.max())), width)
-    minima = values[:, : width - width % lanes].reshape(rows, -1, lanes).min(axis=1)
-    return np.sort(minima, axis=1)[np.arange(rows), k - 1]
+        lanes = 0 if k is None else min(_LANES_PER_HIT * int(k.max()), len(self._points))
+        least, found = np.full((len(limit), lanes), _FAR, np.float32), []
+        for block in _growing_blocks(len(self._points)):
+            bounds = self._left[strip] @ self._right[block].T
+            near = np.flatnonzero(bounds <= np.float32(limit + _TINY)[:, None])
+            probe, place = np.divmod(near, bounds.shape[1])
+            if allowed:
+                is_allowed = allowed(probe + strip.start, place + block.start)
+                probe, place = probe[is_allowed], place[is_allowed]
+            point, bound = place + block.start, bounds[probe, place]
+            found.append((probe, point, bound))
+            if lanes:
+                np.minimum.at(least.ravel(), probe * lanes + point % lanes, bound)
+                kth = np.sort(least, axis=1)[np.arange(len(k)), k - 1]
+                limit = np.minimum(limit, self._greatest_distance(strip, kth))
+
+        probe, point, bound = map(np.concatenate, zip(*found))
+        is_near = bound <= limit[probe] + _TINY
+        return probe[is_near] + strip.start, point[is_near]
+
+    def _greatest_distance(self, strip: slice, bound: np.ndarray) -> np.ndarray:
+        """How far away a point with this bound can be: its length is tied to the probe's."""
+        return (bound + 6 * self._error * self._probe_lengths[strip]) / (1 - 4 * self._error)
+
+
+def _growing_blocks(size: int) -> Iterator[slice]:
+    """Consecutive ranges that start short, while a limit still lets most pairs through."""
+    start = 0
+    while start < size:
+        end = start + min(max(start, _FIRST_BLOCK_POINTS), _BLOCK_POINTS)
+        yield slice(start, end)
+        start = end

@@ -16,14 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedops import settings
-from feedops.functions.columns import all_of, any_of
-from feedops.functions.numbers import finite, is_finite
+from feedops.functions.columns import all_of, any_of, evaluated_once
+from feedops.functions.numbers import finite
 from feedops.operators.timeline import SLICE, UNSLICED, Timeline
 
-OUTCOMES = ("inserted", "updated", "unchanged", "blocked")
+# What can happen to an offer, and the letter that a fold writes down for it.
+OUTCOMES = {"inserted": "i", "updated": "u", "unchanged": "n", "blocked": "b"}
+
+# The fields of a row that the guard compares: its two measures, null where not finite.
+_COMPARED = ("_first", "_second")
 
 # A slice is held as one array, so it is kept shorter than the slices of a window.
-_MAX_SLICE_OFFERS = 2_000
+_MAX_SLICE_OFFERS = 4_000
 
 # A row blocks the offers that share one of its two values. Of five offers among which no value
 # occurs more than twice, it can block only four.
@@ -44,122 +48,129 @@ class GuardedUpsert:
 
     def apply(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
         """The merged table, with how often each row was `inserted` and `updated`."""
-
-        def step(state: Column, offer: Column) -> Column:
-            revised = self._revises(state.row, offer.row)
-            row = F.when(state.row.isNull() | revised, offer.row).otherwise(state.row)
-            updates = state.updates + F.when(revised, 1).otherwise(0)
-            return F.struct(row.alias("row"), updates.alias("updates"))
-
-        start = F.struct(F.col("start").alias("row"), F.lit(0).alias("updates"))
+        final = [F.max_by(F.col("row")[name], SLICE).alias(name) for name in self.measures]
         is_new = F.col("start").isNull() & self._is_delivered(F.col("offers")[0])
+        updates = F.regexp_count("letters", F.lit(OUTCOMES["updated"]))
         return (
-            self._slices(stored, offers)
-            .withColumn("end", F.aggregate("offers", start, step))
+            self._folded(stored, offers)
             .groupBy(*self.keys)
-            .agg(
-                F.max_by("end.row", SLICE).alias("row"),
-                F.count_if(is_new).alias("inserted"),
-                F.sum("end.updates").alias("updated"),
-            )
-            .select(*self.keys, "row.*", "inserted", "updated")
+            .agg(*final, F.count_if(is_new).alias("inserted"), F.sum(updates).alias("updated"))
         )
 
     def outcomes(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
         """The keys and order columns of every offer, with its `outcome`, one of `OUTCOMES`."""
-        held_rows = _scan("offers", F.col("start"), lambda held, offer: self._next(held, offer.row))
-        held, offered = F.col("held"), F.col("offers.row")
-        outcome = (
-            F.when(held.isNull(), "inserted")
-            .when(self._revises(held, offered), "updated")
-            .when(self._repeats(held, offered), "unchanged")
-            .otherwise("blocked")
-        )
-        delivery = [F.col("offers")[name].alias(name) for name in self.order]
+        judged = F.arrays_zip("offers", F.split("letters", ""))
+        names = [F.when(F.col("letter") == letter, name) for name, letter in OUTCOMES.items()]
+        delivery = [F.col("offer")[name].alias(name) for name in self.order]
         return (
-            self._slices(stored, offers)
-            .withColumn("held", held_rows)
-            .select(*self.keys, F.inline(F.arrays_zip("offers", "held")))
-            .filter(self._is_delivered(F.col("offers")))
-            .select(*self.keys, *delivery, outcome.alias("outcome"))
+            self._folded(stored, offers)
+            .select(*self.keys, F.inline(judged).alias("offer", "letter"))
+            .filter(self._is_delivered(F.col("offer")))
+            .select(*self.keys, *delivery, F.coalesce(*names).alias("outcome"))
         )
 
+    def _folded(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
+        """The slices, each with the `row` at its end and the `letters` of its offers."""
+
+        def step(state: Column, offer: Column) -> Column:
+            def outcome(name: str, row: Column) -> Column:
+                letters = F.concat(state.letters, F.lit(OUTCOMES[name]))
+                return F.struct(row.alias("row"), letters.alias("letters"))
+
+            return (
+                F.when(state.row.isNull(), outcome("inserted", offer.row))
+                .when(_revises(state.row, offer.row), outcome("updated", offer.row))
+                .when(_repeats(state.row, offer.row), outcome("unchanged", state.row))
+                .otherwise(outcome("blocked", state.row))
+            )
+
+        start = F.struct(F.col("start").alias("row"), F.lit("").alias("letters"))
+        slices = self._slices(stored, offers)
+        folded = slices.withColumn("end", evaluated_once(F.aggregate("offers", start, step)))
+        return folded.select(*slices.columns, "end.*")
+
     def _slices(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
         """One row per key and slice, with its ordered `offers` and the row at its `start`."""
         slice_rows = min(settings.SLICE_ROWS.get(offers.sparkSession), _MAX_SLICE_OFFERS)
         timeline = Timeline.fit(offers, self.keys, self.order, slice_rows=slice_rows)
-        columns = [*self.keys, F.struct(*self.measures).alias("row")]
+        columns = [*self.keys, *self.measures, F.lit(UNSLICED).alias(SLICE)]
         both = stored.select(*columns).unionByName(
             offers.select(*columns, *self.order), allowMissingColumns=True
         )
+        compared = [finite(measure).alias(name) for measure, name in zip(self.measures, _COMPARED)]
+        offer = F.struct(*self.order, F.struct(*compared, *self.measures).alias("row"))
         slices = (
-            timeline.cluster(both.withColumn(SLICE, F.lit(UNSLICED)))
+            timeline.cluster(both)
             .groupBy(*self.keys, SLICE)
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order, "row"))).alias("offers"))
+            .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
         )
-        no_row = F.lit(None).cast(both.schema["row"].dataType)
+        no_row = F.lit(None).cast(slices.schema["offers"].dataType.elementType["row"].dataType)
         if not timeline.has_hot_keys:
             return slices.withColumn("start", no_row)
-        starts = self._starting_rows(slices.filter(F.col(SLICE) != UNSLICED), no_row)
-        return slices.join(starts, [*self.keys, SLICE], "left")
+        starts = self._starting_rows(slices.filter(timeline.slicing.is_hot), no_row)
+        return timeline.with_slice_facts(slices, starts)
 
     def _starting_rows(self, slices: DataFrame, no_row: Column) -> DataFrame:
         """Chain the summaries of each key's slices to find what the row holds before each."""
-        rows = F.col("offers.row")
 
         def end_from(position: Column | int) -> Column:
-            return F.aggregate(F.slice(rows, position, F.size(rows)), no_row, self._next)
+            return F.aggregate(F.slice("rows", position, F.size("rows")), no_row, _next_row)
 
         def route(opener: Column) -> Column:
-            position = F.array_position(rows, opener).cast("int")
+            position = F.array_position("rows", opener).cast("int")
             return F.struct(opener.alias("opener"), end_from(position).alias("end"))
 
         def cross(held: Column, summary: Column) -> Column:
-            taken = F.filter(summary.routes, lambda route: self._revises(held, route.opener))
+            taken = F.filter(summary.routes, lambda route: _revises(held, route.opener))
             end = F.coalesce(F.get(taken, 0).end, held)
             return F.when(held.isNull(), summary.end_if_new).otherwise(end)
 
-        routes = F.transform(self._openers(rows), route)
+        routes = F.transform(_openers("rows"), route)
         summary = F.struct(SLICE, end_from(1).alias("end_if_new"), routes.alias("routes"))
         return (
-            slices.groupBy(*self.keys)
+            slices.withColumn("rows", evaluated_once(F.col("offers.row")))
+            .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list(summary)).alias("summaries"))
-            .withColumn("start", _scan("summaries", no_row, cross))
+            .withColumn("start", _states_before("summaries", no_row, cross))
             .select(*self.keys, F.inline(F.arrays_zip("summaries", "start")))
             .select(*self.keys, F.col("summaries")[SLICE].alias(SLICE), "start")
         )
 
-    def _openers(self, rows: Column) -> Column:
-        """The few offers, in order, of which one is the first to be taken from any starting row."""
+    def _is_delivered(self, offer: Column) -> Column:
+        """False for the stored row, whose order columns are null and therefore sort first."""
+        return offer[self.order[0]].isNotNull()
 
-        def consider(kept: Column, row: Column) -> Column:
-            def is_crowded(measure: str) -> Column:
-                return F.size(F.filter(kept, lambda other: other[measure] == row[measure])) >= 2
 
-            never_first = (
-                (F.size(kept) == _MAX_OPENERS)
-                | F.array_contains(kept, row)
-                | any_of(~is_finite(row[m]) | is_crowded(m) for m in self.measures)
-            )
-            return F.when(never_first, kept).otherwise(F.array_append(kept, row))
+def _revises(held: Column, offered: Column) -> Column:
+    return all_of(held[name] != offered[name] for name in _COMPARED)
 
-        return F.aggregate(rows, F.slice(rows, 1, 0), consider)
 
-    def _next(self, held: Column, offered: Column) -> Column:
-        return F.when(held.isNull() | self._revises(held, offered), offered).otherwise(held)
+def _repeats(held: Column, offered: Column) -> Column:
+    return all_of(held[name].eqNullSafe(offered[name]) for name in _COMPARED)
 
-    def _revises(self, held: Column, offered: Column) -> Column:
-        return all_of(finite(held[m]) != finite(offered[m]) for m in self.measures)
 
-    def _repeats(self, held: Column, offered: Column) -> Column:
-        return all_of(finite(held[m]).eqNullSafe(finite(offered[m])) for m in self.measures)
+def _next_row(held: Column, offered: Column) -> Column:
+    return F.when(held.isNull() | _revises(held, offered), offered).otherwise(held)
 
-    def _is_delivered(self, offer: Column) -> Column:
-        """False for the stored row, whose order columns are null and therefore sort first."""
-        return offer[self.order[0]].isNotNull()
+
+def _openers(rows: str) -> Column:
+    """The few offers, in order, of which one is the first to be taken from any starting row."""
+
+    def consider(kept: Column, row: Column) -> Column:
+        def is_crowded(name: str) -> Column:
+            return F.size(F.filter(kept, lambda other: other[name] == row[name])) >= 2
+
+        never_first = (
+            (F.size(kept) == _MAX_OPENERS)
+            | any_of(row[name].isNull() | is_crowded(name) for name in _COMPARED)
+            | F.array_contains(kept, row)
+        )
+        return F.when(never_first, kept).otherwise(F.array_append(kept, row))
+
+    return F.aggregate(rows, F.slice(rows, 1, 0), consider)
 
 
-def _scan(items: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+def _states_before(items: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The state that a fold over an array column has before each element."""
     states = F.aggregate(
         items,

@@ -1,16 +1,39 @@
 """Per-key selection and joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedops import settings
+from feedops.execution import materialize, observed
 from feedops.functions.columns import ColumnOrName, all_of
 
 _HASH_BYTES = 8
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A materialized frame and its size, taken as that of its rows in JSON.
+
+    Spark cannot estimate the size of a computed table. It would find one small enough to broadcast
+    only after shuffling the large side of the join.
+    """
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Measured":
+        size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+        watched, totals = observed(rows, size=size)
+        return cls(materialize(watched), totals.get["size"] or 0)
+
+    def broadcast_if_small(self) -> DataFrame:
+        return F.broadcast(self.rows) if fits_broadcast(self.rows, self.size_bytes) else self.rows
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],

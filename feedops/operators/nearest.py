@@ -9,7 +9,6 @@ nearer than what it found.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,9 @@ from feedops import settings
 from feedops.execution import Counted, counted_together, materialize, observed
 from feedops.functions.vectors import to_matrix
 from feedops.operators.cells import CellBounds, Cells
-from feedops.operators.distances import Screen, paired_distances
+from feedops.operators.distances import Screen
 from feedops.operators.keyed import top_per_key
-from feedops.operators.tiles import Kernel, best_pairs, match_all, match_groups, strips
+from feedops.operators.tiles import Kernel, best_pairs, match_all, match_groups
 
 # Below this many tiles on the smaller side, ruling cells out costs more than it saves.
 _MAX_UNPRUNED_TILES = 32
@@ -138,19 +137,17 @@ def _search_tile(
 
     Equal vectors thus get equal distances in every tile, which the tie rule depends on.
     """
-    items = items.sort_by("item_id")
-    probes, points = to_matrix(queries["vector"]), to_matrix(items["vector"])
-    k = np.minimum(queries["k"].to_numpy(), len(points))
-    has_radius = "radius" in queries.column_names
-    radius = queries["radius"].to_numpy() if has_radius else np.full(len(probes), np.inf)
+    queries, items = queries.sort_by("k"), items.sort_by("item_id")
+    k = np.minimum(queries["k"].to_numpy(), items.num_rows)
+    radius = queries["radius"].to_numpy() if "radius" in queries.column_names else np.inf
     tests = [(condition.holds, *condition.operands(queries, items)) for condition in where]
 
-    screen, found = Screen(probes, points), []
-    for strip in strips(len(probes)):
-        passed = [holds(of_items, of_queries[strip, None]) for holds, of_items, of_queries in tests]
-        allowed = reduce(np.logical_and, passed) if passed else None
-        query, item = screen.shortlist(strip, radius[strip], k[strip], allowed)
-        distance = paired_distances(probes[query], points[item])
+    def allowed(query: np.ndarray, item: np.ndarray) -> np.ndarray:
+        return np.all([holds(left[item], right[query]) for holds, left, right in tests], axis=0)
+
+    screen, found = Screen(to_matrix(queries["vector"]), to_matrix(items["vector"])), []
+    for query, item in screen.shortlists(radius, k, allowed if where else None):
+        distance = screen.exact(query, item)
         best = best_pairs(query, item, distance, k[query])
         found.append((query[best], item[best], distance[best]))
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from feedops import settings
-from feedops.execution import Counted, counted
-from feedops.operators.keyed import fits_broadcast, lookup
+from feedops.execution import Counted
+from feedops.operators.keyed import Measured, lookup
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -54,7 +54,7 @@ def match_groups(
     for name in on:
         if isinstance(queries.schema[name].dataType, ArrayType):
             queries = queries.withColumn(name, F.explode(name))
-    grid = _blocks_per_group(queries, items, on)
+    grid = Measured.of(_blocks_per_group(queries, items, on)).broadcast_if_small()
     sized = (lookup(side, grid, on, "inner") for side in (queries, items))
     return _match(*sized, kernel, schema, on)
 
@@ -82,14 +82,13 @@ def _blocks_per_group(queries: DataFrame, items: DataFrame, on: Sequence[str]) -
         F.ceil(F.count_if(side) / tile_rows).cast("int").alias(name)
         for name, side in (("_query_blocks", is_query), ("_item_blocks", ~is_query))
     ]
-    grid, groups = counted(
+    return (
         queries.select(*on, F.lit(True).alias("_is_query"))
         .union(items.select(*on, F.lit(False)))
         .groupBy(*on)
         .agg(*blocks)
         .filter("_query_blocks > 0 AND _item_blocks > 0")
     )
-    return F.broadcast(grid) if fits_broadcast(grid, groups * len(grid.columns) * 8) else grid
 
 
 def _match(

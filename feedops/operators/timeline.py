@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedops import settings
-from feedops.functions.columns import ColumnOrName, all_of, column
+from feedops.functions.columns import ColumnOrName, all_of, column, evaluated_once
 
 SLICE = "_slice"
 UNSLICED = -1
 
 # Together these bound the summary rows, and so everything that is collected or broadcast.
 MAX_HOT_KEYS = 10_000
-MAX_CUTS = 50_000
+MAX_CUTS = 30_000
 
 _SAMPLED_ROWS_PER_SLICE = 100
 _CUTS_PER_SLICE = 4
@@ -104,13 +104,42 @@ class Running:
 
 
 @dataclass(frozen=True)
-class _Slicing:
-    """Which rows belong to hot keys, the slice of each, and whether many tie in key and order."""
+class Slicing:
+    """Which rows belong to hot keys, and the sorted `cuts` among the `position`s of those rows.
+
+    The cuts are a constant, so every pass and every retried task sees the same slices.
+    """
 
     is_hot: Column
-    number: Column
+    position: Column
+    cuts: Column
+    cut_count: int
     has_heavy_ties: bool
 
+    @classmethod
+    def sample(
+        cls, rows: DataFrame, is_hot: Column, position: Column, is_drawn: Column
+    ) -> "Slicing":
+        drawn = rows.filter(is_hot).filter(is_drawn).select(position.alias("cut")).limit(MAX_CUTS)
+        summary = [F.to_json(F.collect_list("cut"), _JSON_OPTIONS), F.count("*"), F.max("count")]
+        text, cut_count, most_copies = drawn.groupBy("cut").count().agg(*summary).first()
+        cuts = F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType), _JSON_OPTIONS)
+        has_heavy_ties = (most_copies or 0) > _CUTS_PER_SLICE
+        return cls(is_hot, position, F.sort_array(cuts), cut_count, has_heavy_ties)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`: the number of cuts up to a hot row, and `UNSLICED` for the other rows.
+
+        The binary search takes one projection per step, because Spark compiles no lambdas.
+        """
+        position, passed = F.col("_position"), F.col(SLICE)
+        rows = rows.withColumns({"_position": F.when(self.is_hot, self.position), SLICE: F.lit(0)})
+        for bit in reversed(range(self.cut_count.bit_length())):
+            is_reached = position >= F.get(self.cuts, passed + ((1 << bit) - 1))
+            rows = rows.withColumn(SLICE, passed + F.when(is_reached, 1 << bit).otherwise(0))
+        number = F.when(position.isNull(), UNSLICED).otherwise(passed)
+        return rows.withColumn(SLICE, evaluated_once(number)).drop("_position")
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -123,7 +152,7 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slicing: _Slicing | None = None
+    slicing: Slicing | None = None
 
     @classmethod
     def fit(
@@ -149,10 +178,7 @@ class Timeline:
         is_hot = key_hash.isin(list(hot_sizes))
         position = F.struct(key_hash.alias("_key_hash"), *order)
         fraction = min(_CUTS_PER_SLICE / slice_rows, 0.9 * MAX_CUTS / sum(hot_sizes.values()))
-        sample = rows.filter(is_hot).filter(draw < fraction).select(position.alias("cut"))
-        cuts, cut_count, most_copies = _as_sorted_constant(sample.limit(MAX_CUTS))
-        number = F.when(is_hot, _count_up_to(cuts, cut_count, position)).otherwise(UNSLICED)
-        slicing = _Slicing(is_hot, number, has_heavy_ties=most_copies > _CUTS_PER_SLICE)
+        slicing = Slicing.sample(rows, is_hot, position, is_drawn=draw < fraction)
         return cls(tuple(keys), tuple(order), slicing)
 
     @property
@@ -172,13 +198,9 @@ class Timeline:
         """
         if self.slicing is None:
             return rows.repartition(*self.group)
-        sliced = self.with_slice(rows)
+        sliced = self.slicing.numbered(rows)
         return sliced if self.slicing.has_heavy_ties else sliced.repartition(*self.group)
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, which rises along a hot key's rows and is else `UNSLICED`."""
-        return rows.withColumn(SLICE, self.slicing.number if self.slicing else F.lit(UNSLICED))
-
     def with_previous(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
         return self.with_columns(rows, {name: Neighbor.previous(value)})
 
@@ -190,19 +212,24 @@ class Timeline:
         if self.slicing is None:
             return self._windowed(rows, wanted, lambda name: F.lit(None))
 
-        sliced = rows if SLICE in rows.columns else self.with_slice(rows)
+        sliced = rows if SLICE in rows.columns else self.slicing.numbered(rows)
         carry = F.struct(*[how.carry(name, self.keys).alias(name) for name, how in wanted.items()])
         carries = (
             sliced.filter(self.slicing.is_hot)
             .groupBy(*self.group)
             .agg(*[how.summary(self.order).alias(name) for name, how in wanted.items()])
-            .select(F.struct(*self.group).alias("_group"), carry.alias("_carry"))
+            .select(*self.group, carry.alias("_carry"))
         )
-        same_slice = all_of(F.col(name).eqNullSafe(F.col("_group")[name]) for name in self.group)
-        supplied = sliced.join(F.broadcast(carries), same_slice, "left")
+        supplied = self.with_slice_facts(sliced, carries)
         windowed = self._windowed(supplied, wanted, lambda name: F.col("_carry")[name])
         return windowed.select(*rows.columns, *wanted)
 
+    def with_slice_facts(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join on `facts`, which has one row per slice of a hot key and so is of bounded size."""
+        facts = facts.withColumn("_group", F.struct(*self.group)).drop(*self.group)
+        same_slice = all_of(F.col(name).eqNullSafe(F.col("_group")[name]) for name in self.group)
+        return rows.join(F.broadcast(facts), same_slice, "left").drop("_group")
+
     def _windowed(
         self,
         rows: DataFrame,
@@ -228,24 +255,3 @@ def _estimate_hot_keys(
         .limit(MAX_HOT_KEYS)
     )
     return {value: count / fraction for value, count in largest.collect()}
-
-
-def _as_sorted_constant(sample: DataFrame) -> tuple[Column, int, int]:
-    """The distinct values of `cut`, their number, and the most copies that any of them has.
-
-    They become a constant so that every pass and every retried task sees the same cuts.
-    """
-    summary = [F.to_json(F.collect_list("cut"), _JSON_OPTIONS), F.count("*"), F.max("count")]
-    text, cut_count, most_copies = sample.groupBy("cut").count().agg(*summary).first()
-    cuts = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _JSON_OPTIONS)
-    return F.sort_array(cuts), cut_count, most_copies or 0
-
-
-def _count_up_to(cuts: Column, cut_count: int, position: Column) -> Column:
-    """How many of the sorted `cuts` are at or before `position`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -13,7 +13,7 @@ from feedops.execution import materialize
 from feedops.functions.columns import is_true
 from feedops.functions.times import in_utc
 from feedops.functions.vectors import squared_distance
-from feedops.operators.keyed import lookup, top_per_key
+from feedops.operators.keyed import Measured, lookup, top_per_key
 from feedops.operators.nearest import Condition, nearest
 from feedops.operators.scd import END
 from feedops.operators.vector_index import VectorIndex
@@ -40,8 +40,13 @@ class Audience:
 
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """Give every user the hits of their query."""
-        handed = lookup(self.users, hits, ["query_id"], "inner")
-        return handed.select("user_id", "rank", F.col("item_id").alias("url"), "distance")
+        url = F.col("item_id").alias("url")
+        return self.per_user(hits.select("query_id", "rank", url, "distance"))
+
+    def per_user(self, per_query: DataFrame) -> DataFrame:
+        """Repeat the rows of each `query_id` for its users, with `user_id` in its place."""
+        table = Measured.of(per_query).broadcast_if_small()
+        return lookup(self.users, table, ["query_id"], "inner").drop("query_id")
 
 
 def query_demand(history: DataFrame) -> DataFrame:
@@ -98,8 +103,7 @@ def staleness(
         .withColumnRenamed("terms", "query_id")
     )
     every_query = audience.queries.select("query_id").join(comparison, "query_id", "left")
-    per_user = lookup(audience.users, every_query.fillna({"missed": 0}), ["query_id"], "inner")
-    return per_user.drop("query_id")
+    return audience.per_user(every_query.fillna({"missed": 0}))
 
 
 def diversified(

@@ -26,6 +26,9 @@ _PUBLISHED_IN_WINDOW = Condition("published_epoch", np.greater, "published_after
 # request as one.
 _SEPARATE_DAYS = 7
 
+# The group of the articles that are dated later than the day on which they were stored.
+_POSTDATED = 1 << 40
+
 
 def search_hits(
     requests: DataFrame, collection: DataFrame, term_vectors: DataFrame, now: datetime
@@ -53,29 +56,30 @@ def search_hits(
 def replay_searches(
     requests: DataFrame, collection: DataFrame, term_vectors: DataFrame
 ) -> DataFrame:
-    """The hits that every request had when it was made, among the articles stored by then."""
+    """The hits that every request had when it was made, among the articles stored by then.
+
+    A request visits only the publication days of its own window, and the postdated articles.
+    """
     asked = _prepared(requests, term_vectors)
-    request_day = floor_div(F.unix_seconds("requested_at"), DAY_SECONDS)
-    first_day, last_day = asked.agg(F.min(request_day) - _SEPARATE_DAYS, F.max(request_day)).first()
-
-    def day_of(epoch: str) -> Column:
-        day = floor_div(F.col(epoch), DAY_SECONDS)
-        return F.least(F.greatest(day, F.lit(first_day or 0)), F.lit(last_day or 0))
-
-    queries = (
-        lookup(asked, vectors_of(asked, term_vectors), ["query_id"], "inner")
-        .select(
-            F.col("request_id").alias("query_id"),
-            "vector",
-            "n",
-            (F.unix_seconds("requested_at") - F.col("window_seconds")).alias("published_after"),
-            F.unix_micros("requested_at").alias("requested"),
-        )
-        .withColumn("day", F.sequence(day_of("published_after"), F.lit(last_day or 0)))
-    )
-    items = as_items(collection).withColumns(
-        {"stored": F.unix_micros("stored_at"), "day": day_of("published_epoch")}
+    requested, stored = F.unix_seconds("requested_at"), F.unix_seconds("stored_at")
+    first_day = (asked.agg(F.min(requested)).first()[0] or 0) // DAY_SECONDS - _SEPARATE_DAYS
+
+    def day_of(epoch: Column) -> Column:
+        return F.greatest(floor_div(epoch, DAY_SECONDS), F.lit(first_day))
+
+    published_after = requested - F.col("window_seconds")
+    window_days = F.sequence(day_of(F.least(published_after, requested)), day_of(requested))
+    queries = lookup(asked, vectors_of(asked, term_vectors), ["query_id"], "inner").select(
+        F.col("request_id").alias("query_id"),
+        "vector",
+        "n",
+        published_after.alias("published_after"),
+        F.unix_micros("requested_at").alias("requested"),
+        F.array_append(window_days, _POSTDATED).alias("day"),
     )
+    published_day = day_of(F.col("published_epoch"))
+    day = F.when(published_day > day_of(stored), _POSTDATED).otherwise(published_day)
+    items = as_items(collection).withColumns({"stored": F.unix_micros("stored_at"), "day": day})
     visible = [_PUBLISHED_IN_WINDOW, Condition("stored", np.less_equal, "requested")]
     hits = nearest(queries, items, F.col("n"), on=["day"], where=visible)
     return hits.withColumnsRenamed({"query_id": "request_id", "item_id": "url"})

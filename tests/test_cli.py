@@ -13,6 +13,7 @@ from feedops.queries.catalog import QUERIES
 from feedops.queries.daily_run_sql import SCHEDULED_RUN
 from feedops.sources import dimension_files
 from feedops.sources.dataset import Dataset
+from feedops.sources.places import DEFAULT_PLACES
 from feedops.sources.user_drops import land_drops
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.users import stored_users
@@ -76,6 +77,12 @@ def test_commands_build_on_each_other_without_a_metastore(spark, awkward):
     assert by_job["index_news"] == by_job["ingest_news"] > 0
 
 
+def test_a_run_without_a_place_list_publishes_the_default_one(spark):
+    warehouse, nothing = Warehouse.scratch(spark), str(new_folder(spark))
+    DailyRun(warehouse, Dataset(spark, nothing), nothing, NOW).locations()
+    assert_same_rows(warehouse.read("locations"), list(DEFAULT_PLACES))
+
+
 def test_a_failed_task_keeps_those_that_depend_on_it_from_starting(spark):
     inputs, warehouse = write_tables(new_folder(spark), {}), Warehouse.scratch(spark)
     # A deliberately corrupted file, made up for this test.

@@ -6,8 +6,9 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from feedops import settings
 from feedops.operators import quality
-from feedops.operators.keyed import lookup, split_by_batch, top_per_key
+from feedops.operators.keyed import Measured, lookup, split_by_batch, top_per_key
 from feedops.operators.ranking import median_per_key, with_row_numbers
 from tests.helpers import assert_same_rows, frame, plan_of, session_with
 
@@ -49,6 +50,14 @@ def test_a_batch_is_broadcast_only_within_the_size_limit(spark, as_if_large):
     assert "Broadcast" not in plan_of(near)
 
 
+def test_a_computed_table_is_broadcast_only_within_the_size_limit(spark):
+    limits = {settings.BROADCAST_BYTES.key: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    spark = session_with(spark, limits)
+    for size, is_broadcast in ((50, True), (500, False)):
+        table = Measured.of(spark.range(size)).broadcast_if_small()
+        assert ("Broadcast" in plan_of(lookup(spark.range(9), table, ["id"]))) == is_broadcast
+
+
 def test_rows_are_numbered_across_partitions(as_if_large):
     numbered = with_row_numbers(as_if_large.range(500), [F.desc("id")], "number")
     assert_same_rows(numbered, [(value, 500 - value) for value in range(500)])

@@ -1,7 +1,12 @@
 """The rules of slowly changing dimensions, on a log that has nothing to do with users."""
 
+import random
+from itertools import pairwise
+
+import pytest
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.operators.scd import END, START, ChangeLog
 from tests.helpers import assert_same_rows, frame
 
@@ -26,11 +31,23 @@ CHANGES = [
 ]
 
 
-def changes(spark):
-    rows = [(1, *change, line) for line, change in enumerate(CHANGES)]
+def changes(spark, log=CHANGES):
+    rows = [(1, *change, line) for line, change in enumerate(log)]
     return frame(spark, "shop int, item string, at int, op string, price int, line int", rows)
 
 
+def history_by_loop(log):
+    settled = {}
+    for item, at, op, price in sorted(log, key=lambda change: change[2] == "D"):
+        settled.setdefault(item, {})[at] = op, price
+    return [
+        (item, states[start][1], start, end)
+        for item, states in settled.items()
+        for start, end in pairwise([*sorted(states), None])
+        if states[start][0] != "D"
+    ]
+
+
 def test_type_1_keeps_the_latest_change_of_every_live_key(spark):
     current = LOG.current(changes(spark)).select("item", "price")
     assert_same_rows(current, [("late", 50), ("back", 60), ("rivals", 11), ("nulled", None)])
@@ -57,6 +74,20 @@ def test_splicing_late_changes_equals_folding_everything_at_once(spark):
     assert_same_rows(LOG.splice(stored, rows.filter("at % 2 = 1")), LOG.intervals(rows))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_any_split_into_batches_gives_the_history_of_a_plain_loop(as_if_large, seed):
+    draw, items = random.Random(seed), "aaaabcdefgh"
+    log = [(draw.choice(items), draw.randrange(40), draw.choice("IUUD"), n) for n in range(200)]
+    rows, expected = changes(as_if_large, log), history_by_loop(log)
+    is_early = F.hash("line", F.lit(seed)) > 0
+    early, late = rows.filter(is_early), rows.filter(~is_early)
+
+    history = LOG.splice(materialize(LOG.intervals(early)), late).filter(~LOG.is_delete)
+    assert_same_rows(history.select("item", "price", "at", END), expected)
+    current = LOG.current(LOG.latest(early).union(late)).select("item", "price", "at")
+    assert_same_rows(current, [version[:3] for version in expected if version[3] is None])
+
+
 def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):
     versions = LOG.as_of(changes(spark), F.lit(2)).select("item", START, END)
     expected = [("late", 1, 3), ("dead", 2, 4), ("rivals", 1, None), ("nulled", 2, None)]

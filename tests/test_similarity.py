@@ -20,7 +20,7 @@ from tests.helpers import assert_same_rows, frame, session_with, tuples
 
 MATRICES = arrays(
     np.float64,
-    st.tuples(st.integers(1, 12), st.just(3)),
+    st.tuples(st.integers(1, 40), st.just(3)),
     elements=st.floats(width=32, allow_nan=False, allow_infinity=False),
 )
 
@@ -52,15 +52,23 @@ def test_the_screen_loses_no_near_pair_at_any_magnitude(probes, points, k):
     distances = all_distances(probes, points)
     radius = np.sort(distances, axis=1)[np.arange(len(probes)), k - 1]
     needed = set(zip(*np.nonzero(distances <= radius[:, None])))
-    screen, everyone = Screen(probes, points), slice(0, len(probes))
-    assert needed <= set(zip(*screen.shortlist(everyone, np.inf, k)))
-    assert needed <= set(zip(*screen.shortlist(everyone, radius)))
+    screen = Screen(probes, points)
+    for (shortlist,) in (screen.shortlists(np.inf, k), screen.shortlists(radius)):
+        assert needed <= set(zip(*shortlist))
+
+
+def test_the_screen_tells_apart_distances_below_single_precision():
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(3, 32)).repeat(200, axis=0) + draw.normal(size=(600, 32)) * 1e-9
+    shortlists = Screen(points, points).shortlists(np.inf, np.full(600, 1), np.not_equal)
+    needed = set(enumerate(all_distances(points, points).argsort(axis=1)[:, 1]))
+    assert needed <= {pair for shortlist in shortlists for pair in zip(*shortlist)}
 
 
 def test_one_huge_vector_does_not_blunt_the_screen():
     points = np.random.default_rng(0).normal(size=(3_000, 32))
     points[-1] *= 1e6
-    probe, _ = Screen(points[:50], points).shortlist(slice(0, 50), np.inf, np.full(50, 3))
+    probe, _ = next(Screen(points[:50], points).shortlists(np.inf, np.full(50, 3)))
     assert len(probe) < 50 * 4
 
 
