@@ -100,9 +100,9 @@ class GuardedUpsert:
         compared = [finite(measure).alias(name) for measure, name in zip(self.measures, _COMPARED)]
         offer = F.struct(*self.order, F.struct(*compared, *self.measures).alias("row"))
         slices = (
-            timeline.cluster(both)
+            timeline.cluster(both.withColumn("offer", offer))
             .groupBy(*self.keys, SLICE)
-            .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+            .agg(F.sort_array(F.collect_list("offer")).alias("offers"))
         )
         no_row = F.lit(None).cast(slices.schema["offers"].dataType.elementType["row"].dataType)
         if not timeline.has_hot_keys:

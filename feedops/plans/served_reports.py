@@ -1,5 +1,7 @@
 """Reports on the recommendations that were served. `hits` has one row per served article."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from feedops.sources.result_json import format_hits, parse_results, served_hits
 # A user sketch has 2^14 registers: at most 16 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A frequent-items sketch of c counters errs by less than 3 / c of all that it has seen.
+_COUNTERS_PER_HITTER = 30
+
 
 def title_ranking(recommended: DataFrame) -> DataFrame:
     """How often each `title` occurs, ranked from 1 by count and then by title."""
@@ -135,20 +140,17 @@ def title_reach(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The titles with at least `min_share` of all hits, found without a count for every title.
+    """The titles with at least `min_share` of all hits, from a frequent-items sketch in one pass.
 
-    A Misra-Gries summary of `2 / min_share` counters names the candidates. A second pass counts
-    those, and all other titles as one.
+    The sketch never underestimates, and it overestimates by less than a tenth of that share. So
+    no such title is missed, and only one just below the mark can be reported with them.
     """
-    titles = hits.select("title").filter(F.col("title").isNotNull())
-    candidates = titles.freqItems(["title"], min_share / 2).first()[0]
-    total = F.sum("estimated_hits").alias("total_hits")
+    most_titles, counters = math.ceil(2 / min_share), math.ceil(_COUNTERS_PER_HITTER / min_share)
+    sketch = F.call_function("approx_top_k", F.col("title"), F.lit(most_titles), F.lit(counters))
     return (
-        titles.groupBy(F.when(F.col("title").isin(candidates), F.col("title")).alias("title"))
-        .agg(F.count("*").alias("estimated_hits"))
-        .agg(F.collect_list(F.struct("title", "estimated_hits")).alias("counters"), total)
-        .select(F.inline("counters"), "total_hits")
-        .filter(F.col("title").isNotNull())
+        hits.filter(F.col("title").isNotNull())
+        .agg(sketch.alias("leaders"), F.count("*").alias("total_hits"))
+        .select(F.inline("leaders").alias("title", "estimated_hits"), "total_hits")
         .filter(F.col("estimated_hits") / F.col("total_hits") >= min_share)
     )
 

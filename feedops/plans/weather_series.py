@@ -23,6 +23,9 @@ from feedops.operators.scd import END, START
 from feedops.operators.timeline import Running, Timeline
 from feedops.sources.weather_feed import KEYS
 
+# Rain above this many millimetres an hour is a fault, and would swamp a running total for good.
+_ABSURD_RAIN = 1e4
+
 
 def readings(weather: DataFrame) -> DataFrame:
     """The location, time and temperature of the rows whose temperature is finite."""
@@ -183,10 +186,12 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
     stays = materialize(stays.select("id", "location", *period))
     probes = stays.select("id", "location", F.lit(False).alias("is_hour"), F.inline(ends))
     rows = probes.unionByName(hours, allowMissingColumns=True)
+    is_absurd = F.abs("rain") > _ABSURD_RAIN
     totals = {
         "hours": Running.count(F.col("is_hour")),
         "wet_hours": Running.count(F.col("rain") > 0),
-        "rain_total": Running.sum("rain"),
+        "usual_rain": Running.sum(F.when(~is_absurd, F.col("rain")).otherwise(0.0)),
+        "absurd_rain": Running.sum(F.when(is_absurd, F.col("rain")).otherwise(0.0)),
     }
     # A probe sorts before an hour at the same instant. The id lets equal instants be sliced.
     return (
@@ -201,6 +206,6 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
             F.sum("hours").alias("hours"),
             F.sum("wet_hours").alias("wet_hours"),
             F.count("*").alias("places"),
-            F.sum("rain_total").alias("rain_total"),
+            (F.sum("usual_rain") + F.sum("absurd_rain")).alias("rain_total"),
         )
     )

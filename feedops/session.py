@@ -16,6 +16,8 @@ DEFAULTS = {
     # Each stream runs in a session of its own; this lets them share generated code and workers.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default encoding of timestamps, this one lets scans skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",

@@ -7,13 +7,18 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A positive integer in the session's configuration."""
+    """A positive integer in the session's configuration.
+
+    The default of a setting `per_core` rises to the cluster's number of cores.
+    """
 
     key: str
     default: int
+    per_core: bool = False
 
     def get(self, spark: SparkSession) -> int:
-        value = int(spark.conf.get(self.key, str(self.default)))
+        cores = spark.sparkContext.defaultParallelism if self.per_core else 1
+        value = int(spark.conf.get(self.key, str(max(self.default, cores))))
         if value < 1:
             raise ValueError(f"{self.key} must be at least 1, not {value}")
         return value
@@ -26,7 +31,7 @@ SLICE_ROWS = Setting("spark.feedops.sliceRows", 50_000)
 TILE_ROWS = Setting("spark.feedops.tileRows", 8_192)
 
 # Hash partitions of the per-user tables. A warehouse keeps the value that it started with.
-USER_BUCKETS = Setting("spark.feedops.userBuckets", 8)
+USER_BUCKETS = Setting("spark.feedops.userBuckets", 8, per_core=True)
 
 # The most bytes of measured data that a join may broadcast.
 BROADCAST_BYTES = Setting("spark.feedops.broadcastBytes", 32 * 1024**2)

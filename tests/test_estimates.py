@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from feedops.plans.served_reports import heavy_hitters
 from feedops.queries import news, search, search_sql, served, served_sql, weather, weather_sql
 from feedops.queries.news_sql import UPDATE_NEWS_VECTORS
 from tests.helpers import records, run_sql
@@ -72,6 +74,14 @@ def test_heavy_hitters_are_the_titles_with_half_a_percent_of_the_hits(spark, fol
     )
 
 
+def test_heavy_hitters_stand_out_among_far_more_titles_than_there_are_counters(spark):
+    share = F.col("id") % 1_000
+    title = F.when(share < 330, "hot").when(share < 335, "just in").when(share < 339, "out")
+    hits = spark.range(0, 200_000, 1, 4).select(title.otherwise(F.hex("id")).alias("title"))
+    found = {row["title"]: row["estimated_hits"] for row in records(heavy_hitters(hits))}
+    assert found == pytest.approx({"hot": 66_000, "just in": 1_000}, abs=100)
+
+
 @on_all_tables
 def test_quantiles_are_readings_within_one_percent_of_their_rank(spark, folders, tables):
     days = defaultdict(list)

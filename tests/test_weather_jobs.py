@@ -6,6 +6,7 @@ import pytest
 
 from feedops import schemas
 from feedops.jobs import weather as jobs
+from feedops.plans.weather_series import rain_exposure
 from feedops.plans.weather_stats import daily_report
 from feedops.sources.dataset import Dataset
 from feedops.sources.warehouse import Warehouse
@@ -74,6 +75,15 @@ def test_a_backfill_of_some_days_replaces_only_those(spark):
     assert_same_rows(backfill([], MONDAY.date()), expected[1:])
 
 
+def test_an_absurd_rain_reading_does_not_spoil_the_totals_of_later_stays(spark):
+    hours = [(MONDAY, "北町", 1.0, 2.0**100), (TUESDAY, "北町", 1.0, 0.5)]
+    stays = [("early", "北町", MONDAY, TUESDAY), ("late", "北町", TUESDAY, None)]
+    period = "__START_AT timestamp, __END_AT timestamp"
+    history = frame(spark, f"id string, location string, {period}", stays)
+    exposure = rain_exposure(history, frame(spark, schemas.WEATHER_HOUR, hours))
+    assert_same_rows(exposure.select("id", "rain_total"), [("early", 2.0**100), ("late", 0.5)])
+
+
 def test_the_daily_report_reads_one_day_and_only_the_columns_it_needs(spark, awkward):
     spark = session_with(spark, {"spark.sql.maxMetadataStringLength": 1_000})
     weather = Dataset(spark, str(awkward)).read("weather")
