@@ -79,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--task", choices=daily_run.TASKS, help="run only this task")
 
     create = add("create-users", _create_users, target)
-    create.add_argument("--dimensions", required=True, help="the folder of name and category files")
+    files = ", ".join(dimension_files.FILES)
+    create.add_argument("--dimensions", required=True, help=f"the folder that holds {files}")
     create.add_argument("--landing", required=True, help="the folder of CSV drops")
     create.add_argument("-n", type=int, default=users.DEFAULT_USERS, help="how many users")
 

@@ -52,9 +52,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Such files may hold fewer row groups than there are cores. A large table is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores // 2
-    return scan.repartition(cores) if is_narrow else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # A micro-batch does not tell its files.
+    files = len(scan.inputFiles()) or splits
+    return scan.repartition(cores) if splits <= cores and files <= cores // 2 else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:

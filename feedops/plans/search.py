@@ -33,7 +33,15 @@ _POSTDATED = 1 << 40
 def search_hits(
     requests: DataFrame, collection: DataFrame, term_vectors: DataFrame, now: datetime
 ) -> DataFrame:
-    """For every request its `n` nearest articles of the last `n_days_ago` days before `now`."""
+    """For every request its `n` nearest articles of the last `n_days_ago` days before `now`.
+
+    Articles are grouped by age in steps that double. A search thus reads at most twice its own
+    window, however far back other requests look.
+    """
+
+    def age_group(epoch: str) -> Column:
+        return F.ceil(F.log2(F.greatest((epoch_of(now) - F.col(epoch)) / DAY_SECONDS, F.lit(1))))
+
     search = F.struct(
         F.col("query_id").alias("terms"),
         (epoch_of(now) - F.col("window_seconds")).alias("published_after"),
@@ -43,11 +51,16 @@ def search_hits(
     earliest = asked.agg(F.min("search.published_after")).first()[0]
     searches = asked.select("query_id", "search").distinct()
     queries = lookup(searches, vectors_of(asked, term_vectors), ["query_id"], "inner").select(
-        F.col("search").alias("query_id"), "vector", "search.published_after", "search.n"
+        F.col("search").alias("query_id"),
+        "vector",
+        "search.published_after",
+        "search.n",
+        F.sequence(F.lit(0), age_group("search.published_after")).alias("age"),
     )
-    items = as_items(collection.filter(F.col("published_epoch") > earliest))
+    candidates = collection.filter(F.col("published_epoch") > earliest)
+    items = as_items(candidates).withColumn("age", age_group("published_epoch"))
     details = ["title", "published_epoch"]
-    hits = nearest(queries, items, F.col("n"), where=[_PUBLISHED_IN_WINDOW], carry=details)
+    hits = nearest(queries, items, F.col("n"), ["age"], [_PUBLISHED_IN_WINDOW], carry=details)
     hits = hits.withColumnsRenamed({"query_id": "search", "item_id": "url"})
     answered = lookup(asked, hits, ["search"], "inner")
     return answered.select("request_id", "rank", "url", *details, "distance")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedops import schemas
-from feedops.sources.files import SharedPath
+from feedops.sources.files import ANY_FILE_AGE, SharedPath
 
 
 @dataclass(frozen=True)
@@ -24,5 +24,5 @@ class Dataset:
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table's files. The path is a glob, because a stream rejects a plain file."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[table])
+        reader = self.spark.readStream.schema(schemas.INPUTS[table]).options(**ANY_FILE_AGE)
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class SharedPath:
     """A path on the cluster's file system, for markers and receipts rather than for data."""

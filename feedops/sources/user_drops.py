@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedops import schemas, settings
 from feedops.functions.columns import TASK_POSITIONS, position_in_task
 from feedops.functions.times import SECOND_MICROS, format_utc, in_utc
-from feedops.sources.files import SharedPath
+from feedops.sources.files import ANY_FILE_AGE, SharedPath
 
 COLUMNS = (
     "change_type",
@@ -72,7 +72,7 @@ def stream_drops(spark: SparkSession, landing: str) -> DataFrame:
     A file that is not named like a drop counts as dropped when it was last modified.
     """
     SharedPath(spark, landing).make_folder()
-    reader = spark.readStream.schema(schemas.USER_DROP).options(**_READ_OPTIONS)
+    reader = spark.readStream.schema(schemas.USER_DROP).options(**_READ_OPTIONS, **ANY_FILE_AGE)
     rows = reader.option("maxBytesPerTrigger", settings.DROP_BATCH_BYTES.get(spark)).csv(landing)
     path = F.col("_metadata.file_path")
     named_time = F.try_to_timestamp(

@@ -74,11 +74,20 @@ def update_collection(warehouse: Warehouse, news: DataFrame, title_vectors: Data
     archive = warehouse.table(schemas.NEWS_VECTORS_ARCHIVE)
     rejects = warehouse.table(schemas.NEWS_VECTORS_REJECTS)
 
-    def apply(batch: DataFrame, load: Load) -> Metrics:
+    def judge(batch: DataFrame, load: Load) -> DataFrame:
         indexed = collection.read_before(load).unionByName(archive.read_before(load))
-        judged = indexed.select("row_no").union(rejects.read_before(load).select("row_no"))
-        known_urls = rows_near_batch(indexed.select("url"), batch, "url")
-        rows = materialize(with_index_status(_appended(batch, judged), title_vectors, known_urls))
+        seen = indexed.select("row_no").union(rejects.read_before(load).select("row_no"))
+        if seen.isEmpty():
+            return with_index_status(batch, title_vectors)
+        size, first_row_no = batch.agg(F.count("*"), F.min("row_no")).first()
+        # The range lets the scan skip nearly all old files.
+        appended = batch.join(seen.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")
+        vectors = rows_near_batch(title_vectors, batch, "title", size)
+        urls = rows_near_batch(indexed.select("url"), batch, "url", size)
+        return with_index_status(appended, vectors, urls)
+
+    def apply(batch: DataFrame, load: Load) -> Metrics:
+        rows = materialize(judge(batch, load))
         added, rejected = in_parallel(
             warehouse.spark,
             lambda: collection.append(rows.filter("status = 'indexed'"), load),
@@ -103,11 +112,3 @@ def emit_first_seen(warehouse: Warehouse, responses: DataFrame, news: DataFrame)
         return {"emitted_rows": feed.append(listings.join(seen, "url", "left_anti"), load)}
 
     return drain(warehouse, "emit_first_seen", responses, apply)
-
-
-def _appended(batch: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows whose `row_no` is new. The range filter lets the scan skip nearly all old files."""
-    if judged.isEmpty():
-        return batch
-    first_row_no = batch.agg(F.min("row_no")).first()[0]
-    return batch.join(judged.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
-from feedops.execution import in_parallel
+from feedops.execution import counted, in_parallel
 from feedops.functions.times import in_utc
 from feedops.operators.keyed import rows_near_batch, top_per_key
 from feedops.operators.nearest import nearest
@@ -43,8 +43,9 @@ def update_recommendations(
     recommendations = warehouse.table(schemas.LIVE_RECOMMENDATIONS)
 
     def add_articles(rows: DataFrame, load: Load) -> int:
-        known = rows_near_batch(articles.read_before(load), rows, "url")
-        entries = build_collection(rows, title_vectors)
+        rows, size = counted(rows)
+        known = rows_near_batch(articles.read_before(load), rows, "url", size)
+        entries = build_collection(rows, rows_near_batch(title_vectors, rows, "title", size))
         return articles.append(entries.join(known, "url", "left_anti"), load)
 
     def merge_profiles(rows: DataFrame, load: Load) -> UserMerge:

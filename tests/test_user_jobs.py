@@ -1,5 +1,6 @@
 """CSV drops, synthetic users and upkeep of the change log. All people here are made up."""
 
+import os
 import re
 from collections import Counter
 from datetime import date
@@ -12,6 +13,7 @@ from feedops.jobs import users as jobs
 from feedops.plans.synthetic_users import FEMALE, MALE
 from feedops.plans.user_changes import typed
 from feedops.plans.user_counts import reconciled_location_counts
+from feedops.queries import users as queries
 from feedops.queries.calendar import NOW
 from feedops.sources import dimension_files, user_drops
 from feedops.sources.dataset import Dataset
@@ -41,7 +43,7 @@ def change(change_type, user, day, line_no):
     return change_type, user, f"2024-01-0{day}T00:00:00", *details, NOW, line_no
 
 
-def test_each_run_loads_only_new_files_and_keeps_their_order(spark):
+def test_each_run_loads_only_unseen_files_however_old_and_keeps_their_order(spark):
     spark = session_with(spark, {settings.DROP_BATCH_BYTES.key: 1})
     warehouse, landing = Warehouse.scratch(spark), new_folder(spark)
     (landing / "20240101090000.csv").write_text(f'{HEADER}\nINSERT,a\n{HEADER}\nUPDATE,"b\nc"\n')
@@ -49,6 +51,7 @@ def test_each_run_loads_only_new_files_and_keeps_their_order(spark):
     assert not streams.ingest_drops(warehouse, str(landing))
     (landing / "20240102090000.csv").write_text(f"{HEADER}\nDELETE,NULL\n")
     (landing / "20240103090000.csv").write_text(f"{HEADER}\nDELETE,\n")
+    os.utime(landing / "20240103090000.csv", (NOW.timestamp(), NOW.timestamp()))
     assert streams.ingest_drops(warehouse, str(landing)) == {"loaded_rows": 2}
 
     first, second, third = (utc(f"2024-01-0{day}T09:00") for day in (1, 2, 3))
@@ -84,6 +87,15 @@ def test_synthetic_users_are_valid_and_evenly_drawn(spark):
     assert len({(birth.month, birth.day) for birth in births}) == 365
 
 
+def test_the_ready_made_drop_is_as_large_as_the_log_and_uses_the_given_lists(spark, sample):
+    data, users = Dataset(spark, str(sample)), queries.create_users(spark, str(sample))
+    entries = dimension_files.parse_lines(data.read("dimension_lines"))
+    last_names = dimension_files.kanji_values(entries, dimension_files.LAST_NAMES)
+    assert users.dropna().count() == data.read("users_cdc_raw").count()
+    assert_same_rows(users.select("last_name").distinct().toDF("value"), last_names.distinct())
+    assert users.select("location").subtract(data.read("locations").select("name")).isEmpty()
+
+
 def test_a_new_drop_never_replaces_an_earlier_one(spark):
     inputs, landing = lists_and_places(spark), str(new_folder(spark))
     jobs.create_users(*inputs, landing, NOW)
