@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, source, target)
     run.add_argument("--landing", required=True, help="the folder of CSV drops")
+    run.add_argument("--news-bodies", help="a folder of JSON files, in place of news_responses")
     run.add_argument("--task", choices=daily_run.TASKS, help="run only this task")
 
     create = add("create-users", _create_users, target)
@@ -111,8 +112,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring all tables up to date, resuming where the last run stopped."""
-    inputs = Dataset(spark, arguments.input)
-    run = daily_run.DailyRun(_warehouse(spark, arguments), inputs, arguments.landing, arguments.now)
+    run = daily_run.DailyRun(
+        warehouse=_warehouse(spark, arguments),
+        inputs=Dataset(spark, arguments.input),
+        landing=arguments.landing,
+        now=arguments.now,
+        news_bodies=arguments.news_bodies,
+    )
     getattr(run, arguments.task or "run")()
 
 

@@ -17,6 +17,7 @@ from feedops.jobs.users import publish_locations
 from feedops.jobs.weather import refresh_daily_stats
 from feedops.models.search_model import SearchModel
 from feedops.sources.dataset import Dataset
+from feedops.sources.news_feed import stream_bodies
 from feedops.sources.places import default_places
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.news import import_news, ingest_news, update_collection
@@ -42,12 +43,16 @@ _COUNTED_VALUES = {
 
 @dataclass(frozen=True)
 class DailyRun:
-    """Brings a warehouse up to date with `inputs` and with the user drops in `landing`."""
+    """Brings a warehouse up to date with `inputs` and with the user drops in `landing`.
+
+    With `news_bodies`, headline pulls come from that folder of JSON files and not from `inputs`.
+    """
 
     warehouse: Warehouse
     inputs: Dataset
     landing: str
     now: datetime
+    news_bodies: str | None = None
 
     def run(self) -> None:
         """Run all tasks. One that fails keeps those that read its tables from starting."""
@@ -73,8 +78,11 @@ class DailyRun:
         """Merge the new responses and return the number of inserted rows."""
         if self.inputs.has("news"):
             import_news(self.warehouse, self.inputs.read("news"))
-        merged = ingest_news(self.warehouse, self.inputs.stream("news_responses"))
-        return merged["num_inserted_rows"]
+        if self.news_bodies:
+            responses = stream_bodies(self.warehouse.spark, self.news_bodies)
+        else:
+            responses = self.inputs.stream("news_responses")
+        return ingest_news(self.warehouse, responses)["num_inserted_rows"]
 
     def vectors(self, num_inserted_rows: int = 0) -> None:
         """Index the new articles, and report how many more they were than the merge announced.

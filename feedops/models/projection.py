@@ -1,17 +1,16 @@
 """A linear projection of vectors onto their principal components."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.functions.columns import ColumnOrName
-from feedops.functions.vectors import DIMENSIONS, from_matrix, mean_vector, to_matrix
+from feedops.functions.vectors import DIMENSIONS, from_matrix, mean_vector, sum_vector, to_matrix
 from feedops.operators.distances import squared_lengths
 from feedops.sources.files import SharedPath
 
@@ -25,13 +24,12 @@ class Projection:
 
     @classmethod
     def train(cls, rows: DataFrame, vector: str, size: int = DIMENSIONS // 2) -> "Projection":
-        """Find the `size` directions that keep the most variance. `rows` is read several times."""
+        """Find the `size` directions that keep the most variance. `rows` is read twice."""
         row_count, mean = rows.agg(F.count("*"), mean_vector(vector)).first()
-        mean = np.array(mean) if row_count else np.zeros(DIMENSIONS)
-        if row_count < 2:
-            return cls(mean, np.eye(size, DIMENSIONS))
-        features = rows.select(array_to_vector(vector).alias("features"))
-        return cls(mean, PCA(k=size, inputCol="features").fit(features).pc.toArray().T)
+        if row_count == 0:
+            return cls(np.zeros(DIMENSIONS), np.eye(size, DIMENSIONS))
+        mean = np.array(mean)
+        return cls(mean, np.linalg.svd(_scatter(rows, vector, mean)).Vh[:size])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Projection":
@@ -54,3 +52,18 @@ class Projection:
             return pa.StructArray.from_arrays(fields, ["reduced", "residual"])
 
         return project(vector)
+
+
+def _scatter(rows: DataFrame, vector: str, mean: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of the centred vectors; each task contributes one matrix."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((DIMENSIONS, DIMENSIONS))
+        for batch in batches:
+            centred = to_matrix(batch[vector]) - mean
+            total += centred.T @ centred
+        yield pa.record_batch({"axis": np.arange(DIMENSIONS), "products": from_matrix(total)})
+
+    parts = rows.select(vector).mapInArrow(of_task, "axis bigint, products array<double>")
+    sums = parts.groupBy("axis").agg(sum_vector("products")).collect()
+    return np.array([products for _, products in sorted(sums)])

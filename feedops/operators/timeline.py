@@ -121,11 +121,12 @@ class Slicing:
         cls, rows: DataFrame, is_hot: Column, position: Column, is_drawn: Column
     ) -> "Slicing":
         drawn = rows.filter(is_hot).filter(is_drawn).select(position.alias("cut")).limit(MAX_CUTS)
-        summary = [F.to_json(F.collect_list("cut"), _JSON_OPTIONS), F.count("*"), F.max("count")]
-        text, cut_count, most_copies = drawn.groupBy("cut").count().agg(*summary).first()
+        in_order = F.to_json(F.sort_array(F.collect_list("cut")), _JSON_OPTIONS)
+        summary = drawn.groupBy("cut").count().agg(in_order, F.count("*"), F.max("count"))
+        text, cut_count, most_copies = summary.first()
         cuts = F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType), _JSON_OPTIONS)
         has_heavy_ties = (most_copies or 0) > _CUTS_PER_SLICE
-        return cls(is_hot, position, F.sort_array(cuts), cut_count, has_heavy_ties)
+        return cls(is_hot, position, cuts, cut_count, has_heavy_ties)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`: the number of cuts up to a hot row, and `UNSLICED` for the other rows.
@@ -170,13 +171,14 @@ class Timeline:
         """
         slice_rows = slice_rows or settings.SLICE_ROWS.get(rows.sparkSession)
         draw = F.pmod(F.xxhash64(*identity), _HASH_RANGE) / _HASH_RANGE if identity else F.rand(0)
-        key_hash = F.xxhash64(*keys)
-        hot_sizes = _estimate_hot_keys(rows, key_hash, draw, slice_rows)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        hot_sizes = _estimate_hot_keys(rows, F.expr(key_hash), draw, slice_rows)
         if not hot_sizes:
             return cls(tuple(keys), tuple(order))
 
-        is_hot = key_hash.isin(list(hot_sizes))
-        position = F.struct(key_hash.alias("_key_hash"), *order)
+        # As SQL text the list reaches Spark in one call; `isin` would take several per value.
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_sizes)})")
+        position = F.struct(F.expr(key_hash).alias("_hash"), *order)
         fraction = min(_CUTS_PER_SLICE / slice_rows, 0.9 * MAX_CUTS / sum(hot_sizes.values()))
         slicing = Slicing.sample(rows, is_hot, position, is_drawn=draw < fraction)
         return cls(tuple(keys), tuple(order), slicing)

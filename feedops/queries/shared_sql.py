@@ -102,7 +102,8 @@ usable_titles AS (
     WHERE len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32),
 dated_news AS (
     SELECT *, {instant("published_at")} AS published,
-           CAST(floor(epoch_us(published) / 1e6) AS BIGINT) AS published_epoch
+           epoch_us(published) // 1000000 - (epoch_us(published) % 1000000 < 0)::INT
+               AS published_epoch
     FROM news),
 collection AS (
     SELECT url, title, published_epoch, embedding, row_no, stored_at

@@ -1,10 +1,11 @@
 """Staged answers of the headline feed: JSON bodies with an `articles` array."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.functions.columns import evaluated_once
 from feedops.functions.json_text import parse_json_strictly
+from feedops.sources.files import ANY_FILE_AGE
 
 PULL_ORDER = ("fetched_at", "response_id")
 LISTING_ORDER = (*PULL_ORDER, "position")
@@ -25,6 +26,16 @@ _TEXT_FIELDS = ", ".join(f"{key}: string" for key in TEXT_KEYS.values())
 _ARTICLES_TYPE = f"array<struct<source: struct<id: string, name: string>, {_TEXT_FIELDS}>>"
 
 
+def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder with one `.json` file per pull, which counts as fetched when last written."""
+    reader = spark.readStream.options(pathGlobFilter="*.json", **ANY_FILE_AGE)
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `articles` and `status`: `ok`, `no_articles` for other JSON, or `invalid`.
 

@@ -55,6 +55,8 @@ USER_EDGES = ["2023-10-16T15:00", "2023-10-22T15:00", "2023-11-30T00:00", "2023-
 USER_EDGES += ["2023-12-31T15:00", "2024-01-01T00:00", "2024-01-09T00:00", "2024-01-14T15:00"]
 NEWS_EDGES = [f"2024-01-{day}T00:00" for day in ("09", "12", "12", "13", "13", "14", "15", "17")]
 
+EXTREME_TIMES = ["1900-01-01 00:00:00", "2999-12-31T23:59:59.999999", "2024-01-05T10:00:00+14:00"]
+
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
     """Write every input table; those missing from `tables` are empty."""
@@ -66,7 +68,28 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     draw = _Draw(seed)
-    return {name: getattr(draw, name)() for name in schemas.INPUTS}
+    extremes = _extreme_rows()
+    return {name: getattr(draw, name)() + extremes.get(name, []) for name in schemas.INPUTS}
+
+
+def _extreme_rows() -> dict[str, list[tuple]]:
+    """Rows with times and texts far outside the usual."""
+    landed = utc("2024-01-09T00:00")
+    details = "0001-01-01", "男性", "\ufeff" + "あ" * 5_000, "a\x00\u2028b", "北町", "温泉"
+    return {
+        "users_cdc_raw": [
+            ("INSERT", f"extreme-{number}", text, *details, landed, number)
+            for number, text in enumerate(EXTREME_TIMES, 10_000)
+        ],
+        "news": [
+            (number, landed, None, None, "aaaa", None, f"extreme/{number}", None, text, None)
+            for number, text in enumerate([*EXTREME_TIMES, "1582-10-10T00:00:00"], 10_000)
+        ],
+        "weather": [
+            (utc("1969-12-31T15:00"), "北町", 1.0, 1.0),
+            (utc("2024-01-15T01:00:00.000001"), "a/b=c", 1.0, -1.0),
+        ],
+    }
 
 
 class _Draw(random.Random):

@@ -1,5 +1,6 @@
 """The command line, and through it the scheduled run on a warehouse that is kept."""
 
+import os
 import shlex
 import uuid
 
@@ -83,6 +84,17 @@ def test_a_run_without_a_place_list_publishes_the_default_one(spark):
     assert_same_rows(warehouse.read("locations"), list(DEFAULT_PLACES))
 
 
+def test_pulls_can_be_plain_json_files_which_apply_in_the_order_they_were_written(spark):
+    warehouse, folder = Warehouse.scratch(spark), new_folder(spark)
+    for age, title in enumerate(["corrected", "original"]):
+        body = folder / f"{title}.json"
+        body.write_text(f'{{"articles": [\n{{"url": "u/1", "title": "{title}"}}\n]}}')
+        os.utime(body, (NOW.timestamp() - age, NOW.timestamp() - age))
+    folders = f"--input {folder} --landing {folder} --news-bodies {folder}"
+    call(spark, f"run --task news --schema {warehouse.schema} {folders}")
+    assert_same_rows(warehouse.read("news").select("url", "title"), [("u/1", "original")])
+
+
 def test_a_failed_task_keeps_those_that_depend_on_it_from_starting(spark):
     inputs, warehouse = write_tables(new_folder(spark), {}), Warehouse.scratch(spark)
     # A deliberately corrupted file, made up for this test.
