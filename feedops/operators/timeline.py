@@ -120,6 +120,7 @@ class Slicing:
     def sample(
         cls, rows: DataFrame, is_hot: Column, position: Column, is_drawn: Column
     ) -> "Slicing":
+        """Cut at the hot rows that are drawn. A position drawn many times marks heavy ties."""
         drawn = rows.filter(is_hot).filter(is_drawn).select(position.alias("cut")).limit(MAX_CUTS)
         in_order = F.to_json(F.sort_array(F.collect_list("cut")), _JSON_OPTIONS)
         summary = drawn.groupBy("cut").count().agg(in_order, F.count("*"), F.max("count"))

@@ -53,6 +53,8 @@ def test_most_indexed_recommendations_are_among_the_true_three_nearest(spark, fo
     assert {user: len(lists[user]) for user in lists} == {user: len(exact[user]) for user in exact}
     good = sum(row["distance"] <= exact[row["user_id"]][-1][0] + 1e-9 for row in rows)
     assert good >= 0.9 * len(rows)
+    recent = run_sql(search_sql.RECOMMENDATION_COVERAGE, folders[tables])["url"].to_pylist()
+    assert {row["url"] for row in rows} <= set(recent)
 
 
 @on_all_tables
