@@ -19,7 +19,8 @@ from feedops.operators.tiles import match_all, match_groups
 
 _EDGES = "node bigint, other bigint"
 
-# How many Arrow batches of edges a task contracts together.
+# How many edges a task is given, and how many Arrow batches of them it contracts together.
+_EDGES_PER_TASK = 500_000
 _BATCHES_PER_CHUNK = 100
 
 # Below this many tiles of vectors, ruling cells out costs more than it saves.
@@ -27,7 +28,7 @@ _MAX_UNPRUNED_TILES = 4
 _CELLS_PER_TILE = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """A `component` label for every `node` of the bigint edges (`node`, `other`).
 
     In each pass, tasks join up the edges they hold, and every node merges into the first leader
@@ -35,9 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor in expectation (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
     Contractions", 2018), and a graph that fits one task takes one pass.
     """
-    merges, edges, edge_count = [], edges.distinct(), None
-    while edge_count != 0:
+    merges, (edges, edge_count) = [], counted(edges.distinct())
+    while edge_count or not merges:
         draw = F.lit(len(merges))
+        edges = edges.coalesce(edge_count // edges_per_task + 1)
         drawn = edges.select("node", "other", F.xxhash64("node", draw), F.xxhash64("other", draw))
         stars = materialize(drawn.mapInArrow(_contract_locally, _EDGES))
         leader = F.min_by("other", F.xxhash64("other", draw)).alias("component")
@@ -91,7 +93,7 @@ def _contract_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         nodes, first_use, numbers = np.unique(ends, return_index=True, return_inverse=True)
         by_draw = draws[first_use].argsort()
         nodes, numbers = nodes[by_draw], by_draw.argsort()[numbers]
-        roots = _join(np.arange(len(nodes)), *np.split(numbers, 2))
+        roots = join_trees(np.arange(len(nodes)), *np.split(numbers, 2))
         yield pa.record_batch({"node": nodes, "other": nodes[roots]})
 
 
@@ -106,12 +108,12 @@ def _spanning_links(queries: pa.Table, items: pa.Table, squared_radius: float) -
         apart = roots[of_query[query]] != roots[of_item[item]]
         query, item = query[apart], item[apart]
         linked = screen.exact(query, item) <= squared_radius
-        roots = _join(roots, of_query[query[linked]], of_item[item[linked]])
+        roots = join_trees(roots, of_query[query[linked]], of_item[item[linked]])
     joined = roots != np.arange(len(nodes))
     return pa.table({"node": nodes[joined], "other": nodes[roots[joined]]})
 
 
-def _join(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge trees along edges. `roots` maps every node to the lowest node of its tree."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -54,14 +54,18 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a new file under a hidden name and rename it, so it is never seen half written."""
-        draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = self / f"../.draft-{uuid.uuid4().hex}"
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.rename_to(self)
+
+    def rename_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that nothing has yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
 
 class OwnFolder:

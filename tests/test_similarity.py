@@ -127,7 +127,8 @@ def test_the_most_similar_sets_are_exact(spark, tile_rows):
 def test_a_long_chain_and_a_star_are_one_component_each(as_if_large):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *[(1_000, leaf) for leaf in range(1_001, 1_200)], (-1, -1)]
-    labels = connected_components(frame(as_if_large, "node bigint, other bigint", edges))
+    graph = frame(as_if_large, "node bigint, other bigint", edges)
+    labels = connected_components(graph, edges_per_task=10)
     assert groups_of(labels) == [[-1], list(range(300)), list(range(1_000, 1_200))]
 
 
