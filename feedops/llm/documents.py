@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def stored_position(docs: DataFrame) -> Column:
+    """A number that orders rows as Spark wrote them to Parquet, or by id if they were not read."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.col("doc_id")
+    part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(F.coalesce(part, F.lit(0)), 32) + origin["row_index"]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name` with as many leading underscores as make it differ from all columns of `rows`."""
     taken = {column.lower() for column in rows.columns}

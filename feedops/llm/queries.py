@@ -4,18 +4,28 @@ A query that writes files puts them under the cluster's shared folder and report
 back from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops.functions.columns import ColumnOrName, is_true
 from feedops.llm.decontamination import Decontaminator
+from feedops.llm.language import LanguageIdentifier
 from feedops.llm.licenses import scan_licenses
 from feedops.llm.line_dedup import drop_repeated_lines
 from feedops.llm.lsh_forest import ForestSearch
 from feedops.llm.mixing import schedule, tempered_weights
 from feedops.llm.simhash import SimHash
+from feedops.llm.token_files import read_tokens, write_tokens
+from feedops.llm.toxicity import ToxicityClassifier
 from feedops.llm.warc import read_warc, write_warc
 from feedops.session import scratch_folder
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,6 +43,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return Decontaminator().report(docs, benchmark)
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all documents as token ids in order of id, and describe each one as it is read back."""
+    return stored_token_digests(read_table(spark, folder, "documents"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many lines it loses as repeats, and the SHA-256 of what stays."""
     cleaned = drop_repeated_lines(read_table(spark, folder, "documents"))
@@ -60,6 +75,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return schedule(docs, tempered_weights(docs))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the fifth of them `held_out`."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    model = ToxicityClassifier.train(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The known licences that every document is, or declares in a paragraph or a line."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the third of them `held_out`."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
+    model = LanguageIdentifier.train(docs.filter(~held_out))
+    return model.identify(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def stored_token_digests(
+    docs: DataFrame, order: ColumnOrName = "doc_id", tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Write token files and read back each document's `start`, `n_tokens` and `ids_crc32`.
+
+    The tokenizer comes from a local folder, by default the one that `TOKENIZER_DIR` names.
+    """
+    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER).absolute()
+    output = scratch_folder(docs.sparkSession, "tokens")
+    write_tokens(docs, output, f"file:{tokenizer}", END_ID, order)
+    stored = read_tokens(docs.sparkSession, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return is_true(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold)
