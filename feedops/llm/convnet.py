@@ -80,8 +80,17 @@ class ConvNet:
     def logits(self, features: np.ndarray) -> np.ndarray:
         return features @ self.head + self.bias
 
-    def fit(self, batches: Iterable[tuple[Windows, np.ndarray]], steps: int, rate: float) -> None:
-        """Minimise the cross-entropy on batches of sequences and their classes, with Adam."""
+    def fit(
+        self,
+        batches: Iterable[tuple[Windows, np.ndarray]],
+        steps: int,
+        rate: float,
+        monotone: bool = False,
+    ) -> None:
+        """Minimise the cross-entropy on batches of sequences and their classes, with Adam.
+
+        In a `monotone` network no filter speaks for class 0, so more input never makes it likelier.
+        """
         weights = [self.embedding, self.filters, self.head, self.bias]
         moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
         for step, (windows, classes) in zip(range(1, steps + 1), batches):
@@ -92,6 +101,8 @@ class ConvNet:
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient * gradient - square)
                 weight -= step_size * mean / (np.sqrt(square) + 1e-4)
+            if monotone:
+                np.maximum(self.head - self.head[:, :1], 0, out=self.head)
 
     def gradients(self, windows: Windows, classes: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean loss when each sequence is pooled over all its windows."""

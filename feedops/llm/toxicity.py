@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedops.execution import materialize
 from feedops.functions.columns import evaluated_once
 from feedops.llm.batches import offsets_of, ragged_range, text_slices
-from feedops.llm.convnet import ConvNet, Windows
+from feedops.llm.convnet import PADDING, ConvNet, Windows
 from feedops.llm.documents import text_or_empty
 from feedops.llm.language import LanguageIdentifier
 from feedops.llm.words import Words
@@ -35,7 +35,8 @@ _MAX_BUCKETS = 2**15
 _FILTER_WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _BATCH_TEXTS = 24
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.03
+_DROPOUT = 0.25
 
 # As how many average texts the prior counts when a bucket's share of toxic texts is estimated.
 _PRIOR_TEXTS = 8
@@ -71,7 +72,7 @@ class ToxicityClassifier:
 
         The sample is at most `per_class` documents of each class, drawn by hash; of these, texts over
         `max_example_bytes` are left out. Null labels, ids and texts are ignored, and an id with both
-        labels is toxic. If a class is missing, every text gets the same score.
+        labels is toxic. If a class is missing, all texts get one score, on the side of the other.
         """
         examples, class_sizes = _sample(docs, labels, per_class, max_example_bytes, seed)
         languages = LanguageIdentifier.train(examples, filters_per_width=6, steps=200, seed=seed)
@@ -118,6 +119,8 @@ class Calibration:
         cls, margins: np.ndarray, languages: np.ndarray, toxic: np.ndarray, weights: np.ndarray
     ) -> "Calibration":
         """Platt scaling with an offset per language, which a prior keeps small for rare ones."""
+        if len(set(toxic)) < 2:
+            return cls({}, 0.0, 1.0)
         names, numbers = np.unique(languages, return_inverse=True)
         inputs = np.column_stack([margins, np.ones(len(margins)), np.eye(len(names))[numbers]])
         precision = np.array([_SLOPE_PRECISION, _OFFSET_PRECISION] + [_LANGUAGE_PRECISION] * len(names))
@@ -180,7 +183,7 @@ class WordNetwork:
         network.head[::_FILTERS_PER_WIDTH] = [-0.1, 0.1]
         model = cls(pd.Index(buckets), network)
         if 0 < toxic.sum() < len(toxic):
-            network.fit(model._batches(texts, toxic, random), steps, _LEARNING_RATE)
+            network.fit(model._batches(texts, toxic, random), steps, _LEARNING_RATE, monotone=True)
         else:
             network.head[:], network.bias[int(toxic.any())] = 0, 1
         return model
@@ -198,11 +201,13 @@ class WordNetwork:
     def _batches(
         self, texts: HashedTexts, toxic: np.ndarray, random: np.random.Generator
     ) -> Iterator[tuple[Windows, np.ndarray]]:
-        """Random texts among which both classes are equally frequent."""
+        """Random texts of both classes alike. Some word parts are hidden, so that all get trained."""
         weights = 1 / np.bincount(toxic)[toxic]
         while True:
             chosen = random.choice(len(toxic), _BATCH_TEXTS, p=weights / weights.sum())
-            yield self._windows(texts.take(chosen)), toxic[chosen]
+            windows = self._windows(texts.take(chosen))
+            windows.symbols[random.random(windows.symbols.shape) < _DROPOUT] = PADDING
+            yield windows, toxic[chosen]
 
 
 def _telling_buckets(texts: HashedTexts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
