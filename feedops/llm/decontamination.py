@@ -147,12 +147,14 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 def _consistent_alignments(met: DataFrame) -> DataFrame:
     """The item words that each alignment has `covered`, and whether it `changed` a slot.
 
-    An alignment has at most one window per word of the item, which bounds what is gathered here.
+    Literal windows are aligned apart from the others, so a verbatim passage always counts. An
+    alignment has at most two windows per word of the item, which bounds what is gathered here.
     """
+    is_literal = (F.col("reading") == READINGS[0]).alias("is_literal")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     pair = ["doc_id", "text_hash", "item_id", "item_text_hash", "item_words"]
     words = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
-    alignments = met.groupBy(*pair, "reading", shift).agg(
+    alignments = met.groupBy(*pair, is_literal, shift).agg(
         _union(words).alias("covered"), _bindings("names"), _bindings("quantities")
     )
     is_consistent = _unique("names.old") & _unique("names.new") & _unique("quantities.old")
