@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +56,10 @@ def read_rows(folder: Path, table: str) -> list[dict]:
 def write_table(folder: Path, name: str, table: pa.Table) -> Path:
     pq.write_table(table, folder / f"{name}.parquet")
     return folder
+
+
+def run_sql(sql: str, folder: Path, table: str) -> pa.Table:
+    """Run DuckDB SQL over one table of `folder`."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        return connection.sql(sql).to_arrow_table()
