@@ -1,7 +1,7 @@
 """A small convolutional sequence classifier in NumPy (Kim, 2014).
 
-Symbols are embedded, filters of several widths slide over them, each filter's response is max-pooled,
-and a softmax layer classifies the result.
+Symbols are embedded, filters of several widths slide over them, each filter's response is
+max-pooled, and a softmax layer classifies the result.
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,7 +23,8 @@ class Windows:
     """Sequences cut into windows of one length. Every sequence has at least one.
 
     `symbols` is indexed by window, position and feature; a position's embedding is the sum over its
-    features. `firsts` holds each sequence's first window, and `filled` each window's unpadded length.
+    features. `firsts` holds each sequence's first window, and `filled` each window's unpadded
+    length.
     """
 
     symbols: np.ndarray
@@ -118,7 +119,9 @@ class ConvNet:
         on_embedding, dimensions = np.zeros_like(self.embedding), self.embedding.shape[1]
         cells = seen[..., None] * dimensions + np.arange(dimensions)
         on_symbols = (blame * self.filters.T).reshape(*seen.shape[:-1], 1, dimensions)
-        np.add.at(on_embedding.ravel(), cells.ravel(), np.broadcast_to(on_symbols, cells.shape).ravel())
+        np.add.at(
+            on_embedding.ravel(), cells.ravel(), np.broadcast_to(on_symbols, cells.shape).ravel()
+        )
         on_embedding[PADDING] = 0
         return [on_embedding, on_filters, features.T @ errors, errors.sum(axis=0)]
 
@@ -136,8 +139,9 @@ class ConvNet:
     def _responses(self, symbols: np.ndarray) -> np.ndarray:
         """The convolution as one matrix product, indexed by position, window and filter."""
         flat = self._embedded(symbols).reshape(len(symbols), -1)
-        patches = sliding_window_view(flat, len(self.filters), axis=1)[:, :: self.embedding.shape[1]]
-        patches = patches.transpose(1, 0, 2).reshape(-1, len(self.filters))
+        inputs, dimensions = len(self.filters), self.embedding.shape[1]
+        patches = sliding_window_view(flat, inputs, axis=1)[:, ::dimensions]
+        patches = patches.transpose(1, 0, 2).reshape(-1, inputs)
         return (patches @ self.filters).reshape(self.window, len(symbols), -1)
 
     def _embedded(self, symbols: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, units or names were changed.
 
-Items and documents become templates, and their windows of words are joined by hash. The windows that
-meet at one offset form an alignment. It counts only if its slots are consistent: each value of the
-item must be replaced by the same value everywhere, and different names must stay different.
+Items and documents become templates, and their windows of words are joined by hash. The windows
+that meet at one offset form an alignment. It counts only if its slots are consistent: each value of
+the item must be replaced by the same value everywhere, and different names must stay different.
 
 A Bloom filter of bounded size keeps nearly all windows of the corpus out of the join. It never
 rejects a match, so the benchmark may have any size.
@@ -37,9 +37,9 @@ _MAX_CELLS = 2**22
 class Decontaminator:
     """Matches windows of `window_words` words, regardless of case, spacing and punctuation.
 
-    An item has leaked into a document if consistent alignments cover `min_coverage` of its words, or
-    one alone covers `passage_words`. An item shorter than a window must match whole. One with fewer
-    than `min_item_words` words, or a null text, identifies nothing and is ignored.
+    An item has leaked into a document if consistent alignments cover `min_coverage` of its words,
+    or one alone covers `passage_words`. An item shorter than a window must match whole. One with
+    fewer than `min_item_words` words, or a null text, identifies nothing and is ignored.
     """
 
     window_words: int = 6
@@ -89,13 +89,14 @@ class Decontaminator:
             yield from windows.append_column("bits", bits).to_batches()
 
     def _leaked(self, alignments: DataFrame) -> DataFrame:
-        coverage = F.size(F.collect_set("word")) / F.col("item_words")
+        coverage = (F.size(F.collect_set("word")) / F.col("item_words")).alias("coverage")
+        has_passage = F.col("span") >= self.passage_words
         return (
             alignments.select("*", F.size("covered").alias("span"))
             .select("*", F.explode("covered").alias("word"))
             .groupBy("doc_id", "item_id", "item_text_hash", "item_words")
-            .agg(coverage.alias("coverage"), F.max("span").alias("span"), F.max("changed").alias("changed"))
-            .filter((F.col("coverage") >= self.min_coverage) | (F.col("span") >= self.passage_words))
+            .agg(coverage, F.max("span").alias("span"), F.max("changed").alias("changed"))
+            .filter((F.col("coverage") >= self.min_coverage) | has_passage)
             .groupBy("doc_id", "item_id")
             .agg(F.max("coverage").alias("coverage"), F.max("changed").alias("reparameterized"))
         )

@@ -73,7 +73,8 @@ class LanguageIdentifier:
     def accepted(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
         """The rows of `docs`, unchanged, that are in a known language with at least `min_score`."""
         found = unused_name(docs, "found")
-        is_clear = (F.col(found)["lang_pred"] != UNDETERMINED) & (F.col(found)["score"] >= min_score)
+        language, score = F.col(found)["lang_pred"], F.col(found)["score"]
+        is_clear = (language != UNDETERMINED) & (score >= min_score)
         return self._with_prediction(docs, found).filter(is_clear).drop(found)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,7 @@ _UNITS = pa.struct({"scope": pa.string(), "line": pa.int64(), "digest": pa.binar
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """The `license` and `text` of the short licences, headers and notices that the library knows."""
+    """The `license` and `text` of the built-in short licences, headers and notices."""
     identifiers, texts = zip(*known_texts())
     return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
 
@@ -75,8 +75,9 @@ def built_in_catalog(spark: SparkSession) -> DataFrame:
 def license_matches(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per unit and `license` that it declares: `doc_id`, `scope` and first `line` from 1.
 
-    The scope is `text`, `paragraph` or `line`. A `catalog` of `license` and `text`, for instance the
-    whole SPDX list, replaces the built-in one; its null, empty and repeated entries are ignored.
+    The scope is `text`, `paragraph` or `line`. A `catalog` of `license` and `text`, for instance
+    the whole SPDX list, replaces the built-in one; its null, empty and repeated entries are
+    ignored.
     """
 
     @F.arrow_udf("binary")
@@ -144,6 +145,8 @@ def _units(text: str) -> Iterator[tuple[str, int, bytes]]:
 
 def _digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        units = pa.array([list(_units(text)) for text in batch["text"].to_pylist()], pa.list_(_UNITS))
+        units = pa.array(
+            [list(_units(text)) for text in batch["text"].to_pylist()], pa.list_(_UNITS)
+        )
         owners = batch["doc_id"].take(units.value_parent_indices())
         yield pa.RecordBatch.from_struct_array(units.flatten()).add_column(0, "doc_id", owners)

@@ -48,10 +48,11 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     """The place and the hash of every line that is long enough to be dropped."""
     place = ["doc_id", "text_hash", "position"]
+    lines = F.posexplode(F.split("text", "\n")).alias("position", "line")
     key = _ascii_lower(F.btrim("line", F.lit(string.whitespace)))
     return (
         texts.select("*", text_hash())
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .select("doc_id", "text_hash", lines)
         .select(*place, evaluated_once(key).alias("key"))
         .filter(F.length("key") >= min_length)
         .select(*place, F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))

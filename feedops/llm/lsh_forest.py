@@ -3,8 +3,8 @@
 Each tree labels a vector with a 64-bit string of hyperplane signs and is stored as the sorted array
 of these labels, so a prefix is a range of it. A query descends every tree to its longest matching
 prefix. Then all trees ascend together, a bit at a time, and the rows that come into range are
-measured exactly. The ascent ends once a row as near as the k-th best would have come into range with
-the wanted probability (Aumüller et al., "PUFFINN", 2019), so nothing is fitted or tuned.
+measured exactly. The ascent ends once a row as near as the k-th best would have come into range
+with the wanted probability (Aumüller et al., "PUFFINN", 2019), so nothing is fitted or tuned.
 
 The rows are hashed into shards of bounded size, each with its own forest. Queries visit them in
 blocks, and only each shard's best hits leave a task.
@@ -27,7 +27,9 @@ from feedops.operators.tiles import strips
 _LABEL_BITS = 64
 
 # Entry d has the bits that follow a prefix of length d.
-_SUFFIXES = np.array([2 ** (_LABEL_BITS - depth) - 1 for depth in range(_LABEL_BITS + 1)], np.uint64)
+_SUFFIXES = np.array(
+    [2 ** (_LABEL_BITS - depth) - 1 for depth in range(_LABEL_BITS + 1)], np.uint64
+)
 
 _HITS = "query_id bigint, vec_id bigint, score double, examined double"
 
@@ -51,7 +53,8 @@ class ForestSearch:
         `examined`. Ties go to the smaller id.
 
         Rows take no part if their id is null or their vector is null, empty, zero or not finite.
-        Vectors meet only those of their own length. Of rows with one id and length, a fixed one counts.
+        Vectors meet only those of their own length. Of rows with one id and length, a fixed one
+        counts.
         """
         queries, vectors = _usable(queries), _usable(vectors)
         blocks = max(math.ceil(queries.count() / self.block_queries), 1)
@@ -100,7 +103,7 @@ class Forest:
         self._shortest, self._longest = norms.min(), norms.max()
 
     def descend(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By probe, prefix length and tree: the range that matches, in all trees laid end to end."""
+        """By probe, prefix length and tree: the matching range in all trees laid end to end."""
         starts, ends = [], []
         for tree, (labels, own) in enumerate(zip(self._labels, self._label(probes))):
             before = tree * len(labels)

@@ -2,8 +2,9 @@
 
 Each source is shuffled and cut into blocks, and each slot of the output takes one block. Block j of
 a source with the share w, counted from 0, is released at slot floor(j / w) and due before slot
-ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. After any number
-of slots t, each source has then had a number of blocks that differs from w * t by less than one.
+ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. After any
+number of slots t, each source has then had a number of blocks that differs from w * t by less than
+one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. So one period
 is worked out, and Spark finds the slot of every block by a join with it.

@@ -67,7 +67,8 @@ class RangeDecoder:
     def __init__(self, data: bytes, lanes: int):
         lengths = np.frombuffer(data, "<u2", lanes)
         words = np.zeros((int(lengths.max()) + 2, lanes), np.uint32)
-        words.T[np.arange(len(words)) < lengths[:, None]] = np.frombuffer(data, "<u4", -1, 2 * lanes)
+        used = np.arange(len(words)) < lengths[:, None]
+        words.T[used] = np.frombuffer(data, "<u4", offset=lengths.nbytes)
         # The first 52 bits end inside the second word, so every refill straddles two words.
         heads = words >> (_WORD_BITS - MAX_BITS)
         self._offset = (words[0].astype(np.int64) << MAX_BITS) | heads[1]

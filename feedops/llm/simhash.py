@@ -1,13 +1,14 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints (Charikar, 2002).
 
 Two fingerprints that differ in at most d bits have equal bytes in at least 8 - d positions. An
-inverted index from (position, byte) to fingerprints brings such pairs together. In each posting list
-the shared positional bytes of a pair are tallied, pairs that reach the guaranteed minimum are
+inverted index from (position, byte) to fingerprints brings such pairs together. In each posting
+list the shared positional bytes of a pair are tallied, pairs that reach the guaranteed minimum are
 retained, and their bit distance is verified.
 
-A list of one positional byte holds a 256th of the corpus. On a larger corpus the lists are therefore
-intersected with those of further positions until they are short, which the guaranteed minimum allows
-without losing a pair. Lists that stay long, as dense clusters do, are cut into tiles.
+A list of one positional byte holds a 256th of the corpus. On a larger corpus the lists are
+therefore intersected with those of further positions until they are short, which the guaranteed
+minimum allows without losing a pair. Lists that stay long, as dense clusters do, are cut into
+tiles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,13 +38,14 @@ _BYTE_COLUMNS = np.arange(_BYTES) * 256
 
 @dataclass(frozen=True)
 class SimHash:
-    """Links texts whose fingerprints over `shingle_words` words differ in `max_distance` bits or less.
+    """Links texts whose fingerprints differ in at most `max_distance` bits.
 
-    Words are split at ASCII white space, with A to Z in lower case. A shorter text is one shingle.
-    A null text or one without words has the fingerprint zero, which links like any other.
+    A shingle has `shingle_words` words, which are split at ASCII white space, with A to Z in lower
+    case. A shorter text is one shingle. A null text or one without words has the fingerprint zero,
+    which links like any other.
 
-    `list_length` is the mean length to which posting lists are narrowed, and `block_rows` the length
-    from which one is cut into tiles. Neither changes the result.
+    `list_length` is the mean length to which posting lists are narrowed, and `block_rows` the
+    length from which one is cut into tiles. Neither changes the result.
     """
 
     shingle_words: int = 4
@@ -124,7 +126,9 @@ class SimHash:
             f"{position * 256} + (shiftright(fingerprint, {8 * position}) & 255)"
             for position in range(depth + self.max_distance)
         ]
-        lists = ", ".join(f"xxhash64({', '.join(key)})" for key in combinations(placed_bytes, depth))
+        lists = ", ".join(
+            f"xxhash64({', '.join(key)})" for key in combinations(placed_bytes, depth)
+        )
         return fingerprints.rows.selectExpr("fingerprint", f"explode(array({lists})) AS list")
 
     def _tiled(self, postings: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 The model counts which id followed the last two ids, the last one and none. A prediction of order n
 is mixed with that of order n - 1, which weighs the more, the less its context has repeated itself
 (interpolated absolute discounting; Ney, Essen and Kneser, 1994). Each context has a scale with the
-mixed probabilities of the ids that it has seen again. The rest of the scale is an escape to the next
-shorter context, and from order 0 to the plain bits of the id.
+mixed probabilities of the ids that it has seen again. The rest of the scale is an escape to the
+next shorter context, and from order 0 to the plain bits of the id.
 
 A block of ids is cut into lanes that are coded in step and teach one shared model. The model starts
-empty in every block and is refreshed at growing intervals. The decoder does the same, so no model is
-stored. All of the model's arithmetic is in integers, so every machine decodes alike.
+empty in every block and is refreshed at growing intervals. The decoder does the same, so no model
+is stored. All of the model's arithmetic is in integers, so every machine decodes alike.
 """
 
 from functools import cached_property
@@ -16,7 +16,14 @@ from functools import cached_property
 import numpy as np
 
 from feedops.llm.batches import offsets_of, run_starts
-from feedops.llm.range_coder import ALL_LANES, MAX_BITS, Lanes, RangeDecoder, RangeEncoder, lanes_where
+from feedops.llm.range_coder import (
+    ALL_LANES,
+    MAX_BITS,
+    Lanes,
+    RangeDecoder,
+    RangeEncoder,
+    lanes_where,
+)
 
 _ORDERS = (0, 1, 2)
 _LANE_IDS = 500
@@ -141,7 +148,7 @@ class _Scales:
     def encode(
         self, coder: RangeEncoder, lanes: Lanes, histories: np.ndarray, ids: np.ndarray
     ) -> np.ndarray:
-        """Code each lane's id, or an escape if its scale lacks it. Returns the lanes that escaped."""
+        """Code each lane's id, or an escape if its scale lacks it. Returns the escaped lanes."""
         context = _last_ids(histories, self._order, self._id_bits)
         origin, bits, escape = _unpack(self._contexts.get(context))
         place, listed, size = _unpack(self._by_gram.get((context << self._id_bits) | ids))
@@ -176,9 +183,10 @@ class _Scales:
 
     @cached_property
     def _by_place(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every place the number of the last part that begins at or before it, and the parts."""
+        """For every place the number of the last part that has begun there, and the parts."""
         extents = np.diff(self._places, prepend=0, append=self._end)
-        return np.repeat(np.arange(len(extents), dtype=np.int32), extents), np.append(0, self._parts)
+        numbers = np.repeat(np.arange(len(extents), dtype=np.int32), extents)
+        return numbers, np.append(0, self._parts)
 
 
 class _Slots:

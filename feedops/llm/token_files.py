@@ -82,7 +82,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document's `doc_id`, the number of ids before it as `start`, `n_tokens` and `ids`.
+    """Each document's `doc_id`, the number of ids before it as `start`, `n_tokens` and `ids`.
 
     The ids are the bytes of little-endian uint32. A damaged or shortened file fails the job.
     """
@@ -125,7 +125,11 @@ def _checksum(header: bytes, body: bytes) -> bytes:
 
 
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int, block_ids: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    encoder: TextEncoder,
+    end_id: int,
+    block_ids: int,
 ) -> Iterator[pa.RecordBatch]:
     batches = small_batches(batches, _TOKENIZE_BYTES)
     if (first := next(batches, None)) is None:

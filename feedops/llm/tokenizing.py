@@ -48,7 +48,9 @@ class TextEncoder:
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         parts = (texts[part].to_pylist() for part in text_slices(texts, 4 * 1024))
         encode = self._tokenizer.encode_batch_fast
-        return _packed(text.ids for part in parts for text in encode(part, add_special_tokens=False))
+        return _packed(
+            text.ids for part in parts for text in encode(part, add_special_tokens=False)
+        )
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         pieces, firsts = _split(texts)
@@ -76,7 +78,7 @@ class TextEncoder:
         return self._known_ids.take(entries[:-1])
 
     def _encode_latin(self, words: pa.Array) -> pa.Array:
-        """A word of Latin letters can be prepared letter by letter, and then needs only the model."""
+        """A word of Latin letters is prepared letter by letter, and then needs only the model."""
         prepared = (word.translate(self._as_model_sees) for word in words.to_pylist())
         found, id_of = map(self._tokenizer.model.tokenize, prepared), attrgetter("id")
         return _packed(map(id_of, tokens) for tokens in found)

@@ -1,9 +1,10 @@
 """Toxicity scores from a convolutional network over hashed word embeddings.
 
 A word's embedding is the sum of those of its hash and of the hashes of its first few characters, so
-inflected forms share what is learned. Filters are max-pooled over the whole text: one abusive phrase
-weighs as much in a book as in a comment. The decision threshold is calibrated for each language on
-rows that the network was not trained on, and a text's language is predicted from the text itself.
+inflected forms share what is learned. Filters are max-pooled over the whole text: one abusive
+phrase weighs as much in a book as in a comment. The decision threshold is calibrated for each
+language on rows that the network was not trained on, and a text's language is predicted from the
+text itself.
 """
 
 from collections.abc import Iterator
@@ -70,9 +71,10 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from the `docs` (with a `lang`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-        The sample is at most `per_class` documents of each class, drawn by hash; of these, texts over
-        `max_example_bytes` are left out. Null labels, ids and texts are ignored, and an id with both
-        labels is toxic. If a class is missing, all texts get one score, on the side of the other.
+        The sample is at most `per_class` documents of each class, drawn by hash; of these, texts
+        over `max_example_bytes` are left out. Null labels, ids and texts are ignored, and an id
+        with both labels is toxic. If a class is missing, all texts get one score, on the side of
+        the other.
         """
         examples, class_sizes = _sample(docs, labels, per_class, max_example_bytes, seed)
         languages = LanguageIdentifier.train(examples, filters_per_width=6, steps=200, seed=seed)
@@ -98,7 +100,9 @@ class ToxicityClassifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [self.words.margins(HashedTexts.of(texts[part])) for part in text_slices(texts)]
+            margins = [
+                self.words.margins(HashedTexts.of(texts[part])) for part in text_slices(texts)
+            ]
             languages, _ = self.languages.predict(texts)
             return pa.array(self.calibration.scores(np.concatenate([[], *margins]), languages))
 
@@ -123,7 +127,9 @@ class Calibration:
             return cls({}, 0.0, 1.0)
         names, numbers = np.unique(languages, return_inverse=True)
         inputs = np.column_stack([margins, np.ones(len(margins)), np.eye(len(names))[numbers]])
-        precision = np.array([_SLOPE_PRECISION, _OFFSET_PRECISION] + [_LANGUAGE_PRECISION] * len(names))
+        precision = np.array(
+            [_SLOPE_PRECISION, _OFFSET_PRECISION] + [_LANGUAGE_PRECISION] * len(names)
+        )
         # Newton steps on an upper bound of the curvature cannot overshoot.
         inverse = np.linalg.inv((inputs.T * weights) @ inputs / 4 + np.diag(precision))
         fitted = prior = np.eye(len(precision))[0]
@@ -201,7 +207,7 @@ class WordNetwork:
     def _batches(
         self, texts: HashedTexts, toxic: np.ndarray, random: np.random.Generator
     ) -> Iterator[tuple[Windows, np.ndarray]]:
-        """Random texts of both classes alike. Some word parts are hidden, so that all get trained."""
+        """Random texts of both classes alike. Word parts are hidden, so that all get trained."""
         weights = 1 / np.bincount(toxic)[toxic]
         while True:
             chosen = random.choice(len(toxic), _BATCH_TEXTS, p=weights / weights.sum())
@@ -231,9 +237,9 @@ def _sample(
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "semi"))
     sizes = marks.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    by_chance = F.xxhash64("doc_id", F.lit(seed))
     clean, toxic = (
-        marks.filter(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(per_class)
-        for mark in (0, 1)
+        marks.filter(F.col("toxic") == mark).orderBy(by_chance).limit(per_class) for mark in (0, 1)
     )
     texts = docs.select("doc_id", "text", "lang", F.xxhash64("text", F.lit(seed)).alias("draw"))
     texts = texts.filter(F.octet_length("text") <= max_example_bytes)

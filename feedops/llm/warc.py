@@ -67,8 +67,9 @@ def write_warc(
     Equal rows and arguments give byte-identical files, however the input is partitioned.
 
     Null html is an empty payload, a null or empty url is `about:blank`, and characters that no URL
-    may hold are percent-encoded. Null ids come first. Every row gets a record with an id of its own,
-    and a repeated row is a revisit like any other copy. No pages give a manifest without files.
+    may hold are percent-encoded. Null ids come first. Every row gets a record with an id of its
+    own, and a repeated row is a revisit like any other copy. No pages give a manifest without
+    files.
     """
     spark = pages.sparkSession
     address = shards.uncommitted_folder(spark, folder)
@@ -76,13 +77,13 @@ def write_warc(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", url.alias("url"), payload.alias("payload"))
 
-    size, content = F.length("payload"), F.unhex(F.sha2("payload", 256))
-    summary = materialize(pages.select("page_id", "url", size.alias("size"), content.alias("content")))
-    bounds = shards.shard_bounds(
-        summary.withColumnRenamed("page_id", "key"), shard_bytes or shards.default_shard_bytes(spark)
-    )
+    size, content = F.length("payload").alias("size"), F.unhex(F.sha2("payload", 256))
+    summary = materialize(pages.select("page_id", "url", size, content.alias("content")))
+    shard_bytes = shard_bytes or shards.default_shard_bytes(spark)
+    bounds = shards.shard_bounds(summary.withColumnRenamed("page_id", "key"), shard_bytes)
     revisits = _revisits(summary.filter(F.col("size") >= min_revisit_bytes))
-    records = join_findings(pages, revisits, {"page_id": F.col("page_id"), "content": content}, "left")
+    identity = {"page_id": F.col("page_id"), "content": content}
+    records = join_findings(pages, revisits, identity, "left")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,8 @@ class Words:
         texts = [unicodedata.normalize("NFKC", text or "").replace("ß", "ss") for text in texts]
         self._points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
         places = self._points.astype(np.intp)
-        self._kinds, self._folded = _KINDS.take(places, mode="clip"), _FOLDED.take(places, mode="clip")
+        self._kinds = _KINDS.take(places, mode="clip")
+        self._folded = _FOLDED.take(places, mode="clip")
         self._join_numbers()
 
         kinds = self._kinds

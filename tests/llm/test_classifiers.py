@@ -35,7 +35,9 @@ def test_gradients_equal_finite_differences():
     names = ["embedding", "filters", "head", "bias"]
     for name in names:
         setattr(network, name, getattr(network, name).astype(np.float64))
-    windows = network.cut(chance.integers(1, 9, (17, 2)), np.array([0, 11, 11]), np.array([11, 11, 17]))
+    windows = network.cut(
+        chance.integers(1, 9, (17, 2)), np.array([0, 11, 11]), np.array([11, 11, 17])
+    )
     classes = np.array([2, 0, 1])
 
     def loss() -> float:
@@ -55,7 +57,8 @@ def test_languages_of_held_out_documents_are_recognised(spark, sample):
     assert sorted(row["doc_id"] for row in rows) == sorted(truth)
     assert all(row["held_out"] == in_fold(row["doc_id"], 1, 3) for row in rows)
     assert all(0 <= row["score"] <= 1 for row in rows)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.98
+    is_right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    assert np.mean(is_right) > 0.98
 
 
 def test_language_follows_the_whole_text_and_texts_without_letters_are_rejected(spark):
@@ -63,13 +66,18 @@ def test_language_follows_the_whole_text_and_texts_without_letters_are_rejected(
     training = [*two_languages(), *unlabelled, (0, None, "xx"), (0, "123", "xx")]
     model = LanguageIdentifier.train(documents(spark, training, LABELLED), steps=60)
     mostly_greek = f"{prose(1, 2_000)} {prose(2, 30_000).translate(GREEK)}"
-    docs = documents(spark, [*odd_rows(), (10, mostly_greek), (11, "12 + 3 = 🙂"), (12, "ΑΒΓΔ ΕΖΗΘ")])
-    found = {row[0]: row[1:] for row in tuples(model.identify(docs).select("doc_id", "lang_pred", "score"))}
+    docs = documents(
+        spark, [*odd_rows(), (10, mostly_greek), (11, "12 + 3 = 🙂"), (12, "ΑΒΓΔ ΕΖΗΘ")]
+    )
+    identified = records(model.identify(docs))
+    found = {row["doc_id"]: (row["lang_pred"], row["score"]) for row in identified}
 
     assert model.languages == ["el", "la"]
     assert [found[doc_id] for doc_id in (1, 2, 3, 11)] == [("und", 0.0)] * 4
     assert [found[doc_id][0] for doc_id in (4, None, 2**63 - 1, 10, 12)] == ["la"] * 3 + ["el"] * 2
-    assert_same_rows(model.accepted(docs), docs.filter("doc_id NOT IN (1, 2, 3, 11) OR doc_id IS NULL"))
+    assert_same_rows(
+        model.accepted(docs), docs.filter("doc_id NOT IN (1, 2, 3, 11) OR doc_id IS NULL")
+    )
 
 
 def test_without_labels_no_language_is_known(spark):

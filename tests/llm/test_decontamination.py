@@ -64,7 +64,9 @@ def test_long_passages_and_edited_copies_count_but_common_phrases_do_not(spark):
 
 def test_short_items_match_whole_and_bare_numbers_only_as_they_are(spark):
     items = ["who painted this wall", "yes it is", None, "", "2 3 5 7 11 13 17 19"]
-    texts = ["so, who painted this wall?", "yes it is", "1 2 3 4 5 6 7 8", "2, 3, 5, 7, 11, 13, 17, 19"]
+    texts = [
+        "so, who painted this wall?", "yes it is", "1 2 3 4 5 6 7 8", "2, 3, 5, 7, 11, 13, 17, 19"
+    ]
     texts += ["who painted", "this wall"]
     assert leaks_of(spark, texts, items) == [(0, 0, 1.0, False), (3, 4, 1.0, False)]
 
@@ -74,7 +76,9 @@ def test_odd_documents_are_reported_row_by_row_and_cleaned_by_id(spark):
     items = [(7, prose(4, 30)), (7, prose(4, 30)), (8, prose(4, 30)), (None, prose(6, 30))]
     benchmark = documents(spark, items, BENCHMARK)
     found = {4: (True, 2, 7, 1.0, False), None: (True, 1, None, 1.0, False)}
-    expected = [(doc_id, *found.get(doc_id, (False, 0, None, None, None))) for doc_id, _ in odd_rows()]
+    expected = [
+        (doc_id, *found.get(doc_id, (False, 0, None, None, None))) for doc_id, _ in odd_rows()
+    ]
     assert_same_rows(Decontaminator().report(docs, benchmark), expected)
 
     cleaned = Decontaminator().clean(docs, benchmark)

@@ -39,9 +39,10 @@ def test_the_query_finds_exactly_the_notices_of_the_sample(spark, sample):
 def test_whole_texts_match_in_any_layout_but_not_with_other_terms(as_if_large):
     # The holders and the altered terms are made up for the test.
     mit, bsd = full_text("MIT"), full_text("BSD-3-Clause")
+    respelled = mit.replace("sublicense", "sub-licence")
     commented = textwrap.indent(textwrap.fill(mit.upper().replace('"', "“"), 60), " * ")
     rows = [
-        (1, f"MIT Licence\n\nCopyright (c) 2024 Example\n{mit.replace('sublicense', 'sub-licence')}"),
+        (1, f"MIT Licence\n\nCopyright (c) 2024 Example\n{respelled}"),
         (2, f"/*\n * © Example Ltd\n{commented}\n */"),
         (3, f"Copyright 1999-2024, Example\nAll rights reserved.\n{bsd.replace('1.', '(a)')}"),
         (4, full_text("BSD-2-Clause").replace(" and ", " & ").replace("\n", "\r\n")),

@@ -53,11 +53,15 @@ def test_the_last_holder_keeps_all_its_copies_and_repeated_rows_count_once(spark
 
 def test_a_text_of_very_many_dropped_lines_takes_linear_time(spark):
     rows = [(1, "\n".join([FOOTER, "kept"] * 100_000)), (2, FOOTER), (3, FOOTER)]
-    expected = [(1, "\n".join(["kept"] * 100_000), 200_000, 100_000), (2, "", 1, 1), (3, FOOTER, 1, 0)]
+    expected = [
+        (1, "\n".join(["kept"] * 100_000), 200_000, 100_000), (2, "", 1, 1), (3, FOOTER, 1, 0)
+    ]
     assert_same_rows(drop_repeated_lines(documents(spark, rows)), expected)
 
 
 def test_odd_documents_stay_whole_and_no_documents_give_no_rows(spark):
-    expected = [(doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text in odd_rows()]
+    expected = [
+        (doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text in odd_rows()
+    ]
     assert_same_rows(drop_repeated_lines(documents(spark, odd_rows())), expected)
     assert drop_repeated_lines(documents(spark, [])).isEmpty()

@@ -54,7 +54,8 @@ def test_clustered_vectors_need_only_a_small_share_of_the_rows(spark):
 def test_recall_holds_without_clusters_across_shards_and_for_any_lengths(spark, spread):
     random = np.random.default_rng(1)
     points = random.normal(size=(3_000, 24))
-    points *= random.lognormal(0, spread, (3_000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points *= random.lognormal(0, spread, (3_000, 1))
     points = points.astype(np.float32)
     hits = search(spark, points, shard_rows=1_000, block_queries=25)
     assert recall_of(hits, points, range(0, 3_000, 50)) >= 0.9
@@ -64,7 +65,8 @@ def test_copies_of_a_hot_vector_tie_by_id(spark):
     points = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
     points[::3] = points[0]
     hits = [hit for hit in search(spark, points, shard_rows=100) if hit["query_id"] == 150]
-    assert sorted((hit["rank"], hit["vec_id"]) for hit in hits) == list(enumerate(range(0, 30, 3), 1))
+    ranked = sorted((hit["rank"], hit["vec_id"]) for hit in hits)
+    assert ranked == list(enumerate(range(0, 30, 3), 1))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -23,7 +23,9 @@ def slot_by_slot(weights: list[int], slots: int) -> list[int]:
     shares, done, order = [Fraction(weight, sum(weights)) for weight in weights], Counter(), []
     for slot in range(slots):
         released = [source for source, share in enumerate(shares) if done[source] // share <= slot]
-        order.append(min(released, key=lambda source: math.ceil((done[source] + 1) / shares[source])))
+        order.append(
+            min(released, key=lambda source: math.ceil((done[source] + 1) / shares[source]))
+        )
         done[order[-1]] += 1
     return order
 
@@ -46,7 +48,8 @@ def test_no_source_is_ever_a_whole_block_off_its_share(weights):
 
 
 def test_the_schedule_equals_one_made_slot_by_slot_until_a_source_runs_out(as_if_large):
-    weights, sizes = {"a": 7, "b": 3, "c": 1, None: 2}, {"a": 400, "b": 91, "c": 50, "d": 40, None: 40}
+    weights = {"a": 7, "b": 3, "c": 1, None: 2}
+    sizes = {"a": 400, "b": 91, "c": 50, "d": 40, None: 40}
     rows = records(schedule(documents(as_if_large, sourced(sizes), SOURCED), weights, block_rows=3))
     order = [list(weights)[source] for source in slot_by_slot(list(weights.values()), 300)]
     end = [slot for slot, source in enumerate(order) if source == "b"][math.ceil(91 / 3)]
@@ -63,14 +66,16 @@ def test_the_schedule_equals_one_made_slot_by_slot_until_a_source_runs_out(as_if
 def test_the_mix_has_the_scheduled_documents_in_order_with_their_columns(spark):
     docs, weights = documents(spark, sourced({"a": 90, "b": 20}), SOURCED), {"a": 1, "b": 1}
     mixed = mix(docs, weights, block_rows=2)
-    planned = schedule(docs.repartition(5), weights, block_rows=2).filter("in_mix").orderBy("position")
+    planned = schedule(docs.repartition(5), weights, block_rows=2).filter("in_mix")
     assert mixed.columns == docs.columns
     assert [row["source"] for row in records(mixed)] == ["a", "a", "b", "b"] * 10 + ["a", "a"]
-    assert records(mixed.select("doc_id")) == records(planned.select("doc_id"))
+    assert records(mixed.select("doc_id")) == records(planned.orderBy("position").select("doc_id"))
 
 
 def test_derived_weights_damp_a_hot_source_and_a_tiny_one_does_not_end_the_mix(spark):
-    docs = documents(spark, sourced({"hot": 3_600, "a": 900, "b": 900, "c": 30, "tiny": 1}), SOURCED)
+    docs = documents(
+        spark, sourced({"hot": 3_600, "a": 900, "b": 900, "c": 30, "tiny": 1}), SOURCED
+    )
     weights = tempered_weights(docs)
     assert set(weights) == {"hot", "a", "b", None}
     assert weights["hot"] == pytest.approx(2 * weights["a"], abs=2)
@@ -81,7 +86,7 @@ def test_repeated_rows_share_a_place_and_unweighted_sources_have_none(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "b")], SOURCED)
     rows = records(schedule(docs, {"a": 1, "b": 0}, block_rows=1))
     assert sorted(row["slot"] for row in rows if row["in_mix"]) == [0, 1]
-    assert {(row["doc_id"], row["slot"]) for row in rows if not row["in_mix"]} == {(2, None), (3, None)}
+    assert {row["doc_id"]: row["slot"] for row in rows if not row["in_mix"]} == {2: None, 3: None}
     assert mix(docs, {"a": 1}).count() == 3
 
 

@@ -60,13 +60,15 @@ def test_odd_documents_and_near_copies_equal_brute_force(as_if_large):
 def test_every_depth_of_the_index_finds_every_link(spark, distance, list_length, block_rows):
     chance, values = random.Random(distance), set()
     for _ in range(60):
-        # A chain whose links are exactly at the limit or one beyond it, a bit in each of some bytes.
+        # A chain with links at the limit or just beyond it, each differing bit in its own byte.
         value = chance.getrandbits(64)
         for _ in range(6):
             values.add(value)
             for byte in chance.sample(range(8), distance + (chance.random() < 0.3)):
                 value ^= 1 << (8 * byte + chance.randrange(8))
-    values |= {value ^ (1 << chance.randrange(64)) ^ (1 << chance.randrange(64)) for _ in range(200)}
+    values |= {
+        value ^ (1 << chance.randrange(64)) ^ (1 << chance.randrange(64)) for _ in range(200)
+    }
     signed = sorted(value - 2**63 for value in values)
 
     nodes = counted(frame(spark, "fingerprint bigint", [(value,) for value in signed]))

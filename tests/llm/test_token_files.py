@@ -50,7 +50,9 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
-        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert found == [
+            tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts
+        ]
 
     check()
 

@@ -64,7 +64,9 @@ def test_files_are_sorted_rolled_by_compressed_size_and_listed_with_their_checks
 
 def test_records_are_well_formed_for_a_reader_that_knows_only_the_standard(spark):
     folder, html = new_folder(spark), "é" * 600
-    pages = frame(spark, PAGES, [(1, "https://example.org/a", html), (2, "https://example.org/b", html)])
+    pages = frame(
+        spark, PAGES, [(1, "https://example.org/a", html), (2, "https://example.org/b", html)]
+    )
     write_warc(pages, str(folder), captured_at=utc("2024-01-15 09:30"))
 
     parsed = []
@@ -75,7 +77,7 @@ def test_records_are_well_formed_for_a_reader_that_knows_only_the_standard(spark
         block = rest[: int(fields["Content-Length"])]
         assert (version, rest) == ("WARC/1.1", block + b"\r\n\r\n")
         for name, data in (("WARC-Block-Digest", block), ("WARC-Payload-Digest", html.encode())):
-            assert base64.b32decode(fields[name].removeprefix("sha1:")) == hashlib.sha1(data).digest()
+            assert fields[name] == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
         parsed.append((fields, block.partition(b"\r\n\r\n")[2]))
 
     (revisit, no_payload), (response, payload) = parsed
@@ -86,7 +88,7 @@ def test_records_are_well_formed_for_a_reader_that_knows_only_the_standard(spark
     assert response["WARC-Date"] == "2024-01-15T09:30:00Z"
 
 
-def test_output_does_not_depend_on_partitioning_or_on_an_earlier_crashed_attempt(spark, as_if_large):
+def test_output_does_not_depend_on_partitioning_or_on_a_crashed_attempt(spark, as_if_large):
     first, second, rows = new_folder(spark), new_folder(spark), made_up_pages()
     write_warc(frame(spark, PAGES, rows).coalesce(1), str(first), **SMALL_FILES)
     # What a crashed attempt leaves behind, made up for the test: a finished and a partial file.
@@ -137,6 +139,8 @@ def test_a_changed_payload_fails_the_read(spark):
     write_warc(frame(spark, PAGES, [(1, "u", "original")]), str(folder))
     ((name, data),) = archive_files(folder).items()
     # The damage is made up for the test.
-    (folder / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"original", b"tampered")))
+    (folder / name).write_bytes(
+        gzip.compress(gzip.decompress(data).replace(b"original", b"tampered"))
+    )
     with pytest.raises(Exception, match="does not match its digest"):
         read_warc(spark, str(folder)).collect()
