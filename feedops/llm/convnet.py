@@ -66,9 +66,9 @@ class ConvNet:
         counts = np.maximum(-((starts - ends) // self.window), 1)
         begins = np.repeat(starts, counts) + ragged_range(0, counts) * self.window
         remaining, reach = np.repeat(ends, counts) - begins, self.window + self.span - 1
-        if len(symbols) == 0:
-            symbols = np.full((1, symbols.shape[1]), PADDING)
-        windows = symbols.take(begins[:, None] + np.arange(reach), axis=0, mode="clip")
+        if (overhang := begins.max() + reach - len(symbols)) > 0:
+            symbols = np.pad(symbols, ((0, overhang), (0, 0)))
+        windows = sliding_window_view(symbols, (reach, symbols.shape[1]))[begins, 0]
         windows *= (np.arange(reach) < remaining[:, None])[:, :, None]
         return Windows(windows, offsets_of(counts)[:-1], np.minimum(remaining, self.window))
 

@@ -17,7 +17,7 @@ from feedops.functions.columns import evaluated_once
 from feedops.llm.batches import flat_bytes, text_slices
 from feedops.llm.convnet import ConvNet, Windows, softmax
 from feedops.llm.documents import text_or_empty, unused_name
-from feedops.operators.keyed import top_per_key
+from feedops.llm.sampling import balanced_sample
 
 UNDETERMINED = "und"
 
@@ -47,8 +47,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the `text` and `lang` of the documents that have a letter and a language.
 
-        The sample is one excerpt from anywhere in each of at most `per_language` documents of a
-        language and `max_examples` in all. It is drawn by hash, so it is the same in every run.
+        The sample is one excerpt from anywhere in each of about `per_language` documents of a
+        language, and of at most `max_examples` in all.
         """
         sample = _excerpts(docs, per_language, max_examples, seed)
         languages = sorted(set(sample["lang"].to_pylist()))
@@ -105,14 +105,13 @@ class LanguageIdentifier:
 
 
 def _excerpts(docs: DataFrame, per_language: int, max_examples: int, seed: int) -> pa.Table:
-    """The training sample. If `max_examples` binds, it is shared evenly among the languages."""
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    ranked = top_per_key(drawn, ["lang"], ["draw"], per_language)
-    return ranked.orderBy("rank", "lang").limit(max_examples).toArrow()
+    readable = docs.filter(F.col("text").rlike(_LETTER))
+    rows = readable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    sizes = docs.groupBy("lang").count()
+    return balanced_sample(rows, sizes, F.col("draw"), per_language, max_examples).toArrow()
 
 
 def _batches(

@@ -13,7 +13,7 @@ tiles.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ _SHINGLE_SEED = 42
 
 # Row v holds the bits of the byte value v, lowest first.
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-_BYTE_COLUMNS = np.arange(_BYTES) * 256
 
 
 @dataclass(frozen=True)
@@ -84,11 +83,10 @@ class SimHash:
         """The bits that over half of the shingles' XXH64 hashes have, as a signed number."""
         words = text.lower().split()
         width = min(self.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), "<u8")
-        placed_bytes = hashes.view(np.uint8).reshape(-1, _BYTES) + _BYTE_COLUMNS
-        byte_counts = np.bincount(placed_bytes.ravel(), minlength=_BYTES * 256)
-        votes = byte_counts.reshape(_BYTES, 256) @ _BITS_OF_BYTE
+        by_position = hashes.view(np.uint8).reshape(-1, _BYTES).T
+        votes = [np.bincount(values, minlength=256) for values in by_position] @ _BITS_OF_BYTE
         return np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8").item()
 
     def links(self, fingerprints: Counted) -> DataFrame:

@@ -49,7 +49,8 @@ def _lexicon() -> tuple[pd.Index, np.ndarray, np.ndarray]:
         for spelling in spellings.split("/")
     ]
     spellings, kinds, meanings = zip(*entries)
-    return pd.Index(Words(spellings).hashes()), np.array(kinds, np.uint8), Words(meanings).hashes()
+    listed, values = Words.of(spellings).hashes[:, 0], Words.of(meanings).hashes[:, 0]
+    return pd.Index(listed), np.array(kinds, np.uint8), values
 
 
 _LISTED, _LISTED_KINDS, _LISTED_VALUES = _lexicon()
@@ -59,9 +60,9 @@ class Templates:
     """The words of some texts in a row, each with its kind and the value that it gives a slot."""
 
     def __init__(self, texts: Sequence[str | None]):
-        words = Words(texts)
-        self.offsets, self._words = words.offsets, words.hashes()
-        self._kinds = np.where(words.is_number(), _NUMBER, words.is_capitalized() * np.uint8(_NAME))
+        words = Words.of(texts)
+        self.offsets, self._words = words.offsets, words.hashes[:, 0]
+        self._kinds = np.where(words.is_number, _NUMBER, words.is_capitalized * np.uint8(_NAME))
         self._values = self._words.copy()
 
         entries = _LISTED.get_indexer(self._words)

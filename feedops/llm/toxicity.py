@@ -23,11 +23,12 @@ from feedops.llm.batches import offsets_of, ragged_range, text_slices
 from feedops.llm.convnet import PADDING, ConvNet, Windows
 from feedops.llm.documents import text_or_empty
 from feedops.llm.language import LanguageIdentifier
+from feedops.llm.sampling import balanced_sample
 from feedops.llm.words import Words
 from feedops.operators.keyed import first_per_key
 
-# The parts of a word that are hashed: all of it, and so many leading characters.
-_WORD_PARTS = (None, 4, 5, 7)
+# Besides the whole of a word, so many of its leading characters are hashed.
+_PREFIXES = (4, 5, 7)
 
 # Of the 2^32 hash buckets, only those seen in a few toxic training texts have an embedding.
 _MIN_TEXTS = 3
@@ -71,14 +72,14 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from the `docs` (with a `lang`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-        The sample is at most `per_class` documents of each class, drawn by hash; of these, texts
-        over `max_example_bytes` are left out. Null labels, ids and texts are ignored, and an id
-        with both labels is toxic. If a class is missing, all texts get one score, on the side of
-        the other.
+        The sample has about `per_class` documents of each class and at most twice that in all; of
+        these, texts over `max_example_bytes` are left out. Null labels, ids and texts are ignored,
+        and an id with both labels is toxic. If a class is missing, all texts get one score, on the
+        side of the other.
         """
         examples, class_sizes = _sample(docs, labels, per_class, max_example_bytes, seed)
         languages = LanguageIdentifier.train(examples, filters_per_width=6, steps=200, seed=seed)
-        sample = examples.toArrow().sort_by("draw")
+        sample = examples.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
         texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
         hashed, margins = HashedTexts.of(texts), np.zeros(len(sample))
         # Copies have the same draw, so none is judged by a network that has seen its twin.
@@ -86,7 +87,7 @@ class ToxicityClassifier:
         for fold in np.unique(folds):
             inside, outside = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
             partial = WordNetwork.train(hashed.take(inside), toxic[inside], steps, seed)
-            margins[outside] = partial.margins(hashed.take(outside))
+            margins[outside] = partial.margins(texts.take(outside))
         # The sample holds the rare class too often; the weights restore the labels' proportions.
         weights = class_sizes[toxic] / np.bincount(toxic)[toxic] * len(toxic) / class_sizes.sum()
         calibration = Calibration.fit(margins, languages.predict(texts)[0], toxic, weights)
@@ -100,11 +101,8 @@ class ToxicityClassifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [
-                self.words.margins(HashedTexts.of(texts[part])) for part in text_slices(texts)
-            ]
-            languages, _ = self.languages.predict(texts)
-            return pa.array(self.calibration.scores(np.concatenate([[], *margins]), languages))
+            margins, (languages, _) = self.words.margins(texts), self.languages.predict(texts)
+            return pa.array(self.calibration.scores(margins, languages))
 
         scored = docs.withColumn("score", evaluated_once(toxicity(text_or_empty())))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -153,13 +151,14 @@ class HashedTexts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "HashedTexts":
-        buckets, lengths = [np.empty((0, len(_WORD_PARTS)), np.uint32)], [np.empty(0, np.int64)]
-        for part in text_slices(texts):
-            words = Words(texts[part].to_pylist())
-            hashes = [words.hashes(leading) + salt for salt, leading in enumerate(_WORD_PARTS)]
-            buckets.append(np.stack(hashes, axis=1).astype(np.uint32))
-            lengths.append(np.diff(words.offsets))
-        return cls(np.concatenate(buckets), offsets_of(np.concatenate(lengths)))
+        # A short word equals its own prefixes; these offsets keep their buckets apart.
+        parts = np.arange(1 + len(_PREFIXES), dtype=np.uint32)
+        buckets, lengths = [np.empty((0, len(parts)), np.uint32)], []
+        for some in text_slices(texts):
+            words = Words.of(texts[some].to_pylist(), _PREFIXES)
+            buckets.append(words.hashes.astype(np.uint32) + parts)
+            lengths.extend(np.diff(words.offsets))
+        return cls(np.concatenate(buckets), offsets_of(lengths))
 
     def take(self, texts: np.ndarray) -> "HashedTexts":
         lengths = np.diff(self.offsets)[texts]
@@ -194,11 +193,14 @@ class WordNetwork:
             network.head[:], network.bias[int(toxic.any())] = 0, 1
         return model
 
-    def margins(self, texts: HashedTexts) -> np.ndarray:
+    def margins(self, texts: pa.Array) -> np.ndarray:
         """By how much the toxic class wins for each text, before calibration."""
-        windows = self._windows(texts)
-        pooled = np.maximum.reduceat(self.network.features(windows), windows.firsts)
-        return np.diff(self.network.logits(pooled))[:, 0].astype(np.float64)
+        margins = np.empty(len(texts))
+        for some in text_slices(texts):
+            windows = self._windows(HashedTexts.of(texts[some]))
+            pooled = np.maximum.reduceat(self.network.features(windows), windows.firsts)
+            margins[some] = np.diff(self.network.logits(pooled))[:, 0]
+        return margins
 
     def _windows(self, texts: HashedTexts) -> Windows:
         rows = self.buckets.get_indexer(texts.buckets.ravel()).reshape(texts.buckets.shape) + 1
@@ -236,15 +238,15 @@ def _sample(
     marks = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "semi"))
-    sizes = marks.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
-    by_chance = F.xxhash64("doc_id", F.lit(seed))
-    clean, toxic = (
-        marks.filter(F.col("toxic") == mark).orderBy(by_chance).limit(per_class) for mark in (0, 1)
-    )
+    sizes, draw = marks.groupBy("toxic").count(), F.xxhash64("doc_id", F.lit(seed))
+    chosen = balanced_sample(marks, sizes, draw, per_class, max_rows=2 * per_class)
     texts = docs.select("doc_id", "text", "lang", F.xxhash64("text", F.lit(seed)).alias("draw"))
     texts = texts.filter(F.octet_length("text") <= max_example_bytes)
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    return materialize(first_per_key(drawn, ["doc_id"], ["draw", "lang"])), np.array(sizes)
+    examples = first_per_key(
+        texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["draw", "lang"]
+    )
+    counts = dict(sizes.collect())
+    return materialize(examples), np.array([counts.get(0, 0), counts.get(1, 0)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """The words of many texts at once, as arrays of positions and hashes."""
 
+import re
 import unicodedata
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -21,6 +23,9 @@ def _kind_of(character: str) -> int:
 _KINDS = np.array([_kind_of(chr(point)) for point in range(0x10000)], np.uint8)
 _FOLDED = np.array([ord(chr(point).casefold()[0]) for point in range(0x10000)], np.uint16)
 
+# Text is scanned in pieces that end at white space, so no array grows with a text's characters.
+_PIECE = re.compile(r".{1,131072}\S*", re.DOTALL)
+
 _NUMBER_PUNCTUATION = [ord(mark) for mark in ".,/:"]
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -41,44 +46,42 @@ class SpanHashes:
         return hashes ^ (hashes >> 29)
 
 
+@dataclass(frozen=True)
 class Words:
     """The words of some texts in a row; those of text i are from `offsets[i]` to `offsets[i + 1]`.
 
     A word is a run of letters, a number such as 1,200.50, or one character of a script that is
-    written without spaces. Case and Unicode compatibility forms make no difference to its hash.
-    A null text has no words.
+    written without spaces. A null text has none. Each has a row of `hashes`: its own, then those of
+    its prefixes. Case and Unicode compatibility forms make no difference to them. A word
+    `is_capitalized` if it begins in upper case and does not end in it.
     """
 
-    def __init__(self, texts: Sequence[str | None]):
+    hashes: np.ndarray
+    is_number: np.ndarray
+    is_capitalized: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str | None], prefixes: Sequence[int] = ()) -> "Words":
         texts = [unicodedata.normalize("NFKC", text or "").replace("ß", "ss") for text in texts]
-        self._points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-        places = self._points.astype(np.intp)
-        self._kinds = _KINDS.take(places, mode="clip")
-        self._folded = _FOLDED.take(places, mode="clip")
-        self._join_numbers()
-
-        kinds = self._kinds
-        is_edge = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _IDEOGRAPH)
-        self._starts = np.flatnonzero(is_edge & (kinds[1:] != _SEPARATOR)) + 1
-        self._ends = np.flatnonzero(is_edge & (kinds[:-1] != _SEPARATOR)) + 1
-        self._spans = SpanHashes(self._folded)
-        self.offsets = self._starts.searchsorted(offsets_of([len(text) + 1 for text in texts]))
-
-    def hashes(self, leading: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its `leading` characters."""
-        ends = self._ends if leading is None else np.minimum(self._ends, self._starts + leading)
-        return self._spans.of(self._starts, ends)
-
-    def is_number(self) -> np.ndarray:
-        return self._kinds[self._starts] == _DIGIT
-
-    def is_capitalized(self) -> np.ndarray:
-        """Whether each word begins in upper case and does not end in it."""
-        first, last = self._starts, self._ends - 1
-        points, folded = self._points, self._folded
-        return (points[first] != folded[first]) & (points[last] == folded[last])
-
-    def _join_numbers(self) -> None:
-        is_digit = self._kinds == _DIGIT
-        between = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
-        self._kinds[between[np.isin(self._points[between], _NUMBER_PUNCTUATION)]] = _DIGIT
+        pieces = _PIECE.finditer("\n".join([*texts, "\n"]))
+        scans = [_scan(piece[0], piece.start(), prefixes) for piece in pieces]
+        starts, *properties = map(np.concatenate, zip(*scans))
+        return cls(*properties, starts.searchsorted(offsets_of([len(text) + 1 for text in texts])))
+
+
+def _scan(text: str, origin: int, prefixes: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """Where each word starts, counted from `origin`, and its properties in the order of `Words`."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.intp)
+    kinds, folded = _KINDS.take(points, mode="clip"), _FOLDED.take(points, mode="clip")
+    amid_digits = np.flatnonzero((kinds[:-2] == _DIGIT) & (kinds[2:] == _DIGIT)) + 1
+    kinds[amid_digits[np.isin(points[amid_digits], _NUMBER_PUNCTUATION)]] = _DIGIT
+
+    is_edge = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _IDEOGRAPH)
+    starts = np.flatnonzero(is_edge & (kinds[1:] != _SEPARATOR)) + 1
+    ends = np.flatnonzero(is_edge & (kinds[:-1] != _SEPARATOR)) + 1
+    spans, stops = SpanHashes(folded), [np.minimum(ends, starts + size) for size in prefixes]
+    hashes = np.stack([spans.of(starts, stop) for stop in (ends, *stops)], axis=1)
+    is_upper = points != folded
+    is_capitalized = is_upper[starts] & ~is_upper[ends - 1]
+    return starts + origin - 1, hashes, kinds[starts] == _DIGIT, is_capitalized

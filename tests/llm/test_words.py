@@ -9,14 +9,21 @@ from feedops.llm.words import Words
 
 
 def test_words_are_letters_numbers_and_single_ideographs_in_any_case():
-    words = Words(["Straße—ÉTÉ, 1,200.50km. ", None, "", "ＡＢ東京🙂Zoë"])
-    expected = Words(["STRASSE été 1,200.50 km ab 東 京 zoë"])
-    assert words.hashes().tolist() == expected.hashes().tolist()
-    assert len(set(words.hashes())) == 8
+    words = Words.of(["Straße—ÉTÉ, 1,200.50km. ", None, "", "ＡＢ東京🙂Zoë"], prefixes=[3])
+    expected = Words.of(["STRASSE été 1,200.50 km ab 東 京 zoë"])
+    assert words.hashes[:, 0].tolist() == expected.hashes[:, 0].tolist()
+    assert len(set(words.hashes[:, 0])) == 8
     assert words.offsets.tolist() == [0, 4, 4, 4, 8]
-    assert words.is_number().nonzero()[0].tolist() == [2]
-    assert words.is_capitalized().nonzero()[0].tolist() == [0, 7]
-    assert words.hashes(leading=3)[0] == Words(["str"]).hashes()[0]
+    assert words.is_number.nonzero()[0].tolist() == [2]
+    assert words.is_capitalized.nonzero()[0].tolist() == [0, 7]
+    assert words.hashes[0, 1] == Words.of(["str"]).hashes[0, 0]
+
+
+def test_no_word_of_a_long_text_is_cut_or_lost():
+    words = Words.of(["a", "seventy " * 100_000, "z"])
+    assert words.offsets.tolist() == [0, 1, 100_001, 100_002]
+    assert len(set(words.hashes[:, 0])) == 3
+    assert Words.of([]).offsets.tolist() == [0]
 
 
 @given(st.lists(st.text(max_size=20) | st.none()))
