@@ -1,15 +1,70 @@
 """Strict JSON reading and null-preserving JSON writing."""
 
-from pyspark.sql import Column
+import json
+from collections.abc import Mapping
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from feedops.functions.columns import ColumnOrName
+from feedops.functions.columns import ColumnOrName, column, evaluated_once
 
 _END_MARK = "end of text"
 
 
-def parse_json_strictly(text: ColumnOrName) -> Column:
-    """The text's single JSON value as a variant, or null if it is anything but one valid value.
+class JsonField(NamedTuple):
+    """The value under a top-level `key`, or the whole document for None, read as an SQL `type`.
+
+    Types are made of arrays, structs, string, bigint and double. A part that does not fit is null,
+    except that any value fits a string as its JSON text. With `text_only`, nested arrays of string
+    are null as a whole unless they hold nothing but text and nulls.
+    """
+
+    key: str | None
+    type: str
+    text_only: bool = False
+
+
+def with_json_fields(
+    rows: DataFrame, text: ColumnOrName, name: str, fields: Mapping[str, JsonField]
+) -> DataFrame:
+    """Add the struct column `name` with the `fields`; it is null unless `text` is one JSON value.
+
+    Spark's parser reads nearly all rows. It also refuses some valid ones, for a repeated key or for
+    their size, so only what it refuses is read again in Python. Of a repeated key the last counts.
+    """
+    schema = StructType.fromDDL(", ".join(f"{key} {field.type}" for key, field in fields.items()))
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def read_again(texts: pa.Array) -> pa.Array:
+        found = [
+            None if text is None else _read(text, fields, arrow_type) for text in texts.tolist()
+        ]
+        return pa.array(found, arrow_type)
+
+    is_refused = F.col("_document").isNull()
+    parsed = F.struct(*[_from_variant("_document", how).alias(key) for key, how in fields.items()])
+    value = F.when(is_refused, read_again(F.when(is_refused, column(text)))).otherwise(parsed)
+    with_document = rows.withColumn("_document", evaluated_once(_parse_strictly(text)))
+    return with_document.withColumn(name, evaluated_once(value)).drop("_document")
+
+
+def to_json_with_nulls(value: Column) -> Column:
+    """JSON text in which absent fields are written as null and non-ASCII is not escaped."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A list as a constant column. As JSON it reaches Spark in one call, not in one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _parse_strictly(text: ColumnOrName) -> Column:
+    """The text's single JSON value as a variant, or null.
 
     Spark's parsers stop after the first value and ignore the rest, so the text is parsed inside
     an array whose second and last element must be an end mark.
@@ -22,6 +77,56 @@ def parse_json_strictly(text: ColumnOrName) -> Column:
     return F.get(F.get(complete, 0), 0)
 
 
-def to_json_with_nulls(value: Column) -> Column:
-    """JSON text in which absent fields are written as null and non-ASCII is not escaped."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+def _from_variant(document: str, field: JsonField) -> Column:
+    path = "$" if field.key is None else f"$.{field.key}"
+    value = F.try_variant_get(document, path, field.type)
+    if not field.text_only:
+        return value
+    found = F.lower(F.schema_of_variant(F.try_variant_get(document, path, "variant")))
+    hollow = [f"{'array<' * depth}void{'>' * depth}" for depth in range(field.type.count("<") + 1)]
+    return F.when(found.isin(field.type, *hollow), value)
+
+
+def _read(text: str, fields: Mapping[str, JsonField], types: pa.StructType) -> dict | None:
+    try:
+        # `int` rejects the words NaN and Infinity, which are not JSON.
+        document = json.loads(text, parse_constant=int, parse_int=_number)
+    except (ValueError, RecursionError):
+        return None
+    members = {None: document, **(document if isinstance(document, dict) else {})}
+    return {
+        name: _conform(members.get(field.key), types[name].type)
+        for name, field in fields.items()
+        if not field.text_only or _is_text(members.get(field.key), types[name].type)
+    }
+
+
+def _number(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 38 else float(digits)
+
+
+def _conform(value: object, wanted: pa.DataType) -> object:
+    """What a cast of the same value from a variant gives."""
+    if value is None:
+        return None
+    if pa.types.is_list(wanted) and isinstance(value, list):
+        return [_conform(part, wanted.value_type) for part in value]
+    if pa.types.is_struct(wanted) and isinstance(value, dict):
+        return {field.name: _conform(value.get(field.name), field.type) for field in wanted}
+    if pa.types.is_nested(wanted):
+        return None
+    if pa.types.is_string(wanted):
+        if not isinstance(value, str):
+            value = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+        return value.encode(errors="replace").decode()
+    try:
+        number = float(value) if pa.types.is_floating(wanted) else int(value)
+        return pa.scalar(number, wanted).as_py()
+    except (OverflowError, TypeError, ValueError):
+        return None
+
+
+def _is_text(value: object, wanted: pa.DataType) -> bool:
+    if pa.types.is_list(wanted) and isinstance(value, list):
+        return all(_is_text(part, wanted.value_type) for part in value)
+    return value is None or (pa.types.is_string(wanted) and isinstance(value, str))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.functions.columns import evaluated_once
-from feedops.functions.json_text import parse_json_strictly
+from feedops.functions.json_text import JsonField, with_json_fields
 from feedops.sources.files import ANY_FILE_AGE
 
 PULL_ORDER = ("fetched_at", "response_id")
@@ -24,6 +23,7 @@ ARTICLE_COLUMNS = ("source", *TEXT_KEYS)
 
 _TEXT_FIELDS = ", ".join(f"{key}: string" for key in TEXT_KEYS.values())
 _ARTICLES_TYPE = f"array<struct<source: struct<id: string, name: string>, {_TEXT_FIELDS}>>"
+_BODY_FIELDS = {"articles": JsonField("articles", _ARTICLES_TYPE)}
 
 
 def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +42,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     An element of the array that is not an object is null, so the others keep their positions.
     """
     status = (
-        F.when(F.col("_document").isNull(), "invalid")
+        F.when(F.col("_body").isNull(), "invalid")
         .when(F.col("articles").isNull(), "no_articles")
         .otherwise("ok")
     )
     return (
-        responses.withColumn("_document", evaluated_once(parse_json_strictly("body")))
-        .withColumn("articles", F.try_variant_get("_document", "$.articles", _ARTICLES_TYPE))
+        with_json_fields(responses, "body", "_body", _BODY_FIELDS)
+        .withColumn("articles", F.col("_body.articles"))
         .withColumn("status", status)
-        .drop("_document")
+        .drop("_body")
     )
 
 

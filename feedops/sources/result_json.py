@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedops.functions.columns import ColumnOrName, evaluated_once
-from feedops.functions.json_text import parse_json_strictly, to_json_with_nulls
+from feedops.functions.json_text import JsonField, to_json_with_nulls, with_json_fields
 from feedops.functions.times import format_utc, from_epoch, parse_instant
 
 _NEW_SHAPE = "array<struct<id: string, title: string, publishedAt: string, distance: double>>"
-_TITLE_LIST_TYPES = ("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>")
+_FIELDS = {
+    "titles": JsonField("documents", "array<array<string>>"),
+    "urls": JsonField("ids", "array<array<string>>"),
+    "metadatas": JsonField("metadatas", "array<array<struct<publishedAt: bigint>>>"),
+    "distances": JsonField("distances", "array<array<double>>"),
+    "entries": JsonField(None, _NEW_SHAPE),
+}
 
 
 def format_hits(hits: ColumnOrName) -> Column:
@@ -33,11 +39,9 @@ def format_hits(hits: ColumnOrName) -> Column:
 def parse_results(served: DataFrame) -> DataFrame:
     """Add `shape` (`old` or `new`) and `hits` from the column `result`; both null if invalid."""
     lists = F.struct(
-        F.flatten(_field("documents", "array<array<string>>")).alias("titles"),
-        _parallel_list("ids", "string").alias("urls"),
-        _parallel_list("metadatas", "struct<publishedAt: bigint>").alias("metadatas"),
-        _parallel_list("distances", "double").alias("distances"),
-        F.col("_document").try_cast(_NEW_SHAPE).alias("entries"),
+        F.flatten("_fields.titles").alias("titles"),
+        *map(_parallel_list, ("urls", "metadatas", "distances")),
+        F.col("_fields.entries"),
     )
     parsed = F.col("_lists")
 
@@ -54,10 +58,10 @@ def parse_results(served: DataFrame) -> DataFrame:
         is_new, F.transform(parsed.entries, new_hit)
     )
     return (
-        _with_document(served)
+        with_json_fields(served, "result", "_fields", _FIELDS)
         .withColumn("_lists", evaluated_once(lists))
         .withColumns({"shape": F.when(is_old, "old").when(is_new, "new"), "hits": hits})
-        .drop("_document", "_lists")
+        .drop("_fields", "_lists")
     )
 
 
@@ -74,21 +78,13 @@ def served_hits(served: DataFrame) -> DataFrame:
 
 def old_shape_titles(served: DataFrame) -> DataFrame:
     """One `title` per element of every `documents` that is an array of arrays of text or nulls."""
-    titles = F.flatten(_field("documents", "array<array<string>>"))
-    holds_text = F.schema_of_variant(_field("documents", "variant")).isin(*_TITLE_LIST_TYPES)
-    return _with_document(served).select(F.explode(F.when(holds_text, titles)).alias("title"))
+    fields = {"titles": _FIELDS["titles"]._replace(text_only=True)}
+    parsed = with_json_fields(served, "result", "_fields", fields)
+    return parsed.select(F.explode(F.flatten("_fields.titles")).alias("title"))
 
 
-def _with_document(served: DataFrame) -> DataFrame:
-    return served.withColumn("_document", evaluated_once(parse_json_strictly("result")))
-
-
-def _field(name: str, data_type: str) -> Column:
-    return F.try_variant_get("_document", f"$.{name}", data_type)
-
-
-def _parallel_list(name: str, element_type: str) -> Column:
-    return F.flatten(F.array_compact(_field(name, f"array<array<{element_type}>>")))
+def _parallel_list(name: str) -> Column:
+    return F.flatten(F.array_compact(f"_fields.{name}")).alias(name)
 
 
 def _hit(url: Column, title: Column, published_at: Column, distance: Column) -> Column:

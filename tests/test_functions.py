@@ -1,5 +1,6 @@
 """Column expressions: strict time and JSON parsing, calendar arithmetic, grams and vectors."""
 
+import json
 import math
 from datetime import date
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedops.functions import numbers, times, vectors
-from feedops.functions.json_text import parse_json_strictly
+from feedops.functions.json_text import JsonField, with_json_fields
 from feedops.functions.text import character_grams
 from tests.awkward_tables import UNREADABLE_TIMES
 from tests.helpers import frame, records, utc
@@ -59,11 +60,29 @@ def test_only_finite_numbers_are_kept(spark):
     assert evaluate(spark, numbers.finite("value"), "float", values) == [-1.5, *[None] * 4]
 
 
-def test_json_must_be_exactly_one_value(spark):
-    valid = [' {"a": [1]}\n', "[]", "3"]
-    invalid = [None, "", '{"a": 1', "{} {}", "{},{}", "[1]]", "{'a': 1}", "<html>"]
-    outcomes = evaluate(spark, parse_json_strictly("value").isNotNull(), "string", valid + invalid)
-    assert outcomes == [True] * len(valid) + [False] * len(invalid)
+def read_json(spark, texts, **fields):
+    rows = with_json_fields(frame(spark, "text string", list(zip(texts))), "text", "read", fields)
+    return [row["read"] for row in records(rows.select("read"))]
+
+
+def test_json_must_be_exactly_one_value(plain):
+    valid = [' {"a": [1]}\n', "[]", "3", '{"a": 1, "a": 2}', "[" * 1_500 + "]" * 1_500, "1" * 5_000]
+    invalid = [None, "", '{"a": 1', "{} {}", "{},{}", "[1]]", "{'a': 1}", "<html>", "[NaN]", '"\n"']
+    outcomes = read_json(plain, valid + invalid, a=JsonField("a", "string"))
+    assert [found is not None for found in outcomes] == [True] * len(valid) + [False] * len(invalid)
+
+
+def test_a_repeated_key_changes_nothing_about_how_the_other_values_are_read(plain):
+    scalars = [None, True, 7, -2.5, 2**70, "7", "é\n", "{}", {"b": "x", "a": 1}, [], [None]]
+    values = [
+        *scalars, scalars, [scalars], [["x", None], []], [[None]], [["x"], [7]], [["x"], None]
+    ]
+    types = ["string", "array<double>", "array<struct<a: bigint>>", "array<array<string>>"]
+    fields = {f"as_{place}": JsonField("value", wanted) for place, wanted in enumerate(types)}
+    fields["text"] = JsonField("value", types[-1], text_only=True)
+    once = [json.dumps({"value": value}) for value in values]
+    twice = [f'{{"value": "replaced", {text[1:]}' for text in once]
+    assert read_json(plain, twice, **fields) == read_json(plain, once, **fields)
 
 
 def test_grams_are_pairs_of_code_points_with_only_ascii_lowered(spark):
