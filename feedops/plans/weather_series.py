@@ -23,8 +23,10 @@ from feedops.operators.scd import END, START
 from feedops.operators.timeline import Running, Timeline
 from feedops.sources.weather_feed import KEYS
 
-# Rain above this many millimetres an hour is a fault, and would swamp a running total for good.
-_ABSURD_RAIN = 1e4
+# Rain is added up exactly, as whole numbers: one sum for each band of 32 binary orders of magnitude
+# that occurs, in units of the last of the 24 bits that the smallest float of the band can have.
+_BAND_BITS = 32
+_UNIT_BITS = _BAND_BITS // 2 + 25
 
 
 def readings(weather: DataFrame) -> DataFrame:
@@ -170,12 +172,14 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
     """The hours and rain that each user met, wherever they lived at the time.
 
     Joining versions to hours would multiply them. Instead the start and the end of each version
-    read off the location's running totals, and the version's share is the difference.
+    read off the location's running totals, and the version's share is the difference. The totals
+    are exact, so no hour outside a version can affect its share, however much rain it reports.
     """
     hours = weather.filter(is_finite("rain")).select(
         "location", F.unix_micros("timestamp").alias("at"), "rain", F.lit(True).alias("is_hour")
     )
-    first, last = hours.agg(F.min("at"), F.max("at")).first()
+    band = F.coalesce(F.round(F.log2(F.abs("rain")) / _BAND_BITS).cast("int"), F.lit(0))
+    first, last, bands = hours.agg(F.min("at"), F.max("at"), F.collect_set(band)).first()
     opens, closes = F.unix_micros(START), F.coalesce(F.unix_micros(END), F.lit(last) + 1)
     stays = history.filter(F.col("location").isNotNull() & (opens <= last) & (closes > first))
     ends = F.array(
@@ -186,13 +190,16 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
     stays = materialize(stays.select("id", "location", *period))
     probes = stays.select("id", "location", F.lit(False).alias("is_hour"), F.inline(ends))
     rows = probes.unionByName(hours, allowMissingColumns=True)
-    is_absurd = F.abs("rain") > _ABSURD_RAIN
     totals = {
         "hours": Running.count(F.col("is_hour")),
         "wet_hours": Running.count(F.col("rain") > 0),
-        "usual_rain": Running.sum(F.when(~is_absurd, F.col("rain")).otherwise(0.0)),
-        "absurd_rain": Running.sum(F.when(is_absurd, F.col("rain")).otherwise(0.0)),
     }
+    rain_total = F.lit(0.0)
+    for place, number in enumerate(sorted(bands)):
+        name, unit = f"rain_{place}", 2.0 ** (number * _BAND_BITS - _UNIT_BITS)
+        units = F.when(band == number, (F.col("rain") / unit).cast("bigint")).otherwise(0)
+        totals[name] = Running.sum(units.cast("decimal(20, 0)"))
+        rain_total += F.sum(name).cast("double") * unit
     # A probe sorts before an hour at the same instant. The id lets equal instants be sliced.
     return (
         Timeline.fit(rows, ["location"], ["at", "is_hour", "id"])
@@ -206,6 +213,6 @@ def rain_exposure(history: DataFrame, weather: DataFrame) -> DataFrame:
             F.sum("hours").alias("hours"),
             F.sum("wet_hours").alias("wet_hours"),
             F.count("*").alias("places"),
-            (F.sum("usual_rain") + F.sum("absurd_rain")).alias("rain_total"),
+            rain_total.alias("rain_total"),
         )
     )

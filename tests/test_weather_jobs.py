@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from feedops import schemas
@@ -91,3 +92,14 @@ def test_the_daily_report_reads_one_day_and_only_the_columns_it_needs(spark, awk
     plan = plan_of(daily_report(weather, history, date(2024, 1, 15)))
     assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
     assert "rain" not in plan.split("ReadSchema")[1]
+
+
+def test_rain_outside_a_stay_never_blurs_its_total(as_if_large):
+    rain = [1e30, 3e38, 99_999.0, 0.5, 1e-40, -1e30]
+    hours = [(utc(f"2024-01-10T0{hour}:00"), "北町", 0.0, mm) for hour, mm in enumerate(rain)]
+    stays = [("a", "北町", hours[2][0], hours[4][0]), ("b", "北町", hours[4][0], hours[5][0])]
+    columns = "id string, location string, __START_AT timestamp, __END_AT timestamp"
+    history = frame(as_if_large, columns, stays)
+    exposure = rain_exposure(history, frame(as_if_large, schemas.WEATHER_HOUR, hours))
+    totals = dict(exposure.select("id", "rain_total").collect())
+    assert totals == {"a": 99_999.5, "b": float(np.float32(1e-40))}
