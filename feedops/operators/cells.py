@@ -37,14 +37,17 @@ class Cells:
         cls, rows: DataFrame, count: int, iterations: int, start: str = "k-means||"
     ) -> "Cells":
         """Learn up to `count` cells, at least two, from the `vector` column of non-empty `rows`."""
+        if count > MAX_CELLS:
+            raise ValueError(f"at most {MAX_CELLS} cells can be learned, not {count}")
         features = rows.select(array_to_vector("vector").alias("features"))
-        k_means = KMeans(k=min(count, MAX_CELLS), maxIter=iterations, initMode=start, seed=0)
+        k_means = KMeans(k=count, maxIter=iterations, initMode=start, seed=0)
         return cls(np.array(k_means.fit(features).clusterCenters()))
 
     @classmethod
     def from_sample(cls, rows: DataFrame, row_count: int, count: int) -> "Cells":
-        """Learn rough cells quickly, for uses in which their quality affects only the speed."""
-        fraction = min(_SAMPLED_ROWS_PER_CELL * min(count, MAX_CELLS) / row_count, 1.0)
+        """Learn rough cells for an exact search, whose result does not depend on them."""
+        count = min(count, MAX_CELLS)
+        fraction = min(_SAMPLED_ROWS_PER_CELL * count / row_count, 1.0)
         sample = rows.sample(fraction=fraction, seed=0)
         return cls.train(sample, count, _SAMPLE_ITERATIONS, "random")
 

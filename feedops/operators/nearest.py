@@ -24,10 +24,14 @@ from feedops.operators.cells import CellBounds, Cells
 from feedops.operators.distances import Screen
 from feedops.operators.keyed import top_per_key
 from feedops.operators.tiles import Kernel, best_pairs, match_all, match_groups
+from feedops.operators.timeline import Running, Timeline
 
 # Below this many tiles on the smaller side, ruling cells out costs more than it saves.
 _MAX_UNPRUNED_TILES = 32
 
+# Queries that want more hits than this are ranked apart from the others.
+_MAX_SHORT_LIST = 100
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -68,14 +72,17 @@ def nearest(
     of_query = dict.fromkeys(["query_id", "vector", *on, *(c.query_column for c in where)])
     of_item = dict.fromkeys(["item_id", "vector", *on, *carry, *(c.item_column for c in where)])
     queries = queries.select(*of_query, F.lit(k).cast("int").alias("k")).filter("k > 0")
-    queries, depth = observed(queries, max_k=F.max("k"))
+    is_long = F.col("k") > _MAX_SHORT_LIST
+    short_k = F.max(F.when(~is_long, F.col("k")))
+    queries, depth = observed(queries, short_k=short_k, has_long_lists=F.bool_or(is_long))
     asking, offered = counted_together(queries, items.select(*of_item))
 
     fields = [*queries.select("query_id", "k").schema, *items.select("item_id", *carry).schema]
     search = _Search(
         kernel=lambda query_block, item_block: _search_tile(query_block, item_block, where, carry),
         schema=StructType(fields).add("distance", DoubleType()),
-        max_k=depth.get["max_k"] or 1,
+        short_k=depth.get["short_k"] or 1,
+        has_long_lists=bool(depth.get["has_long_lists"]),
     )
     if prune and (cells := _cells_if_large(asking, offered, on)):
         hits = search.through_cells(asking.rows, offered.rows, on, cells)
@@ -90,7 +97,8 @@ def nearest(
 class _Search:
     kernel: Kernel
     schema: StructType
-    max_k: int
+    short_k: int
+    has_long_lists: bool
 
     def within_groups(self, queries: DataFrame, items: DataFrame, on: Sequence[str]) -> DataFrame:
         """The best `k` hits of each query in every tile of its groups."""
@@ -113,8 +121,15 @@ class _Search:
         return at_home.drop("rank").unionByName(self.within_groups(visits, items, groups))
 
     def ranked(self, hits: DataFrame) -> DataFrame:
-        top = top_per_key(hits, ["query_id"], ["distance", "item_id"], self.max_k)
-        return top.filter("rank <= k")
+        """Short lists are cut before the shuffle. Long ones are numbered in slices if need be."""
+        keys, order = ["query_id"], ["distance", "item_id"]
+        if not self.has_long_lists:
+            return top_per_key(hits, keys, order, self.short_k).filter("rank <= k")
+        hits, is_long = materialize(hits), F.col("k") > _MAX_SHORT_LIST
+        short = top_per_key(hits.filter(~is_long), keys, order, self.short_k)
+        long = hits.filter(is_long)
+        long = Timeline.fit(long, keys, order).with_columns(long, {"rank": Running.count()})
+        return short.unionByName(long).filter("rank <= k")
 
 
 def _cells_if_large(queries: Counted, items: Counted, on: Sequence[str]) -> Cells | None:

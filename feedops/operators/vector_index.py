@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from feedops.execution import counted, materialize
 from feedops.functions.vectors import from_matrix, to_matrix
-from feedops.operators.cells import Cells, chosen_cells
+from feedops.operators.cells import MAX_CELLS, Cells, chosen_cells
 from feedops.operators.distances import squared_distances
 from feedops.operators.nearest import nearest
+from feedops.operators.tiles import strips
 
 _CELLS_SCHEMA = "cell int, centre array<double>, size bigint"
-_CALIBRATION_QUERIES = 500
+_TRAINING_ITERATIONS = 6
+
+# Of n queries, this many times the root of n are answered exactly. Measuring the recall then grows
+# at the same rate as the search itself.
+_CALIBRATION_FACTOR = 20
 
 
 @dataclass(frozen=True)
@@ -32,12 +37,16 @@ class VectorIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, items: DataFrame) -> "VectorIndex":
-        """Index `item_id` and `vector`. The number of cells grows with the root of the rows."""
+    def build(cls, items: DataFrame, cell_count: int | None = None) -> "VectorIndex":
+        """Index `item_id` and `vector` in `cell_count` cells, which are learned from all rows.
+
+        By default their number is a third of the root of the rows, up to `MAX_CELLS`.
+        """
         items, item_count = counted(items.select("item_id", "vector"))
         if item_count == 0:
             return cls(items.withColumn("cell", F.lit(0)), Cells(np.empty((0, 0))), np.empty(0))
-        cells = Cells.from_sample(items, item_count, max(round(math.sqrt(item_count) / 3), 2))
+        cell_count = cell_count or min(max(round(math.sqrt(item_count) / 3), 2), MAX_CELLS)
+        cells = Cells.train(items, cell_count, _TRAINING_ITERATIONS, "random")
         members = materialize(items.withColumn("cell", cells.cell_of("vector")))
         sizes = dict(members.groupBy("cell").count().collect())
         return cls(members, cells, np.array([sizes.get(cell, 0) for cell in range(len(cells))]))
@@ -57,27 +66,42 @@ class VectorIndex:
         by_cell = self.members.hint("rebalance", "cell").sortWithinPartitions("cell")
         by_cell.write.parquet(f"{folder}/members")
 
-    def probes_needed(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells such queries must search for the share `recall` of their `k` nearest."""
-        by_chance = queries.select("query_id", "vector").orderBy(F.xxhash64("query_id"))
-        sample = materialize(by_chance.limit(_CALIBRATION_QUERIES))
-        true_cells = (
-            nearest(sample, self.members, k, carry=["cell"], prune=False)
-            .groupBy("query_id")
-            .agg(F.collect_list("cell").alias("cells"))
-            .join(sample, "query_id")
-        )
-        places = []
-        for row in true_cells.collect():
-            distances = squared_distances(np.array([row.vector]), self.cells.centres)[0]
-            places.extend((distances <= distances[row.cells, None]).sum(axis=1))
-        return int(np.quantile(places, recall, method="higher")) if places else 1
+    def probes_needed(
+        self, queries: DataFrame, k: int, recall: float, share: float | None = None
+    ) -> int:
+        """How many cells such queries must search for the part `recall` of their `k` nearest.
+
+        This is measured on a `share` of the queries, drawn by the hash of their id.
+        """
+        share = share or _CALIBRATION_FACTOR / math.sqrt(max(queries.count(), 1))
+        is_drawn = F.pmod(F.xxhash64("query_id"), 2**32) < share * 2**32
+        sample = materialize(queries.select("query_id", "vector").filter(is_drawn))
+        true_hits = nearest(sample, self.members, k, carry=["cell"], prune=False)
+        places = true_hits.join(sample, "query_id").select(self._place_of_cell().alias("place"))
+        quantile = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY place)")
+        return int(places.agg(quantile).first()[0] or 1)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """Like `nearest`, within each query's `probes` nearest cells, or as many as hold `k`."""
         visits = queries.withColumn("cell", self._cells_to_visit(k, probes))
         return nearest(visits, self.members, k, on=["cell"], prune=False)
 
+    def _place_of_cell(self) -> Column:
+        """How many centres are at least as near to a row's `vector` as that of its `cell`."""
+        centres = self.cells.centres
+
+        @F.arrow_udf("bigint")
+        def place(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+            points, own, places = to_matrix(vectors), cells.to_numpy()[:, None], []
+            for strip in strips(len(points)):
+                distances = squared_distances(points[strip], centres)
+                places.append(
+                    (distances <= np.take_along_axis(distances, own[strip], 1)).sum(axis=1)
+                )
+            return pa.array(np.concatenate(places))
+
+        return place("vector", "cell")
+
     def _cells_to_visit(self, k: int, probes: int) -> Column:
         centres, sizes = self.cells.centres, self.sizes
         if len(centres) == 0:
