@@ -1,4 +1,11 @@
-"""Exact top-k join of token sets by Jaccard similarity."""
+"""Exact top-k join of token sets by Jaccard similarity.
+
+While the queries are a few tiles, each meets all items and the cost is linear in the items. Beyond
+that, a query first tries the shortest holders of each of its tokens, which gives a floor for its
+k-th best similarity. Then it looks its tokens up from the rarest on. An item that first turns up
+under a later token can share only the tokens from there on, so it must be short to reach the floor,
+and the commonest tokens need no lookup at all (Xiao et al., "Top-k Set Similarity Joins", 2009).
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,19 +13,23 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from feedops import settings
-from feedops.execution import counted_together
+from feedops.execution import counted_together, materialize
 from feedops.functions.columns import evaluated_once
-from feedops.operators.keyed import top_per_key
+from feedops.operators.keyed import lookup, top_per_key
 from feedops.operators.tiles import best_pairs, match_all, match_groups, strips
 
 # Up to this many tiles of queries, a copy of each item per tile costs less than one per token.
 _MAX_UNROUTED_TILES = 16
-_BUCKETS_PER_TILE = 16
+_BUCKETS_PER_TILE = 4
+
+# Items are grouped by size in steps of this ratio.
+_SIZE_RATIO = 1.2
+_ROUNDING = 1e-9
 
 
 def most_similar(
@@ -27,9 +38,7 @@ def most_similar(
     """The `k` items that overlap most with each query, ties going to the lower `item_id`.
 
     Both frames have an id (`query_id`, `item_id`) and `tokens`, an array of distinct strings. Items
-    that share no token with a query are not returned. Each tile builds an inverted index of its
-    items. With many queries, rows are first routed by the hashes of their tokens, so that most
-    pairs without a common token never share a tile. The result has `query_id`, `rank`, `item_id`,
+    that share no token with a query are not returned. The result has `query_id`, `rank`, `item_id`,
     `similarity` and the `carry` columns of the item.
     """
     tokens, has_tokens = evaluated_once(F.col("tokens")).alias("tokens"), F.size("tokens") > 0
@@ -42,20 +51,69 @@ def most_similar(
     def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _search_tile(query_block, item_block, k, carry)
 
-    tiles = asking.size / settings.TILE_ROWS.get(queries.sparkSession)
-    if tiles <= _MAX_UNROUTED_TILES:
+    tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
+    if asking.size <= _MAX_UNROUTED_TILES * tile_rows:
         hits = match_all(asking, offered, search_tile, schema)
     else:
-        buckets = math.ceil(tiles * _BUCKETS_PER_TILE)
-        hashes = F.transform("tokens", lambda token: F.pmod(F.xxhash64(token), buckets))
-        bucket = F.explode(F.array_distinct(hashes))
-        routed = (side.rows.withColumn("bucket", bucket) for side in (asking, offered))
+        sides = counted_together(*needed_lookups(asking.rows, offered.rows, k))
+        buckets = math.ceil(sum(side.size for side in sides) / tile_rows + 1) * _BUCKETS_PER_TILE
+        bucket = F.pmod(F.xxhash64("token", "size_class"), buckets)
+        routed = (
+            materialize(side.rows.withColumn("bucket", bucket).dropDuplicates(["bucket", own_id]))
+            for side, own_id in zip(sides, ("query_id", "item_id"))
+        )
         hits = match_groups(*routed, ["bucket"], search_tile, schema).distinct()
     top = top_per_key(hits, ["query_id"], [F.desc("similarity"), "item_id"], k)
     return top.select("query_id", "rank", "item_id", "similarity", *carry)
 
 
+def needed_lookups(queries: DataFrame, items: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and items with each `token` and `size_class` under which a top-k pair can meet."""
+    postings = items.select("*", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    asked = queries.select("*", F.explode("tokens").alias("token"))
+    lists = postings.groupBy("token").agg(
+        F.count("*").alias("holders"), F.max("size").alias("most")
+    )
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token", "most"))).alias("known")
+    known = lookup(asked, lists, ["token"], "inner").groupBy("query_id").agg(by_rarity)
+
+    size, floor = F.size("tokens"), F.coalesce("floor", F.lit(0)) * (1 - _ROUNDING)
+    shared = F.size("known") - F.col("place")
+    shortest = F.greatest(floor * size, F.lit(1))
+    longest = F.least(F.try_divide(shared, floor) + shared - size, "entry.most")
+    classes = F.explode(F.sequence(_size_class(shortest), _size_class(longest))).alias("size_class")
+    visits = materialize(
+        queries.join(known, "query_id")
+        .join(_floors(asked, postings, k), "query_id", "left")
+        .select("*", F.posexplode("known").alias("place", "entry"))
+        .filter(shortest <= F.least(shared, longest))
+        .select(*queries.columns, "entry.token", classes)
+    )
+    group, postings = ["token", "size_class"], postings.withColumn(
+        "size_class", _size_class("size")
+    )
+    return visits, lookup(postings, visits.select(*group).distinct(), group, "left_semi")
+
+
+def _floors(asked: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """Each query's `k`-th best similarity among the `k` shortest holders of each of its tokens."""
+    shortest = top_per_key(postings, ["token"], ["size", "item_id"], k)
+    seeds = shortest.select("token", "item_id", F.col("tokens").alias("held"))
+    similarity = F.size(
+        F.array_intersect("tokens", "held")
+    ) / F.size(F.array_union("tokens", "held"))
+    tried = lookup(asked, seeds, ["token"], "inner")
+    tried = tried.select("query_id", "item_id", similarity.alias("floor")).distinct()
+    best = top_per_key(tried, ["query_id"], [F.desc("floor")], k)
+    return best.filter(F.col("rank") == k).select("query_id", "floor")
+
+
+def _size_class(size: Column | str) -> Column:
+    return F.floor(F.log(_SIZE_RATIO, size))
+
+
 def _search_tile(queries: pa.Table, items: pa.Table, k: int, carry: Sequence[str]) -> pa.Table:
+    """Count shared tokens through an inverted index of the tile's items."""
     items = items.sort_by("item_id")
     asked, offered = queries["tokens"].combine_chunks(), items["tokens"].combine_chunks()
     asked_sizes, offered_sizes = (side.value_lengths().to_numpy() for side in (asked, offered))

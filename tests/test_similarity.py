@@ -15,7 +15,7 @@ from feedops.execution import counted
 from feedops.operators.components import connected_components, links_within
 from feedops.operators.distances import Screen
 from feedops.operators.nearest import Condition, nearest
-from feedops.operators.overlap import most_similar
+from feedops.operators.overlap import most_similar, needed_lookups
 from tests.helpers import assert_same_rows, frame, session_with, tuples
 
 MATRICES = arrays(
@@ -124,6 +124,15 @@ def test_the_most_similar_sets_are_exact(spark, tile_rows):
     assert_same_rows(most_similar(queries, items, 3), expected)
 
 
+def test_a_token_that_all_sets_hold_is_never_looked_up(spark):
+    rows = [(number, ["common", f"a{number // 3}", f"b{number // 3}"]) for number in range(300)]
+    queries, items = (
+        frame(spark, f"{side}_id int, tokens array<string>", rows) for side in ("query", "item")
+    )
+    visits, postings = needed_lookups(queries, items, 3)
+    assert visits.join(postings, ["token", "size_class"]).count() == 3 * len(rows)
+
+
 def test_a_long_chain_and_a_star_are_one_component_each(as_if_large):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *[(1_000, leaf) for leaf in range(1_001, 1_200)], (-1, -1)]
