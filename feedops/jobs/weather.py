@@ -12,7 +12,7 @@ from feedops.plans.weather_merge import upsert_any_change
 from feedops.plans.weather_stats import daily_report, daily_report_history, dated_hours
 from feedops.sources.tables import Load, Metrics, partition_values
 from feedops.sources.warehouse import Warehouse
-from feedops.sources.weather_feed import hourly_rows
+from feedops.sources.weather_feed import covered_days
 
 
 def refresh_daily_stats(
@@ -46,11 +46,11 @@ def revise_weather(warehouse: Warehouse, weather: DataFrame, responses: DataFram
     actions = ("inserted", "updated", "kept")
     counters = {f"{action}_rows": F.count_if(F.col("action") == action) for action in actions}
 
-    def covered_days() -> DataFrame:
-        return table.read_partitions(partition_values(dated_hours(hourly_rows(responses)), "date"))
+    def stored_days() -> DataFrame:
+        return table.read_partitions(partition_values(covered_days(responses), "date"))
 
     def apply(load: Load) -> Metrics:
-        stored = weather if table.was_empty(load) else covered_days()
+        stored = weather if table.was_empty(load) else stored_days()
         revised = dated_hours(upsert_any_change(stored, responses))
         return table.rewrite(load, table.clustered(revised), **counters)
 

@@ -9,6 +9,7 @@ the row it starts from: the first offer that it takes is one of at most five, an
 decides all that follows. Chaining the summaries gives every slice its starting row.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,13 +47,19 @@ class GuardedUpsert:
     measures: tuple[str, str]
     order: tuple[str, ...]
 
-    def apply(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
-        """The merged table, with how often each row was `inserted` and `updated`."""
+    def apply(
+        self, stored: DataFrame, offers: DataFrame, most_offers: float = math.inf
+    ) -> DataFrame:
+        """The merged table, with how often each row was `inserted` and `updated`.
+
+        If no key can have more than a few offers, say so in `most_offers`; that spares a pass over
+        them in search of hot keys.
+        """
         final = [F.max_by(F.col("row")[name], SLICE).alias(name) for name in self.measures]
         is_new = F.col("start").isNull() & self._is_delivered(F.col("offers")[0])
         updates = F.regexp_count("letters", F.lit(OUTCOMES["updated"]))
         return (
-            self._folded(stored, offers)
+            self._folded(self._slices(stored, offers, most_offers))
             .groupBy(*self.keys)
             .agg(*final, F.count_if(is_new).alias("inserted"), F.sum(updates).alias("updated"))
         )
@@ -63,13 +70,13 @@ class GuardedUpsert:
         names = [F.when(F.col("letter") == letter, name) for name, letter in OUTCOMES.items()]
         delivery = [F.col("offer")[name].alias(name) for name in self.order]
         return (
-            self._folded(stored, offers)
+            self._folded(self._slices(stored, offers, math.inf))
             .select(*self.keys, F.inline(judged).alias("offer", "letter"))
             .filter(self._is_delivered(F.col("offer")))
             .select(*self.keys, *delivery, F.coalesce(*names).alias("outcome"))
         )
 
-    def _folded(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
+    def _folded(self, slices: DataFrame) -> DataFrame:
         """The slices, each with the `row` at its end and the `letters` of its offers."""
 
         def step(state: Column, offer: Column) -> Column:
@@ -85,14 +92,15 @@ class GuardedUpsert:
             )
 
         start = F.struct(F.col("start").alias("row"), F.lit("").alias("letters"))
-        slices = self._slices(stored, offers)
         folded = slices.withColumn("end", evaluated_once(F.aggregate("offers", start, step)))
         return folded.select(*slices.columns, "end.*")
 
-    def _slices(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
+    def _slices(self, stored: DataFrame, offers: DataFrame, most_offers: float) -> DataFrame:
         """One row per key and slice, with its ordered `offers` and the row at its `start`."""
         slice_rows = min(settings.SLICE_ROWS.get(offers.sparkSession), _MAX_SLICE_OFFERS)
-        timeline = Timeline.fit(offers, self.keys, self.order, slice_rows=slice_rows)
+        timeline = Timeline(self.keys, self.order)
+        if most_offers > slice_rows:
+            timeline = Timeline.fit(offers, self.keys, self.order, slice_rows=slice_rows)
         columns = [*self.keys, *self.measures, F.lit(UNSLICED).alias(SLICE)]
         both = stored.select(*columns).unionByName(
             offers.select(*columns, *self.order), allowMissingColumns=True

@@ -18,6 +18,7 @@ _SKETCH_BITS = 14
 
 # A frequent-items sketch of c counters errs by less than 3 / c of all that it has seen.
 _COUNTERS_PER_HITTER = 30
+_SKETCH_SHARDS = 512
 
 
 def title_ranking(recommended: DataFrame) -> DataFrame:
@@ -143,13 +144,19 @@ def heavy_hitters(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The titles with at least `min_share` of all hits, from a frequent-items sketch in one pass.
 
     The sketch never underestimates, and it overestimates by less than a tenth of that share. So
-    no such title is missed, and only one just below the mark can be reported with them.
+    no such title is missed, and only one just below the mark can be reported with them. The tasks'
+    sketches are merged in two steps, so the last one gets a fixed number of them.
     """
     most_titles, counters = math.ceil(2 / min_share), math.ceil(_COUNTERS_PER_HITTER / min_share)
-    sketch = F.call_function("approx_top_k", F.col("title"), F.lit(most_titles), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(title, {counters})").alias("sketch")
+    leaders = F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_titles})"
+    )
     return (
         hits.filter(F.col("title").isNotNull())
-        .agg(sketch.alias("leaders"), F.count("*").alias("total_hits"))
+        .groupBy(F.spark_partition_id() % _SKETCH_SHARDS)
+        .agg(sketch, F.count("*").alias("hits"))
+        .agg(leaders.alias("leaders"), F.sum("hits").alias("total_hits"))
         .select(F.inline("leaders").alias("title", "estimated_hits"), "total_hits")
         .filter(F.col("estimated_hits") / F.col("total_hits") >= min_share)
     )

@@ -1,12 +1,14 @@
 """Synthetic users, drawn at random from lists of names, categories and places."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops.functions.json_text import constant
 from feedops.functions.times import in_utc
 from feedops.operators.keyed import fits_broadcast, lookup
 from feedops.operators.ranking import with_row_numbers
@@ -19,17 +21,22 @@ AGES = range(18, 61)
 # Birthdays follow the calendar of a year without a leap day.
 _COMMON_YEAR = 2001
 _ROW_OVERHEAD_BYTES = 32
+_MAX_CONSTANT_VALUES = 20_000
 
 # The fewest and the most users that one task makes, and so one file of the drop holds.
 _MIN_TASK_USERS = 10_000
 _MAX_TASK_USERS = 1_000_000
 
+# A way to add the value that a column `<name>_no` stands for, and each list's numbers.
+Choices = tuple[Callable[[DataFrame, str], DataFrame], dict[str, range]]
+
 
 def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datetime) -> DataFrame:
     """`n` INSERT events as text, every detail chosen uniformly and independently.
 
     `entries` are those of the dimension files. All lists are numbered in one sequence, so a choice
-    is a random number in its list's range.
+    is a random number in its list's range. Lists of the usual size become a constant to index into;
+    very long ones are joined.
     """
     lists = {
         "last names": kanji_values(entries, dimension_files.LAST_NAMES),
@@ -38,7 +45,11 @@ def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datet
         "categories": kanji_values(entries, dimension_files.NEWS_CATEGORIES),
         "places": locations.select(F.col("name").alias("value")),
     }
-    choices, ranges = _numbered(lists)
+    labelled = (values.withColumn("list", F.lit(name)) for name, values in lists.items())
+    values = reduce(DataFrame.union, labelled)
+    choose, ranges = _as_constant(values) or _as_table(values)
+    if empty := [name for name in lists if name not in ranges]:
+        raise ValueError(f"cannot make users without {' or '.join(empty)}")
     now = in_utc(now)
     month_length = F.day(F.last_day(F.make_date(F.lit(_COMMON_YEAR), "month", F.lit(1))))
     birth_date = F.make_date(now.year - _draw(AGES), "month", F.floor(F.rand() * month_length) + 1)
@@ -58,10 +69,8 @@ def synthetic_users(entries: DataFrame, locations: DataFrame, n: int, now: datet
             _draw(ranges["categories"]).alias("news_category_no"),
         )
     )
-    for name in ("last_name", "first_name", "location", "news_category"):
-        values = choices.select(F.col("number").alias(f"{name}_no"), F.col("value").alias(name))
-        users = lookup(users, values, [f"{name}_no"])
-    return users.select(*user_drops.COLUMNS)
+    drawn = ("last_name", "first_name", "location", "news_category")
+    return reduce(choose, drawn, users).select(*user_drops.COLUMNS)
 
 
 def _blank_rows(spark: SparkSession, n: int) -> DataFrame:
@@ -71,17 +80,33 @@ def _blank_rows(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n, numPartitions=min(tasks, n // _MIN_TASK_USERS + 1))
 
 
-def _numbered(lists: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, range]]:
-    """The values of all lists with a `number`, and the range of numbers that each list takes."""
-    labelled = (values.withColumn("list", F.lit(name)) for name, values in lists.items())
-    choices = with_row_numbers(reduce(DataFrame.union, labelled), ["list", "value"], "number")
+def _as_constant(values: DataFrame) -> Choices | None:
+    listed = values.orderBy("list", "value").limit(_MAX_CONSTANT_VALUES + 1).collect()
+    if len(listed) > _MAX_CONSTANT_VALUES:
+        return None
+    array = constant([row.value for row in listed], "array<string>")
+    names = [row.list for row in listed]
+    firsts = {name: names.index(name) for name in set(names)}
+
+    def choose(users: DataFrame, name: str) -> DataFrame:
+        return users.withColumn(name, array[F.col(f"{name}_no")])
+
+    return choose, {name: range(first, first + names.count(name)) for name, first in firsts.items()}
+
+
+def _as_table(values: DataFrame) -> Choices:
+    table = with_row_numbers(values, ["list", "value"], "number")
     size = F.sum(F.octet_length("value") + _ROW_OVERHEAD_BYTES)
-    extents = choices.groupBy("list").agg(F.min("number"), F.max("number"), size).collect()
-    ranges = {name: range(first, last + 1) for name, first, last, _ in extents}
-    if empty := [name for name in lists if name not in ranges]:
-        raise ValueError(f"cannot make users without {' or '.join(empty)}")
-    is_small = fits_broadcast(choices, sum(extent[-1] for extent in extents))
-    return F.broadcast(choices) if is_small else choices, ranges
+    extents = table.groupBy("list").agg(F.min("number"), F.max("number"), size).collect()
+    if fits_broadcast(table, sum(extent[-1] for extent in extents)):
+        table = F.broadcast(table)
+
+    def choose(users: DataFrame, name: str) -> DataFrame:
+        return lookup(
+            users, table.select("number", "value").toDF(f"{name}_no", name), [f"{name}_no"]
+        )
+
+    return choose, {name: range(first, last + 1) for name, first, last, _ in extents}
 
 
 def _draw(numbers: range) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedops.functions.columns import is_true
 from feedops.functions.numbers import finite
-from feedops.functions.times import FIRST_EPOCH, LAST_EPOCH
+from feedops.functions.times import DAY_SECONDS, FIRST_EPOCH, LAST_EPOCH, tokyo_day
 
 KEYS = ("timestamp", "location")
 MEASURES = ("temperature_2m", "rain")
@@ -29,6 +29,20 @@ def is_well_formed() -> Column:
     )
 
 
+def covered_days(responses: DataFrame) -> DataFrame:
+    """The `location` and each Tokyo `date` that a response has values for, from its axis alone."""
+    step, length = F.col("interval_seconds").cast("bigint"), F.array_size("rain")
+
+    def day_of(index: Column) -> Column:
+        return tokyo_day(F.timestamp_seconds(F.col("time_start") + index * step))
+
+    every_day = F.sequence(F.unix_date(day_of(F.lit(0))), F.unix_date(day_of(length - 1)))
+    some_days = F.transform("rain", lambda _, index: F.unix_date(day_of(index)))
+    days = F.explode(F.when(step <= DAY_SECONDS, every_day).otherwise(some_days)).alias("day")
+    filled = responses.filter(is_well_formed() & (length > 0)).select("location", days)
+    return filled.select("location", F.date_from_unix_date("day").alias("date"))
+
+
 def hourly_rows(responses: DataFrame) -> DataFrame:
     """One row per well-formed response and instant of its axis; non-finite values become null."""
     steps = F.posexplode(F.arrays_zip(*MEASURES)).alias("step", "measures")

@@ -11,7 +11,7 @@ from feedops.plans.weather_merge import WEATHER_UPSERT, latest_per_hour
 from feedops.plans.weather_stats import daily_summary, dated_hours
 from feedops.sources.tables import Load, Metrics, partition_values
 from feedops.sources.warehouse import Warehouse
-from feedops.sources.weather_feed import hourly_rows, is_well_formed
+from feedops.sources.weather_feed import covered_days, hourly_rows, is_well_formed
 from feedops.streaming.runner import drain
 
 
@@ -36,11 +36,16 @@ def ingest_weather(warehouse: Warehouse, responses: DataFrame) -> Counter:
     table = warehouse.table(schemas.WEATHER)
     rejects = warehouse.table(schemas.WEATHER_REJECTS)
 
-    def upsert(offers: DataFrame, load: Load) -> Metrics:
-        stored = table.read_for_rewrite(load, F.col("date").isin(partition_values(offers, "date")))
+    def upsert(batch: DataFrame, load: Load) -> Metrics:
+        pulls = covered_days(batch).groupBy("date", "location").count()
+        most_pulls = dict(pulls.groupBy("date").max("count").collect())
+        stored = table.read_for_rewrite(load, F.col("date").isin(list(most_pulls)))
+        merged = WEATHER_UPSERT.apply(
+            stored, hourly_rows(batch), max(most_pulls.values(), default=0)
+        )
         return table.rewrite(
             load,
-            table.clustered(dated_hours(WEATHER_UPSERT.apply(stored, offers))),
+            table.clustered(dated_hours(merged)),
             num_inserted_rows=F.count_if(F.col("inserted") > 0),
             num_updated_rows=F.coalesce(F.sum("updated"), F.lit(0)),
         )
@@ -48,7 +53,7 @@ def ingest_weather(warehouse: Warehouse, responses: DataFrame) -> Counter:
     def apply(batch: DataFrame, load: Load) -> Metrics:
         merged, rejected = in_parallel(
             warehouse.spark,
-            lambda: upsert(dated_hours(hourly_rows(batch)), load),
+            lambda: upsert(batch, load),
             lambda: rejects.append(batch.filter(~is_well_formed()), load),
         )
         return {**merged, "malformed_responses": rejected}
@@ -63,7 +68,7 @@ def update_daily_summary(warehouse: Warehouse, responses: DataFrame) -> Counter:
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         offers = dated_hours(hourly_rows(batch))
-        days = partition_values(offers, "date")
+        days = partition_values(covered_days(batch), "date")
         stored = hours.read_for_rewrite(load, F.col("date").isin(days))
         hours.rewrite(load, hours.clustered(latest_per_hour(stored.unionByName(offers))))
         summary.replace_partitions(summary.clustered(daily_summary(hours.read_partitions(days))))
