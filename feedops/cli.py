@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedops import schemas
 from feedops.functions.times import in_utc
 from feedops.jobs import collection, daily_run, recommendations, users, weather
+from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.models.search_model import SearchModel
 from feedops.plans.collection import DEFAULT_DAYS, ENTRY_COLUMNS
 from feedops.queries.catalog import QUERIES, Query
@@ -59,6 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
     target.add_argument("--schema", required=True, help="the catalog schema of the warehouse")
     target.add_argument("--location", help="its folder, unless a metastore knows it")
     target.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the run time")
+    model = argparse.ArgumentParser(add_help=False)
+    model.add_argument(
+        "--model", help="a folder with model.onnx and tokenizer.json, to embed texts"
+    )
+    model.add_argument("--max-tokens", type=int, help="that model's length limit, if it has one")
 
     parser = argparse.ArgumentParser(prog="feedops", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -74,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see `feedops list`")
     _add_pairs(query, "--set", "a parameter of the query, such as now=2024-02-01")
 
-    run = add("run", _run, source, target)
+    run = add("run", _run, source, target, model)
     run.add_argument("--landing", required=True, help="the folder of CSV drops")
     run.add_argument("--news-bodies", help="a folder of JSON files, in place of news_responses")
     run.add_argument("--task", choices=daily_run.TASKS, help="run only this task")
@@ -85,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     create.add_argument("--landing", required=True, help="the folder of CSV drops")
     create.add_argument("-n", type=int, default=users.DEFAULT_USERS, help="how many users")
 
-    add("publish-model", _publish_model, source, target)
+    add("publish-model", _publish_model, source, target, model)
 
     search = add("search", _search, target)
     search.add_argument("texts", nargs="+", metavar="TEXT")
@@ -118,6 +124,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         landing=arguments.landing,
         now=arguments.now,
         news_bodies=arguments.news_bodies,
+        encoder=_encoder(spark, arguments),
     )
     getattr(run, arguments.task or "run")()
 
@@ -134,8 +141,8 @@ def _publish_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Save the stored collection as the next version of the search model."""
     warehouse = _warehouse(spark, arguments)
     articles = warehouse.table(schemas.NEWS_VECTORS).read().select(*ENTRY_COLUMNS)
-    model = SearchModel(articles, Dataset(spark, arguments.input).read("term_vectors"))
-    recommendations.publish_search_model(warehouse, model)
+    embedder = _encoder(spark, arguments) or Dataset(spark, arguments.input).read("term_vectors")
+    recommendations.publish_search_model(warehouse, SearchModel(articles, embedder))
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -169,6 +176,12 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.schema, arguments.location)
 
 
+def _encoder(spark: SparkSession, arguments: argparse.Namespace) -> OnnxEncoder | None:
+    if arguments.model is None:
+        return None
+    return OnnxEncoder.from_folder(spark, arguments.model, max_tokens=arguments.max_tokens)
+
+
 def _parameter(query: Query, name: str, text: str) -> object:
     """The value of one of a query's optional parameters, read as the type that it declares."""
     declared = inspect.signature(query).parameters.get(name)

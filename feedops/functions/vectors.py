@@ -12,9 +12,10 @@ from feedops.functions.numbers import is_finite
 DIMENSIONS = 32
 
 
-def is_usable(vector: ColumnOrName, dimensions: int = DIMENSIONS) -> Column:
-    """Whether a vector has exactly `dimensions` elements, all finite."""
-    return is_true((F.size(vector) == dimensions) & F.forall(vector, is_finite))
+def is_usable(vector: ColumnOrName, dimensions: int | None = DIMENSIONS) -> Column:
+    """Whether a vector has exactly `dimensions` elements, or with None at least one, all finite."""
+    fits = F.size(vector) > 0 if dimensions is None else F.size(vector) == dimensions
+    return is_true(fits & F.forall(vector, is_finite))
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +11,11 @@ from feedops.execution import materialize, observed
 from feedops.models.projection import Projection
 from feedops.models.topic_cells import train_topic_cells
 from feedops.operators.vector_index import VectorIndex
-from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
+from feedops.plans.collection import DEFAULT_DAYS, TextEncoder, as_items, is_recent
 from feedops.sources.tables import LOAD, Load, Metrics, partition_values
 from feedops.sources.warehouse import Warehouse
 
 
-class TextEncoder(Protocol):
-    """Anything that turns distinct rows of `text` into rows of `text` and `embedding`."""
-
-    def encode(self, texts: DataFrame) -> DataFrame: ...
-
-
 def embed_new_texts(warehouse: Warehouse, texts: DataFrame, encoder: TextEncoder) -> Metrics:
     """Add to `text_vectors` every distinct non-null `text` that it does not hold yet."""
     table = warehouse.table(schemas.TEXT_VECTORS)

@@ -15,6 +15,7 @@ from feedops.execution import in_parallel
 from feedops.jobs.recommendations import recommend_for_history
 from feedops.jobs.users import publish_locations
 from feedops.jobs.weather import refresh_daily_stats
+from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.models.search_model import SearchModel
 from feedops.sources.dataset import Dataset
 from feedops.sources.news_feed import stream_bodies
@@ -46,6 +47,8 @@ class DailyRun:
     """Brings a warehouse up to date with `inputs` and with the user drops in `landing`.
 
     With `news_bodies`, headline pulls come from that folder of JSON files and not from `inputs`.
+    With an `encoder`, titles and profiles are embedded by it instead of being looked up in
+    `title_vectors` and `term_vectors`; a warehouse must keep to the one it started with.
     """
 
     warehouse: Warehouse
@@ -53,6 +56,7 @@ class DailyRun:
     landing: str
     now: datetime
     news_bodies: str | None = None
+    encoder: OnnxEncoder | None = None
 
     def run(self) -> None:
         """Run all tasks. One that fails keeps those that read its tables from starting."""
@@ -90,7 +94,8 @@ class DailyRun:
         This runs even if nothing was inserted: an earlier run may have stopped between the two.
         """
         news = self.warehouse.table(schemas.NEWS).stream()
-        followed = update_collection(self.warehouse, news, self.inputs.read("title_vectors"))
+        titles = self.encoder or self.inputs.read("title_vectors")
+        followed = update_collection(self.warehouse, news, titles)
         backlog = followed.total() - num_inserted_rows
         self.warehouse.report(
             "index_news", {"num_inserted_rows": num_inserted_rows, "backlog_rows": backlog}
@@ -98,11 +103,12 @@ class DailyRun:
 
     def daily_stats(self) -> None:
         weather = self.warehouse.table(schemas.WEATHER).read()
-        refresh_daily_stats(self.warehouse, weather, stored_history(self.warehouse), self.now)
+        current = stored_history(self.warehouse, only_open=True)
+        refresh_daily_stats(self.warehouse, weather, current, self.now)
 
     def recommendations(self) -> None:
         collection = self.warehouse.table(schemas.NEWS_VECTORS).read()
-        model = SearchModel(collection, self.inputs.read("term_vectors"))
+        model = SearchModel(collection, self.encoder or self.inputs.read("term_vectors"))
         recommend_for_history(self.warehouse, stored_history(self.warehouse), model, self.now)
 
 

@@ -3,88 +3,109 @@
 Executors need the optional packages `onnxruntime` and `tokenizers`.
 """
 
-import posixpath
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import batched
-from pathlib import Path
+from functools import cached_property
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedops.functions.vectors import from_matrix
 
-# The inputs that transformer exports take, and the attribute of a tokenized text behind each.
-_MODEL_INPUTS = {
-    "input_ids": "ids",
-    "attention_mask": "attention_mask",
-    "token_type_ids": "type_ids",
-}
+MODEL_FILES = ("model.onnx", "tokenizer.json")
+
+# Bounds what is sent to every executor.
+MAX_MODEL_BYTES = 1024**3
 
 
-@dataclass(frozen=True)
 class OnnxEncoder:
-    """A `folder` with `tokenizer.json` and a `model.onnx` whose first output is a vector per token.
+    """A model given as `files`: rows of `file_name` and `content` that include the `MODEL_FILES`.
 
-    A text's embedding is the mean over all its tokens, scaled to length 1. A text of more than
-    `max_tokens` tokens is run in several windows, so nothing is cut off. Spark distributes the
-    folder by its last path element, which must therefore differ between models.
+    If the model's first output is a vector per text, that is the embedding. If it is a vector per
+    token, the embedding is their mean, scaled to length 1. For a model with a length limit, set
+    `max_tokens`: longer texts are then run in several windows and averaged, so nothing is cut off.
     """
 
-    folder: str
-    max_tokens: int = 256
-    batch_windows: int = 64
+    def __init__(self, files: DataFrame, max_tokens: int | None = None, batch_tokens: int = 8_192):
+        self.files = files.filter(F.col("file_name").isin(*MODEL_FILES))["file_name", "content"]
+        self.max_tokens = max_tokens
+        self._batch_tokens = batch_tokens
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, **options) -> "OnnxEncoder":
+        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILES])
+        return cls(files.select("_metadata.file_name", "content"), **options)
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """An `embedding` for each non-null `text`; the model is loaded once per task."""
-        folder = self.folder.rstrip("/")
-        texts.sparkSession.sparkContext.addFile(folder, recursive=True)
+        contents, max_tokens, batch_tokens = self._contents, self.max_tokens, self._batch_tokens
 
         def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _LoadedModel(Path(SparkFiles.get(posixpath.basename(folder))), self.max_tokens)
-            for batch in batches:
-                vectors = model.embed(batch["text"].to_pylist(), self.batch_windows)
-                yield batch.append_column("embedding", from_matrix(vectors.astype(np.float32)))
-
-        return texts.select("text").mapInArrow(embed, "text string, embedding array<float>")
+            model = None
+            for batch in filter(len, batches):
+                model = model or _LoadedModel(contents.value, max_tokens)
+                vectors = model.embed(batch["text"].to_pylist(), batch_tokens)
+                yield batch.append_column("embedding", from_matrix(vectors))
+
+        given = texts.select("text").dropna()
+        return given.mapInArrow(embed, "text string, embedding array<float>")
+
+    @cached_property
+    def _contents(self) -> Broadcast:
+        fitting = self.files.filter(F.length("content") <= MAX_MODEL_BYTES).limit(len(MODEL_FILES))
+        contents = {name: bytes(content) for name, content in fitting.collect()}
+        if missing := [name for name in MODEL_FILES if name not in contents]:
+            raise ValueError(
+                f"no {' or '.join(missing)} of at most {MAX_MODEL_BYTES} bytes is given"
+            )
+        return self.files.sparkSession.sparkContext.broadcast(contents)
 
 
 class _LoadedModel:
-    def __init__(self, folder: Path, max_tokens: int):
+    def __init__(self, contents: dict[str, bytes], max_tokens: int | None):
         import onnxruntime
         import tokenizers
 
-        self._tokenizer = tokenizers.Tokenizer.from_file(str(folder / "tokenizer.json"))
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(contents["tokenizer.json"])
         self._tokenizer.no_padding()
-        self._tokenizer.enable_truncation(max_tokens)
+        self._tokenizer.no_truncation()
+        if max_tokens:
+            self._tokenizer.enable_truncation(max_tokens)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
+        self._session = onnxruntime.InferenceSession(contents["model.onnx"], options)
 
-    def embed(self, texts: list[str], batch_windows: int) -> np.ndarray:
-        windows = [
-            (number, window)
-            for number, first in enumerate(self._tokenizer.encode_batch(texts))
+    def embed(self, texts: list[str], batch_tokens: int) -> np.ndarray:
+        """Only windows of one length share a batch, so no work goes into padding."""
+        windows = sorted(
+            (len(window), number, window.ids)
+            for number, first in enumerate(self._tokenizer.encode_batch_fast(texts))
             for window in (first, *first.overflowing)
-        ]
-        windows.sort(key=lambda numbered: len(numbered[1]))
-        owners, windows = zip(*windows)
-        sums = np.vstack([self._token_sums(batch) for batch in batched(windows, batch_windows)])
-        totals = np.zeros((len(texts), sums.shape[1]))
-        np.add.at(totals, list(owners), sums)
-        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        return np.divide(totals, lengths, out=totals, where=lengths > 0)
-
-    def _token_sums(self, windows: tuple) -> np.ndarray:
-        width = max(1, *map(len, windows))
-        for window in windows:
-            window.pad(width)
-        inputs = {
-            name: np.array([getattr(window, attribute) for window in windows], dtype=np.int64)
-            for name, attribute in _MODEL_INPUTS.items()
-        }
+        )
+        parts = [[] for _ in texts]
+        for length, alike in groupby(windows, lambda window: window[0]):
+            for batch in batched(alike, max(batch_tokens // (length + 1), 1)):
+                _, owners, ids = zip(*batch)
+                outputs = self._run(np.array(ids, np.int64))
+                is_pooled = outputs.ndim == 2
+                for owner, output in zip(owners, outputs):
+                    parts[owner].append((length, output if is_pooled else output.mean(axis=0)))
+        vectors = [own[0][1] if is_pooled and len(own) == 1 else _direction(own) for own in parts]
+        return np.array(vectors, np.float32)
+
+    def _run(self, ids: np.ndarray) -> np.ndarray:
+        # A model needs at least one position, so a text without tokens gets a masked one.
+        margin = ((0, 0), (0, int(ids.size == 0)))
+        ids, mask = np.pad(ids, margin), np.pad(np.ones_like(ids), margin)
+        inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
         wanted = {node.name: inputs[node.name] for node in self._session.get_inputs()}
-        per_token = self._session.run(None, wanted)[0]
-        return (per_token * inputs["attention_mask"][:, :, None]).sum(axis=1)
+        return self._session.run(None, wanted)[0]
+
+
+def _direction(parts: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """The weighted sum of some vectors, scaled to length 1 unless it is zero."""
+    total = sum(weight * vector.astype(np.float64) for weight, vector in parts)
+    return total / (np.linalg.norm(total) or 1)

@@ -11,43 +11,59 @@ from pyspark.sql.types import StringType, StructType
 from feedops import schemas
 from feedops.execution import in_parallel
 from feedops.functions.columns import ColumnOrName, column
+from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.operators.keyed import Measured, lookup
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
 from feedops.plans.query_vectors import vectors_of, with_query_ids
-from feedops.plans.search import DEFAULT_HITS
+from feedops.plans.search import DEFAULT_HITS, search_hits
 from feedops.sources.files import SharedPath
 from feedops.sources.result_json import format_hits
 
 
 @dataclass(frozen=True)
 class SearchModel:
-    """A collection, the term vectors that embed queries, and the default search settings."""
+    """A collection, what embeds the queries, and the default search settings.
+
+    The `embedder` is a table of term vectors, or the model that embedded the collection's titles.
+    """
 
     collection: DataFrame
-    term_vectors: DataFrame
+    embedder: DataFrame | OnnxEncoder
     n: int = DEFAULT_HITS
     n_days_ago: int = DEFAULT_DAYS
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SearchModel":
+        def part(name: str, columns: str) -> DataFrame:
+            return spark.read.schema(columns).parquet(f"{folder}/{name}")
+
         defaults = json.loads(SharedPath(spark, f"{folder}/defaults.json").read_text())
-        collection = spark.read.schema(schemas.COLLECTION_ENTRY).parquet(f"{folder}/collection")
-        terms = spark.read.schema(schemas.INPUTS["term_vectors"]).parquet(f"{folder}/terms")
-        return cls(collection, terms, **defaults)
+        if options := defaults.pop("encoder", None):
+            embedder = OnnxEncoder(part("embedder", schemas.INPUTS["embedding_model"]), **options)
+        else:
+            embedder = part("embedder", schemas.INPUTS["term_vectors"])
+        return cls(part("collection", schemas.COLLECTION_ENTRY), embedder, **defaults)
 
     def save(self, folder: str) -> None:
         """Write a snapshot to a new folder. The defaults come last, so a partial one won't load."""
-        spark = self.collection.sparkSession
+        spark, embedder = self.collection.sparkSession, self.embedder
+        defaults = {"n": self.n, "n_days_ago": self.n_days_ago}
+        if isinstance(embedder, OnnxEncoder):
+            defaults["encoder"], embedder = {"max_tokens": embedder.max_tokens}, embedder.files
         # Sorted files let the recency filter of a search skip the older articles.
         by_age = self.collection.sortWithinPartitions("published_epoch")
         in_parallel(
             spark,
             lambda: by_age.write.parquet(f"{folder}/collection"),
-            lambda: self.term_vectors.write.parquet(f"{folder}/terms"),
+            lambda: embedder.write.parquet(f"{folder}/embedder"),
         )
-        defaults = json.dumps({"n": self.n, "n_days_ago": self.n_days_ago})
-        SharedPath(spark, f"{folder}/defaults.json").create_text(defaults)
+        SharedPath(spark, f"{folder}/defaults.json").create_text(json.dumps(defaults))
+
+    def hits(self, requests: DataFrame, now: datetime) -> DataFrame:
+        """One row per hit of each search request, by the request's own `n` and `n_days_ago`."""
+        filled = requests.fillna({"n": self.n, "n_days_ago": self.n_days_ago})
+        return search_hits(filled, self.collection, self.embedder, now)
 
     def answer(
         self,
@@ -63,10 +79,10 @@ class SearchModel:
         """
         rows = rows.withColumn("_query", _query_text(rows, column(query)))
         distinct = rows.select(F.col("_query").alias("query")).distinct()
-        texts = Measured.of(with_query_ids(distinct, "query", self.term_vectors))
+        texts = Measured.of(with_query_ids(distinct, "query", self.embedder))
         days = self.n_days_ago if n_days_ago is None else n_days_ago
         hits = nearest(
-            vectors_of(texts.rows, self.term_vectors),
+            vectors_of(texts.rows, self.embedder),
             as_items(self.collection.filter(is_recent(now, days))),
             self.n if n is None else n,
             carry=["title", "published_epoch"],

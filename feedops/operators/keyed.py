@@ -87,28 +87,25 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int) -> bool:
     return measured_bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession)
 
 
-def split_by_batch(
+def rows_near_batch(
     stored: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split a large table into the rows that may share a key with a batch, and the rest.
+) -> DataFrame:
+    """The rows of a large table that may share a key with a batch: all that their join needs.
 
-    If the hashes of the batch's keys fit a broadcast, the table is split while it is scanned, so
-    that only the first part needs a shuffle. Otherwise the first part is all of it. The batch is
-    counted unless `batch_rows` is given.
+    If the hashes of the batch's keys fit a broadcast, the table is filtered while it is scanned, so
+    that only these rows need a shuffle. Otherwise all of it is returned. The batch is counted
+    unless `batch_rows` is given.
     """
-    whole = stored, stored.limit(0)
     if stored.isEmpty():
-        return whole
+        return stored
     batch_rows = batch.count() if batch_rows is None else batch_rows
     if not fits_broadcast(batch, batch_rows * _HASH_BYTES):
-        return whole
+        return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")).distinct())
-    in_batch = F.xxhash64(key) == F.col("_hash")
-    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+    return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
-def rows_near_batch(
-    stored: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None
-) -> DataFrame:
-    """The first part of `split_by_batch`: all that a join of `stored` with the batch needs."""
-    return split_by_batch(stored, batch, key, batch_rows)[0]
+def rows_of_batch(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Exactly the rows of a large table that share a key with a batch."""
+    near = rows_near_batch(stored, batch, key, batch_rows)
+    return lookup(near, batch.select(key).distinct(), [key], "left_semi")

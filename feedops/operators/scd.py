@@ -45,6 +45,14 @@ class ChangeLog:
         """
         return self._prevailing(changes, [*self.keys, *per])
 
+    def winners(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new changes that prevail over each other and over the stored result of `latest`."""
+        is_new = F.col("_is_new")
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(
+            changes.withColumn("_is_new", F.lit(True))
+        )
+        return self._prevailing(both, self.keys, is_new).filter(is_new).drop("_is_new")
+
     def settled(self, changes: DataFrame, timeline: Timeline | None = None) -> DataFrame:
         """One change per key and sequence value: resends and losing rivals are dropped.
 
@@ -94,6 +102,12 @@ class ChangeLog:
         """
         return self.intervals(stored.select(*changes.columns).unionByName(changes))
 
+    def revised_intervals(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of `splice` that are not stored yet; each replaces any of its key and start."""
+        identity = F.struct(*self.keys, self.sequence, *self.arrival, END)
+        known = stored.select(identity.alias("_known"))
+        return self.splice(stored, changes).join(known, identity == F.col("_known"), "left_anti")
+
     def as_of(self, changes: DataFrame, moment: Column) -> DataFrame:
         """The versions of `history` that are valid at `moment`, found by one aggregation."""
         happened = F.col(self.sequence) <= moment
@@ -112,6 +126,6 @@ class ChangeLog:
         recent = F.when(F.col(self.sequence) > horizon, F.col(self.sequence))
         return self.latest(changes.withColumn("_recent", recent), per=["_recent"]).drop("_recent")
 
-    def _prevailing(self, changes: DataFrame, group: Sequence[str]) -> DataFrame:
+    def _prevailing(self, changes: DataFrame, group: Sequence[str], *ties: Column) -> DataFrame:
         order = [F.desc(self.sequence), self.is_delete.desc(), *map(F.desc, self.arrival)]
-        return first_per_key(changes, group, order)
+        return first_per_key(changes, group, [*order, *ties])

@@ -1,31 +1,73 @@
 """The searchable collection: one entry per url, with the vector of its title."""
 
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.times import DAY_SECONDS, epoch_of, parse_instant
-from feedops.functions.vectors import is_usable
+from feedops.functions.vectors import DIMENSIONS, is_usable
 from feedops.operators.keyed import first_per_key, lookup
 from feedops.operators.quality import Rules, drop_violations, first_violation
 
 SOURCE_COLUMNS = ("row_no", "stored_at", "url", "title", "published_at")
 ENTRY_COLUMNS = ("url", "title", "published_epoch", "embedding", "row_no", "stored_at")
+VECTOR_FAULTS = ("no_vector", "bad_vector")
 DEFAULT_DAYS = 3
 
 
-def build_collection(news: DataFrame, title_vectors: DataFrame) -> DataFrame:
-    """For each url, its first news row that has a readable time and a usable title vector."""
-    qualified = drop_violations(_with_vectors(news, title_vectors), _entry_rules())
+class TextEncoder(Protocol):
+    """Anything that turns distinct rows of `text` into rows of `text` and `embedding`."""
+
+    def encode(self, texts: DataFrame) -> DataFrame: ...
+
+
+def build_collection(
+    news: DataFrame, title_vectors: DataFrame, dimensions: int | None = DIMENSIONS
+) -> DataFrame:
+    """For each url, its first news row that has a readable time and a usable title vector.
+
+    A usable vector is finite and has `dimensions` elements, or with None any number of them.
+    """
+    rows = _with_vectors(dated_rows(news), title_vectors, dimensions)
+    qualified = drop_violations(rows, _entry_rules())
     return first_per_key(qualified, ["url"], ["row_no"]).select(*ENTRY_COLUMNS)
 
 
+def embed_collection(news: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """The collection in which every title has the vector that `encoder` gives it."""
+    articles = materialize(first_complete_rows(dated_rows(news)))
+    return lookup(articles, encode_titles(articles, encoder), ["title"]).select(*ENTRY_COLUMNS)
+
+
+def dated_rows(news: DataFrame) -> DataFrame:
+    """News rows as entries that still lack a vector. An unreadable `published_epoch` is null."""
+    epoch = F.unix_seconds(parse_instant("published_at")).alias("published_epoch")
+    return news.select("url", "title", epoch, "row_no", "stored_at")
+
+
+def first_complete_rows(rows: DataFrame) -> DataFrame:
+    """For each url, the first of the `dated_rows` that has a title and a time."""
+    complete = rows.dropna(subset=["url", "title", "published_epoch"])
+    return first_per_key(complete, ["url"], ["row_no"])
+
+
+def encode_titles(rows: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Each distinct `title` with its `embedding`."""
+    return encoder.encode(rows.select("title").distinct().toDF("text")).toDF("title", "embedding")
+
+
 def with_index_status(
-    news: DataFrame, title_vectors: DataFrame, indexed_urls: DataFrame | None = None
+    rows: DataFrame,
+    title_vectors: DataFrame,
+    indexed_urls: DataFrame | None = None,
+    dimensions: int | None = DIMENSIONS,
 ) -> DataFrame:
-    """Every news row as an entry whose `status` is `indexed` or says why it is left out."""
-    rows = _with_vectors(news, title_vectors).withColumn("fault", first_violation(_entry_rules()))
+    """Each of the `dated_rows` as an entry whose `status` is `indexed` or says why it is not."""
+    rows = _with_vectors(rows, title_vectors, dimensions)
+    rows = rows.withColumn("fault", first_violation(_entry_rules()))
     winners = rows.filter("fault IS NULL").groupBy("url").agg(F.min("row_no").alias("winner"))
     if indexed_urls is not None:
         winners = winners.join(indexed_urls, "url", "left_anti")
@@ -34,6 +76,17 @@ def with_index_status(
     return lookup(rows, winners, ["url"]).select(*ENTRY_COLUMNS, status)
 
 
+def with_encoded_status(
+    rows: DataFrame, encoder: TextEncoder, indexed_urls: DataFrame
+) -> DataFrame:
+    """Like `with_index_status`, with vectors that are computed for the indexed rows alone."""
+    new = materialize(first_complete_rows(rows).join(indexed_urls, "url", "left_anti"))
+    vectors = lookup(new, encode_titles(new, encoder), ["title"]).select("row_no", "embedding")
+    outcome = F.when(F.col("embedding").isNotNull(), "indexed").otherwise("duplicate")
+    status = F.coalesce(first_violation(_row_rules()), outcome).alias("status")
+    return rows.join(vectors, "row_no", "left").select(*ENTRY_COLUMNS, status)
+
+
 def is_recent(now: datetime, days: int = DEFAULT_DAYS, epoch: Column | None = None) -> Column:
     """Whether `epoch`, by default an entry's, is strictly after `days` days before `now`."""
     epoch = F.col("published_epoch") if epoch is None else epoch
@@ -45,18 +98,20 @@ def as_items(collection: DataFrame) -> DataFrame:
     return collection.withColumnsRenamed({"url": "item_id", "embedding": "vector"})
 
 
-def _entry_rules() -> Rules:
+def _row_rules() -> Rules:
     """What a row needs to be indexed, each named by the fault of lacking it."""
     return {
         "no_url": F.col("url").isNotNull(),
         "bad_time": F.col("published_epoch").isNotNull(),
         "no_title": F.col("title").isNotNull(),
-        "no_vector": F.col("is_usable").isNotNull(),
-        "bad_vector": F.col("is_usable"),
     }
 
 
-def _with_vectors(news: DataFrame, title_vectors: DataFrame) -> DataFrame:
-    epoch = F.unix_seconds(parse_instant("published_at")).alias("published_epoch")
-    rows = news.select("url", "title", epoch, "row_no", "stored_at")
-    return lookup(rows, title_vectors.withColumn("is_usable", is_usable("embedding")), ["title"])
+def _entry_rules() -> Rules:
+    usable = F.col("is_usable")
+    return {**_row_rules(), **dict(zip(VECTOR_FAULTS, (usable.isNotNull(), usable)))}
+
+
+def _with_vectors(rows: DataFrame, title_vectors: DataFrame, dimensions: int | None) -> DataFrame:
+    checked = title_vectors.withColumn("is_usable", is_usable("embedding", dimensions))
+    return lookup(rows, checked, ["title"])

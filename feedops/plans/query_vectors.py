@@ -1,7 +1,8 @@
-"""Embedding of query texts: the vectors of their terms, added up and scaled to length 1.
+"""Embedding of query texts, by a table of term vectors or by a model.
 
-Texts with the same known terms have the same vector. Those terms, sorted, serve as `query_id`, so
-that each distinct vector is computed and searched for once.
+With a table, the vectors of a text's terms are added up and scaled to length 1. Texts with the same
+known terms have the same vector. Those terms, sorted, serve as `query_id`, so that each distinct
+vector is computed and searched for once. With a model, any text has a vector and is its own id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from feedops.functions.columns import evaluated_once
 from feedops.functions.vectors import add_up, is_usable, unit_length
 from feedops.operators.keyed import lookup
+from feedops.plans.collection import TextEncoder
+
+Embedder = DataFrame | TextEncoder
 
 
 def profile_query(with_age: bool = True) -> Column:
@@ -18,21 +22,25 @@ def profile_query(with_age: bool = True) -> Column:
     return F.concat_ws(" ", *age, "gender", "location", "news_category")
 
 
-def with_query_ids(rows: DataFrame, key: str, term_vectors: DataFrame) -> DataFrame:
-    """The unique column `key` and the `query_id` of each row whose `query` has a known term."""
+def with_query_ids(rows: DataFrame, key: str, embedder: Embedder) -> DataFrame:
+    """The unique column `key` and the `query_id` of each row whose `query` can be embedded."""
+    if not isinstance(embedder, DataFrame):
+        return rows.select(key, F.col("query").alias("query_id")).dropna()
     terms = rows.select(key, F.explode(F.split("query", " ")).alias("term"))
     query_id = F.concat_ws(" ", F.sort_array(F.collect_list("term"))).alias("query_id")
-    known = lookup(terms, _usable(term_vectors).select("term"), ["term"], "left_semi")
+    known = lookup(terms, _usable(embedder).select("term"), ["term"], "left_semi")
     return known.groupBy(key).agg(query_id)
 
 
-def vectors_of(rows: DataFrame, term_vectors: DataFrame) -> DataFrame:
+def vectors_of(rows: DataFrame, embedder: Embedder) -> DataFrame:
     """The `vector` of each distinct `query_id` in `rows`, unless its terms add up to zero."""
     searches = rows.select("query_id").distinct()
+    if not isinstance(embedder, DataFrame):
+        return embedder.encode(searches.toDF("text")).toDF("query_id", "vector")
     terms = searches.withColumn("term", F.explode(F.split("query_id", " ")))
     parts = F.sort_array(F.collect_list(F.struct("term", "embedding"))).alias("parts")
     return (
-        lookup(terms, term_vectors, ["term"], "inner")
+        lookup(terms, embedder, ["term"], "inner")
         .groupBy("query_id")
         .agg(parts)
         .select("query_id", evaluated_once(add_up("parts.embedding")).alias("sum"))

@@ -10,13 +10,19 @@ from feedops.execution import materialize
 from feedops.functions.columns import evaluated_once
 from feedops.functions.numbers import floor_div
 from feedops.functions.text import character_grams
-from feedops.functions.times import DAY_SECONDS, epoch_of, parse_instant
+from feedops.functions.times import DAY_SECONDS, epoch_of
 from feedops.functions.vectors import squared_length
-from feedops.operators.keyed import first_per_key, lookup, top_per_key
+from feedops.operators.keyed import lookup, top_per_key
 from feedops.operators.nearest import Condition, nearest
 from feedops.operators.overlap import most_similar
-from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
-from feedops.plans.query_vectors import vectors_of, with_query_ids
+from feedops.plans.collection import (
+    DEFAULT_DAYS,
+    as_items,
+    dated_rows,
+    first_complete_rows,
+    is_recent,
+)
+from feedops.plans.query_vectors import Embedder, vectors_of, with_query_ids
 
 DEFAULT_HITS = 3
 
@@ -31,7 +37,7 @@ _POSTDATED = 1 << 40
 
 
 def search_hits(
-    requests: DataFrame, collection: DataFrame, term_vectors: DataFrame, now: datetime
+    requests: DataFrame, collection: DataFrame, embedder: Embedder, now: datetime
 ) -> DataFrame:
     """For every request its `n` nearest articles of the last `n_days_ago` days before `now`.
 
@@ -47,10 +53,10 @@ def search_hits(
         (epoch_of(now) - F.col("window_seconds")).alias("published_after"),
         "n",
     )
-    asked = _prepared(requests, term_vectors).withColumn("search", search)
+    asked = _prepared(requests, embedder).withColumn("search", search)
     earliest = asked.agg(F.min("search.published_after")).first()[0]
     searches = asked.select("query_id", "search").distinct()
-    queries = lookup(searches, vectors_of(asked, term_vectors), ["query_id"], "inner").select(
+    queries = lookup(searches, vectors_of(asked, embedder), ["query_id"], "inner").select(
         F.col("search").alias("query_id"),
         "vector",
         "search.published_after",
@@ -66,14 +72,12 @@ def search_hits(
     return answered.select("request_id", "rank", "url", *details, "distance")
 
 
-def replay_searches(
-    requests: DataFrame, collection: DataFrame, term_vectors: DataFrame
-) -> DataFrame:
+def replay_searches(requests: DataFrame, collection: DataFrame, embedder: Embedder) -> DataFrame:
     """The hits that every request had when it was made, among the articles stored by then.
 
     A request visits only the publication days of its own window, and the postdated articles.
     """
-    asked = _prepared(requests, term_vectors)
+    asked = _prepared(requests, embedder)
     requested, stored = F.unix_seconds("requested_at"), F.unix_seconds("stored_at")
     first_day = (asked.agg(F.min(requested)).first()[0] or 0) // DAY_SECONDS - _SEPARATE_DAYS
 
@@ -82,7 +86,7 @@ def replay_searches(
 
     published_after = requested - F.col("window_seconds")
     window_days = F.sequence(day_of(F.least(published_after, requested)), day_of(requested))
-    queries = lookup(asked, vectors_of(asked, term_vectors), ["query_id"], "inner").select(
+    queries = lookup(asked, vectors_of(asked, embedder), ["query_id"], "inner").select(
         F.col("request_id").alias("query_id"),
         "vector",
         "n",
@@ -102,9 +106,7 @@ def text_search(
     requests: DataFrame, news: DataFrame, now: datetime, n: int = DEFAULT_HITS
 ) -> DataFrame:
     """For every request the recent titles that share the largest part of their character pairs."""
-    dated = news.withColumn("published_epoch", F.unix_seconds(parse_instant("published_at")))
-    complete = dated.dropna(subset=["url", "title", "published_epoch"])
-    recent = first_per_key(complete, ["url"], ["row_no"]).filter(is_recent(now))
+    recent = first_complete_rows(dated_rows(news)).filter(is_recent(now))
     # Among the copies of one title, only the first `n` urls can ever be hits.
     items = top_per_key(recent, ["title"], ["url"], n).select(
         F.col("url").alias("item_id"), "title", _distinct_pairs("title")
@@ -138,9 +140,9 @@ def title_gram_vectors(news: DataFrame) -> DataFrame:
     )
 
 
-def _prepared(requests: DataFrame, term_vectors: DataFrame) -> DataFrame:
+def _prepared(requests: DataFrame, embedder: Embedder) -> DataFrame:
     """The requests that can have hits, with `query_id`, `window_seconds` and defaults filled in."""
-    texts = with_query_ids(requests.select("query").distinct(), "query", term_vectors)
+    texts = with_query_ids(requests.select("query").distinct(), "query", embedder)
     filled = requests.fillna({"n": DEFAULT_HITS, "n_days_ago": DEFAULT_DAYS}).filter("n > 0")
     window = (F.col("n_days_ago").cast("bigint") * DAY_SECONDS).alias("window_seconds")
     known = lookup(filled, texts, ["query"], "inner")

@@ -20,6 +20,10 @@ FIRST_USER_MIDNIGHT = date(2023, 10, 18)
 WEATHER_START = datetime(2024, 1, 1, 15, tzinfo=UTC)
 WEATHER_END = datetime(2024, 1, 15, 15, tzinfo=UTC)
 
+# The first and the last of the daily runs of the recommendation feed.
+FIRST_RUN = datetime(2024, 1, 13, tzinfo=UTC)
+LAST_RUN = datetime(2024, 1, 16, tzinfo=UTC)
+
 SEARCH_SNAPSHOT = datetime(2024, 1, 14, tzinfo=UTC)
 TRAINING_CUTOFF = datetime(2024, 1, 12, tzinfo=UTC)
 DELETION_RISK_CUTOFF = datetime(2023, 12, 17, tzinfo=UTC)

@@ -5,18 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops import schemas
 from feedops.execution import spread
 from feedops.functions.times import from_epoch, parse_instant, tokyo_day
 from feedops.jobs import collection as jobs
 from feedops.jobs import training
 from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.plans import articles, news_reports
-from feedops.plans.collection import build_collection, with_index_status
+from feedops.plans.collection import build_collection, dated_rows, with_index_status
 from feedops.plans.search import title_gram_vectors
 from feedops.queries.calendar import NOW, TRAINING_CUTOFF
 from feedops.sources import dimension_files
 from feedops.sources.dataset import Dataset
 from feedops.sources.news_feed import ARTICLE_COLUMNS, TEXT_KEYS, articles_of
+from feedops.sources.tables import LOAD, partition_values
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming import news as streams
 
@@ -81,10 +83,29 @@ def update_news_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return collection.select("url", "title", "published_epoch", "embedding")
 
 
+def headlines_to_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection with every title embedded by the stored model as it arrives.
+
+    Run 1 follows the news table as given. Then the feed's new articles are merged into that table,
+    and run 2 resumes and embeds only those. Each url tells the `run` that added it.
+    """
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    encoder = OnnxEncoder(data.read("embedding_model"))
+    news, collection = warehouse.table(schemas.NEWS), warehouse.table(schemas.NEWS_VECTORS)
+    streams.import_news(warehouse, data.read("news"))
+    streams.update_collection(warehouse, news.stream(), encoder)
+    run = F.when(F.col(LOAD).isin(partition_values(collection.read(), LOAD)), 1).otherwise(2)
+    streams.ingest_news(warehouse, data.stream("news_responses"))
+    streams.update_collection(warehouse, news.stream(), encoder)
+    return collection.read().select(
+        "url", "title", "published_epoch", "embedding", run.alias("run")
+    )
+
+
 def vector_collection_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For every news row, whether it is in the collection, and why not otherwise."""
     data = Dataset(spark, folder)
-    judged = with_index_status(data.read("news"), data.read("title_vectors"))
+    judged = with_index_status(dated_rows(data.read("news")), data.read("title_vectors"))
     return judged.select("row_no", "url", "status")
 
 
@@ -161,14 +182,13 @@ def embed_texts_with_model(
 ) -> DataFrame:
     """A stored vector for every distinct title and search text.
 
-    `model_folder` holds a pretrained ONNX model. Without one, the local title encoder is first
-    trained on the stored title vectors and used in its place.
+    The pretrained model is the one in the table `embedding_model`, or that in `model_folder`.
     """
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     if model_folder:
-        encoder = OnnxEncoder(model_folder)
+        encoder = OnnxEncoder.from_folder(spark, model_folder)
     else:
-        encoder = training.publish_title_encoder(warehouse, data.read("title_vectors"))
+        encoder = OnnxEncoder(data.read("embedding_model"))
     texts = data.read("news").select("title").union(data.read("search_requests").select("query"))
     jobs.embed_new_texts(warehouse, texts.toDF("text"), encoder)
     return warehouse.read("text_vectors")

@@ -150,3 +150,18 @@ FROM news LEFT JOIN usable_titles USING (title) WHERE title IS NOT NULL GROUP BY
 TEXTS_TO_EMBED = """
 SELECT text FROM (SELECT title AS text FROM news UNION SELECT query FROM search_requests)
 WHERE text IS NOT NULL"""
+
+# The collection of `headlines_to_collection` without its vectors, which only the model can give.
+EMBEDDED_HEADLINES = f"""
+WITH {INSERTED},
+arrivals AS (
+    SELECT url, title, published_at, 1 AS run, row_no AS place FROM news
+    UNION ALL
+    SELECT url, title, published_at, 2,
+           row_number() OVER (ORDER BY fetched_at, response_id, position)
+    FROM inserted)
+SELECT DISTINCT ON (url) url, title,
+       epoch_us(published) // 1000000 - (epoch_us(published) % 1000000 < 0)::INT AS published_epoch,
+       run
+FROM (SELECT *, {instant("published_at")} AS published FROM arrivals)
+WHERE url IS NOT NULL AND title IS NOT NULL AND published IS NOT NULL ORDER BY run, place"""

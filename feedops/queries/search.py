@@ -4,24 +4,28 @@ A text is embedded as the sum of its terms' vectors, scaled to length 1. Article
 Euclidean distance and then by url. Recent articles are those of the last three days before `now`.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedops.execution import in_parallel, materialize, spread
+from feedops.functions.times import in_utc
 from feedops.jobs import recommendations as jobs
 from feedops.jobs.collection import publish_index
+from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.models.search_model import SearchModel
 from feedops.operators.vector_index import VectorIndex
 from feedops.plans import recommendations, search, served_reports
-from feedops.plans.collection import build_collection, is_recent
+from feedops.plans.collection import build_collection, embed_collection, is_recent
 from feedops.plans.recommendations import Audience
 from feedops.plans.user_changes import PROFILE, USER_LOG, anonymized_changes, current_profiles
-from feedops.queries.calendar import NOW, SEARCH_SNAPSHOT
+from feedops.queries.calendar import FIRST_RUN, LAST_RUN, NOW, SEARCH_SNAPSHOT
+from feedops.session import scratch_folder
 from feedops.sources.dataset import Dataset
 from feedops.sources.result_json import served_hits
 from feedops.sources.warehouse import Warehouse
-from feedops.streaming.recommendations import update_recommendations
+from feedops.streaming.recommendations import emit_list_changes, update_recommendations
 
 
 def news_search_hits(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -47,6 +51,20 @@ def news_text_search(spark: SparkSession, folder: str, now: datetime = NOW) -> D
     return search.text_search(data.read("search_requests"), data.read("news"), now)
 
 
+def news_free_text_search(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The articles nearest in meaning to every request's text, whatever words it uses.
+
+    The stored model embeds the titles. It is published with them, and the loaded snapshot embeds
+    the queries with it and answers each by its own hit count and recency window.
+    """
+    data = Dataset(spark, folder)
+    encoder = OnnxEncoder(data.read("embedding_model"))
+    model = SearchModel(embed_collection(data.read("news"), encoder), encoder)
+    published = jobs.publish_search_model(Warehouse.scratch(spark), model)
+    hits = SearchModel.load(spark, published).hits(data.read("search_requests"), now)
+    return hits.drop("published_epoch")
+
+
 def news_search_model(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Publish the search model, then answer all requests from it with the last two days' news.
 
@@ -147,7 +165,31 @@ def stream_recommendations(spark: SparkSession, folder: str, now: datetime = NOW
     changes, news = data.stream("users_cdc_raw"), data.stream("news")
     titles, terms = data.read("title_vectors"), data.read("term_vectors")
     update_recommendations(warehouse, changes, news, titles, terms, now)
-    return warehouse.read("live_recommendations").drop("bucket")
+    return warehouse.read("live_recommendations")
+
+
+def daily_recommendation_feed(
+    spark: SparkSession, folder: str, first: datetime = FIRST_RUN, last: datetime = LAST_RUN
+) -> DataFrame:
+    """What changed in every user's top three, in daily runs from `first` to `last`.
+
+    Before each run the changes and articles that have arrived since the one before are delivered to
+    its streams. A row gives a url's old and new rank, null where a list lacks it, so applying the
+    feed in order rebuilds every run's lists.
+    """
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    titles, terms = data.read("title_vectors"), data.read("term_vectors")
+    inbox, previous = Dataset(spark, scratch_folder(spark, "inbox")), None
+    arrivals = {"users_cdc_raw": F.col("dropped_at"), "news": F.col("stored_at")}
+    for now in (in_utc(first) + timedelta(days=day) for day in range((last - first).days + 1)):
+        for table, arrival in arrivals.items():
+            arrived = data.read(table).filter(arrival <= now)
+            inbox.deliver(table, arrived.filter(arrival > previous) if previous else arrived)
+        changes, news = inbox.stream("users_cdc_raw"), inbox.stream("news")
+        update_recommendations(warehouse, changes, news, titles, terms, now)
+        emit_list_changes(warehouse, now)
+        previous = now
+    return warehouse.read("recommendation_feed")
 
 
 def _collection(data: Dataset) -> DataFrame:

@@ -53,6 +53,9 @@ LEFT JOIN (SELECT query, list(url ORDER BY rank) AS urls FROM {best(3, condition
 _FOR_REQUESTS = f"{COLLECTION}, {embedded('search_requests')}"
 _FOR_USERS = f"{USERS}, {COLLECTION}, {embedded('current_users')}"
 
+CURRENT_USER_VECTORS = f"""
+WITH {_FOR_USERS} SELECT id, vector FROM current_users JOIN embedded USING (query)"""
+
 NEWS_SEARCH_HITS = f"""
 WITH {_FOR_REQUESTS}
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY {_DISTANCE}, url) AS rank,
@@ -162,3 +165,30 @@ LEFT JOIN (SELECT query, avg(distance) AS snapshot_distance FROM dated GROUP BY
 STREAM_RECOMMENDATIONS = f"""
 WITH {_FOR_USERS}
 SELECT id AS user_id, rank, url, distance FROM current_users JOIN {best(3)} USING (query)"""
+
+
+DAILY_RECOMMENDATION_FEED = f"""
+WITH {USERS}, {COLLECTION},
+runs AS (SELECT {NOW} + INTERVAL (24 * day) HOUR AS run_at FROM range(-2, 2) days(day)),
+profiles AS (
+    SELECT run_at, id, concat_ws(' ', generations || '代', gender, location, news_category) AS query
+    FROM runs JOIN valid ON dropped_at <= run_at
+    QUALIFY change_type <> 'DELETE' AND row_number() OVER (
+        PARTITION BY run_at, id
+        ORDER BY moment DESC, change_type = 'DELETE' DESC, dropped_at DESC, line_no DESC) = 1),
+{embedded("profiles")},
+indexed AS (
+    SELECT DISTINCT ON (url) url, published_epoch, embedding, run_at AS indexed_at
+    FROM dated_news JOIN usable_titles USING (title) JOIN runs ON stored_at <= run_at
+    WHERE url IS NOT NULL AND published IS NOT NULL ORDER BY run_at, row_no),
+searches AS (
+    SELECT run_at, query, url,
+           row_number() OVER (PARTITION BY run_at, query ORDER BY {_DISTANCE}, url) AS rank
+    FROM (SELECT DISTINCT run_at, query FROM profiles) JOIN embedded USING (query)
+    JOIN indexed ON indexed_at <= run_at AND published_epoch > epoch(run_at) - 3 * 86400
+    QUALIFY rank <= 3),
+lists AS (SELECT run_at, id AS user_id, url, rank FROM profiles JOIN searches USING (run_at, query))
+SELECT run_at, user_id, url, earlier.rank AS old_rank, lists.rank AS new_rank
+FROM (SELECT * REPLACE (run_at + INTERVAL 24 HOUR AS run_at) FROM lists) earlier
+FULL JOIN lists USING (run_at, user_id, url)
+WHERE run_at IN (FROM runs) AND old_rank IS DISTINCT FROM new_rank"""

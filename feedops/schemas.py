@@ -48,6 +48,7 @@ INPUTS = {
         "request_id bigint, requested_at timestamp, query string, n int, n_days_ago int"
     ),
     "served_results": "user_id string, served_on date, result string",
+    "embedding_model": "file_name string, content binary",
 }
 
 USERS_CDC_RAW = TableSpec("users_cdc_raw", RAW_CHANGE)
@@ -55,7 +56,7 @@ USERS_CDC_CLEAN = TableSpec("users_cdc_clean", CLEAN_CHANGE)
 USERS_CDC_ANONYMIZED = TableSpec("users_cdc_anonymized", ANONYMIZED_CHANGE)
 USERS_CDC_AGED_AT_INGEST = TableSpec("users_cdc_aged_at_ingest", ANONYMIZED_CHANGE)
 USERS_CDC_RETAINED = TableSpec("users_cdc_retained", f"{RAW_CHANGE}, erased boolean")
-USERS_LATEST = TableSpec("users_latest", CLEAN_CHANGE, "bucket", "int")
+USERS_LATEST = TableSpec("users_latest", CLEAN_CHANGE, partition=None)
 USERS_INTERVALS = TableSpec(
     "users_intervals", f"{ANONYMIZED_CHANGE}, __END_AT timestamp", "end_month", "date"
 )
@@ -64,13 +65,12 @@ USERS_CHANGE_FEED = TableSpec(
     "dropped_at timestamp, id string, action string, timestamp timestamp, location string,"
     " news_category string",
 )
-USERS_CHANGE_FEED_STATE = TableSpec("users_change_feed_state", CLEAN_CHANGE, "bucket", "int")
+USERS_CHANGE_FEED_STATE = TableSpec("users_change_feed_state", CLEAN_CHANGE, partition=None)
 USER_SEGMENTS_STATE = TableSpec(
     "user_segments_state",
     "change_type string, id string, timestamp timestamp, location string, news_category string,"
     f" {ARRIVAL}",
-    "bucket",
-    "int",
+    partition=None,
 )
 USER_SEGMENTS = TableSpec(
     "user_segments", "location string, news_category string, user_count bigint", partition=None
@@ -101,7 +101,11 @@ NEWS_FIRST_SEEN = TableSpec(
 )
 NEWS_VECTORS = TableSpec("news_vectors", COLLECTION_ENTRY)
 NEWS_VECTORS_ARCHIVE = TableSpec("news_vectors_archive", COLLECTION_ENTRY)
-NEWS_VECTORS_REJECTS = TableSpec("news_vectors_rejects", "row_no bigint, url string, status string")
+NEWS_VECTORS_REJECTS = TableSpec(
+    "news_vectors_rejects",
+    "row_no bigint, stored_at timestamp, url string, title string, published_epoch bigint,"
+    " status string",
+)
 TEXT_VECTORS = TableSpec("text_vectors", "text string, embedding array<float>")
 
 LIVE_ARTICLES = TableSpec("live_articles", COLLECTION_ENTRY)
@@ -111,12 +115,11 @@ LIVE_SEARCHES = TableSpec(
     " hits array<struct<distance: double, url: string, published_epoch: bigint>>",
     partition=None,
 )
-LIVE_PROFILES = TableSpec("live_profiles", ANONYMIZED_CHANGE, "bucket", "int")
-LIVE_RECOMMENDATIONS = TableSpec(
-    "live_recommendations",
-    "user_id string, rank bigint, url string, distance double",
-    "bucket",
-    "int",
+LIVE_PROFILES = TableSpec("live_profiles", f"{ANONYMIZED_CHANGE}, query_id string", partition=None)
+EMITTED_LISTS = TableSpec("emitted_lists", "user_id string, urls array<string>", partition=None)
+RECOMMENDATION_FEED = TableSpec(
+    "recommendation_feed",
+    "run_at timestamp, user_id string, url string, old_rank bigint, new_rank bigint",
 )
 ROLLING_TITLE_COUNTS = TableSpec(
     "rolling_title_counts", "title string, hits bigint, hits_last_day bigint", "last_day", "date"

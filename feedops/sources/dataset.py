@@ -22,6 +22,10 @@ class Dataset:
         reader = self.spark.read.schema(schemas.INPUTS[table])
         return reader.parquet(f"{self.folder}/{table}.parquet")
 
+    def deliver(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table as new files, which its streams pick up."""
+        rows.write.parquet(f"{self.folder}/{table}.parquet", mode="append")
+
     def stream(self, table: str) -> DataFrame:
         """Follow a table's files. The path is a glob, because a stream rejects a plain file."""
         reader = self.spark.readStream.schema(schemas.INPUTS[table]).options(**ANY_FILE_AGE)

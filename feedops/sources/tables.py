@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.execution import observed
-from feedops.sources.files import OwnFolder, SharedPath
+from feedops.sources.files import ANY_FILE_AGE, OwnFolder, SharedPath
 
 Metrics = dict[str, int | float | None]
 LOAD = "load_id"
@@ -104,13 +104,16 @@ class Table:
         """The rows in the `partitions` that `load` is about to `rewrite`."""
         return self.read().limit(0) if self.was_empty(load) else self.read().filter(partitions)
 
+    def is_unwritten(self) -> bool:
+        return self._folder.is_empty()
+
     def was_empty(self, load: Load) -> bool:
         """Whether the table had no files when `load` was first attempted."""
-        return load.once(f"{self._spec.name}-was-empty", self._folder.is_empty)
+        return load.once(f"{self._spec.name}-was-empty", self.is_unwritten)
 
     def stream(self) -> DataFrame:
         """Follow an append-only table. Start this only after its writer has finished cleanly."""
-        reader = self._spark.readStream.schema(self._spec.columns)
+        reader = self._spark.readStream.schema(self._spec.columns).options(**ANY_FILE_AGE)
         return reader.option("recursiveFileLookup", True).parquet(str(self._folder))
 
     def append(self, rows: DataFrame, load: Load) -> int:
@@ -119,7 +122,7 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into well-sized files: large partitions are split, small ones combined."""
-        return rows.hint("rebalance", self._spec.partition)
+        return rows.hint("rebalance", self._spec.partition) if self._spec.partition else rows
 
     def rewrite(self, load: Load, rows: DataFrame, **totals: Column) -> Metrics:
         """Overwrite partitions with `rows` that derive from `read_for_rewrite` and the input.
@@ -135,18 +138,20 @@ class Table:
 
         `rows` must not read this table. Returns their number.
         """
-        partition = self._spec.partition
-        values = F.collect_set(F.col(partition).cast("string"))
+        values = F.collect_set(F.col(self._spec.partition).cast("string"))
         written = self._overwrite(rows, size=F.count("*"), partitions=values)
-        nothing = f"SELECT {', '.join(['NULL'] * (len(self.columns) - 1))} WHERE false"
         for value in set(map(str, including)).difference(written["partitions"]):
-            target = f"{self.name} PARTITION ({partition} = {sql_text(value)})"
-            self._spark.sql(f"INSERT OVERWRITE {target} {nothing}")
+            self.empty_partition(value)
         return written["size"]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite an unpartitioned table with `rows`, which must not read it."""
-        self._overwrite(rows)
+    def empty_partition(self, value: str) -> None:
+        target = f"{self.name} PARTITION ({self._spec.partition} = {sql_text(value)})"
+        nothing = f"SELECT {', '.join(['NULL'] * (len(self.columns) - 1))} WHERE false"
+        self._spark.sql(f"INSERT OVERWRITE {target} {nothing}")
+
+    def replace(self, rows: DataFrame) -> int:
+        """Overwrite an unpartitioned or empty table with `rows`, which must not read it."""
+        return self._overwrite(rows, size=F.count("*"))["size"]
 
     def _register(self) -> None:
         columns, partition = self._spec.columns, self._spec.partition

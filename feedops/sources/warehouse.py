@@ -4,12 +4,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops import settings
 from feedops.execution import observed
 from feedops.session import scratch_folder
 from feedops.sources.files import SharedPath
@@ -92,18 +90,6 @@ class Warehouse:
             raise LookupError(f"{self.schema} has no such version of the model {name}")
         return release.read_text()
 
-    def user_bucket(self, user_id: str) -> Column:
-        """The partition of the per-user tables that holds the id in column `user_id`."""
-        return F.pmod(F.xxhash64(user_id), self.user_buckets).cast("int")
-
-    @cached_property
-    def user_buckets(self) -> int:
-        """The bucket count, fixed at first use because stored rows depend on it."""
-        pinned = self.root / "_user_buckets"
-        if not pinned.exists():
-            pinned.create_text(str(settings.USER_BUCKETS.get(self.spark)))
-        return int(pinned.read_text())
-
     def apply_load(self, job: str, number: int, action: Callable[[Load], Metrics]) -> Metrics:
         """Run `action` as a job's load, unless that load is done, and return the load's metrics."""
         receipt = self._receipts(job) / f"{number}.json"
@@ -118,11 +104,13 @@ class Warehouse:
 
     def apply_next_load(self, job: str, action: Callable[[Load], Metrics]) -> Metrics:
         """Run `action` as a batch job's next load, after completing one that was interrupted."""
-        number = len(list(self._receipts(job).names()))
+        self.finish_interrupted_load(job, action)
+        return self.apply_load(job, self._next_load(job), action)
+
+    def finish_interrupted_load(self, job: str, action: Callable[[Load], Metrics]) -> None:
+        number = self._next_load(job)
         if (self._staging(job) / str(number)).exists():
             self.apply_load(job, number, action)
-            number += 1
-        return self.apply_load(job, number, action)
 
     def has_started(self, job: str) -> bool:
         return self._receipts(job).exists() or self._staging(job).exists()
@@ -142,6 +130,9 @@ class Warehouse:
         )
         return receipts.select("job", "load", F.explode("metrics").alias("metric", "value"))
 
+    def _next_load(self, job: str) -> int:
+        return len(list(self._receipts(job).names()))
+
     def _latest_version(self, model: str) -> int:
         return max(map(int, self._releases(model).names()), default=0)
 

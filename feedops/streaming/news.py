@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from feedops import schemas
 from feedops.execution import counted, in_parallel, materialize, observed, spread
+from feedops.functions.vectors import DIMENSIONS
 from feedops.operators.keyed import rows_near_batch
 from feedops.operators.merge import rows_to_insert
 from feedops.operators.ranking import with_row_numbers
-from feedops.plans.collection import SOURCE_COLUMNS, with_index_status
+from feedops.plans.collection import (
+    SOURCE_COLUMNS,
+    VECTOR_FAULTS,
+    TextEncoder,
+    dated_rows,
+    with_encoded_status,
+    with_index_status,
+)
 from feedops.plans.news_reports import first_listings
 from feedops.sources.news_feed import LISTING_ORDER, PULL_ORDER, listed_articles, parse_responses
 from feedops.sources.tables import Load, Metrics
@@ -64,30 +72,42 @@ def ingest_news(warehouse: Warehouse, responses: DataFrame) -> Counter:
     return drain(warehouse, "ingest_news", responses, apply)
 
 
-def update_collection(warehouse: Warehouse, news: DataFrame, title_vectors: DataFrame) -> Counter:
+def update_collection(
+    warehouse: Warehouse,
+    news: DataFrame,
+    title_vectors: DataFrame | TextEncoder,
+    dimensions: int = DIMENSIONS,
+) -> Counter:
     """Add the first qualifying row of each url in a stream of news rows to `news_vectors`.
 
-    The other rows go to `news_vectors_rejects` with their status. A `row_no` that comes again
-    belongs to a rewritten file and is ignored.
+    `title_vectors` is a table of vectors with `dimensions` elements, or a model of any width that
+    embeds the new titles. The other rows go to `news_vectors_rejects` with their status; those that
+    lacked only a vector are tried again in every later run. A `row_no` that comes again belongs to
+    a rewritten file and is ignored.
     """
     collection = warehouse.table(schemas.NEWS_VECTORS)
     archive = warehouse.table(schemas.NEWS_VECTORS_ARCHIVE)
     rejects = warehouse.table(schemas.NEWS_VECTORS_REJECTS)
 
-    def judge(batch: DataFrame, load: Load) -> DataFrame:
+    def judge(rows: DataFrame, indexed: DataFrame, size: int) -> DataFrame:
+        urls = rows_near_batch(indexed.select("url"), rows, "url", size)
+        if not isinstance(title_vectors, DataFrame):
+            return with_encoded_status(rows, title_vectors, urls)
+        vectors = rows_near_batch(title_vectors, rows, "title", size)
+        return with_index_status(rows, vectors, urls, dimensions)
+
+    def judge_batch(rows: DataFrame, load: Load) -> DataFrame:
         indexed = collection.read_before(load).unionByName(archive.read_before(load))
         seen = indexed.select("row_no").union(rejects.read_before(load).select("row_no"))
-        if seen.isEmpty():
-            return with_index_status(batch, title_vectors)
-        size, first_row_no = batch.agg(F.count("*"), F.min("row_no")).first()
+        if isinstance(title_vectors, DataFrame) and seen.isEmpty():
+            return with_index_status(rows, title_vectors, dimensions=dimensions)
+        size, first_row_no = rows.agg(F.count("*"), F.min("row_no")).first()
         # The range lets the scan skip nearly all old files.
-        appended = batch.join(seen.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")
-        vectors = rows_near_batch(title_vectors, batch, "title", size)
-        urls = rows_near_batch(indexed.select("url"), batch, "url", size)
-        return with_index_status(appended, vectors, urls)
+        appended = rows.join(seen.filter(F.col("row_no") >= first_row_no), "row_no", "left_anti")
+        return judge(appended, indexed, size)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        rows = materialize(judge(batch, load))
+        rows = materialize(judge_batch(dated_rows(batch), load))
         added, rejected = in_parallel(
             warehouse.spark,
             lambda: collection.append(rows.filter("status = 'indexed'"), load),
@@ -95,6 +115,22 @@ def update_collection(warehouse: Warehouse, news: DataFrame, title_vectors: Data
         )
         return {"indexed_rows": added, "rejected_rows": rejected}
 
+    def retry_rejects() -> None:
+        waiting = rejects.read().filter(F.col("status").isin(*VECTOR_FAULTS)).drop("status")
+        judged = judge(waiting, collection.read().unionByName(archive.read()), waiting.count())
+        late = counted(judged.filter("status = 'indexed'"))
+
+        def add(load: Load) -> Metrics:
+            # An interrupted load, which is completed first, may bring some of these rows itself.
+            known = rows_near_batch(collection.read_before(load), late.rows, "url", late.size)
+            staged = load.stage("late", late.rows.join(known, "url", "left_anti"))
+            return {"indexed_rows": collection.append(staged, load)}
+
+        if late.size:
+            warehouse.apply_next_load("retry_rejects", add)
+
+    if not rejects.is_unwritten():
+        retry_rejects()
     return drain(warehouse, "update_collection", news.select(*SOURCE_COLUMNS), apply)
 
 

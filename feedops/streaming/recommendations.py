@@ -1,31 +1,56 @@
 """Recommendations that follow both the user changes and the news.
 
-The two streams feed one query, so they share a checkpoint and never write at the same time. The
-best hits of every distinct search are stored. Known searches are compared with new articles only;
-the whole recent collection is searched just for new searches and for those that lost a hit to age.
+The two streams feed one query, so they share a checkpoint and never write at the same time. Each
+user's search is stored once, and so are the best hits of each distinct search;
+`live_recommendations` is a view that joins the two. A changed user thus writes one row, and a new
+article one for each search that it enters. Known searches are compared with new articles only. The
+whole recent collection is searched just for new searches and for those that lost a hit to age.
 """
 
 from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedops import schemas
-from feedops.execution import counted, in_parallel
+from feedops.execution import counted, in_parallel, materialize
+from feedops.functions.columns import differs
 from feedops.functions.times import in_utc
-from feedops.operators.keyed import rows_near_batch, top_per_key
+from feedops.operators.keyed import lookup, rows_near_batch, top_per_key
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import SOURCE_COLUMNS, as_items, build_collection, is_recent
-from feedops.plans.recommendations import Audience
+from feedops.plans.query_vectors import profile_query, vectors_of, with_query_ids
 from feedops.plans.search import DEFAULT_HITS
 from feedops.plans.user_changes import USER_LOG, anonymized, typed
-from feedops.sources.tables import Load, Metrics
+from feedops.sources.keyed_table import KeyedTable
+from feedops.sources.tables import Load, Metrics, Table
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.runner import drain
 from feedops.streaming.user_state import UserMerge
 
 _NEW_ARTICLES, _ALL_ARTICLES = 0, 1
+_AGEING = "age_recommendations"
+
+
+@dataclass(frozen=True)
+class _LiveTables:
+    articles: Table
+    profiles: KeyedTable
+    searches: KeyedTable
+
+    @classmethod
+    def open(cls, warehouse: Warehouse) -> "_LiveTables":
+        profiles = KeyedTable(warehouse, schemas.LIVE_PROFILES, ["id"])
+        searches = KeyedTable(warehouse, schemas.LIVE_SEARCHES, ["query_id"])
+        warehouse.define_view(
+            "live_recommendations",
+            f"""SELECT id AS user_id, index + 1L AS rank, hit.url, hit.distance
+                FROM ({profiles.query()}) JOIN ({searches.query()}) USING (query_id)
+                LATERAL VIEW posexplode(hits) AS index, hit""",
+        )
+        return cls(warehouse.table(schemas.LIVE_ARTICLES), profiles, searches)
 
 
 def update_recommendations(
@@ -36,79 +61,120 @@ def update_recommendations(
     term_vectors: DataFrame,
     now: datetime,
 ) -> Counter:
-    """Keep `live_recommendations` current from two streams. `now` must not go back between runs."""
-    articles = warehouse.table(schemas.LIVE_ARTICLES)
-    profiles = warehouse.table(schemas.LIVE_PROFILES)
-    searches = warehouse.table(schemas.LIVE_SEARCHES)
-    recommendations = warehouse.table(schemas.LIVE_RECOMMENDATIONS)
+    """Bring `live_recommendations` up to `now`, also without new input. `now` must not go back."""
+    live = _LiveTables.open(warehouse)
+    is_intact = F.forall("hits", lambda hit: is_recent(now, epoch=hit.published_epoch))
 
     def add_articles(rows: DataFrame, load: Load) -> int:
         rows, size = counted(rows)
-        known = rows_near_batch(articles.read_before(load), rows, "url", size)
+        known = rows_near_batch(live.articles.read_before(load), rows, "url", size)
         entries = build_collection(rows, rows_near_batch(title_vectors, rows, "title", size))
-        return articles.append(entries.join(known, "url", "left_anti"), load)
-
-    def merge_profiles(rows: DataFrame, load: Load) -> UserMerge:
-        merge = UserMerge.plan(warehouse, profiles, rows, load)
-        merge.commit()
-        return merge
+        return live.articles.append(entries.join(known, "url", "left_anti"), load)
+
+    def merge_profiles(rows: DataFrame, load: Load) -> tuple[DataFrame, Metrics]:
+        merge = UserMerge.plan(live.profiles, rows, load)
+        changed = load.stage("profiles", _with_searches(materialize(merge.winners), term_vectors))
+        live.profiles.revise(changed, load)
+        return changed.select("query_id").dropna(), merge.metrics
+
+    def refresh(wanted: DataFrame, load: Load) -> Metrics:
+        known = live.searches.read_before(load)
+        unknown = vectors_of(wanted.distinct().join(known, "query_id", "left_anti"), term_vectors)
+        changed = _changed_searches(
+            standing=known.filter(is_intact),
+            afresh=unknown.unionByName(known.filter(~is_intact).drop("hits")),
+            new_articles=live.articles.read_load(load).filter(is_recent(now)),
+            all_articles=live.articles.read().filter(is_recent(now)),
+        )
+        return {"changed_searches": live.searches.revise(changed, load)}
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        added, users, known = in_parallel(
+        added, (wanted, counts) = in_parallel(
             warehouse.spark,
             lambda: add_articles(batch.filter("article IS NOT NULL").select("article.*"), load),
             lambda: merge_profiles(batch.filter("change IS NOT NULL").select("change.*"), load),
-            lambda: load.stage("searches_before", searches.read()),
         )
-        recent = articles.read().filter(is_recent(now))
-        fresh = articles.read_load(load).filter(is_recent(now))
-        is_intact = F.forall("hits", lambda hit: is_recent(now, epoch=hit.published_epoch))
-        lists_stand = fresh.isEmpty() and known.filter(~is_intact).isEmpty()
-        buckets = users.buckets if lists_stand else range(warehouse.user_buckets)
-        current = profiles.read_partitions(buckets).filter(~USER_LOG.is_delete)
-        audience = Audience.of(current, term_vectors)
-
-        searches.replace(_refreshed(known.filter(is_intact), audience.queries, fresh, recent))
-        lists = audience.hand_out(_ranked_hits(searches.read()))
-        lists = lists.withColumn("bucket", warehouse.user_bucket("user_id"))
-        recommendations.replace_partitions(recommendations.clustered(lists), including=buckets)
-        return {**users.metrics, "added_articles": added}
+        return {**counts, **refresh(wanted, load), "added_articles": added}
+
+    def age(load: Load) -> Metrics:
+        return refresh(live.searches.read().select("query_id").limit(0), load)
 
     changes = anonymized(typed(raw_changes), in_utc(now).year).select(F.struct("*").alias("change"))
     both = changes.unionByName(
         news.select(F.struct(*SOURCE_COLUMNS).alias("article")), allowMissingColumns=True
     )
-    return drain(warehouse, "update_recommendations", both, apply)
+    warehouse.finish_interrupted_load(_AGEING, age)
+    totals = drain(warehouse, "update_recommendations", both, apply)
+    if not live.searches.read().filter(~is_intact).isEmpty():
+        totals.update(warehouse.apply_next_load(_AGEING, age))
+    return totals
+
+
+def emit_list_changes(warehouse: Warehouse, now: datetime) -> Metrics:
+    """Append to `recommendation_feed` each url whose rank for a user differs from the last call.
+
+    `emitted_lists` remembers what the feed has said so far, so no change is ever emitted twice.
+    """
+    live, feed = _LiveTables.open(warehouse), warehouse.table(schemas.RECOMMENDATION_FEED)
+    emitted = KeyedTable(warehouse, schemas.EMITTED_LISTS, ["user_id"])
+
+    def rank_in(urls: str) -> Column:
+        return F.nullif(F.array_position(urls, F.col("url")), F.lit(0))
+
+    def apply(load: Load) -> Metrics:
+        lists = lookup(live.profiles.read(), live.searches.read(), ["query_id"], "inner")
+        before = emitted.read_before(load).withColumnRenamed("urls", "old_urls")
+        both = lists.selectExpr("id AS user_id", "hits.url AS urls").join(before, "user_id", "full")
+        both = both.withColumns(
+            {name: F.coalesce(name, F.array()) for name in ("urls", "old_urls")}
+        )
+        changed = load.stage("changed", both.filter("urls != old_urls"))
+        moves = (
+            changed.withColumn("url", F.explode(F.array_union("old_urls", "urls")))
+            .withColumns({"old_rank": rank_in("old_urls"), "new_rank": rank_in("urls")})
+            .filter(differs("old_rank", "new_rank"))
+        )
+        rows, users = in_parallel(
+            warehouse.spark,
+            lambda: feed.append(moves.withColumn("run_at", _first_run_time(load, now)), load),
+            lambda: emitted.revise(changed, load),
+        )
+        return {"emitted_rows": rows, "changed_lists": users}
 
+    return warehouse.apply_next_load("emit_list_changes", apply)
 
-def _refreshed(
-    known: DataFrame, needed: DataFrame, new_articles: DataFrame, all_articles: DataFrame
+
+def _first_run_time(load: Load, now: datetime) -> Column:
+    """A load that a later run completes keeps the time of the run that began it."""
+    return F.lit(datetime.fromisoformat(load.once("run_at", in_utc(now).isoformat)))
+
+
+def _with_searches(profiles: DataFrame, term_vectors: DataFrame) -> DataFrame:
+    """Add the `query_id` of each profile; null for a delete and for one without a known term."""
+    texts = profiles.filter(~USER_LOG.is_delete).select("id", profile_query().alias("query"))
+    return profiles.join(with_query_ids(texts, "id", term_vectors), "id", "left")
+
+
+def _changed_searches(
+    standing: DataFrame, afresh: DataFrame, new_articles: DataFrame, all_articles: DataFrame
 ) -> DataFrame:
-    """The `known` and the `needed` searches, each with its best hits."""
-    unknown = needed.join(known, "query_id", "left_anti")
-    queries = (
-        known.select("query_id", "vector", F.lit(_NEW_ARTICLES).alias("scope"))
-        .unionByName(unknown.withColumn("scope", F.lit(_ALL_ARTICLES)))
+    """With their best hits: the searches made `afresh`, and the `standing` ones that gain a hit."""
+    queries = standing.withColumn("scope", F.lit(_NEW_ARTICLES)).unionByName(
+        afresh.withColumn("scope", F.lit(_ALL_ARTICLES)), allowMissingColumns=True
     )
+    queries = materialize(queries)
     items = new_articles.withColumn("scope", F.lit(_NEW_ARTICLES)).unionByName(
         all_articles.select(*new_articles.columns, F.lit(_ALL_ARTICLES).alias("scope"))
     )
     found = nearest(queries, as_items(items), DEFAULT_HITS, on=["scope"], carry=["published_epoch"])
-    hit = F.struct("distance", F.col("item_id").alias("url"), "published_epoch")
+    hit = F.struct("distance", F.col("item_id").alias("url"), "published_epoch").alias("hit")
     best = (
-        found.unionByName(_ranked_hits(known))
-        .transform(top_per_key, ["query_id"], ["distance", "item_id"], DEFAULT_HITS)
+        found.select("query_id", hit)
+        .union(queries.select("query_id", F.explode("hits")))
+        .transform(top_per_key, ["query_id"], ["hit"], DEFAULT_HITS)
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-    )
-    return queries.join(best, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
-
-
-def _ranked_hits(searches: DataFrame) -> DataFrame:
-    return searches.select("query_id", F.posexplode("hits").alias("index", "hit")).select(
-        "query_id",
-        (F.col("index").cast("bigint") + 1).alias("rank"),
-        F.col("hit.url").alias("item_id"),
-        "hit.distance",
-        "hit.published_epoch",
+        .agg(F.sort_array(F.collect_list("hit")).alias("best"))
     )
+    hits = F.coalesce("best", F.array())
+    answered = queries.join(best, "query_id", "left").filter(differs("hits", hits))
+    return answered.select("query_id", "vector", hits.alias("hits"))

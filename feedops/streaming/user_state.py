@@ -1,50 +1,37 @@
-"""Tables that hold the prevailing change of every user, deletes included, in hash buckets."""
+"""Tables that hold the prevailing change of every user, deletes included."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedops.operators.keyed import split_by_batch
+from feedops.execution import materialize
+from feedops.operators.keyed import rows_of_batch
 from feedops.operators.quality import drop_violations, rule_counters
 from feedops.plans.user_changes import USER_LOG, applicability_rules
-from feedops.sources.tables import Load, Metrics, Table
-from feedops.sources.warehouse import Warehouse
+from feedops.sources.keyed_table import KeyedTable
+from feedops.sources.tables import Load, Metrics
 
 
 @dataclass(frozen=True)
 class UserMerge:
     """What a batch of typed changes does to a state table.
 
-    `changes` are the batch's applicable rows. `before` and `after` are the states of the same set
-    of users, which includes all that the batch names; the other users in the touched `buckets` are
-    `untouched`. These frames read the table, so whatever derives from them must be stored before
-    `commit` is called.
+    `changes` are the batch's applicable rows, and `before` the stored states of the users that they
+    name. `winners` are the changes that prevail over those states, and so all that has to be
+    stored.
     """
 
-    table: Table
-    load: Load
     changes: DataFrame
     before: DataFrame
-    after: DataFrame
-    untouched: DataFrame
-    buckets: list[int]
+    winners: DataFrame
     metrics: Metrics
 
     @classmethod
-    def plan(cls, warehouse: Warehouse, table: Table, batch: DataFrame, load: Load) -> "UserMerge":
+    def plan(cls, table: KeyedTable, batch: DataFrame, load: Load) -> "UserMerge":
         rules = applicability_rules()
-        rows = batch.withColumn("bucket", warehouse.user_bucket("id")).select(*table.columns)
-        summary = rows.agg(F.collect_set("bucket").alias("buckets"), *rule_counters(rules))
-        metrics = summary.first().asDict()
-        buckets = metrics.pop("buckets")
-
-        changes = drop_violations(rows, rules)
-        stored = table.read_for_rewrite(load, F.col("bucket").isin(buckets))
-        before, untouched = split_by_batch(stored, changes, "id", metrics["kept_rows"])
-        after = USER_LOG.latest(before.unionByName(changes))
-        return cls(table, load, changes, before, after, untouched, buckets, metrics)
-
-    def commit(self) -> None:
-        """Rewrite the touched buckets. Untouched users are copied over without a shuffle."""
-        self.table.rewrite(self.load, self.table.clustered(self.after).unionByName(self.untouched))
+        metrics = batch.agg(*rule_counters(rules)).first().asDict()
+        changes = drop_violations(batch, rules)
+        before = table.read_before(load).select(batch.columns)
+        if not table.is_first(load):
+            before = materialize(rows_of_batch(before, changes, "id", metrics["kept_rows"]))
+        return cls(changes, before, USER_LOG.winners(before, changes), metrics)

@@ -1,7 +1,6 @@
 """The user flow: CSV drops to raw and clean logs, then to current users and their history."""
 
 from collections import Counter
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 from feedops import schemas
 from feedops.execution import in_parallel, materialize, observed
 from feedops.functions.times import in_utc, utc_day
-from feedops.operators.keyed import split_by_batch
+from feedops.operators.keyed import rows_of_batch
 from feedops.operators.quality import expect
 from feedops.operators.scd import END, START
 from feedops.plans.user_changes import (
     DETAILS,
-    ENVELOPE,
     PROFILE,
     USER_LOG,
     anonymized,
@@ -24,6 +22,7 @@ from feedops.plans.user_changes import (
     typed,
 )
 from feedops.plans.user_history import change_feed
+from feedops.sources.keyed_table import KeyedTable
 from feedops.sources.tables import Load, Metrics, Table
 from feedops.sources.user_drops import stream_drops, with_line_numbers
 from feedops.sources.warehouse import Warehouse
@@ -32,6 +31,9 @@ from feedops.streaming.user_state import UserMerge
 
 SEGMENT = ("location", "news_category")
 
+_USER_COLUMNS = ("id", "timestamp", *DETAILS)
+_VERSION_COLUMNS = ("id", "timestamp", *PROFILE, f"timestamp AS {START}", END)
+
 # The partition of the intervals that have no end yet; it sorts after every real month.
 _OPEN_MONTH = date.max
 
@@ -75,40 +77,41 @@ def update_users(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Keep `users` current from a stream of typed changes.
 
     `users` is a view of `users_latest`, which also keeps the deletes so that no late change can
-    bring a deleted user back.
+    bring a deleted user back. A batch writes only the users that it changes.
     """
-    state = warehouse.table(schemas.USERS_LATEST)
-    _define_users(warehouse)
+    state = _user_states(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        merge = UserMerge.plan(warehouse, state, batch, load)
-        merge.commit()
+        merge = UserMerge.plan(state, batch, load)
+        state.revise(merge.winners, load)
         return merge.metrics
 
-    return drain(warehouse, "update_users", changes, apply)
+    return drain(warehouse, "update_users", changes.select(state.columns), apply)
 
 
 def update_history(warehouse: Warehouse, changes: DataFrame, now: datetime) -> Counter:
     """Log typed changes without personal details, and splice them into `users_anonymized`.
 
     That is a view of `users_intervals`, which also keeps the deletes. It is partitioned by the
-    month in which an interval ended, so a batch touches no month before its earliest change.
+    month in which an interval ended, so a batch reads no month before its earliest change. It
+    writes only the intervals that it adds or cuts short.
     """
-    log = warehouse.table(schemas.USERS_CDC_ANONYMIZED)
-    intervals = warehouse.table(schemas.USERS_INTERVALS)
-    _define_history(warehouse)
+    log, intervals = warehouse.table(schemas.USERS_CDC_ANONYMIZED), _intervals(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         applicable, counts = expect(batch, applicability_rules())
         applicable, earliest = observed(applicable, day=F.unix_date(_month(F.min("timestamp"))))
         size = log.append(applicable, load)
         logged = log.read_load(load)
-        first_month = F.date_from_unix_date(F.lit(earliest.get["day"]))
-        in_reach = intervals.read_for_rewrite(load, F.col("end_month") >= first_month)
-        affected, untouched = split_by_batch(in_reach, logged, "id", size)
+        if intervals.is_first(load):
+            revised = USER_LOG.intervals(logged)
+        else:
+            first_month = F.date_from_unix_date(F.lit(earliest.get["day"]))
+            in_reach = intervals.read_before(load).filter(F.col("end_month") >= first_month)
+            affected = materialize(rows_of_batch(in_reach, logged, "id", size))
+            revised = USER_LOG.revised_intervals(affected, logged)
         end_month = F.coalesce(_month(F.col(END)), F.lit(_OPEN_MONTH))
-        spliced = USER_LOG.splice(affected, logged).withColumn("end_month", end_month)
-        intervals.rewrite(load, spliced.unionByName(untouched))
+        intervals.revise(revised.withColumn("end_month", end_month), load)
         return counts.get
 
     return drain(warehouse, "update_history", anonymized(changes, in_utc(now).year), apply)
@@ -116,55 +119,56 @@ def update_history(warehouse: Warehouse, changes: DataFrame, now: datetime) -> C
 
 def stored_users(warehouse: Warehouse) -> DataFrame:
     """The current users, as `update_users` last left them."""
-    _define_users(warehouse)
-    return warehouse.read("users")
+    return _user_states(warehouse).read().filter(~USER_LOG.is_delete).selectExpr(*_USER_COLUMNS)
 
 
-def stored_history(warehouse: Warehouse) -> DataFrame:
-    """The anonymised history, as `update_history` last left it."""
-    _define_history(warehouse)
-    return warehouse.read("users_anonymized")
+def stored_history(warehouse: Warehouse, only_open: bool = False) -> DataFrame:
+    """The anonymised history, as `update_history` last left it. Open versions are one partition."""
+    versions = _intervals(warehouse).read().filter(~USER_LOG.is_delete)
+    versions = versions.filter(F.col("end_month") == _OPEN_MONTH) if only_open else versions
+    return versions.selectExpr(*_VERSION_COLUMNS)
 
 
 def emit_change_feed(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Append each drop's net effect to `users_change_feed`. Drops must come whole and in order."""
     feed = warehouse.table(schemas.USERS_CHANGE_FEED)
-    state = warehouse.table(schemas.USERS_CHANGE_FEED_STATE)
+    state = KeyedTable(warehouse, schemas.USERS_CHANGE_FEED_STATE, USER_LOG.keys)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        merge = UserMerge.plan(warehouse, state, batch, load)
-        effects = change_feed(merge.before, merge.changes)
-        emitted = load.once("effects", lambda: feed.append(effects, load))
-        merge.commit()
+        merge = UserMerge.plan(state, batch, load)
+        emitted = load.once(
+            "effects", lambda: feed.append(change_feed(merge.before, merge.changes), load)
+        )
+        state.revise(merge.winners, load)
         return {**merge.metrics, "emitted_rows": emitted}
 
-    return drain(warehouse, "emit_change_feed", changes, apply)
+    return drain(warehouse, "emit_change_feed", changes.select(state.columns), apply)
 
 
 def update_segments(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Keep `user_segments` current: a changed user leaves one count and enters another."""
     segments = warehouse.table(schemas.USER_SEGMENTS)
-    state = warehouse.table(schemas.USER_SEGMENTS_STATE)
+    state = KeyedTable(warehouse, schemas.USER_SEGMENTS_STATE, USER_LOG.keys)
 
     def tally(states: DataFrame, step: int) -> DataFrame:
         return states.filter(~USER_LOG.is_delete).select(*SEGMENT, F.lit(step).alias("user_count"))
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
-        merge = UserMerge.plan(warehouse, state, batch, load)
-        merge = replace(merge, after=materialize(merge.after))
+        merge = UserMerge.plan(state, batch, load)
+        winners = materialize(merge.winners)
         counts = (
             segments.read()
-            .unionByName(tally(merge.before, -1))
-            .unionByName(tally(merge.after, 1))
+            .unionByName(tally(merge.before.join(winners, "id", "left_semi"), -1))
+            .unionByName(tally(winners, 1))
             .groupBy(*SEGMENT)
             .agg(F.sum("user_count").alias("user_count"))
             .filter("user_count > 0")
         )
         segments.replace(load.stage("counts", counts))
-        merge.commit()
+        state.revise(winners, load)
         return merge.metrics
 
-    return drain(warehouse, "update_segments", changes.select(*ENVELOPE, *SEGMENT), apply)
+    return drain(warehouse, "update_segments", changes.select(state.columns), apply)
 
 
 def _log_valid_rows(warehouse: Warehouse, job: str, rows: DataFrame, table: Table) -> Counter:
@@ -176,19 +180,20 @@ def _log_valid_rows(warehouse: Warehouse, job: str, rows: DataFrame, table: Tabl
     return drain(warehouse, job, rows, apply)
 
 
-def _define_users(warehouse: Warehouse) -> None:
-    state = warehouse.table(schemas.USERS_LATEST)
-    warehouse.define_view("users", _without_deletes(state, ["id", "timestamp", *DETAILS]))
+def _user_states(warehouse: Warehouse) -> KeyedTable:
+    states = KeyedTable(warehouse, schemas.USERS_LATEST, USER_LOG.keys)
+    warehouse.define_view("users", _without_deletes(states, _USER_COLUMNS))
+    return states
 
 
-def _define_history(warehouse: Warehouse) -> None:
-    intervals = warehouse.table(schemas.USERS_INTERVALS)
-    columns = ["id", "timestamp", *PROFILE, f"timestamp AS {START}", END]
-    warehouse.define_view("users_anonymized", _without_deletes(intervals, columns))
+def _intervals(warehouse: Warehouse) -> KeyedTable:
+    intervals = KeyedTable(warehouse, schemas.USERS_INTERVALS, [*USER_LOG.keys, USER_LOG.sequence])
+    warehouse.define_view("users_anonymized", _without_deletes(intervals, _VERSION_COLUMNS))
+    return intervals
 
 
-def _without_deletes(table: Table, columns: list[str]) -> str:
-    return f"SELECT {', '.join(columns)} FROM {table.name} WHERE NOT ({USER_LOG.delete_when})"
+def _without_deletes(table: KeyedTable, columns: tuple[str, ...]) -> str:
+    return f"SELECT {', '.join(columns)} FROM ({table.query()}) WHERE NOT ({USER_LOG.delete_when})"
 
 
 def _month(instant: Column) -> Column:

@@ -207,7 +207,9 @@ class _Draw(random.Random):
 
         bodies = [body() for _ in range(70)]
         bodies += ['{"articles": []}', '{"articles": null}', '{"articles": {}}']
-        bodies += ['[{"articles": []}]']
+        bodies += [
+            '[{"articles": []}]', '{"status": 1, "status": 2, "articles": [{"url": "twice"}]}'
+        ]
         ids = self.sample(range(500), len(bodies))
         return [(n, self.near(["2024-01-15T03:00"]), text) for n, text in zip(ids, bodies)]
 
@@ -267,4 +269,8 @@ class _Draw(random.Random):
             (self.skewed(USER_IDS) or "B", self.choice(days), self.damaged(result()))
             for _ in range(400)
         ]
-        return rows + rows[:30]
+        repeated_key = '{"documents": [["twice"]], "uris": null, "uris": null}'
+        return [*rows, *rows[:30], ("B", days[0], repeated_key)]
+
+    def embedding_model(self):
+        return []

@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from feedops import settings
-from feedops.session import build_session, shared_folder
+from feedops.session import DEFAULTS, build_session, shared_folder
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.concurrency import OUTCOME, spark_tests_running
 from tests.helpers import session_with
+from tests.plan_guard import guard_stored_plans
 
 # No job runs long enough to repay the JVM's optimising compiler.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -29,10 +30,21 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     shared_folder(session)
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        guard_stored_plans(patch)
+        yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def plain(spark):
+    """A session with Spark's own defaults in place of the library's, as a caller may bring one."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, DEFAULTS):
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def as_if_large(spark):
     """A session in which small data takes the paths for large data, and which is not in UTC."""

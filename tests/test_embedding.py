@@ -1,13 +1,25 @@
-"""Batch embedding, with a tiny made-up ONNX model that looks up one vector per character."""
+"""Embedding with the sample's stored model, and with a made-up one of a vector per character."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from feedops import schemas
+from feedops.functions.times import DAY_SECONDS, epoch_of
 from feedops.jobs.collection import embed_new_texts
 from feedops.models.onnx_encoder import OnnxEncoder
-from feedops.queries import news, news_sql
+from feedops.queries import news, news_sql, search
+from feedops.queries.calendar import NOW
 from feedops.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, frame, new_folder, run_sql
+from tests.awkward_tables import write_tables
+from tests.helpers import assert_same_rows, frame, new_folder, records, run_sql, tuples
+from tests.test_cli import call
+from tests.test_news_jobs import TABLES
+
+onnxruntime = pytest.importorskip("onnxruntime")
+tokenizers = pytest.importorskip("tokenizers")
+
+on_all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 
 VOCABULARY = {"?": 0, "温": 1, "泉": 2}
 TOKEN_VECTORS = np.array([[9, 9, 9], [3, 0, 0], [0, 4, 0]], dtype=np.float32)
@@ -29,7 +41,6 @@ def message(*fields):
 
 
 def write_model(folder):
-    tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(VOCABULARY, unk_token="?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Split(tokenizers.Regex("."), "isolated")
     tokenizer.save(str(folder / "tokenizer.json"))
@@ -46,10 +57,9 @@ def write_model(folder):
 
 
 def test_a_pretrained_model_embeds_each_whole_text_once(spark):
-    pytest.importorskip("onnxruntime")
     folder, warehouse = new_folder(spark), Warehouse.scratch(spark)
     write_model(folder)
-    encoder = OnnxEncoder(str(folder), max_tokens=3, batch_windows=2)
+    encoder = OnnxEncoder.from_folder(spark, str(folder), max_tokens=3, batch_tokens=8)
 
     def embed(*texts):
         rows = frame(spark, "text string", [(text,) for text in texts])
@@ -62,9 +72,85 @@ def test_a_pretrained_model_embeds_each_whole_text_once(spark):
     assert_same_rows(warehouse.read("text_vectors"), expected)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_distinct_title_and_search_text_gets_one_unit_vector(spark, folders, tables):
-    rows = news.embed_texts_with_model(spark, str(folders[tables])).toArrow()
-    assert_same_rows(rows.select(["text"]), run_sql(news_sql.TEXTS_TO_EMBED, folders[tables]))
-    lengths = [np.linalg.norm(vector) for vector in rows["embedding"].to_pylist()]
-    assert lengths == pytest.approx([1] * rows.num_rows, abs=1e-6)
+def model_files(sample):
+    return dict(tuples(pq.read_table(sample / "embedding_model.parquet")))
+
+
+def with_model(spark, folders, tables):
+    """A folder with these tables and the sample's model."""
+    folder = new_folder(spark)
+    for name in schemas.INPUTS:
+        source = folders["sample" if name == "embedding_model" else tables]
+        (folder / f"{name}.parquet").symlink_to(source / f"{name}.parquet")
+    return folder
+
+
+def model_vectors(sample, texts):
+    """What the model gives each text when it is run on that text alone."""
+    files, vectors = model_files(sample), []
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    model = onnxruntime.InferenceSession(files["model.onnx"], options)
+    for text in texts:
+        ids = np.array([tokenizer.encode(text).ids])
+        vectors.append(
+            model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0]
+        )
+    return np.array(vectors, np.float64)
+
+
+@on_all_tables
+def test_every_distinct_title_and_search_text_gets_the_models_vector(spark, folders, tables):
+    folder = with_model(spark, folders, tables)
+    rows = news.embed_texts_with_model(spark, str(folder)).toArrow()
+    assert_same_rows(rows.select(["text"]), run_sql(news_sql.TEXTS_TO_EMBED, folder))
+    expected = model_vectors(folder, rows["text"].to_pylist())
+    assert np.allclose(rows["embedding"].to_pylist(), expected, atol=1e-6)
+
+
+@on_all_tables
+def test_given_and_new_headlines_reach_the_collection_with_their_vectors(plain, folders, tables):
+    folder = with_model(plain, folders, tables)
+    rows = news.headlines_to_collection(plain, str(folder)).toArrow()
+    assert_same_rows(rows.drop_columns("embedding"), run_sql(news_sql.EMBEDDED_HEADLINES, folder))
+    expected = model_vectors(folder, rows["title"].to_pylist())
+    assert np.allclose(rows["embedding"].to_pylist(), expected, atol=1e-6)
+
+
+@on_all_tables
+def test_free_text_search_equals_brute_force(spark, folders, tables):
+    folder, expected = with_model(spark, folders, tables), []
+    articles = [
+        row for row in records(run_sql(news_sql.EMBEDDED_HEADLINES, folder)) if row["run"] == 1
+    ]
+    requests = records(run_sql("FROM search_requests WHERE query IS NOT NULL", folder))
+    points = model_vectors(folder, [article["title"] for article in articles])
+    for request, probe in zip(requests, model_vectors(folder, [row["query"] for row in requests])):
+        n, days = (3 if request[name] is None else request[name] for name in ("n", "n_days_ago"))
+        ranked = sorted(
+            (distance, article["url"], article["title"])
+            for distance, article in zip(np.square(points - probe).sum(axis=1), articles)
+            if article["published_epoch"] > epoch_of(NOW) - days * DAY_SECONDS
+        )
+        for rank, (distance, *article) in enumerate(ranked[: max(n, 0)], 1):
+            expected.append((request["request_id"], rank, *article, distance))
+    assert_same_rows(search.news_free_text_search(spark, str(folder)), expected)
+
+
+def test_a_title_without_a_stored_vector_is_found_by_a_text_without_listed_terms(spark, sample):
+    folder, warehouse = write_tables(new_folder(spark), TABLES), Warehouse.scratch(spark)
+    for name, content in model_files(sample).items():
+        (folder / name).write_bytes(content)
+    target, source = f"--schema {warehouse.schema} --now 2024-01-15", f"--input {folder}"
+    for task in ("news", "vectors"):
+        call(spark, f"run --task {task} {target} {source} --landing {folder} --model {folder}")
+    call(spark, f"publish-model {target} {source} --model {folder}")
+    call(spark, f"search 'ＮＯ Vector' -n 1 {target} --output {folder}/hits")
+    assert spark.read.parquet(f"{folder}/hits").first().hit_urls == ["u/lost"]
+
+
+def test_a_model_without_its_files_is_refused(spark):
+    encoder = OnnxEncoder(frame(spark, schemas.INPUTS["embedding_model"], [("model.onnx", b"")]))
+    with pytest.raises(ValueError, match="no tokenizer.json"):
+        encoder.encode(frame(spark, "text string", []))

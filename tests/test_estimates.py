@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedops.operators.cells import MAX_CELLS
+from feedops.operators.vector_index import VectorIndex
 from feedops.plans.served_reports import heavy_hitters
 from feedops.queries import news, search, search_sql, served, served_sql, weather, weather_sql
 from feedops.queries.news_sql import UPDATE_NEWS_VECTORS
-from tests.helpers import records, run_sql
+from tests.helpers import records, run_sql, tuples
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 
@@ -56,6 +58,24 @@ def test_most_indexed_recommendations_are_among_the_true_three_nearest(spark, fo
     recent = run_sql(search_sql.RECOMMENDATION_COVERAGE, folders[tables])["url"].to_pylist()
     assert {row["url"] for row in rows} <= set(recent)
 
+    users = dict(tuples(run_sql(search_sql.CURRENT_USER_VECTORS, folders[tables])))
+    articles = dict(
+        tuples(run_sql(UPDATE_NEWS_VECTORS, folders[tables]).select(["url", "embedding"]))
+    )
+    for row in rows:
+        gaps = np.subtract(users[row["user_id"]], articles[row["url"]])
+        assert abs(row["distance"] - np.square(gaps).sum()) < 1e-9
+
+
+def test_an_index_has_the_cells_that_were_asked_for_or_is_refused(spark):
+    items = spark.range(200).selectExpr("id AS item_id", "array(sin(id), cos(id)) AS vector")
+    index = VectorIndex.build(items, cell_count=7)
+    assert (len(index.cells), index.sizes.sum()) == (7, 200)
+    queries = items.withColumnRenamed("item_id", "query_id")
+    assert [index.probes_needed(queries, k, recall=1.0, share=1.0) for k in (1, 200)] == [1, 7]
+    with pytest.raises(ValueError, match="at most"):
+        VectorIndex.build(items, cell_count=MAX_CELLS + 1)
+
 
 @on_all_tables
 def test_reach_is_within_five_percent_or_two_users(spark, folders, tables):

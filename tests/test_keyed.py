@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedops import settings
 from feedops.operators import quality
-from feedops.operators.keyed import Measured, lookup, split_by_batch, top_per_key
+from feedops.operators.keyed import Measured, lookup, rows_near_batch, rows_of_batch, top_per_key
 from feedops.operators.ranking import median_per_key, with_row_numbers
 from tests.helpers import assert_same_rows, frame, plan_of, session_with
 
@@ -41,12 +41,12 @@ def test_a_lookup_matches_null_keys_only_on_request(spark):
 
 
 def test_a_batch_is_broadcast_only_within_the_size_limit(spark, as_if_large):
-    near, rest = split_by_batch(spark.range(5), spark.range(3, 9), "id")
-    assert_same_rows(near, [(3,), (4,)])
-    assert_same_rows(rest, [(0,), (1,), (2,)])
+    assert_same_rows(rows_near_batch(spark.range(5), spark.range(3, 9), "id"), [(3,), (4,)])
 
-    near, rest = split_by_batch(as_if_large.range(5), as_if_large.range(3, 9), "id")
-    assert (near.count(), rest.count()) == (5, 0)
+    stored, batch = as_if_large.range(5), as_if_large.range(3, 9)
+    assert_same_rows(rows_of_batch(stored, batch, "id", 6), [(3,), (4,)])
+    near = rows_near_batch(stored, batch, "id")
+    assert near.count() == 5
     assert "Broadcast" not in plan_of(near)
 
 

@@ -15,10 +15,11 @@ from feedops.plans.collection import build_collection
 from feedops.plans.served_reports import migrated_results
 from feedops.queries.calendar import NOW
 from feedops.sources.dataset import Dataset
+from feedops.sources.news_feed import parse_responses
 from feedops.sources.result_json import served_hits
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming import news as streams
-from feedops.streaming.recommendations import update_recommendations
+from feedops.streaming.recommendations import emit_list_changes, update_recommendations
 from tests.awkward_tables import write_tables
 from tests.crashes import Crash, CrashingWarehouse
 from tests.helpers import arrow_table, assert_same_rows, frame, new_folder, records
@@ -106,18 +107,66 @@ def test_expiry_loses_and_repeats_nothing_after_a_crash(spark):
     assert_tiers([], ["u/edge", "u/far", "u/near"])
 
 
-def test_live_recommendations_drop_the_articles_that_have_aged(spark):
+def test_live_lists_age_without_input_and_an_article_changes_only_the_searches_it_enters(spark):
+    inbox, warehouse = Dataset(spark, str(new_folder(spark))), Warehouse.scratch(spark)
+    vectors = [("温泉", vector(1.0)), ("登山", vector(0.0, 1.0))]
+    vectors = [
+        frame(spark, schemas.INPUTS[f"{kind}_vectors"], vectors) for kind in ("title", "term")
+    ]
+    readers = [
+        ("INSERT", topic, "2024-01-01T00:00:00", *[None] * 5, topic) for topic in ("温泉", "登山")
+    ]
+    changes = [(*reader, NOW, line) for line, reader in enumerate(readers)]
+    inbox.deliver("users_cdc_raw", frame(spark, schemas.RAW_CHANGE, changes))
+
+    def run(now, *articles):
+        if articles:
+            inbox.deliver("news", frame(spark, schemas.ARTICLE, articles))
+        both = inbox.stream("users_cdc_raw"), inbox.stream("news")
+        changed = update_recommendations(warehouse, *both, *vectors, now)["changed_searches"]
+        with pytest.raises(Crash):
+            emit_list_changes(CrashingWarehouse(warehouse), now)
+        emit_list_changes(warehouse, now + timedelta(hours=1))
+        return changed
+
+    def listed(number, title, day):
+        return article(number, f"u/{number}", title, f"2024-01-{day}T12:00:00Z")
+
+    first = [listed(number, "温泉", 14) for number in (1, 2, 3)]
+    first += [listed(5, "登山", 12), listed(6, "登山", 14), listed(7, "登山", 14)]
+    soon, next_day = NOW + timedelta(hours=2), NOW + timedelta(days=1)
+    assert [run(NOW, *first), run(soon, listed(60, "登山", 14)), run(next_day)] == [2, 1, 1]
+
+    lists = warehouse.read("live_recommendations").filter("user_id = '登山'").select("rank", "url")
+    assert_same_rows(lists, [(1, "u/6"), (2, "u/60"), (3, "u/7")])
+    moves = [(soon, "u/60", None, 3), (soon, "u/7", 3, None), (next_day, "u/5", 1, None)]
+    moves += [(next_day, "u/6", 2, 1), (next_day, "u/60", 3, 2), (next_day, "u/7", None, 3)]
+    feed = warehouse.read("recommendation_feed")
+    assert_same_rows(feed.filter(F.col("run_at") > NOW).drop("user_id"), moves)
+    assert feed.count() == 2 * 3 + len(moves)
+
+
+def test_an_article_is_indexed_once_its_vector_arrives_whatever_the_width(spark):
     data, warehouse = few_articles(spark), Warehouse.scratch(spark)
-    folder, vectors = new_folder(spark), [data.read("title_vectors"), data.read("term_vectors")]
 
-    def lists_after(now, rows):
-        pq.write_table(arrow_table(schemas.ARTICLE, rows), folder / f"{now:%d}.parquet")
-        news = spark.readStream.schema(schemas.ARTICLE).parquet(str(folder))
-        update_recommendations(warehouse, data.stream("users_cdc_raw"), news, *vectors, now)
-        return warehouse.read("live_recommendations").select("rank", "url")
+    def urls_after(*titles):
+        wide = frame(
+            spark, schemas.INPUTS["title_vectors"], [(name, [0.5] * 384) for name in titles]
+        )
+        streams.update_collection(warehouse, data.stream("news"), wide, dimensions=384)
+        return sorted(row["url"] for row in records(warehouse.read("news_vectors")))
+
+    assert urls_after("登山") == ["u/far"]
+    assert urls_after("登山", "no vector") == urls_after("登山", "no vector") == ["u/far", "u/lost"]
+
 
-    assert_same_rows(lists_after(NOW, TABLES["news"]), [(1, "u/near"), (2, "u/far")])
-    assert_same_rows(lists_after(NOW + timedelta(days=1), []), [(1, "u/far")])
+def test_a_very_long_field_does_not_cost_a_response_its_articles(plain):
+    body = F.expr(
+        """'{"articles": [{"content": "' || repeat('x', id) || '"}, {"content": "b"}]}'"""
+    )
+    responses = plain.range(25_000_000, 25_000_001).withColumn("body", body)
+    parsed = parse_responses(responses).select("status", F.inline("articles"))
+    assert_same_rows(parsed.select("status", F.length("content")), [("ok", 1), ("ok", 25_000_000)])
 
 
 def test_the_search_model_answers_in_json_and_never_with_null(spark):
@@ -146,6 +195,24 @@ def test_the_search_model_takes_overrides_and_structs_but_no_other_types(spark):
             model.answer(texts, wrong, NOW)
 
 
+def test_migration_aligns_the_parallel_lists_of_the_old_shape(spark):
+    old = {
+        "ids": [["u/1"], ["u/2"]],
+        "documents": [["温泉", None, "c"]],
+        "metadatas": [[{"publishedAt": 1705276801}, None]],
+        "distances": [[0.25]],
+    }
+    served = frame(spark, schemas.INPUTS["served_results"], [("a", NOW.date(), json.dumps(old))])
+    (row,) = records(migrated_results(served))
+    assert (row["status"], row["hit_urls"]) == ("converted", ["u/1", "u/2", None])
+    assert "温泉" in row["result"]
+    assert json.loads(row["result"]) == [
+        {"id": "u/1", "title": "温泉", "publishedAt": "2024-01-15T00:00:01", "distance": 0.25},
+        {"id": "u/2", "title": None, "publishedAt": None, "distance": None},
+        {"id": None, "title": "c", "publishedAt": None, "distance": None},
+    ]
+
+
 def test_migration_keeps_every_hit_and_every_other_text_and_is_idempotent(spark, awkward):
     served = Dataset(spark, str(awkward)).read("served_results")
     warehouse = Warehouse.scratch(spark)

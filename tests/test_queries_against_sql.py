@@ -4,7 +4,8 @@ import pytest
 
 from feedops.queries import daily_run_sql, news_sql, search_sql, served_sql, users_sql, weather_sql
 from feedops.queries.catalog import QUERIES
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, run_sql
+from tests.plan_guard import scalable
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -19,16 +20,13 @@ STATEMENTS = {
 
 # Their spacing and number format are not fixed; the tests of the search model cover their content.
 JSON_COLUMNS = ("result", "recommendations")
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 every_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
 def check(spark, name, folder):
     result = QUERIES[name](spark, str(folder)).drop(*JSON_COLUMNS)
-    assert_same_rows(result, run_sql(STATEMENTS[name], folder))
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert_same_rows(scalable(result), run_sql(STATEMENTS[name], folder))
 
 
 @every_query
@@ -37,8 +35,8 @@ def test_on_sample_tables(spark, sample, name):
 
 
 @every_query
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, name, awkward)
+def test_on_awkward_tables_in_a_plain_session(plain, awkward, name):
+    check(plain, name, awkward)
 
 
 @every_query

@@ -1,5 +1,6 @@
 """Stored tables, models and metrics: what survives a retry, a crash and a new session."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +48,26 @@ def test_an_append_that_is_attempted_twice_adds_its_rows_once(spark):
     assert_same_rows(warehouse.metrics(), [("fill", 0, "rows", 3.0)])
 
 
+def test_a_followed_table_yields_files_of_any_age(spark):
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(LOG)
+
+    def follow():
+        return drain(warehouse, "follow", table.stream(), lambda batch, _: {"rows": batch.count()})
+
+    def fill(rows):
+        warehouse.apply_next_load(
+            "fill", lambda load: {"rows": table.append(spark.range(rows), load)}
+        )
+
+    fill(1)
+    assert follow() == {"rows": 1}
+    fill(2)
+    for file in table.read_partitions(["fill-1"]).inputFiles():
+        os.utime(file.removeprefix("file:"), (1e9, 1e9))
+    assert follow() == {"rows": 2}
+
+
 def test_a_merge_survives_a_crash_that_lost_a_partition_and_leaves_the_others_alone(spark):
     warehouse = Warehouse.scratch(spark)
     restock(warehouse, 0, {1: 10, 2: 20})
