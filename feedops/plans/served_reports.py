@@ -156,6 +156,8 @@ def heavy_hitters(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
         hits.filter(F.col("title").isNotNull())
         .groupBy(F.spark_partition_id() % _SKETCH_SHARDS)
         .agg(sketch, F.count("*").alias("hits"))
+        # All shards form one group. Ungrouped, an empty task would fail on its empty sketch.
+        .groupBy(F.col("hits") > 0)
         .agg(leaders.alias("leaders"), F.sum("hits").alias("total_hits"))
         .select(F.inline("leaders").alias("title", "estimated_hits"), "total_hits")
         .filter(F.col("estimated_hits") / F.col("total_hits") >= min_share)

@@ -42,9 +42,11 @@ def test_a_few_categories_are_assigned_without_a_shuffle(spark, count, is_projec
     assert_same_rows(tags, [("u", "c0", 1.0, "c1")])
 
 
-def test_title_sketches_are_merged_in_shards_before_they_meet(spark):
-    plan = plan_of(heavy_hitters(spark.range(0, 100, 1, 4).select(F.hex("id").alias("title"))))
-    assert plan.index("SinglePartition") < plan.index("hashpartitioning")
+def test_title_sketches_are_merged_in_shards_before_they_meet(as_if_large):
+    leaders = heavy_hitters(as_if_large.range(0, 2, 1, 4).select(F.hex("id").alias("title")))
+    plan = plan_of(leaders)
+    assert "SinglePartition" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert_same_rows(leaders, [("0", 1, 2), ("1", 1, 2)])
 
 
 @pytest.mark.parametrize("count, is_joined", [(2, False), (25_000, True)])
