@@ -35,6 +35,7 @@ def with_json_fields(
 
     Spark's parser reads nearly all rows. It also refuses some valid ones, for a repeated key or for
     their size, so only what it refuses is read again in Python. Of a repeated key the last counts.
+    The one limit left is that of Python's parser on nesting, which is thousands of levels deep.
     """
     schema = StructType.fromDDL(", ".join(f"{key} {field.type}" for key, field in fields.items()))
     arrow_type = to_arrow_type(schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from feedops import schemas
-from feedops.execution import in_parallel
+from feedops.execution import Counted, counted, in_parallel
 from feedops.functions.columns import ColumnOrName, column
 from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.operators.keyed import Measured, lookup
@@ -79,14 +79,15 @@ class SearchModel:
         """
         rows = rows.withColumn("_query", _query_text(rows, column(query)))
         distinct = rows.select(F.col("_query").alias("query")).distinct()
-        texts = Measured.of(with_query_ids(distinct, "query", self.embedder))
         days = self.n_days_ago if n_days_ago is None else n_days_ago
-        hits = nearest(
-            vectors_of(texts.rows, self.embedder),
-            as_items(self.collection.filter(is_recent(now, days))),
-            self.n if n is None else n,
-            carry=["title", "published_epoch"],
+        details, recent = ["title", "published_epoch"], self.collection.filter(is_recent(now, days))
+        texts, items = in_parallel(
+            rows.sparkSession,
+            lambda: Measured.of(with_query_ids(distinct, "query", self.embedder)),
+            lambda: counted(as_items(recent).select("item_id", "vector", *details)),
         )
+        queries = Counted(vectors_of(texts.rows, self.embedder), texts.row_count)
+        hits = nearest(queries, items, self.n if n is None else n, carry=details)
         searches = texts.broadcast_if_small().toDF("_query", "_search")
         answers = Measured.of(_formatted(hits)).broadcast_if_small()
         never_null = {

@@ -22,13 +22,14 @@ class Measured:
     """
 
     rows: DataFrame
+    row_count: int
     size_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Measured":
         size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-        watched, totals = observed(rows, size=size)
-        return cls(materialize(watched), totals.get["size"] or 0)
+        watched, totals = observed(rows, row_count=F.count("*"), size=size)
+        return cls(materialize(watched), totals.get["row_count"], totals.get["size"] or 0)
 
     def broadcast_if_small(self) -> DataFrame:
         return F.broadcast(self.rows) if fits_broadcast(self.rows, self.size_bytes) else self.rows

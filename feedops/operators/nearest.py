@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from feedops import settings
-from feedops.execution import Counted, counted_together, materialize, observed
+from feedops.execution import Counted, counted, in_parallel, materialize
 from feedops.functions.vectors import to_matrix
 from feedops.operators.cells import CellBounds, Cells
 from feedops.operators.distances import Screen
@@ -53,8 +53,8 @@ class Condition:
 
 
 def nearest(
-    queries: DataFrame,
-    items: DataFrame,
+    queries: DataFrame | Counted,
+    items: DataFrame | Counted,
     k: Column | int,
     on: Sequence[str] = (),
     where: Sequence[Condition] = (),
@@ -68,21 +68,24 @@ def nearest(
     where a query may list several values in an array, and meet every condition in `where`. The
     result has `query_id`, `rank`, `item_id`, `distance` and the `carry` columns of the item. Turn
     `prune` off if the groups are cells of vector space already.
+
+    A frame is stored and counted first. One that is `Counted` already, if only roughly, is not.
     """
     of_query = dict.fromkeys(["query_id", "vector", *on, *(c.query_column for c in where)])
     of_item = dict.fromkeys(["item_id", "vector", *on, *carry, *(c.item_column for c in where)])
-    queries = queries.select(*of_query, F.lit(k).cast("int").alias("k")).filter("k > 0")
-    is_long = F.col("k") > _MAX_SHORT_LIST
-    short_k = F.max(F.when(~is_long, F.col("k")))
-    queries, depth = observed(queries, short_k=short_k, has_long_lists=F.bool_or(is_long))
-    asking, offered = counted_together(queries, items.select(*of_item))
+    asking, offered = in_parallel(
+        _frame(queries).sparkSession,
+        lambda: _projected(queries, [*of_query, F.lit(k).cast("int").alias("k")], F.col("k") > 0),
+        lambda: _projected(items, list(of_item), F.lit(True)),
+    )
+    short_k, longest_k = (k, k) if isinstance(k, int) else _list_lengths(asking.rows)
 
-    fields = [*queries.select("query_id", "k").schema, *items.select("item_id", *carry).schema]
+    fields = [*asking.rows["query_id", "k"].schema, *offered.rows["item_id", *carry].schema]
     search = _Search(
         kernel=lambda query_block, item_block: _search_tile(query_block, item_block, where, carry),
         schema=StructType(fields).add("distance", DoubleType()),
-        short_k=depth.get["short_k"] or 1,
-        has_long_lists=bool(depth.get["has_long_lists"]),
+        short_k=min(max(short_k or 1, 1), _MAX_SHORT_LIST),
+        has_long_lists=(longest_k or 0) > _MAX_SHORT_LIST,
     )
     if prune and (cells := _cells_if_large(asking, offered, on)):
         hits = search.through_cells(asking.rows, offered.rows, on, cells)
@@ -132,6 +135,20 @@ class _Search:
         return short.unionByName(long).filter("rank <= k")
 
 
+def _frame(rows: DataFrame | Counted) -> DataFrame:
+    return rows.rows if isinstance(rows, Counted) else rows
+
+
+def _projected(rows: DataFrame | Counted, columns: list, condition: Column) -> Counted:
+    chosen = _frame(rows).select(*columns).filter(condition)
+    return Counted(chosen, rows.size) if isinstance(rows, Counted) else counted(chosen)
+
+
+def _list_lengths(queries: DataFrame) -> tuple[int | None, int | None]:
+    """The largest `k` of a short list, and the largest of all."""
+    return queries.agg(F.max(F.when(F.col("k") <= _MAX_SHORT_LIST, F.col("k"))), F.max("k")).first()
+
+
 def _cells_if_large(queries: Counted, items: Counted, on: Sequence[str]) -> Cells | None:
     """Cells that cut the group of a typical item into half tiles, unless one side is small."""
     tile_rows = settings.TILE_ROWS.get(items.rows.sparkSession)

@@ -108,9 +108,11 @@ def update_collection(
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         rows = materialize(judge_batch(dated_rows(batch), load))
+        # Sorted files let the recency filter of a search skip the older articles.
+        indexed = rows.filter("status = 'indexed'").sortWithinPartitions("published_epoch")
         added, rejected = in_parallel(
             warehouse.spark,
-            lambda: collection.append(rows.filter("status = 'indexed'"), load),
+            lambda: collection.append(indexed, load),
             lambda: rejects.append(rows.filter("status != 'indexed'"), load),
         )
         return {"indexed_rows": added, "rejected_rows": rejected}
