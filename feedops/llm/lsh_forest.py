@@ -7,17 +7,20 @@ measured exactly. The ascent ends once a row as near as the k-th best would have
 with the wanted probability (Aumüller et al., "PUFFINN", 2019), so nothing is fitted or tuned.
 
 The rows are hashed into shards of bounded size, each with its own forest. Queries visit them in
-blocks, and only each shard's best hits leave a task.
+blocks, and only each shard's best hits leave a task. A first, short ascent in all shards gives each
+query a radius. The larger the table, the smaller that is, and the sooner the second ascent ends.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from feedops.execution import counted_together, materialize
 from feedops.functions.numbers import is_finite
 from feedops.functions.vectors import to_matrix
 from feedops.llm.batches import ragged_range, run_starts
@@ -39,7 +42,7 @@ class ForestSearch:
     """Finds each true neighbour with a probability of at least `recall`."""
 
     k: int = 10
-    recall: float = 0.9
+    recall: float = 0.95
     trees: int = 64
     shard_rows: int = 16_384
     block_queries: int = 4_096
@@ -56,32 +59,44 @@ class ForestSearch:
         Vectors meet only those of their own length. Of rows with one id and length, a fixed one
         counts.
         """
-        queries, vectors = _usable(queries), _usable(vectors)
-        blocks = max(math.ceil(queries.count() / self.block_queries), 1)
-        shards = max(math.ceil(vectors.count() / self.shard_rows), 1)
-        visit = ["dimensions", "block", "shard"]
-        asked = _dealt(queries, ("block", blocks), ("shard", shards)).groupBy(*visit)
-        indexed = _dealt(vectors, ("shard", shards), ("block", blocks)).groupBy(*visit)
-
-        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return self._search_shard(block, shard) if len(block) and len(shard) else pa.table({})
-
-        hits = asked.cogroup(indexed).applyInArrow(search, _HITS)
+        asking, offered = counted_together(_usable(queries), _usable(vectors))
+        blocks = ("block", max(math.ceil(asking.size / self.block_queries), 1))
+        shards = ("shard", max(math.ceil(offered.size / self.shard_rows), 1))
+
+        def visit_shards(askers: DataFrame, recall: float) -> DataFrame:
+            def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+                has_pairs = len(block) and len(shard)
+                return self._search_shard(block, shard, recall) if has_pairs else pa.table({})
+
+            indexed = _dealt(offered.rows, shards, blocks)
+            return _dealt(askers, blocks, shards).cogroup(indexed).applyInArrow(search, _HITS)
+
+        first = visit_shards(asking.rows.withColumn("radius", F.lit(math.inf)), recall=0)
+        first = materialize(self._ranked(first))
+        radii = first.filter(F.col("rank") == self.k).select("query_id", "score")
+        bounded = asking.rows.join(radii.toDF("vec_id", "radius"), "vec_id", "left")
+        second = visit_shards(bounded.fillna({"radius": math.inf}), self.recall)
+        hits = second.unionByName(first.drop("rank")).groupBy("query_id", "vec_id", "score")
+        return self._ranked(hits.agg(F.max("examined").alias("examined")))
+
+    def _ranked(self, hits: DataFrame) -> DataFrame:
         best = top_per_key(hits, ["query_id"], ["score", "vec_id"], self.k)
         return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score", "examined")
 
-    def _search_shard(self, block: pa.Table, shard: pa.Table) -> pa.Table:
-        query_ids, probes = _one_per_id(block)
-        forest = Forest(*_one_per_id(shard), self.trees, self.seed)
-        found = []
-        for strip in strips(len(probes)):
-            for query in zip(query_ids[strip], probes[strip], *forest.descend(probes[strip])):
-                found.append(forest.ascend(*query, self.k, self.recall))
+    def _search_shard(self, block: pa.Table, shard: pa.Table, recall: float) -> pa.Table:
+        block, shard, found = _one_per_id(block), _one_per_id(shard), []
+        points = to_matrix(shard["embedding"])
+        forest = Forest(shard["vec_id"].to_numpy(), points, self.trees, self.seed)
+        for some in (block[strip] for strip in strips(len(block))):
+            probes = to_matrix(some["embedding"])
+            queries = map(Query, some["vec_id"].to_numpy(), probes, some["radius"].to_numpy())
+            for query, *ranges in zip(queries, *forest.descend(probes)):
+                found.append(forest.ascend(query, *ranges, self.k, recall))
         ids, distances, examined = zip(*found)
         hit_counts = list(map(len, ids))
         return pa.table(
             {
-                "query_id": np.repeat(query_ids, hit_counts),
+                "query_id": np.repeat(block["vec_id"].to_numpy(), hit_counts),
                 "vec_id": np.concatenate(ids),
                 "score": np.concatenate(distances),
                 "examined": np.repeat(examined, hit_counts),
@@ -89,6 +104,14 @@ class ForestSearch:
         )
 
 
+class Query(NamedTuple):
+    """A vector whose `k` nearest rows, other than that with its `id`, lie within `radius`."""
+
+    id: int
+    probe: np.ndarray
+    radius: float
+
+
 class Forest:
     """The trees of one shard, whose rows are given in order of id."""
 
@@ -112,30 +135,25 @@ class Forest:
         return np.stack(starts, axis=2), np.stack(ends, axis=2)
 
     def ascend(
-        self,
-        own_id: int,
-        probe: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        k: int,
-        recall: float,
+        self, query: Query, starts: np.ndarray, ends: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray, float]:
         """The ids and distances of the best rows, and the share of all rows that was measured."""
-        sizes = ends - starts
+        sizes, seen, radius = ends - starts, self._ids == query.id, query.radius
         longest_match = np.flatnonzero(sizes.any(axis=1))[-1]
-        seen = self._ids == own_id
         best, distances = np.empty(0, np.int64), np.empty(0)
         for depth in range(longest_match, -1, -1):
             in_range = np.zeros_like(seen)
             in_range[self._rows.take(ragged_range(starts[depth], sizes[depth]))] = True
             fresh = np.flatnonzero(in_range & ~seen)
             seen |= in_range
-            gaps = self._points[fresh] - probe
+            gaps = self._points[fresh] - query.probe
             best = np.concatenate([best, fresh])
             distances = np.concatenate([distances, np.sqrt(np.square(gaps, out=gaps).sum(axis=1))])
-            nearest = _smallest(distances, best, k)
-            best, distances = best[nearest], distances[nearest]
-            if len(best) == k and self._chance_of_finding(probe, distances[-1], depth) >= recall:
+            near = np.flatnonzero(distances <= radius)
+            near = near[np.lexsort((best[near], distances[near]))[:k]]
+            best, distances = best[near], distances[near]
+            radius = distances[-1] if len(best) == k else radius
+            if radius < math.inf and self._chance_of_finding(query.probe, radius, depth) >= recall:
                 break
         return self._ids[best], distances, seen.mean()
 
@@ -161,7 +179,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("bigint"), "embedding").dropna().filter(is_usable)
 
 
-def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Put each row into one part of its own side, and copy it for every part of the other.
 
     Every column is aliased, because a cogroup rejects two sides that share a column's identity.
@@ -173,17 +191,9 @@ def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> Dat
         F.size("embedding").alias("dimensions"),
         F.pmod(F.hash("vec_id"), F.lit(own_parts)).alias(own_name),
         F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other_name),
-    )
+    ).groupBy("dimensions", "block", "shard")
 
 
-def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _one_per_id(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("vec_id", "ascending"), ("content", "ascending")])
-    rows = rows.take(run_starts(rows["vec_id"].to_numpy()))
-    return rows["vec_id"].to_numpy(), to_matrix(rows["embedding"])
-
-
-def _smallest(values: np.ndarray, ties: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the `k` smallest values, in order."""
-    limit = np.partition(values, k)[k] if len(values) > k else np.inf
-    shortlist = np.flatnonzero(values <= limit)
-    return shortlist[np.lexsort((ties[shortlist], values[shortlist]))[:k]]
+    return rows.take(run_starts(rows["vec_id"].to_numpy()))

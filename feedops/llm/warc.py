@@ -64,7 +64,8 @@ def write_warc(
     Of pages with an equal payload of at least `min_revisit_bytes`, that with the largest id is a
     response and the others are revisits of it. Each task writes a range of about `shard_bytes` of
     payload, one gzip member per record, and begins a new file before one would exceed `file_bytes`.
-    Equal rows and arguments give byte-identical files, however the input is partitioned.
+    Equal rows and arguments give byte-identical files, however the input is partitioned. Name
+    `shard_bytes` to have that across sessions too; its default follows the session's split size.
 
     Null html is an empty payload, a null or empty url is `about:blank`, and characters that no URL
     may hold are percent-encoded. Null ids come first. Every row gets a record with an id of its

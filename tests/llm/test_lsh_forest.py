@@ -41,11 +41,12 @@ def test_the_query_reaches_its_recall_on_the_sample(spark, sample):
     assert recall_of(records(hits), points, range(0, len(points), 100)) >= 0.9
 
 
-def test_clustered_vectors_need_only_a_small_share_of_the_rows(spark):
+@pytest.mark.parametrize("shard_rows", [4_000, 500])
+def test_clustered_vectors_need_only_a_small_share_of_the_rows(spark, shard_rows):
     random = np.random.default_rng(0)
     points = random.normal(size=(100, 32))[random.integers(100, size=4_000)]
     points = (points + 0.3 * random.normal(size=points.shape)).astype(np.float32)
-    hits = search(spark, points)
+    hits = search(spark, points, shard_rows=shard_rows)
     assert recall_of(hits, points, range(0, 4_000, 50)) >= 0.9
     assert np.mean([hit["examined"] for hit in hits]) < 0.03
 
