@@ -43,7 +43,7 @@ class ForestSearch:
 
     k: int = 10
     recall: float = 0.95
-    trees: int = 64
+    trees: int = 128
     shard_rows: int = 16_384
     block_queries: int = 4_096
     seed: int = 0
@@ -118,7 +118,7 @@ class Forest:
     def __init__(self, ids: np.ndarray, points: np.ndarray, trees: int, seed: int):
         self._ids, self._points = ids, points
         random = np.random.default_rng(seed)
-        self._planes = random.standard_normal((trees, points.shape[1], _LABEL_BITS))
+        self._planes = random.standard_normal((trees, points.shape[1], _LABEL_BITS), np.float32)
         labels = self._label(points)
         self._rows = labels.argsort(axis=1)
         self._labels = np.take_along_axis(labels, self._rows, axis=1)
@@ -142,8 +142,11 @@ class Forest:
         longest_match = np.flatnonzero(sizes.any(axis=1))[-1]
         best, distances = np.empty(0, np.int64), np.empty(0)
         for depth in range(longest_match, -1, -1):
+            trees = self._trees_to_widen(query.probe, radius, depth, recall)
+            if trees == 0:
+                break
             in_range = np.zeros_like(seen)
-            in_range[self._rows.take(ragged_range(starts[depth], sizes[depth]))] = True
+            in_range[self._rows.take(ragged_range(starts[depth, :trees], sizes[depth, :trees]))] = 1
             fresh = np.flatnonzero(in_range & ~seen)
             seen |= in_range
             gaps = self._points[fresh] - query.probe
@@ -153,25 +156,28 @@ class Forest:
             near = near[np.lexsort((best[near], distances[near]))[:k]]
             best, distances = best[near], distances[near]
             radius = distances[-1] if len(best) == k else radius
-            if radius < math.inf and self._chance_of_finding(query.probe, radius, depth) >= recall:
-                break
         return self._ids[best], distances, seen.mean()
 
     def _label(self, points: np.ndarray) -> np.ndarray:
-        signs = [np.packbits(points @ planes > 0, axis=1) for planes in self._planes]
+        directions = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        signs = [np.packbits(directions @ planes > 0, axis=1) for planes in self._planes]
         return np.stack(signs).view(">u8")[..., 0].astype(np.uint64)
 
-    def _chance_of_finding(self, probe: np.ndarray, radius: float, depth: int) -> float:
-        """The least chance that a row within `radius` shares `depth` bits with it in some tree.
+    def _trees_to_widen(self, probe: np.ndarray, radius: float, depth: int, recall: float) -> int:
+        """How many trees must ascend to `depth` to find a row within `radius` with chance `recall`.
 
         A bit agrees with the chance 1 - angle / pi. The law of cosines gives the widest angle that
         the radius allows to a row whose length lies in the shard's range.
         """
-        length = np.linalg.norm(probe)
+        trees, length = len(self._planes), np.linalg.norm(probe)
+        if radius == math.inf or depth == _LABEL_BITS:
+            return trees
         slack = length**2 - radius**2
         worst_length = min(max(math.sqrt(max(slack, 0)), self._shortest), self._longest)
         cosine = np.clip((slack + worst_length**2) / (2 * length * worst_length), -1, 1)
-        return 1 - (1 - (1 - math.acos(cosine) / math.pi) ** depth) ** len(self._planes)
+        agrees, widened = 1 - math.acos(cosine) / math.pi, np.arange(trees)
+        missed = (1 - agrees**depth) ** widened * (1 - agrees ** (depth + 1)) ** (trees - widened)
+        return np.count_nonzero(missed > 1 - recall)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
