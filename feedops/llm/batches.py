@@ -53,6 +53,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """`values[positions]` for positions known to be valid; this mode is NumPy's fastest by far."""
+    return values.take(positions, axis=0, mode="wrap")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several ranges starts when they are laid end to end, and where they all end."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

@@ -2,8 +2,8 @@
 
 The model counts which id followed the last two ids, the last one and none. A prediction of order n
 is mixed with that of order n - 1, which weighs the more, the less its context has repeated itself
-(interpolated absolute discounting; Ney, Essen and Kneser, 1994). Each context has a scale with the
-mixed probabilities of the ids that it has seen again. The rest of the scale is an escape to the
+(interpolated absolute discounting; Ney, Essen and Kneser, 1994). A telling context has a scale with
+the mixed probabilities of the ids that it has seen again. The rest of the scale is an escape to the
 next shorter context, and from order 0 to the plain bits of the id.
 
 A block of ids is cut into lanes that are coded in step and teach one shared model. The model starts
@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 
-from feedops.llm.batches import offsets_of, run_starts
+from feedops.llm.batches import gather, offsets_of, run_starts
 from feedops.llm.range_coder import (
     ALL_LANES,
     MAX_BITS,
@@ -57,7 +57,9 @@ def compress(ids: np.ndarray) -> bytes:
         raise ValueError(f"token ids must be from 0 to {2**MAX_BITS - 1}")
     width, steps = _layout(len(ids))
     model, coder = _Model(width, id_bits), RangeEncoder(width, steps * (len(_ORDERS) + 1))
-    for step in _transposed(np.pad(ids, (0, width * steps - len(ids))).reshape(width, steps)):
+    ids = np.pad(ids.astype(_id_type(id_bits)), (0, width * steps - len(ids)))
+    ids = _transposed(ids.reshape(width, steps))
+    for step in ids:
         lanes, wanted = ALL_LANES, step.astype(np.int64)
         for scales in model.scales:
             lanes = scales.encode(coder, lanes, model.history[lanes], wanted[lanes])
@@ -72,7 +74,7 @@ def decompress(data: bytes, count: int) -> np.ndarray:
         return np.empty(0, np.uint32)
     id_bits, (width, steps) = data[0], _layout(count)
     model, coder = _Model(width, id_bits), RangeDecoder(data[1:], width)
-    ids, found = np.empty((steps, width), np.uint32), np.empty(width, np.int64)
+    ids, found = np.empty((steps, width), _id_type(id_bits)), np.empty(width, np.int64)
     for step in range(steps):
         lanes = ALL_LANES
         for scales in model.scales:
@@ -81,7 +83,7 @@ def decompress(data: bytes, count: int) -> np.ndarray:
         coder.consume(lanes, found[lanes], 1)
         model.learn(found)
         ids[step] = found
-    return _transposed(ids).ravel()[:count]
+    return _transposed(ids).ravel()[:count].astype(np.uint32)
 
 
 def _layout(count: int) -> tuple[int, int]:
@@ -89,6 +91,10 @@ def _layout(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _id_type(id_bits: int) -> np.dtype:
+    return np.min_scalar_type((1 << id_bits) - 1)
+
+
 def _transposed(matrix: np.ndarray) -> np.ndarray:
     """A transposed copy, made in bands of rows that fit the CPU's cache."""
     copy, band = np.empty(matrix.shape[::-1], matrix.dtype), 32
@@ -127,31 +133,28 @@ class _Scales:
 
     def __init__(self, histories: np.ndarray, order: int, id_bits: int, shorter: "_Scales | None"):
         self._order, self._id_bits = order, id_bits
-        self._grams, self._counts, totals = _repeated_grams(histories, order, id_bits)
-        firsts = run_starts(self._grams >> id_bits)
-        lengths = np.diff(firsts, append=len(totals))
-
-        own, whole = _QUARTERS * self._counts - _DISCOUNT, _QUARTERS * totals
-        lent = whole - np.repeat(np.add.reduceat(own, firsts), lengths)
-        prior = shorter._predict(self._grams) if shorter else 1 << (_PROBABILITY_BITS - id_bits)
+        self._grams, counts, totals = _repeated_grams(histories, order, id_bits)
+        contexts = self._grams >> id_bits
+        prior = np.full(len(counts), 1 << (_PROBABILITY_BITS - id_bits))
+        if shorter is not None:
+            endings = _last_ids(self._grams, order, id_bits)
+            prior = shorter._mixed[shorter._grams.searchsorted(endings)]
+        own, whole = _QUARTERS * counts - _DISCOUNT, _QUARTERS * totals
+        lent = whole - _run_totals(own, contexts)
         self._mixed = ((own << _PROBABILITY_BITS) + lent * prior) // whole
 
-        bits = np.minimum(np.frexp(lengths)[1] + _RESOLUTION_BITS, _SCALE_BITS).astype(np.int64)
-        sizes = (self._mixed * np.repeat((1 << bits) - 1, lengths)) >> _PROBABILITY_BITS
-        escapes, origins = (1 << bits) - np.add.reduceat(sizes, firsts), offsets_of(1 << bits) + 1
-        self._places = offsets_of(sizes)[:-1] + np.repeat(escapes.cumsum(), lengths) + 1
-        self._sizes, self._end = sizes, origins[-1]
-        self._parts = _pack(self._places, _last_ids(self._grams, 1, id_bits), np.maximum(sizes, 1))
-        contexts = _pack(origins[:-1], bits, escapes)
-        self._contexts = _Slots(self._grams[firsts] >> id_bits, totals[firsts], contexts)
+        # A scale pays for its escapes if it doubles the chance of its ids, or they take half of it.
+        needed = np.minimum(2 * _run_totals(prior, contexts), 1 << (_PROBABILITY_BITS - 1))
+        kept = np.flatnonzero(_run_totals(self._mixed, contexts) >= needed)
+        self._lay_out(self._grams[kept], counts[kept], self._mixed[kept])
 
     def encode(
         self, coder: RangeEncoder, lanes: Lanes, histories: np.ndarray, ids: np.ndarray
     ) -> np.ndarray:
         """Code each lane's id, or an escape if its scale lacks it. Returns the escaped lanes."""
-        context = _last_ids(histories, self._order, self._id_bits)
-        origin, bits, escape = _unpack(self._contexts.get(context))
-        place, listed, size = _unpack(self._by_gram.get((context << self._id_bits) | ids))
+        context = self._contexts.get(_last_ids(histories, self._order, self._id_bits))
+        origin, bits, escape = _unpack(context)
+        place, listed, size = _unpack(self._by_id.get(context ^ ids))
         start = place - origin
         escaped = ((listed ^ ids) | (start >> bits) != 0) | (start == 0)
         kept = escaped - 1
@@ -162,31 +165,40 @@ class _Scales:
         self, coder: RangeDecoder, lanes: Lanes, histories: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each lane's next id, which is void for the lanes that escaped, and those lanes."""
-        context = _last_ids(histories, self._order, self._id_bits)
-        origin, bits, escape = _unpack(self._contexts.get(context))
+        context = self._contexts.get(_last_ids(histories, self._order, self._id_bits))
+        origin, bits, escape = _unpack(context)
         located = coder.locate(lanes, bits)
-        numbers, parts = self._by_place
-        place, ids, size = _unpack(parts.take(numbers.take(origin + located)))
-        escaped = located < escape
+        (numbers, parts), escaped = self._by_place, located < escape
+        # Lanes that escaped all read place 0, which spares them a trip to memory.
         kept = escaped - 1
+        place, ids, size = _unpack(gather(parts, gather(numbers, (origin + located) & kept)))
         coder.consume(lanes, (place - origin) & kept, escape + ((size - escape) & kept))
         return ids, lanes_where(lanes, escaped)
 
-    def _predict(self, longer_grams: np.ndarray) -> np.ndarray:
-        grams = _last_ids(longer_grams, self._order + 1, self._id_bits)
-        return self._mixed[self._grams.searchsorted(grams)]
+    def _lay_out(self, grams: np.ndarray, counts: np.ndarray, mixed: np.ndarray) -> None:
+        firsts, ids = run_starts(grams >> self._id_bits), _last_ids(grams, 1, self._id_bits)
+        lengths = np.diff(firsts, append=len(grams))
+        bits = np.minimum(np.frexp(lengths)[1] + _RESOLUTION_BITS, _SCALE_BITS).astype(np.int64)
+        sizes = (mixed * np.repeat((1 << bits) - 1, lengths)) >> _PROBABILITY_BITS
+        escapes, origins = (1 << bits) - np.add.reduceat(sizes, firsts), offsets_of(1 << bits) + 1
+        places = offsets_of(sizes)[:-1] + np.repeat(escapes.cumsum(), lengths) + 1
+
+        contexts, uses = _pack(origins[:-1], bits, escapes), np.add.reduceat(counts, firsts)
+        self._contexts = _Slots(grams[firsts] >> self._id_bits, uses, contexts)
+        listed = np.flatnonzero(sizes)
+        self._keys, self._counts = (np.repeat(contexts, lengths) ^ ids)[listed], counts[listed]
+        self._parts, self._end = _pack(places, ids, sizes)[listed], origins[-1]
 
     @cached_property
-    def _by_gram(self) -> "_Slots":
-        listed = self._sizes > 0
-        return _Slots(self._grams[listed], self._counts[listed], self._parts[listed])
+    def _by_id(self) -> "_Slots":
+        return _Slots(self._keys, self._counts, self._parts)
 
     @cached_property
     def _by_place(self) -> tuple[np.ndarray, np.ndarray]:
         """For every place the number of the last part that has begun there, and the parts."""
-        extents = np.diff(self._places, prepend=0, append=self._end)
-        numbers = np.repeat(np.arange(len(extents), dtype=np.int32), extents)
-        return numbers, np.append(0, self._parts)
+        extents = np.diff(_unpack(self._parts)[0], prepend=0, append=self._end)
+        numbers = np.arange(len(extents), dtype=np.min_scalar_type(len(extents)))
+        return np.repeat(numbers, extents), np.append(0, self._parts)
 
 
 class _Slots:
@@ -201,7 +213,7 @@ class _Slots:
         self._values[slots[won]] = values[won]
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._slot(keys))
+        return gather(self._values, self._slot(keys))
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.view(np.uint64) * _HASH_MULTIPLIER) >> (64 - self._bits)).view(np.int64)
@@ -216,6 +228,12 @@ def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return upper >> MAX_BITS, upper & ((1 << MAX_BITS) - 1), (packed & _SIZE_MASK) + 1
 
 
+def _run_totals(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each value the sum over its run of equal keys."""
+    firsts = run_starts(keys)
+    return np.repeat(np.add.reduceat(values, firsts), np.diff(firsts, append=len(keys)))
+
+
 def _last_ids(histories: np.ndarray, count: int, id_bits: int) -> np.ndarray:
     return histories & ((1 << (count * id_bits)) - 1)
 
@@ -227,9 +245,11 @@ def _repeated_grams(
     fits_word = (order + 1) * id_bits <= 32
     grams = _last_ids(histories.astype(np.uint32) if fits_word else histories, order + 1, id_bits)
     grams.sort()
-    firsts = run_starts(grams)
-    counts = np.diff(firsts, append=len(grams))
-    repeated = np.flatnonzero(counts >= _MIN_COUNTS[order])
-    contexts = np.append(run_starts(grams >> id_bits), len(grams))
-    totals = np.diff(contexts)[contexts.searchsorted(firsts[repeated], "right") - 1]
-    return grams[firsts[repeated]].astype(np.int64), counts[repeated], totals
+    # Of a run of n equal grams, all but the last `skip` have an equal one `skip` places on.
+    skip = _MIN_COUNTS[order] - 1
+    recurring = grams[skip:][grams[skip:] == grams[: max(len(grams) - skip, 0)]]
+    contexts = np.right_shift(grams, id_bits, out=grams)
+    firsts, bounds = run_starts(recurring), run_starts(contexts)
+    repeated, counts = recurring[firsts], np.diff(firsts, append=len(recurring)) + skip
+    totals = np.diff(bounds, append=len(grams))[contexts[bounds].searchsorted(repeated >> id_bits)]
+    return repeated.astype(np.int64), counts, totals

@@ -38,9 +38,6 @@ _HEADER_BYTES, _CHECKSUM_BYTES = struct.calcsize(_HEADER), 4
 _ID = np.dtype("<u4")
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("ids", "<i8")])
 
-# Text that is tokenized at once. The more there is, the more of its words are repeats.
-_TOKENIZE_BYTES = 8 * 1024**2
-
 # Ids in a row, and the index entries of the documents that end among them.
 Stretch = tuple[np.ndarray, np.ndarray]
 
@@ -131,7 +128,7 @@ def _write_file(
     end_id: int,
     block_ids: int,
 ) -> Iterator[pa.RecordBatch]:
-    batches = small_batches(batches, _TOKENIZE_BYTES)
+    batches = small_batches(batches)
     if (first := next(batches, None)) is None:
         return
     shard, documents, tokens = first["shard"][0].as_py(), 0, 0
@@ -153,18 +150,22 @@ def _tokenized(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Stre
 
 
 def _in_blocks(stretches: Iterable[Stretch], block_ids: int) -> Iterator[Stretch]:
-    """Recut whole documents into stretches of `block_ids` ids, and a shorter last one."""
-    held, index, written = np.empty(0, _ID), np.empty(0, _INDEX_ENTRY), 0
+    """Recut whole documents into stretches of `block_ids` ids, and a shorter last one.
+
+    All share one buffer, so each is valid only until the next is asked for.
+    """
+    block, filled, index = np.empty(block_ids, _ID), 0, []
     for ids, entries in stretches:
-        held, index = np.concatenate([held, ids]), np.concatenate([index, entries])
-        while len(held) >= block_ids:
-            # `written` ids of the first open document are in earlier blocks.
-            ends = offsets_of(index["ids"]) - written
-            finished = ends.searchsorted(block_ids, "right") - 1
-            yield held[:block_ids], index[:finished]
-            held, index, written = held[block_ids:], index[finished:], block_ids - ends[finished]
-    if len(held):
-        yield held, index
+        taken, ends = 0, entries["ids"].cumsum()
+        while len(part := ids[taken : taken + block_ids - filled]):
+            block[filled : filled + len(part)] = part
+            index.append(entries[(taken < ends) & (ends <= taken + len(part))])
+            filled, taken = filled + len(part), taken + len(part)
+            if filled == block_ids:
+                yield block, np.concatenate(index)
+                filled, index = 0, []
+    if filled:
+        yield block[:filled], np.concatenate(index)
 
 
 def _read_file(entry: dict, start: int) -> Iterator[pa.RecordBatch]:
