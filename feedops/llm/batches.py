@@ -6,10 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text that is worked on at once. The arrays derived from it then stay in the CPU's cache.
 SLICE_BYTES = 256 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python 2 MiB at a time, unless it names a size of its own.
+
+    Spark's default lets 10,000 documents travel together, and an executor keeps the off-heap
+    buffers of its largest batches for good. The size of a batch affects no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of whole texts; each has at most `max_bytes` before its last text."""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedops.llm.batches import small_batches
+from feedops.llm.batches import limit_batch_bytes, small_batches
 from feedops.llm.documents import join_findings, text_hash
 from feedops.llm.templates import READINGS, Templates
 from feedops.operators.keyed import Measured, lookup
@@ -116,6 +116,7 @@ def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
             if widths:
                 yield from _windows(batch, widths, bloom.value).combine_chunks().to_batches()
 
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_hash(), "text")
     return texts.mapInArrow(probe, _WINDOW)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.functions.columns import evaluated_once
-from feedops.llm.batches import flat_bytes, text_slices
+from feedops.llm.batches import flat_bytes, limit_batch_bytes, text_slices
 from feedops.llm.convnet import ConvNet, Windows, softmax
 from feedops.llm.documents import text_or_empty, unused_name
 from feedops.llm.sampling import balanced_sample
@@ -101,6 +101,7 @@ class LanguageIdentifier:
             fields = [pa.array(names, pa.string()), pa.array(scores)]
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
+        limit_batch_bytes(docs.sparkSession)
         return docs.withColumn(name, evaluated_once(prediction(text_or_empty())))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.functions.columns import is_true
-from feedops.llm.batches import small_batches
+from feedops.llm.batches import limit_batch_bytes, small_batches
 from feedops.llm.documents import text_or_empty
 from feedops.llm.license_texts import known_texts
 from feedops.operators.keyed import Measured, lookup
@@ -84,6 +84,7 @@ def license_matches(docs: DataFrame, catalog: DataFrame | None = None) -> DataFr
     def digest(texts: pa.Array) -> pa.Array:
         return pa.array([_digest(canonical_lines(text)) for text in texts.to_pylist()], pa.binary())
 
+    limit_batch_bytes(docs.sparkSession)
     catalog = built_in_catalog(docs.sparkSession) if catalog is None else catalog
     known = catalog.select("license", digest(text_or_empty()).alias("digest")).distinct()
     known = Measured.of(known.filter("license IS NOT NULL")).broadcast_if_small()

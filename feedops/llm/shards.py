@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.llm.batches import offsets_of, run_starts
+from feedops.llm.batches import limit_batch_bytes, offsets_of, run_starts
 from feedops.sources.files import SharedPath
 
 MANIFEST = "manifest"
@@ -50,6 +50,7 @@ def shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[float]:
 
 def sorted_shards(rows: DataFrame, bounds: list[float], key: str, *ties: str) -> DataFrame:
     """`rows` with a `shard` number, one partition per shard, in order. Null keys come first."""
+    limit_batch_bytes(rows.sparkSession)
     shard = F.lit(0)
     if bounds:
         splits = [-math.inf, *bounds, math.inf]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedops.execution import Counted, counted, materialize
 from feedops.functions.columns import differs
-from feedops.llm.batches import run_starts, whole_groups
+from feedops.llm.batches import limit_batch_bytes, run_starts, whole_groups
 from feedops.llm.documents import join_findings, text_hash
 from feedops.operators.components import connected_components, join_trees
 from feedops.operators.keyed import Measured, lookup
@@ -100,6 +100,7 @@ class SimHash:
         def fingerprint(texts: pa.Array) -> pa.Array:
             return pa.array([self.fingerprint(text.as_py() or b"") for text in texts], pa.int64())
 
+        limit_batch_bytes(docs.sparkSession)
         printed = fingerprint(F.col("text").cast("binary")).alias("fingerprint")
         rows = materialize(docs.select("doc_id", text_hash(), printed))
         # Copies become one node here, however many there are.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedops.execution import materialize
 from feedops.functions.columns import evaluated_once
-from feedops.llm.batches import offsets_of, ragged_range, text_slices
+from feedops.llm.batches import limit_batch_bytes, offsets_of, ragged_range, text_slices
 from feedops.llm.convnet import PADDING, ConvNet, Windows
 from feedops.llm.documents import text_or_empty
 from feedops.llm.language import LanguageIdentifier
@@ -104,6 +104,7 @@ class ToxicityClassifier:
             margins, (languages, _) = self.words.margins(texts), self.languages.predict(texts)
             return pa.array(self.calibration.scores(margins, languages))
 
+        limit_batch_bytes(docs.sparkSession)
         scored = docs.withColumn("score", evaluated_once(toxicity(text_or_empty())))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
