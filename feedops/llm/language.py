@@ -1,7 +1,8 @@
 """Language identification with a convolutional network over bytes.
 
 The network classifies windows of 64 bytes. A text is cut into such windows from end to end, and its
-language is the one with the highest mean probability, weighted by the windows' lengths.
+language is the one with the highest mean probability, weighted by the windows' lengths. One more
+class is trained on random bytes; it takes the windows that are in none of the languages.
 """
 
 from collections.abc import Iterator
@@ -22,15 +23,17 @@ from feedops.llm.sampling import balanced_sample
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_SYMBOLS = 1 + 256
 _FILTER_WIDTHS = (2, 3, 5)
 _EXCERPT_CHARACTERS = 512
-_BATCH_WINDOWS = 96
+_BATCH_WINDOWS, _NOISE_WINDOWS = 96, 12
 _LEARNING_RATE = 0.02
+_PREDICTION = "struct<lang_pred: string, score: double, known: double>"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network and the languages that its classes stand for."""
+    """A trained network and the languages that all but the last of its classes stand for."""
 
     languages: list[str]
     network: ConvNet
@@ -53,7 +56,7 @@ class LanguageIdentifier:
         sample = _excerpts(docs, per_language, max_examples, seed)
         languages = sorted(set(sample["lang"].to_pylist()))
         random = np.random.default_rng(seed)
-        network = ConvNet(257, len(languages), _FILTER_WIDTHS, filters_per_width, random)
+        network = ConvNet(_SYMBOLS, len(languages) + 1, _FILTER_WIDTHS, filters_per_width, random)
         if languages:
             classes = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
             batches = _batches(network, sample["excerpt"].combine_chunks(), classes, random)
@@ -70,22 +73,26 @@ class LanguageIdentifier:
         columns = {name: F.col(found)[name] for name in ("lang_pred", "score")}
         return self._with_prediction(docs, found).withColumns(columns).drop(found)
 
-    def accepted(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-        """The rows of `docs`, unchanged, that are in a known language with at least `min_score`."""
+    def accepted(self, docs: DataFrame, min_known: float = 0.5) -> DataFrame:
+        """The rows of `docs`, unchanged, of whose text the share `min_known` is in known languages.
+
+        So a text that mixes them stays, while one in another script or without a letter goes.
+        """
         found = unused_name(docs, "found")
-        language, score = F.col(found)["lang_pred"], F.col(found)["score"]
-        is_clear = (language != UNDETERMINED) & (score >= min_score)
-        return self._with_prediction(docs, found).filter(is_clear).drop(found)
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The language and the score of each text of an array."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        for part in text_slices(texts) if self.languages else ():
-            chances = self._probabilities(texts[part])
-            names[part] = np.array(self.languages, object)[chances.argmax(axis=1)]
-            scores[part] = chances.max(axis=1).clip(0, 1)
-        has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-        return np.where(has_letter, names, UNDETERMINED), np.where(has_letter, scores, 0)
+        is_known = F.col(found)["known"] >= min_known
+        return self._with_prediction(docs, found).filter(is_known).drop(found)
+
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `lang_pred`, that language's `score`, and that of all `known` languages."""
+        has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
+        # The first column stays zero, and so wins only where all others are zero too.
+        chances = np.zeros((len(texts), 1 + len(self.languages)))
+        for part in text_slices(texts):
+            chances[part, 1:] = self._probabilities(texts[part])[:, :-1].clip(1e-30, 1)
+        chances[~has_letter] = 0
+        names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
+        fields = {"lang_pred": names, "score": chances.max(axis=1), "known": chances.sum(axis=1)}
+        return pa.record_batch(fields).to_struct_array()
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
         symbols, offsets = _byte_symbols(texts)
@@ -95,11 +102,9 @@ class LanguageIdentifier:
         return totals / np.maximum(np.diff(offsets), 1)[:, None]
 
     def _with_prediction(self, docs: DataFrame, name: str) -> DataFrame:
-        @F.arrow_udf("struct<lang_pred: string, score: double>")
+        @F.arrow_udf(_PREDICTION)
         def prediction(texts: pa.Array) -> pa.Array:
-            names, scores = self.predict(texts)
-            fields = [pa.array(names, pa.string()), pa.array(scores)]
-            return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            return self.predict(texts)
 
         limit_batch_bytes(docs.sparkSession)
         return docs.withColumn(name, evaluated_once(prediction(text_or_empty())))
@@ -126,7 +131,11 @@ def _batches(
         wanted = np.minimum(random.integers(4, 2 * network.window, len(chosen)), network.window)
         lengths = np.minimum(wanted, offsets[chosen + 1] - offsets[chosen])
         starts = random.integers(offsets[chosen], offsets[chosen + 1] - lengths + 1)
-        yield network.cut(symbols, starts, starts + lengths), classes[chosen]
+        windows, labels = network.cut(symbols, starts, starts + lengths), classes[chosen]
+        # Noise keeps the spaces of a real window, so that they tell nothing.
+        noise, labels[:_NOISE_WINDOWS] = windows.symbols[:_NOISE_WINDOWS], len(sizes)
+        np.copyto(noise, random.integers(1, _SYMBOLS, noise.shape), where=noise > ord(" ") + 1)
+        yield windows, labels
 
 
 def _byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,64 +1,37 @@
 """Toxicity scores from a convolutional network over hashed word embeddings.
 
-A word's embedding is the sum of those of its hash and of the hashes of its first few characters, so
-inflected forms share what is learned. Filters are max-pooled over the whole text: one abusive
-phrase weighs as much in a book as in a comment. The decision threshold is calibrated for each
-language on rows that the network was not trained on, and a text's language is predicted from the
-text itself.
+The decision threshold is calibrated for each language, on rows that the network was not trained on.
+A text's language is predicted from the text itself.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.execution import materialize
 from feedops.functions.columns import evaluated_once
-from feedops.llm.batches import limit_batch_bytes, offsets_of, ragged_range, text_slices
-from feedops.llm.convnet import PADDING, ConvNet, Windows
+from feedops.llm.batches import limit_batch_bytes
+from feedops.llm.calibration import Calibration
 from feedops.llm.documents import text_or_empty
 from feedops.llm.language import LanguageIdentifier
 from feedops.llm.sampling import balanced_sample
-from feedops.llm.words import Words
+from feedops.llm.word_network import HashedTexts, WordNetwork
 from feedops.operators.keyed import first_per_key
 
-# Besides the whole of a word, so many of its leading characters are hashed.
-_PREFIXES = (4, 5, 7)
-
-# Of the 2^32 hash buckets, only those seen in a few toxic training texts have an embedding.
-_MIN_TEXTS = 3
-_MAX_BUCKETS = 2**15
-
-_FILTER_WIDTHS = (1, 2, 3)
-_FILTERS_PER_WIDTH = 8
-_BATCH_TEXTS = 24
-_LEARNING_RATE = 0.03
-_DROPOUT = 0.25
-
-# As how many average texts the prior counts when a bucket's share of toxic texts is estimated.
-_PRIOR_TEXTS = 8
-
 # Calibration sees each row through a network that was trained on the other folds.
 _FOLDS = 3
 
-# The precisions of the priors on the slope of the scores, their offset, and each language's offset.
-_SLOPE_PRECISION, _OFFSET_PRECISION, _LANGUAGE_PRECISION = 2.0, 0.1, 2.0
-_MIN_SLOPE = 0.05
-_CALIBRATION_STEPS = 500
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """A trained network, and what turns its margins into scores whose threshold is one half."""
 
-    words: "WordNetwork"
+    words: WordNetwork
     languages: LanguageIdentifier
-    calibration: "Calibration"
+    calibration: Calibration
 
     @classmethod
     def train(
@@ -90,7 +63,7 @@ class ToxicityClassifier:
             margins[outside] = partial.margins(texts.take(outside))
         # The sample holds the rare class too often; the weights restore the labels' proportions.
         weights = class_sizes[toxic] / np.bincount(toxic)[toxic] * len(toxic) / class_sizes.sum()
-        calibration = Calibration.fit(margins, languages.predict(texts)[0], toxic, weights)
+        calibration = Calibration.fit(margins, _languages_of(texts, languages), toxic, weights)
         return cls(WordNetwork.train(hashed, toxic, steps, seed), languages, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -101,7 +74,7 @@ class ToxicityClassifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins, (languages, _) = self.words.margins(texts), self.languages.predict(texts)
+            margins, languages = self.words.margins(texts), _languages_of(texts, self.languages)
             return pa.array(self.calibration.scores(margins, languages))
 
         limit_batch_bytes(docs.sparkSession)
@@ -109,129 +82,6 @@ class ToxicityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-@dataclass(frozen=True)
-class Calibration:
-    """The margin at which a text is as likely toxic as not: by language, and for all others."""
-
-    thresholds: dict[str, float]
-    default_threshold: float
-    slope: float
-
-    @classmethod
-    def fit(
-        cls, margins: np.ndarray, languages: np.ndarray, toxic: np.ndarray, weights: np.ndarray
-    ) -> "Calibration":
-        """Platt scaling with an offset per language, which a prior keeps small for rare ones."""
-        if len(set(toxic)) < 2:
-            return cls({}, 0.0, 1.0)
-        names, numbers = np.unique(languages, return_inverse=True)
-        inputs = np.column_stack([margins, np.ones(len(margins)), np.eye(len(names))[numbers]])
-        precision = np.array(
-            [_SLOPE_PRECISION, _OFFSET_PRECISION] + [_LANGUAGE_PRECISION] * len(names)
-        )
-        # Newton steps on an upper bound of the curvature cannot overshoot.
-        inverse = np.linalg.inv((inputs.T * weights) @ inputs / 4 + np.diag(precision))
-        fitted = prior = np.eye(len(precision))[0]
-        for _ in range(_CALIBRATION_STEPS):
-            errors = weights * (_logistic(inputs @ fitted) - toxic)
-            fitted = fitted - inverse @ (errors @ inputs + precision * (fitted - prior))
-        slope, offset = max(fitted[0], _MIN_SLOPE), fitted[1]
-        return cls(dict(zip(names, -(offset + fitted[2:]) / slope)), -offset / slope, slope)
-
-    def scores(self, margins: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        thresholds = [self.thresholds.get(name, self.default_threshold) for name in languages]
-        return _logistic(self.slope * (margins - thresholds))
-
-
-@dataclass(frozen=True)
-class HashedTexts:
-    """The hash buckets of all words of some texts, by word and part, and where each text starts."""
-
-    buckets: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "HashedTexts":
-        # A short word equals its own prefixes; these offsets keep their buckets apart.
-        parts = np.arange(1 + len(_PREFIXES), dtype=np.uint32)
-        buckets, lengths = [np.empty((0, len(parts)), np.uint32)], []
-        for some in text_slices(texts):
-            words = Words.of(texts[some].to_pylist(), _PREFIXES)
-            buckets.append(words.hashes.astype(np.uint32) + parts)
-            lengths.extend(np.diff(words.offsets))
-        return cls(np.concatenate(buckets), offsets_of(lengths))
-
-    def take(self, texts: np.ndarray) -> "HashedTexts":
-        lengths = np.diff(self.offsets)[texts]
-        words = ragged_range(self.offsets[:-1][texts], lengths)
-        return HashedTexts(self.buckets[words], offsets_of(lengths))
-
-
-@dataclass(frozen=True)
-class WordNetwork:
-    """The network, and the buckets that its embeddings from row 1 on belong to."""
-
-    buckets: pd.Index
-    network: ConvNet
-
-    @classmethod
-    def train(cls, texts: HashedTexts, toxic: np.ndarray, steps: int, seed: int) -> "WordNetwork":
-        """Max pooling passes errors only to the words that a filter already responds to most, so a
-        random start would rarely find a few toxic words among hundreds. Instead, one dimension
-        starts as each bucket's log-odds, to which a filter of each width starts out responding.
-        """
-        random = np.random.default_rng(seed)
-        buckets, log_odds = _telling_buckets(texts, toxic)
-        network = ConvNet(len(buckets) + 1, 2, _FILTER_WIDTHS, _FILTERS_PER_WIDTH, random)
-        network.embedding *= 0.01
-        network.embedding[1:, 0] = log_odds
-        network.filters[0, ::_FILTERS_PER_WIDTH] = 1
-        network.head[::_FILTERS_PER_WIDTH] = [-0.1, 0.1]
-        model = cls(pd.Index(buckets), network)
-        if 0 < toxic.sum() < len(toxic):
-            network.fit(model._batches(texts, toxic, random), steps, _LEARNING_RATE, monotone=True)
-        else:
-            network.head[:], network.bias[int(toxic.any())] = 0, 1
-        return model
-
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """By how much the toxic class wins for each text, before calibration."""
-        margins = np.empty(len(texts))
-        for some in text_slices(texts):
-            windows = self._windows(HashedTexts.of(texts[some]))
-            pooled = np.maximum.reduceat(self.network.features(windows), windows.firsts)
-            margins[some] = np.diff(self.network.logits(pooled))[:, 0]
-        return margins
-
-    def _windows(self, texts: HashedTexts) -> Windows:
-        rows = self.buckets.get_indexer(texts.buckets.ravel()).reshape(texts.buckets.shape) + 1
-        return self.network.cut(rows, texts.offsets[:-1], texts.offsets[1:])
-
-    def _batches(
-        self, texts: HashedTexts, toxic: np.ndarray, random: np.random.Generator
-    ) -> Iterator[tuple[Windows, np.ndarray]]:
-        """Random texts of both classes alike. Word parts are hidden, so that all get trained."""
-        weights = 1 / np.bincount(toxic)[toxic]
-        while True:
-            chosen = random.choice(len(toxic), _BATCH_TEXTS, p=weights / weights.sum())
-            windows = self._windows(texts.take(chosen))
-            windows.symbols[random.random(windows.symbols.shape) < _DROPOUT] = PADDING
-            yield windows, toxic[chosen]
-
-
-def _telling_buckets(texts: HashedTexts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in most toxic texts, then in most texts, and by how much each raises the odds."""
-    held = [np.unique(words) for words in np.split(texts.buckets, texts.offsets[1:-1])]
-    buckets, holders = np.unique(np.concatenate(held), return_counts=True)
-    in_toxic = np.concatenate([buckets[:0], *compress(held, toxic)])
-    toxic_holders = np.bincount(buckets.searchsorted(np.sort(in_toxic)), minlength=len(buckets))
-    chosen = np.lexsort((-holders, -toxic_holders))[:_MAX_BUCKETS]
-    chosen = chosen[toxic_holders[chosen] >= _MIN_TEXTS]
-    prior = (toxic.sum() + 1) / (len(toxic) + 2)
-    share = (toxic_holders[chosen] + _PRIOR_TEXTS * prior) / (holders[chosen] + _PRIOR_TEXTS)
-    return buckets[chosen], np.log(share / (1 - share) * (1 - prior) / prior)
-
-
 def _sample(
     docs: DataFrame, labels: DataFrame, per_class: int, max_example_bytes: int, seed: int
 ) -> tuple[DataFrame, np.ndarray]:
@@ -250,5 +100,5 @@ def _sample(
     return materialize(examples), np.array([counts.get(0, 0), counts.get(1, 0)])
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+def _languages_of(texts: pa.Array, identifier: LanguageIdentifier) -> np.ndarray:
+    return np.asarray(identifier.predict(texts).field("lang_pred"))

@@ -75,9 +75,17 @@ def test_language_follows_the_whole_text_and_texts_without_letters_are_rejected(
     assert model.languages == ["el", "la"]
     assert [found[doc_id] for doc_id in (1, 2, 3, 11)] == [("und", 0.0)] * 4
     assert [found[doc_id][0] for doc_id in (4, None, 2**63 - 1, 10, 12)] == ["la"] * 3 + ["el"] * 2
-    assert_same_rows(
-        model.accepted(docs), docs.filter("doc_id NOT IN (1, 2, 3, 11) OR doc_id IS NULL")
-    )
+    # The row with the smallest id is mostly in scripts that this model has never seen.
+    is_rejected = F.col("doc_id").isin(1, 2, 3, 11, -(2**63))
+    assert_same_rows(model.accepted(docs), docs.filter(~is_rejected | F.isnull("doc_id")))
+
+
+def test_a_mix_of_known_languages_is_accepted_but_other_scripts_are_not(spark, sample):
+    model = LanguageIdentifier.train(queries.read_table(spark, str(sample), "documents"))
+    one_of_each = {row["lang"]: row["text"][:300] for row in read_rows(sample, "documents")}
+    texts = [" ".join(one_of_each.values()), "Это написано на другом языке.", "これは別の言語で書かれています。"]
+    accepted = model.accepted(documents(spark, list(enumerate(texts))))
+    assert tuples(accepted.select("doc_id")) == [(0,)]
 
 
 def test_without_labels_no_language_is_known(spark):
