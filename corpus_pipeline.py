@@ -16,7 +16,7 @@ from feedops.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are clearly in none of the labelled languages.
+    """Drop texts that are null, have no letter, or are mostly in none of the labelled languages.
 
     If no document has a label, no language is known and none stays.
     """
