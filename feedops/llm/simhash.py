@@ -110,7 +110,9 @@ class SimHash:
         smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
         classes = lookup(nodes.rows, lookup(labels, smallest, ["component"]), ["fingerprint"])
         component_id = F.coalesce("linked_id", "first_id").alias("component_id")
-        return lookup(rows, classes.select("fingerprint", component_id), ["fingerprint"])
+        # Only with both sides stored can Spark split the partition of a text with very many copies.
+        classes = materialize(classes.select("fingerprint", component_id))
+        return lookup(rows, classes, ["fingerprint"])
 
     def _postings(self, fingerprints: Counted) -> DataFrame:
         """Post each fingerprint under its bytes at every choice of `depth` leading positions.
