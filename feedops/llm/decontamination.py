@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedops.llm.batches import limit_batch_bytes, small_batches
-from feedops.llm.documents import join_findings, text_hash
+from feedops.llm.documents import join_findings, text_hash, text_or_empty
 from feedops.llm.templates import READINGS, Templates
 from feedops.operators.keyed import Measured, lookup
 
@@ -53,7 +53,7 @@ class Decontaminator:
         It has the `coverage` of the item and whether that was `reparameterized`. Null and empty
         documents hold nothing. Rows that share an id, null included, are reported as one.
         """
-        items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), text_hash(), "text")
+        items = _identified_texts(benchmark, "item_id")
         items = Measured.of(items.mapInArrow(self._item_windows, f"{_WINDOW}, bits bigint"))
         own_columns = [name for name in items.rows.columns if name not in _TEMPLATE_KEY]
         known = items.broadcast_if_small().withColumnsRenamed(
@@ -102,6 +102,10 @@ class Decontaminator:
         )
 
 
+def _identified_texts(rows: DataFrame, own_id: str) -> DataFrame:
+    return rows.select(F.col(own_id).cast("bigint").alias("id"), text_hash(), text_or_empty())
+
+
 def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of the documents that pass a Bloom filter of the items' windows."""
     count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
@@ -117,8 +121,7 @@ def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
                 yield from _windows(batch, widths, bloom.value).combine_chunks().to_batches()
 
     limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_hash(), "text")
-    return texts.mapInArrow(probe, _WINDOW)
+    return _identified_texts(docs, "doc_id").mapInArrow(probe, _WINDOW)
 
 
 def _windows(batch: pa.RecordBatch, widths: Iterable[int], bloom: np.ndarray | None) -> pa.Table:

@@ -11,7 +11,8 @@ from feedops.operators.keyed import Measured
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The `text`, empty for null, and with a replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def text_hash() -> Column:

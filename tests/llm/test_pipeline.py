@@ -2,8 +2,11 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedops.execution import materialize
+from feedops.llm.queries import read_table
 from tests.helpers import assert_same_rows, new_folder, records
 from tests.llm.corpora import read_rows, write_table
 
@@ -52,6 +55,16 @@ def test_repeated_rows_and_nulls_in_every_column_pass_through(as_if_large, sampl
     assert_same_rows(stored.select("doc_id"), [(first["doc_id"],), (None,)])
 
 
+def test_bytes_that_are_not_text_stop_no_stage(spark, sample):
+    # The stray byte is made up for the test.
+    broken = F.concat("text", F.unhex(F.lit("ff")).cast("string"))
+    docs = read_table(spark, str(sample), "documents").filter("doc_id = 0")
+    docs = docs.withColumn("text", broken)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(sample)))
+    assert_same_rows(docs.select("doc_id", "start"), [(0, 0)])
+
+
 def test_no_documents_give_no_tokens(spark, sample):
     stored = corpus_pipeline.run(spark, str(with_documents(spark, sample, [])))
     assert stored.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and stored.isEmpty()
