@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.execution import materialize
+from feedops.functions.columns import evaluated_once
 from feedops.functions.vectors import mean_vector, squared_distance
 from feedops.operators.cells import Cells
 
@@ -20,7 +21,8 @@ def train_topic_cells(
     `max_misplaced` of the articles is nearer to another centre than to its own.
     """
     articles = materialize(collection).withColumn("vector", F.col("embedding"))
-    members = articles.withColumn("cell", F.lit(0))
+    # As a plain constant, the cell would turn the join below into a nested loop.
+    members = articles.withColumn("cell", evaluated_once(F.lit(0)))
     if count > 1 and not articles.isEmpty():
         members = _settle(articles, Cells.train(articles, count, _FIRST_ITERATIONS), max_misplaced)
     centres = materialize(_centres(members))
