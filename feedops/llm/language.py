@@ -28,7 +28,7 @@ _FILTER_WIDTHS = (2, 3, 5)
 _EXCERPT_CHARACTERS = 512
 _BATCH_WINDOWS, _NOISE_WINDOWS = 96, 12
 _LEARNING_RATE = 0.02
-_PREDICTION = "struct<lang_pred: string, score: double, known: double>"
+_PREDICTION = "struct<lang_pred: string, score: double, clarity: double>"
 
 
 @dataclass(frozen=True)
@@ -73,33 +73,37 @@ class LanguageIdentifier:
         columns = {name: F.col(found)[name] for name in ("lang_pred", "score")}
         return self._with_prediction(docs, found).withColumns(columns).drop(found)
 
-    def accepted(self, docs: DataFrame, min_known: float = 0.5) -> DataFrame:
-        """The rows of `docs`, unchanged, of whose text the share `min_known` is in known languages.
+    def accepted(self, docs: DataFrame, min_clarity: float = 0.5) -> DataFrame:
+        """The rows of `docs`, unchanged, whose text has at least `min_clarity`.
 
-        So a text that mixes them stays, while one in another script or without a letter goes.
+        That is the mean probability of each window's own likeliest language. So a text that mixes
+        known languages stays, while a scrap that could be any, another script or no letter goes.
         """
         found = unused_name(docs, "found")
-        is_known = F.col(found)["known"] >= min_known
-        return self._with_prediction(docs, found).filter(is_known).drop(found)
+        is_clear = F.col(found)["clarity"] >= min_clarity
+        return self._with_prediction(docs, found).filter(is_clear).drop(found)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `lang_pred`, that language's `score`, and that of all `known` languages."""
+        """Each text's `lang_pred`, that language's `score`, and the text's `clarity`."""
         has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         # The first column stays zero, and so wins only where all others are zero too.
-        chances = np.zeros((len(texts), 1 + len(self.languages)))
+        chances, clarity = np.zeros((len(texts), 1 + len(self.languages))), np.zeros(len(texts))
         for part in text_slices(texts):
-            chances[part, 1:] = self._probabilities(texts[part])[:, :-1].clip(1e-30, 1)
-        chances[~has_letter] = 0
+            chances[part, 1:], clarity[part] = self._probabilities(texts[part])
+        chances[~has_letter] = clarity[~has_letter] = 0
         names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-        fields = {"lang_pred": names, "score": chances.max(axis=1), "known": chances.sum(axis=1)}
+        fields = {"lang_pred": names, "score": chances.max(axis=1), "clarity": clarity}
         return pa.record_batch(fields).to_struct_array()
 
-    def _probabilities(self, texts: pa.Array) -> np.ndarray:
+    def _probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """By text, the mean probability of each language, never quite zero, and the clarity."""
         symbols, offsets = _byte_symbols(texts)
         windows = self.network.cut(symbols, offsets[:-1], offsets[1:])
-        chances = softmax(self.network.logits(self.network.features(windows)))
+        chances = softmax(self.network.logits(self.network.features(windows)))[:, :-1]
+        chances = np.column_stack([chances, chances.max(axis=1, initial=0)])
         totals = np.add.reduceat(chances * windows.filled[:, None], windows.firsts)
-        return totals / np.maximum(np.diff(offsets), 1)[:, None]
+        means = (totals / np.maximum(np.diff(offsets), 1)[:, None]).clip(1e-30, 1)
+        return means[:, :-1], means[:, -1]
 
     def _with_prediction(self, docs: DataFrame, name: str) -> DataFrame:
         @F.arrow_udf(_PREDICTION)
