@@ -7,7 +7,10 @@ import numpy as np
 # The precisions of the priors on the slope of the scores, their offset, and each language's offset.
 _SLOPE_PRECISION, _OFFSET_PRECISION, _LANGUAGE_PRECISION = 2.0, 0.1, 2.0
 _MIN_SLOPE = 0.05
-_STEPS = 500
+
+# Newton steps, and the lengths that each of them tries.
+_STEPS = 40
+_STEP_LENGTHS = 0.5 ** np.arange(16)
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,10 @@ class Calibration:
     def fit(
         cls, margins: np.ndarray, languages: np.ndarray, toxic: np.ndarray, weights: np.ndarray
     ) -> "Calibration":
-        """Platt scaling with an offset per language, which a prior keeps small for rare ones."""
+        """Platt scaling with an offset per language, which a prior keeps small for rare ones.
+
+        Each entry stands for as many documents as its weight says.
+        """
         if len(set(toxic)) < 2:
             return cls({}, 0.0, 1.0)
         names, numbers = np.unique(languages, return_inverse=True)
@@ -30,12 +36,7 @@ class Calibration:
         precision = np.array(
             [_SLOPE_PRECISION, _OFFSET_PRECISION] + [_LANGUAGE_PRECISION] * len(names)
         )
-        # Newton steps on an upper bound of the curvature cannot overshoot.
-        inverse = np.linalg.inv((inputs.T * weights) @ inputs / 4 + np.diag(precision))
-        fitted = prior = np.eye(len(precision))[0]
-        for _ in range(_STEPS):
-            errors = weights * (_logistic(inputs @ fitted) - toxic)
-            fitted = fitted - inverse @ (errors @ inputs + precision * (fitted - prior))
+        fitted = _logistic_regression(inputs, toxic, weights, np.eye(len(precision))[0], precision)
         slope, offset = max(fitted[0], _MIN_SLOPE), fitted[1]
         return cls(dict(zip(names, -(offset + fitted[2:]) / slope)), -offset / slope, slope)
 
@@ -44,5 +45,29 @@ class Calibration:
         return _logistic(self.slope * (margins - thresholds))
 
 
+def _logistic_regression(
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    prior: np.ndarray,
+    precision: np.ndarray,
+) -> np.ndarray:
+    """The likeliest coefficients under a normal prior, also if the classes do not overlap."""
+
+    def loss(coefficients: np.ndarray) -> float:
+        logits = inputs @ coefficients
+        misfit = weights @ (np.logaddexp(0, logits) - labels * logits)
+        return misfit + precision @ (coefficients - prior) ** 2 / 2
+
+    fitted = prior
+    for _ in range(_STEPS):
+        chances = _logistic(inputs @ fitted)
+        gradient = (weights * (chances - labels)) @ inputs + precision * (fitted - prior)
+        curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + np.diag(precision)
+        steps = np.outer(_STEP_LENGTHS, np.linalg.solve(curvature, gradient))
+        fitted = min(fitted - steps, key=loss)
+    return fitted
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional network over hashed word embeddings.
 
-The decision threshold is calibrated for each language, on rows that the network was not trained on.
-A text's language is predicted from the text itself.
+The network learns from a bounded sample. Its threshold is then calibrated for each language on all
+labelled documents, each judged by a network that was not trained on it. A text's language is
+predicted from the text itself.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedops.execution import materialize
+from feedops.execution import Counted, counted, materialize
 from feedops.functions.columns import evaluated_once
 from feedops.llm.batches import limit_batch_bytes
 from feedops.llm.calibration import Calibration
@@ -19,11 +20,14 @@ from feedops.llm.documents import text_or_empty
 from feedops.llm.language import LanguageIdentifier
 from feedops.llm.sampling import balanced_sample
 from feedops.llm.word_network import HashedTexts, WordNetwork
-from feedops.operators.keyed import first_per_key
+from feedops.operators.keyed import first_per_key, lookup, rows_near_batch
 
-# Calibration sees each row through a network that was trained on the other folds.
+# Calibration sees a row of the sample through a network that was trained on the other folds.
 _FOLDS = 3
 
+# Margins are counted in bins of this many decimals, so the counts do not grow with the labels.
+_MARGIN_DECIMALS = 2
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -46,25 +50,18 @@ class ToxicityClassifier:
         """Learn from the `docs` (with a `lang`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
         The sample has about `per_class` documents of each class and at most twice that in all; of
-        these, texts over `max_example_bytes` are left out. Null labels, ids and texts are ignored,
-        and an id with both labels is toxic. If a class is missing, all texts get one score, on the
-        side of the other.
+        these, texts over `max_example_bytes` are left out. The thresholds rest on every labelled
+        document, however many and long. Null labels and ids are ignored, and an id with both labels
+        is toxic. If a class is missing, all texts get one score, on the side of the other.
         """
-        examples, class_sizes = _sample(docs, labels, per_class, max_example_bytes, seed)
+        draw = F.xxhash64("text", F.lit(seed)).alias("draw")
+        texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), "lang", draw)
+        marks = _one_label_per_id(labels, texts)
+        examples = _sample(texts, marks.rows, per_class, max_example_bytes, seed)
         languages = LanguageIdentifier.train(examples, filters_per_width=6, steps=200, seed=seed)
-        sample = examples.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
-        texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-        hashed, margins = HashedTexts.of(texts), np.zeros(len(sample))
-        # Copies have the same draw, so none is judged by a network that has seen its twin.
-        folds = sample["draw"].to_numpy() % _FOLDS
-        for fold in np.unique(folds):
-            inside, outside = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-            partial = WordNetwork.train(hashed.take(inside), toxic[inside], steps, seed)
-            margins[outside] = partial.margins(texts.take(outside))
-        # The sample holds the rare class too often; the weights restore the labels' proportions.
-        weights = class_sizes[toxic] / np.bincount(toxic)[toxic] * len(toxic) / class_sizes.sum()
-        calibration = Calibration.fit(margins, _languages_of(texts, languages), toxic, weights)
-        return cls(WordNetwork.train(hashed, toxic, steps, seed), languages, calibration)
+        networks = _CrossFit.train(examples.toArrow(), steps, seed)
+        counts = _margin_counts(texts, marks, networks, languages)
+        return cls(networks.whole, languages, Calibration.fit(*map(np.asarray, counts.columns)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with a `score` from 0 to 1 and `predicted`, replacing columns of these names.
@@ -82,22 +79,69 @@ class ToxicityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+@dataclass(frozen=True)
+class _CrossFit:
+    """The network of a whole sample, one without each of its folds, and the `draws` of its texts.
+
+    Copies have the same draw, so none is judged by a network that has seen its twin.
+    """
+
+    whole: WordNetwork
+    without_fold: list[WordNetwork]
+    draws: np.ndarray
+
+    @classmethod
+    def train(cls, sample: pa.Table, steps: int, seed: int) -> "_CrossFit":
+        sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
+        draws, toxic = sample["draw"].to_numpy(), sample["toxic"].to_numpy()
+        hashed = HashedTexts.of(sample["text"].combine_chunks())
+        rests = (np.flatnonzero(draws % _FOLDS != fold) for fold in range(_FOLDS))
+        partial = [WordNetwork.train(hashed.take(rest), toxic[rest], steps, seed) for rest in rests]
+        return cls(WordNetwork.train(hashed, toxic, steps, seed), partial, draws)
+
+    def unseen_margins(self, texts: pa.Array, draws: np.ndarray) -> np.ndarray:
+        """Each text's margin by the best-trained network that has not seen it."""
+        judges = np.where(np.isin(draws, self.draws), draws % _FOLDS, _FOLDS)
+        margins = np.empty(len(texts))
+        for judge, network in enumerate([*self.without_fold, self.whole]):
+            margins[judges == judge] = network.margins(texts.filter(judges == judge))
+        return margins
+
+
+def _one_label_per_id(labels: DataFrame, texts: DataFrame) -> Counted:
+    marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
+    marks = marks.filter("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return counted(marks.join(texts.select("doc_id").distinct(), "doc_id", "semi"))
+
+
 def _sample(
-    docs: DataFrame, labels: DataFrame, per_class: int, max_example_bytes: int, seed: int
-) -> tuple[DataFrame, np.ndarray]:
-    """The training rows, and how many ids have each label. Only the drawn texts are shuffled."""
-    marks = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "semi"))
+    texts: DataFrame, marks: DataFrame, per_class: int, max_example_bytes: int, seed: int
+) -> DataFrame:
+    """The training rows. Only the drawn texts are shuffled."""
     sizes, draw = marks.groupBy("toxic").count(), F.xxhash64("doc_id", F.lit(seed))
     chosen = balanced_sample(marks, sizes, draw, per_class, max_rows=2 * per_class)
-    texts = docs.select("doc_id", "text", "lang", F.xxhash64("text", F.lit(seed)).alias("draw"))
-    texts = texts.filter(F.octet_length("text") <= max_example_bytes)
-    examples = first_per_key(
-        texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["draw", "lang"]
-    )
-    counts = dict(sizes.collect())
-    return materialize(examples), np.array([counts.get(0, 0), counts.get(1, 0)])
+    short = texts.filter(F.octet_length("text") <= max_example_bytes)
+    drawn = short.join(F.broadcast(chosen), "doc_id")
+    return materialize(first_per_key(drawn, ["doc_id"], ["draw", "lang"]))
+
+
+def _margin_counts(
+    texts: DataFrame, marks: Counted, networks: _CrossFit, languages: LanguageIdentifier
+) -> pa.Table:
+    """How many labelled rows have each margin, language and label. No text is shuffled."""
+
+    @F.arrow_udf("struct<margin: double, language: string>")
+    def judged(texts: pa.Array, draws: pa.Array) -> pa.Array:
+        margins = networks.unseen_margins(texts, draws.to_numpy()).round(_MARGIN_DECIMALS)
+        fields = {"margin": margins, "language": languages.predict(texts).field("lang_pred")}
+        return pa.record_batch(fields).to_struct_array()
+
+    limit_batch_bytes(texts.sparkSession)
+    labelled = rows_near_batch(texts, marks.rows, "doc_id", marks.size)
+    margins = labelled.select("doc_id", evaluated_once(judged("text", "draw")).alias("found"))
+    bins = ["margin", "language", "toxic"]
+    marked = lookup(margins.select("doc_id", "found.*"), marks.rows, ["doc_id"], "inner")
+    return marked.groupBy(*bins).count().toArrow().sort_by([(name, "ascending") for name in bins])
 
 
 def _languages_of(texts: pa.Array, identifier: LanguageIdentifier) -> np.ndarray:

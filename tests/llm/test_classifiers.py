@@ -131,6 +131,26 @@ def test_a_score_depends_on_the_text_alone_and_on_all_of_it(spark):
     assert scores[10] == pytest.approx(scores[11]) and scores[1] == scores[2]
 
 
+def test_thresholds_follow_labelled_texts_that_are_outside_the_sample(as_if_large):
+    chance, vocabulary = random.Random(0), prose(0, 50).split()
+
+    def text(words: int, *more: str) -> str:
+        return " ".join([*chance.choices(vocabulary, k=words), *more])
+
+    short = [(number, text(30, *[INSULT][: number % 2]), "la") for number in range(80)]
+    long = [(number, text(200, INSULT), "la") for number in range(100, 900)]
+    docs = documents(as_if_large, short + long, LABELLED)
+
+    def insults_flagged(label_of_long: int) -> int:
+        labels = [(number, number % 2) for number, _, _ in short]
+        labels += [(number, label_of_long) for number, _, _ in long]
+        labels = frame(as_if_large, LABELS, labels)
+        model = ToxicityClassifier.train(docs, labels, max_example_bytes=500, steps=40)
+        return model.score(docs.filter("doc_id >= 100")).filter("predicted = 1").count()
+
+    assert (insults_flagged(1), insults_flagged(0)) == (len(long), 0)
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_with_one_class_or_none_all_texts_score_alike(spark, label):
     docs = documents(spark, two_languages(), LABELLED)
@@ -148,3 +168,9 @@ def test_each_language_gets_its_own_threshold_and_unknown_ones_a_common_one():
     assert calibration.thresholds == pytest.approx({"de": 5, "fr": 2}, abs=0.5)
     scores = calibration.scores(np.full(3, 3.5), np.array(["de", "xx", "fr"]))
     assert scores[0] < 0.1 < scores[1] < 0.9 < scores[2]
+
+
+def test_a_threshold_falls_between_classes_that_do_not_overlap_however_many_rows():
+    margins, toxic = np.array([-6, 2.0, 2.4, 9]), np.array([0, 0, 1, 1])
+    calibration = Calibration.fit(margins, np.full(4, "de"), toxic, np.array([1e9, 1e4, 1e4, 1e8]))
+    assert 2.0 < calibration.thresholds["de"] < 2.4
