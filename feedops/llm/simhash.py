@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from feedops.execution import Counted, counted, materialize
 from feedops.functions.columns import differs
 from feedops.llm.batches import limit_batch_bytes, run_starts, whole_groups
-from feedops.llm.documents import join_findings, text_hash
+from feedops.llm.documents import join_findings, text_hash, unused_name
 from feedops.operators.components import connected_components, join_trees
-from feedops.operators.keyed import Measured, lookup
+from feedops.operators.keyed import Measured, lookup, top_per_key
 
 _BYTES = 8
 _SHINGLE_SEED = 42
@@ -71,13 +71,20 @@ class SimHash:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each group, with all its columns.
 
-        Of rows that repeat both an id and a text, one stays.
+        Of rows that repeat both an id and a text, one stays. Only those are shuffled to choose it.
         """
         members, is_surplus = materialize(self._members(docs)), differs("doc_id", "component_id")
         identity = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
-        kept = join_findings(docs, members.filter(is_surplus).select(*identity), identity, "anti")
+        surplus = members.filter(is_surplus).select(*identity)
         repeats = members.filter(~is_surplus).groupBy(*identity).count().filter("count > 1")
-        return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+        repeats = counted(repeats.select(*identity))
+        single = join_findings(docs, surplus.union(repeats.rows), identity, "anti")
+        if not repeats.size:
+            return single
+        repeated = join_findings(docs, repeats.rows, identity, "semi")
+        place = unused_name(docs, "place")
+        firsts = top_per_key(repeated, ["doc_id", "text"], ["doc_id"], 1, rank=place)
+        return single.union(firsts.drop(place))
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that over half of the shingles' XXH64 hashes have, as a signed number."""
