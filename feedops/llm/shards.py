@@ -13,7 +13,7 @@ import uuid
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.llm.batches import limit_batch_bytes, offsets_of, run_starts
@@ -27,37 +27,48 @@ _MARKS_PER_SHARD = 32
 # What a row weighs besides its content, so that empty rows fill shards too.
 _ROW_BYTES = 64
 
+_SALTS = 2**32
+
 
 def default_shard_bytes(spark: SparkSession) -> int:
     """About as much text as a task that scans compressed files gets in this session."""
     return 2 * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def salt_of(content: str) -> Column:
+    """The `salt` that orders the rows of one key, so that a frequent key can span many shards."""
+    return F.pmod(F.xxhash64(content), F.lit(_SALTS)).alias("salt")
+
+
 def shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[float]:
-    """The keys at which shards of about `shard_bytes` begin, given each row's `key` and `size`.
+    """Where shards of about `shard_bytes` begin, given each row's `key`, `salt` and `size`.
 
-    A row is marked in proportion to its size, rounded up or down by the hash of its key. Unlike the
-    sample of a range shuffle, that does not depend on the run or on how the input is partitioned.
+    A row is marked in proportion to its size, rounded up or down by a hash. Unlike the sample of a
+    range shuffle, that does not depend on the run or on how the input is partitioned.
     """
     step = max(shard_bytes // _MARKS_PER_SHARD, 1)
-    marks = F.floor((F.pmod(F.xxhash64("key"), F.lit(step)) + F.col("size") + _ROW_BYTES) / step)
-    marked = sizes.select(F.col("key").cast("double"), marks.alias("marks"))
-    marked = marked.filter("marks > 0 AND key IS NOT NULL").toArrow()
-    marked = marked.sort_by([("key", "ascending"), ("marks", "ascending")])
+    head_start = F.pmod(F.xxhash64("key", "salt"), F.lit(step))
+    marks = F.floor((head_start + F.col("size") + _ROW_BYTES) / step).alias("marks")
+    marked = sizes.select(_place("key").alias("place"), marks).filter("marks > 0")
+    marked = marked.groupBy("place").agg(F.sum("marks").alias("marks")).toArrow().sort_by("place")
     shards = offsets_of(marked["marks"].to_numpy())[:-1] // _MARKS_PER_SHARD
-    return sorted(set(marked["key"].to_numpy()[run_starts(shards)[1:]].tolist()))
+    return marked["place"].to_numpy()[run_starts(shards)[1:]].tolist()
 
 
 def sorted_shards(rows: DataFrame, bounds: list[float], key: str, *ties: str) -> DataFrame:
-    """`rows` with a `shard` number, one partition per shard, in order. Null keys come first."""
+    """`rows` with a `shard` number, one partition per shard, by `key`, `salt` and `ties`.
+
+    Null keys come first. Only rows that agree in key and salt are bound to share a shard.
+    """
     limit_batch_bytes(rows.sparkSession)
     shard = F.lit(0)
     if bounds:
         splits = [-math.inf, *bounds, math.inf]
-        ranges = Bucketizer(splits=splits, inputCol=key, outputCol="shard", handleInvalid="keep")
-        rows, shard = ranges.transform(rows), F.coalesce(F.col("shard").cast("int"), shard)
+        ranges = Bucketizer(splits=splits, inputCol="place", outputCol="shard")
+        rows = ranges.transform(rows.withColumn("place", _place(key))).drop("place")
+        shard = F.col("shard").cast("int")
     dealt = rows.withColumn("shard", shard).repartitionById(len(bounds) + 1, "shard")
-    return dealt.sortWithinPartitions(key, *ties)
+    return dealt.sortWithinPartitions(key, "salt", *ties)
 
 
 def uncommitted_folder(spark: SparkSession, folder: str) -> str:
@@ -129,6 +140,12 @@ class PendingFile:
         return name
 
 
+def _place(key: str) -> Column:
+    """A number that never falls as a bigint key and then its salt rise. Null keys lie lowest."""
+    below_half = F.col("salt") / (2 * _SALTS)
+    return F.coalesce(F.col(key).cast("double") + below_half, (below_half - 2) * 2.0**63)
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = address.partition(":")
     if scheme == "file":

@@ -53,9 +53,10 @@ def write_tokens(
 ) -> DataFrame:
     """Store the ids of every whole text, each followed by `end_id`, and return the manifest.
 
-    Documents are written by the ascending number `order`, nulls first, ties by id and text. A task
-    writes the file for about `shard_bytes` of text. Every row is stored, repeated or not; a null or
-    empty text is just the end id, and a long one spans blocks. No documents give no files.
+    Documents are written by the ascending number `order`, nulls first. Ties go by a hash of the
+    text and then by id, so that they too are shared among the tasks. A task writes the file for
+    about `shard_bytes` of text. Every row is stored, repeated or not; a null or empty text is just
+    the end id, and a long one spans blocks. No documents give no files.
     """
     if not 0 < block_ids <= MAX_BLOCK_IDS:
         raise ValueError(f"block_ids must be from 1 to {MAX_BLOCK_IDS}")
@@ -63,7 +64,8 @@ def write_tokens(
     address = shards.uncommitted_folder(spark, folder)
     key = column(order).cast("bigint").alias("key")
     texts = docs.select(key, F.col("doc_id").cast("bigint"), text_or_empty())
-    sizes = texts.select("key", F.octet_length("text").alias("size"))
+    texts = texts.select("*", shards.salt_of("text"))
+    sizes = texts.select("key", "salt", F.octet_length("text").alias("size"))
     bounds = shards.shard_bounds(sizes, shard_bytes or shards.default_shard_bytes(spark))
     shared = spark.sparkContext.broadcast({"json": SharedPath(spark, tokenizer_file).read_text()})
 

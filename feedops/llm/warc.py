@@ -68,18 +68,19 @@ def write_warc(
     `shard_bytes` to have that across sessions too; its default follows the session's split size.
 
     Null html is an empty payload, a null or empty url is `about:blank`, and characters that no URL
-    may hold are percent-encoded. Null ids come first. Every row gets a record with an id of its
-    own, and a repeated row is a revisit like any other copy. No pages give a manifest without
-    files.
+    may hold are percent-encoded. Null ids come first, and pages that share an id go by a hash of
+    their payload. Every row gets a record with an id of its own, and a repeated row is a revisit
+    like any other copy. No pages give a manifest without files.
     """
     spark = pages.sparkSession
     address = shards.uncommitted_folder(spark, folder)
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit(_NO_URL))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", url.alias("url"), payload.alias("payload"))
+    pages = pages.select("*", shards.salt_of("payload"))
 
     size, content = F.length("payload").alias("size"), F.unhex(F.sha2("payload", 256))
-    summary = materialize(pages.select("page_id", "url", size, content.alias("content")))
+    summary = materialize(pages.select("page_id", "url", "salt", size, content.alias("content")))
     shard_bytes = shard_bytes or shards.default_shard_bytes(spark)
     bounds = shards.shard_bounds(summary.withColumnRenamed("page_id", "key"), shard_bytes)
     revisits = _revisits(summary.filter(F.col("size") >= min_revisit_bytes))
