@@ -19,6 +19,7 @@ from feedops.session import build_session
 from feedops.sources import dimension_files, user_drops
 from feedops.sources.dataset import Dataset
 from feedops.sources.warehouse import Warehouse
+from feedops.streaming.users import purge_user_flow
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -91,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     create.add_argument("--landing", required=True, help="the folder of CSV drops")
     create.add_argument("-n", type=int, default=users.DEFAULT_USERS, help="how many users")
 
+    erase = add("erase", _erase, target)
+    erase.add_argument("--landing", required=True, help="the folder of CSV drops")
+
     add("publish-model", _publish_model, source, target, model)
 
     search = add("search", _search, target)
@@ -137,6 +141,11 @@ def _create_users(spark: SparkSession, arguments: argparse.Namespace) -> DataFra
     return user_drops.read_drops(spark, drop)
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Purge the names and birth dates of deleted users from the tables of the run."""
+    purge_user_flow(_warehouse(spark, arguments), arguments.landing, arguments.now)
+
+
 def _publish_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Save the stored collection as the next version of the search model."""
     warehouse = _warehouse(spark, arguments)

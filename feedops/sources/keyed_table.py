@@ -7,10 +7,10 @@ them have piled up they are merged in, which spreads the cost of a rewrite over
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedops.sources.tables import LOAD, Load, TableSpec, partition_values, sql_text
+from feedops.sources.tables import LOAD, Edit, Load, TableSpec, partition_values, sql_text
 from feedops.sources.warehouse import Warehouse
 
 # Revisions are merged in when they reach this share of the settled rows, or this many loads.
@@ -67,11 +67,24 @@ class KeyedTable:
         written = load.once(f"{name}-written", lambda: self._write(rows, load))
         if not self.is_first(load) and (loads := load.once(f"{name}-due", self._loads_to_merge)):
             load.once(f"{name}-merged", lambda: self._merge(load))
-            # Oldest first, so that no revision is ever left without the later ones of its key.
-            for merged in loads:
-                self._revisions.empty_partition(merged)
+            self._empty_revisions(loads)
         return written
 
+    def amend(self, load: Load, edit: Edit) -> None:
+        """Edit the current rows of an unpartitioned table, and keep no earlier form of any row."""
+        name = self._spec.name
+        loads = load.once(f"{name}-due", lambda: [size[LOAD] for size in self._revision_sizes()])
+        self._settled.replace(load.stage(name, edit(self.read())))
+        self._empty_revisions(loads)
+
+    def _empty_revisions(self, loads: Sequence[str]) -> None:
+        # Oldest first, so that no revision is ever left without the later ones of its key.
+        for merged in loads:
+            self._revisions.empty_partition(merged)
+
+    def _revision_sizes(self) -> list[Row]:
+        return sorted(self._revisions.read().groupBy("revision", LOAD).count().collect())
+
     def _write(self, rows: DataFrame, load: Load) -> int:
         if self.is_first(load):
             return self._settled.replace(self._settled.clustered(rows))
@@ -79,7 +92,7 @@ class KeyedTable:
         return self._revisions.append(rows.withColumn("revision", F.lit(last + 1)), load)
 
     def _loads_to_merge(self) -> list[str]:
-        sizes = sorted(self._revisions.read().groupBy("revision", LOAD).count().collect())
+        sizes = self._revision_sizes()
         most_rows = _MAX_REVISED_SHARE * self._settled.read().count()
         is_due = len(sizes) >= _MAX_LOADS or sum(size["count"] for size in sizes) >= most_rows
         return [size[LOAD] for size in sizes] if is_due else []

@@ -8,7 +8,7 @@ Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,8 +20,12 @@ from feedops.execution import observed
 from feedops.sources.files import ANY_FILE_AGE, OwnFolder, SharedPath
 
 Metrics = dict[str, int | float | None]
+Edit = Callable[[DataFrame], DataFrame]
 LOAD = "load_id"
 
+# Put before the name of a load whose rows were edited afterwards.
+_AMENDED = "amended-"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -114,12 +118,23 @@ class Table:
     def stream(self) -> DataFrame:
         """Follow an append-only table. Start this only after its writer has finished cleanly."""
         reader = self._spark.readStream.schema(self._spec.columns).options(**ANY_FILE_AGE)
-        return reader.option("recursiveFileLookup", True).parquet(str(self._folder))
+        rows = reader.option("recursiveFileLookup", True).parquet(str(self._folder))
+        return rows.filter(~F.col("_metadata.file_path").contains(f"/{LOAD}={_AMENDED}"))
 
     def append(self, rows: DataFrame, load: Load) -> int:
         """Add `rows` once, however often the load is attempted, and return their number."""
         return self._overwrite(rows.withColumn(LOAD, F.lit(load.name)), size=F.count("*"))["size"]
 
+    def amend(self, load: Load, loads: Collection[str], edit: Edit) -> None:
+        """Edit what earlier `loads` appended. Streams must have read that, and do not get it again.
+
+        Until the edit is complete, the table may hold these rows in both forms.
+        """
+        if loads:
+            renamed = F.regexp_replace(LOAD, f"^({_AMENDED})?", _AMENDED)
+            rows = edit(self.read_partitions(loads)).withColumn(LOAD, renamed)
+            self.replace_partitions(load.stage(self._spec.name, rows), including=loads)
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into well-sized files: large partitions are split, small ones combined."""
         return rows.hint("rebalance", self._spec.partition) if self._spec.partition else rows

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from feedops.sources.keyed_table import KeyedTable
 from feedops.sources.tables import Load, Metrics, Table
 from feedops.sources.user_drops import stream_drops, with_line_numbers
 from feedops.sources.warehouse import Warehouse
+from feedops.streaming import erasure
 from feedops.streaming.runner import drain
 from feedops.streaming.user_state import UserMerge
 
@@ -40,6 +42,7 @@ _OPEN_MONTH = date.max
 
 def run_user_flow(warehouse: Warehouse, landing: str, now: datetime) -> None:
     """Carry the new drops of a landing folder through to `users` and `users_anonymized`."""
+    warehouse.finish_interrupted_load(erasure.JOB, partial(erasure.purge_tables, warehouse))
     ingest_drops(warehouse, landing)
     clean_changes(warehouse, warehouse.table(schemas.USERS_CDC_RAW).stream())
     clean_log = warehouse.table(schemas.USERS_CDC_CLEAN)
@@ -50,6 +53,15 @@ def run_user_flow(warehouse: Warehouse, landing: str, now: datetime) -> None:
     )
 
 
+def purge_user_flow(warehouse: Warehouse, landing: str, now: datetime) -> Metrics:
+    """Bring the flow up to date, then purge deleted users' names and birth dates from its tables.
+
+    Current users and the history stay as they are, and so do the drops in the landing folder.
+    """
+    run_user_flow(warehouse, landing, now)
+    return warehouse.apply_next_load(erasure.JOB, partial(erasure.purge_tables, warehouse))
+
+
 def ingest_drops(warehouse: Warehouse, landing: str) -> Counter:
     """Append the rows of new CSV files to `users_cdc_raw`, as text, with their order of arrival."""
     table = warehouse.table(schemas.USERS_CDC_RAW)
