@@ -84,6 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, source, target, model)
     run.add_argument("--landing", required=True, help="the folder of CSV drops")
     run.add_argument("--news-bodies", help="a folder of JSON files, in place of news_responses")
+    run.add_argument(
+        "--split-drops", action="store_true", help="split large CSV files of one line per row"
+    )
     run.add_argument("--task", choices=daily_run.TASKS, help="run only this task")
 
     create = add("create-users", _create_users, target)
@@ -129,6 +132,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         now=arguments.now,
         news_bodies=arguments.news_bodies,
         encoder=_encoder(spark, arguments),
+        split_drops=arguments.split_drops,
     )
     getattr(run, arguments.task or "run")()
 

@@ -49,6 +49,7 @@ class DailyRun:
     With `news_bodies`, headline pulls come from that folder of JSON files and not from `inputs`.
     With an `encoder`, titles and profiles are embedded by it instead of being looked up in
     `title_vectors` and `term_vectors`; a warehouse must keep to the one it started with.
+    With `split_drops`, many tasks share a large CSV file; no field may then hold a line break.
     """
 
     warehouse: Warehouse
@@ -57,6 +58,7 @@ class DailyRun:
     now: datetime
     news_bodies: str | None = None
     encoder: OnnxEncoder | None = None
+    split_drops: bool = False
 
     def run(self) -> None:
         """Run all tasks. One that fails keeps those that read its tables from starting."""
@@ -71,7 +73,7 @@ class DailyRun:
         publish_locations(self.warehouse, places)
 
     def users(self) -> None:
-        run_user_flow(self.warehouse, self.landing, self.now)
+        run_user_flow(self.warehouse, self.landing, self.now, self.split_drops)
 
     def weather(self) -> None:
         if self.inputs.has("weather"):

@@ -66,34 +66,36 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.USER_DROP).options(**_READ_OPTIONS).csv(path)
 
 
-def stream_drops(spark: SparkSession, landing: str) -> DataFrame:
-    """Follow a landing folder: text rows with `dropped_at` and the `part` file that held them.
+def stream_drops(spark: SparkSession, landing: str, split_files: bool = False) -> DataFrame:
+    """Follow a landing folder: text rows with `dropped_at` and the `origin` of their file or split.
 
-    A file that is not named like a drop counts as dropped when it was last modified.
+    A file that is not named like a drop counts as dropped when it was last modified. With
+    `split_files` many tasks share a large file, which is right only if no field holds a line break.
     """
     SharedPath(spark, landing).make_folder()
     reader = spark.readStream.schema(schemas.USER_DROP).options(**_READ_OPTIONS, **ANY_FILE_AGE)
+    reader = reader.option("multiLine", not split_files)
     rows = reader.option("maxBytesPerTrigger", settings.DROP_BATCH_BYTES.get(spark)).csv(landing)
     path = F.col("_metadata.file_path")
     named_time = F.try_to_timestamp(
         F.concat(F.regexp_extract(path, _DROP_NAME, 1), F.lit("Z")),
         F.lit("yyyyMMddHHmmss[.SSSSSS]X"),
     )
-    part = F.regexp_extract(path, _PART_NUMBER, 1).try_cast("bigint")
+    part = F.coalesce(F.regexp_extract(path, _PART_NUMBER, 1).try_cast("bigint"), F.lit(0))
     return rows.select(
         *COLUMNS,
         F.coalesce(named_time, F.col("_metadata.file_modification_time")).alias("dropped_at"),
-        F.coalesce(part, F.lit(0)).alias("part"),
+        (part * TASK_POSITIONS + F.col("_metadata.file_block_start")).alias("origin"),
     )
 
 
 def with_line_numbers(batch: DataFrame) -> DataFrame:
     """Add `line_no`, the order within the drop, to an unshuffled batch of `stream_drops`.
 
-    One task reads a file from start to end, so the position in the task follows the file's order.
+    A task reads a file or split from start to end, so the position in the task follows its order.
+    A split has fewer rows than bytes, so its numbers stay below the origin of the next.
     """
-    line_no = F.col("part") * TASK_POSITIONS + position_in_task() + 1
-    return batch.withColumn("line_no", line_no).drop("part")
+    return batch.withColumn("line_no", F.col("origin") + position_in_task() + 1).drop("origin")
 
 
 def _drop_name(dropped_at: Column) -> Column:

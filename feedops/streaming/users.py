@@ -40,10 +40,12 @@ _VERSION_COLUMNS = ("id", "timestamp", *PROFILE, f"timestamp AS {START}", END)
 _OPEN_MONTH = date.max
 
 
-def run_user_flow(warehouse: Warehouse, landing: str, now: datetime) -> None:
+def run_user_flow(
+    warehouse: Warehouse, landing: str, now: datetime, split_files: bool = False
+) -> None:
     """Carry the new drops of a landing folder through to `users` and `users_anonymized`."""
     warehouse.finish_interrupted_load(erasure.JOB, partial(erasure.purge_tables, warehouse))
-    ingest_drops(warehouse, landing)
+    ingest_drops(warehouse, landing, split_files)
     clean_changes(warehouse, warehouse.table(schemas.USERS_CDC_RAW).stream())
     clean_log = warehouse.table(schemas.USERS_CDC_CLEAN)
     in_parallel(
@@ -62,14 +64,18 @@ def purge_user_flow(warehouse: Warehouse, landing: str, now: datetime) -> Metric
     return warehouse.apply_next_load(erasure.JOB, partial(erasure.purge_tables, warehouse))
 
 
-def ingest_drops(warehouse: Warehouse, landing: str) -> Counter:
-    """Append the rows of new CSV files to `users_cdc_raw`, as text, with their order of arrival."""
+def ingest_drops(warehouse: Warehouse, landing: str, split_files: bool = False) -> Counter:
+    """Append the rows of new CSV files to `users_cdc_raw`, as text, with their order of arrival.
+
+    If no field holds a line break, `split_files` lets many tasks share a large file.
+    """
     table = warehouse.table(schemas.USERS_CDC_RAW)
+    drops = stream_drops(warehouse.spark, landing, split_files)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         return {"loaded_rows": table.append(with_line_numbers(batch), load)}
 
-    return drain(warehouse, "ingest_drops", stream_drops(warehouse.spark, landing), apply)
+    return drain(warehouse, "ingest_drops", drops, apply)
 
 
 def clean_changes(warehouse: Warehouse, raw: DataFrame) -> Counter:
