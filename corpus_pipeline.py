@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by the square root of their size, for as long as all of them last.
 
-    Null and very small sources count as one. The rows come in the order of the mix.
+    Every source has its own weight, and null counts as one. The rows come in the order of the mix.
     """
     return mix(docs, tempered_weights(docs))
 

@@ -7,52 +7,64 @@ number of slots t, each source has then had a number of blocks that differs from
 one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. So one period
-is worked out, and Spark finds the slot of every block by a join with it.
+is worked out, and Spark finds the slot of every block by a join with it. A long period, as many or
+very unequal sources need, is streamed by a task and only as far as the sources have blocks.
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedops.execution import materialize
 from feedops.functions.columns import is_true
 from feedops.llm.documents import join_findings, unused_name
+from feedops.operators.keyed import lookup
 from feedops.operators.ranking import with_row_numbers
 
-# Whole-number weights by source. The key None stands for all unnamed sources together.
-Weights = Mapping[str | None, int]
+# Whole-number weights by source, or a table with one row of `source` and `weight` for each.
+# The source None stands for all unnamed sources together.
+Weights = Mapping[str | None, int] | DataFrame
 
-# The most that weights may add up to, which bounds the broadcast period.
+# The longest period that is broadcast. Weights that add up to more must be given as a table.
 MAX_PERIOD = 200_000
 
-# Derived weights are parts of this total, and name only sources with this share of the corpus.
+# Derived weights are parts of this total, or of one so large that the least gets this many parts.
 _WEIGHT_TOTAL = 10_000
-_MIN_SHARE = 0.001
+_LEAST_WEIGHT = 100
 
+_TURNS_PER_BATCH = 65_536
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0, max_boost: float = 1.5) -> Weights:
-    """Weights that flatten the sources' shares to the power 1 / `temperature`.
+
+class _Cohort(NamedTuple):
+    """`size` streams of one `weight`, numbered from `first`, each of which is dealt `turns`."""
+
+    first: int
+    size: int
+    weight: int
+    turns: int
+
+
+def tempered_weights(
+    docs: DataFrame, temperature: float = 2.0, max_boost: float = 1.5
+) -> DataFrame:
+    """A `weight` for every `source`, which flattens the shares to the power 1 / `temperature`.
 
     Before the weights are scaled to their total, none exceeds `max_boost` times its source's own
-    share, so a small source cannot end the mix early. Null sources and those under a thousandth of
-    the corpus are pooled, which also bounds the number of weights.
+    share, so a small source cannot end the mix early. Rounding moves none by more than half a
+    percent. Rows without a source count as one source.
     """
-    total = docs.count()
-    sizes = docs.groupBy("source").count().filter(F.col("count") >= total * _MIN_SHARE).dropna()
-    named = sorted(sizes.collect(), key=lambda row: (-row["count"], row["source"]))
-    pooled = total - sum(size for _, size in named)
-    if 0 < pooled < total * _MIN_SHARE:
-        pooled += named.pop()["count"]
-    shares = {source: size / total for source, size in [*named, (None, pooled)] if size}
-    flat_total = sum(share ** (1 / temperature) for share in shares.values())
-    targets = {
-        source: min(share ** (1 / temperature) / flat_total, share * max_boost)
-        for source, share in shares.items()
-    }
-    scale = sum(targets.values()) / _WEIGHT_TOTAL
-    return {source: max(round(target / scale), 1) for source, target in targets.items()}
+    sizes, size = materialize(docs.groupBy("source").count()), F.col("count")
+    total = sizes.agg(F.sum(size)).first()[0] or 1
+    flat = (size / total) ** (1 / temperature)
+    target = F.least(flat / (sizes.agg(F.sum(flat)).first()[0] or 1), size / total * max_boost)
+    parts = F.least(F.sum(target) / _WEIGHT_TOTAL, F.min(target) / _LEAST_WEIGHT)
+    weight = F.bround(target / (sizes.agg(parts).first()[0] or 1))
+    return sizes.select("source", weight.cast("bigint").alias("weight"))
 
 
 def schedule(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
@@ -65,42 +77,34 @@ def schedule(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int =
     A source's last block may be short. Sources without a positive weight have no place, and a null
     source is an unnamed one. Rows that share id and source are one document, null ids included.
     """
-    weights = {source: weight for source, weight in weights.items() if weight > 0}
-    sources = sorted(weights, key=lambda source: (source is None, source))
-    shares = [weights[source] for source in sources]
-    period, slots = sum(shares), earliest_deadline_first(shares)
-
-    members = docs.select("doc_id", "source").distinct().withColumn("stream", _stream_of(sources))
-    shuffled = ["stream", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
-    # A global sort numbers the rows, so a source of any size is spread over many tasks.
-    numbered = with_row_numbers(members, shuffled, "number")
-    extents = numbered.groupBy("stream").agg(F.min("number"), F.count("*")).collect()
-    firsts = {stream: first for stream, first, _ in extents}
-    blocks = {stream: -(-rows // block_rows) for stream, _, rows in extents}
-
-    def slot_of(stream: int, block: int) -> int:
-        return block // shares[stream] * period + slots[stream][block % shares[stream]]
-
-    streams = range(len(sources))
-    end = min((slot_of(stream, blocks.get(stream, 0)) for stream in streams), default=0)
-    one_period = docs.sparkSession.createDataFrame(_period_table(slots))
-    rank = F.col("number") - _per_stream([firsts.get(stream, 0) for stream in streams])
-    return (
-        numbered.withColumns({"rank": rank, "weight": _per_stream(shares)})
-        .selectExpr("*", f"rank DIV {block_rows} AS block", "block % weight AS turn")
-        .join(F.broadcast(one_period), ["stream", "turn"], "left")
-        .selectExpr(
-            "doc_id",
-            "source",
-            f"weight / {max(period, 1)} AS target_share",
-            "block",
-            f"block * {period} DIV weight AS release",
-            f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
-            f"block DIV weight * {period} + first_slot AS slot",
-            f"slot * {block_rows} + rank % {block_rows} AS position",
-        )
-        .withColumn("in_mix", is_true(F.col("slot") < end))
-    )
+    place = _place_in_short_period
+    if isinstance(weights, DataFrame):
+        weights = weights.select("source", "weight").filter("weight > 0")
+        period = weights.agg(F.sum("weight")).first()[0] or 0
+        if not isinstance(period, int):
+            raise ValueError("weights must be whole numbers")
+        if period <= MAX_PERIOD:
+            weights = dict(weights.collect())
+        else:
+            place = _place_in_long_period
+    else:
+        weights = {source: weight for source, weight in weights.items() if weight > 0}
+        period = sum(weights.values())
+
+    members = docs.select("doc_id", "source").distinct()
+    placed, end = place(members, weights, period, block_rows, seed)
+    # A block's number times a long period may exceed 64 bits.
+    elapsed = f"CAST(block AS DECIMAL(19)) * {period}"
+    return placed.selectExpr(
+        "doc_id",
+        "source",
+        f"weight / {max(period, 1)} AS target_share",
+        "block",
+        f"{elapsed} DIV weight AS release",
+        f"({elapsed} + {period} + weight - 1) DIV weight AS deadline",
+        f"block DIV weight * {period} + first_slot AS slot",
+        f"slot * {block_rows} + rank % {block_rows} AS position",
+    ).withColumn("in_mix", is_true(F.col("slot") < end))
 
 
 def mix(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
@@ -118,18 +122,113 @@ def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
     if not isinstance(period, int) or period > MAX_PERIOD:
         raise ValueError(f"weights must be whole numbers that add up to at most {MAX_PERIOD}")
     slots = [[] for _ in weights]
-    unreleased, released = [(0, source) for source in range(len(weights))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    cohorts = [_Cohort(source, 1, weight, weight) for source, weight in enumerate(weights)]
+    for source, _, slot in _deal(cohorts, period):
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // weights[source], source))
     return slots
 
 
+def _deal(cohorts: Sequence[_Cohort], period: int) -> Iterator[tuple[int, int, int]]:
+    """The stream, turn and slot of all turns, by earliest deadline and then by earliest cohort.
+
+    The streams of a cohort have the same releases and deadlines, so they simply go in rotation and
+    one counter serves them all.
+    """
+    unreleased, released = [(0, index) for index in range(len(cohorts))], []
+    dealt, slot = [0] * len(cohorts), 0
+    while released or unreleased:
+        if not released:
+            slot = max(slot, unreleased[0][0])
+        while unreleased and unreleased[0][0] <= slot:
+            _, index = heapq.heappop(unreleased)
+            _, size, weight, _ = cohorts[index]
+            deadline = -(-(dealt[index] // size + 1) * period // weight)
+            heapq.heappush(released, (deadline, index))
+        _, index = heapq.heappop(released)
+        first, size, weight, turns = cohorts[index]
+        yield first + dealt[index] % size, dealt[index] // size, slot
+        dealt[index] += 1
+        slot += 1
+        if dealt[index] < size * turns:
+            heapq.heappush(unreleased, (dealt[index] // size * period // weight, index))
+
+
+def _place_in_short_period(
+    members: DataFrame, weights: Mapping[str | None, int], period: int, block_rows: int, seed: int
+) -> tuple[DataFrame, int]:
+    """`members` with `weight`, `rank`, `block` and `first_slot`, and the slot that ends the mix."""
+    sources = sorted(weights, key=lambda source: (source is None, source))
+    shares = [weights[source] for source in sources]
+    slots = earliest_deadline_first(shares)
+
+    numbered = _shuffled(members.withColumn("stream", _stream_of(sources)), "stream", seed)
+    extents = numbered.groupBy("stream").agg(F.min("number"), F.count("*")).collect()
+    firsts = {stream: first for stream, first, _ in extents}
+    blocks = {stream: -(-rows // block_rows) for stream, _, rows in extents}
+
+    def slot_of(stream: int, block: int) -> int:
+        return block // shares[stream] * period + slots[stream][block % shares[stream]]
+
+    streams = range(len(sources))
+    end = min((slot_of(stream, blocks.get(stream, 0)) for stream in streams), default=0)
+    one_period = members.sparkSession.createDataFrame(_period_table(slots))
+    rank = F.col("number") - _per_stream([firsts.get(stream, 0) for stream in streams])
+    ranked = numbered.withColumns({"rank": rank, "weight": _per_stream(shares)})
+    ranked = _with_turns(ranked, block_rows)
+    return ranked.join(F.broadcast(one_period), ["stream", "turn"], "left"), end
+
+
+def _place_in_long_period(
+    members: DataFrame, weights: DataFrame, period: int, block_rows: int, seed: int
+) -> tuple[DataFrame, int]:
+    """The same for any number of sources, by joins. Equal deadlines go to the heavier source."""
+    weights = weights.withColumn("name", F.col("source"))
+    named = lookup(members, weights.select("source", "name"), ["source"])
+    numbered = _shuffled(named, "name", seed)
+    blocks = F.expr(f"(count(*) + {block_rows - 1}) DIV {block_rows}").alias("blocks")
+    extents = numbered.groupBy("name").agg(F.min("number").alias("first_number"), blocks)
+    streams = lookup(weights.drop("source"), extents, ["name"], match_nulls=True)
+    heaviest_first = [F.desc("weight"), F.asc_nulls_last("name")]
+    streams = with_row_numbers(streams.fillna({"blocks": 0}), heaviest_first, "stream")
+
+    turns = _needed_turns(streams, period)
+    lacking = streams.withColumn("turn", F.expr("blocks % weight")).join(turns, ["stream", "turn"])
+    end = lacking.selectExpr(f"min(blocks DIV weight * {period} + first_slot)").first()[0]
+    ranked = lookup(numbered, streams, ["name"], match_nulls=True)
+    ranked = _with_turns(ranked.withColumn("rank", F.expr("number - first_number")), block_rows)
+    return lookup(ranked, turns, ["stream", "turn"]), end
+
+
+def _needed_turns(streams: DataFrame, period: int) -> DataFrame:
+    """The slot of each stream's turns in the first period, up to the first block that it lacks.
+
+    Later turns fall after the end of the mix. The task holds one entry per distinct weight.
+    """
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cohorts = sorted(_Cohort(**row) for batch in batches for row in batch.to_pylist())
+        for turns in batched(_deal(cohorts, period), _TURNS_PER_BATCH):
+            yield pa.record_batch(dict(zip(("stream", "turn", "first_slot"), zip(*turns))))
+
+    by_weight = streams.groupBy("weight").agg(
+        F.min("stream").alias("first"),
+        F.count("*").alias("size"),
+        F.least("weight", F.max("blocks") + 1).alias("turns"),
+    )
+    schema = "stream bigint, turn bigint, first_slot bigint"
+    return materialize(by_weight.repartition(1).mapInArrow(deal, schema))
+
+
+def _shuffled(members: DataFrame, key: str, seed: int) -> DataFrame:
+    """A global sort gives each row its `number`, so any source is spread over many tasks."""
+    order = [key, F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
+    return with_row_numbers(members, order, "number")
+
+
+def _with_turns(ranked: DataFrame, block_rows: int) -> DataFrame:
+    return ranked.selectExpr("*", f"rank DIV {block_rows} AS block", "block % weight AS turn")
+
+
 def _period_table(slots: list[list[int]]) -> pa.Table:
     """The slot of each source's every turn in the first period."""
     turns = [

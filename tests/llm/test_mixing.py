@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from feedops.llm import queries
 from feedops.llm.mixing import earliest_deadline_first, mix, schedule, tempered_weights
-from tests.helpers import records
+from tests.helpers import frame, records
 from tests.llm.corpora import documents, read_rows
 
 SOURCED = "doc_id bigint, source string"
@@ -77,11 +77,48 @@ def test_derived_weights_damp_a_hot_source_and_a_tiny_one_does_not_end_the_mix(s
         spark, sourced({"hot": 3_600, "a": 900, "b": 900, "c": 30, "tiny": 1}), SOURCED
     )
     weights = tempered_weights(docs)
-    assert set(weights) == {"hot", "a", "b", None}
-    assert weights["hot"] == pytest.approx(2 * weights["a"], abs=2)
+    by_source = dict(weights.collect())
+    assert set(by_source) == {"hot", "a", "b", "c", "tiny"}
+    assert by_source["hot"] == pytest.approx(2 * by_source["a"], abs=2)
     assert schedule(docs, weights).filter("in_mix").count() > 0.6 * docs.count()
 
 
+def test_a_hot_source_is_damped_beside_thousands_that_each_keep_their_own_share(as_if_large):
+    sizes = {"hot": 8_000, None: 5} | {f"s{number}": 4 + number % 9 for number in range(2_000)}
+    docs = documents(as_if_large, sourced(sizes), SOURCED)
+    rows = records(schedule(docs, tempered_weights(docs), block_rows=1))
+    roots = sum(map(math.sqrt, sizes.values()))
+    targets = {name: min(size**0.5 / roots, 1.5 * size / len(rows)) for name, size in sizes.items()}
+    total = sum(targets.values())
+    shares = {row["source"]: row["target_share"] for row in rows}
+    assert shares["hot"] < 0.02
+    assert shares == pytest.approx({name: part / total for name, part in targets.items()}, rel=0.01)
+    assert len({row["slot"] for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+    mixed, done = {row["slot"]: row["source"] for row in rows if row["in_mix"]}, Counter()
+    for slot in range(len(mixed)):
+        source = mixed[slot]
+        assert shares[source] * slot - 1 < done[source] < shares[source] * (slot + 1)
+        done[source] += 1
+    assert set(done) == set(sizes)
+    assert all(abs(done[name] - share * len(mixed)) < 1 for name, share in shares.items())
+
+
+def test_a_long_period_equals_a_schedule_made_slot_by_slot(spark):
+    weights = {"a": 700_001, "b": 200_000, "c": 200_000, None: 99_991}
+    docs = documents(spark, sourced({"a": 400, "b": 91, "c": 50, "d": 20, None: 20}), SOURCED)
+    table = frame(spark, "source string, weight bigint", list(weights.items()))
+    rows = records(schedule(docs, table, block_rows=3))
+    order = [list(weights)[source] for source in slot_by_slot(list(weights.values()), 300)]
+    end = [slot for slot, source in enumerate(order) if source == "c"][math.ceil(50 / 3)]
+
+    mixed = {(row["slot"], row["source"]) for row in rows if row["in_mix"]}
+    streams = {(slot, source if source in weights else None) for slot, source in mixed}
+    assert streams == set(enumerate(order[:end]))
+    assert len({row["position"] for row in rows}) == len(rows) == docs.count()
+
+
 def test_repeated_rows_share_a_place_and_unweighted_sources_have_none(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "b")], SOURCED)
     rows = records(schedule(docs, {"a": 1, "b": 0}, block_rows=1))
@@ -92,7 +129,7 @@ def test_repeated_rows_share_a_place_and_unweighted_sources_have_none(spark):
 
 def test_no_documents_give_no_weights_and_no_mix(spark):
     docs = documents(spark, [], SOURCED)
-    assert tempered_weights(docs) == {}
+    assert tempered_weights(docs).isEmpty() and schedule(docs, tempered_weights(docs)).isEmpty()
     assert schedule(docs, {}).isEmpty() and mix(docs, {"a": 1}).isEmpty()
 
 
