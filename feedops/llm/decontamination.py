@@ -39,7 +39,8 @@ class Decontaminator:
 
     An item has leaked into a document if consistent alignments cover `min_coverage` of its words,
     or one alone covers `passage_words`. An item shorter than a window must match whole. One with
-    fewer than `min_item_words` words, or a null text, identifies nothing and is ignored.
+    fewer than `min_item_words` words, or a null text, identifies nothing and is ignored. A passage
+    with less than half a window of literal words, such as a row of numbers, matches only as it is.
     """
 
     window_words: int = 6
@@ -129,9 +130,9 @@ def _windows(batch: pa.RecordBatch, widths: Iterable[int], bloom: np.ndarray | N
     templates, parts = Templates(batch["text"].to_pylist()), []
     for width in widths:
         for reading in READINGS:
-            hashes = templates.window_hashes(reading, width)
-            starts = np.arange(len(hashes)) if bloom is None else _passing(hashes, bloom)
-            parts.append(templates.windows(reading, width, starts, hashes))
+            starts, hashes = templates.window_hashes(reading, width)
+            kept = slice(None) if bloom is None else _passing(hashes, bloom)
+            parts.append(templates.windows(reading, width, starts[kept], hashes[kept]))
     windows = pa.concat_tables(parts)
     for name in ("id", "text_hash"):
         windows = windows.append_column(name, batch[name].take(windows["row"]))
@@ -153,7 +154,7 @@ def _consistent_alignments(met: DataFrame) -> DataFrame:
     """The item words that each alignment has `covered`, and whether it `changed` a slot.
 
     Literal windows are aligned apart from the others, so a verbatim passage always counts. An
-    alignment has at most two windows per word of the item, which bounds what is gathered here.
+    alignment has at most eight windows per word of the item, which bounds what is gathered here.
     """
     is_literal = (F.col("reading") == READINGS[0]).alias("is_literal")
     shift = (F.col("position") - F.col("item_position")).alias("shift")

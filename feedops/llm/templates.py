@@ -73,13 +73,38 @@ class Templates:
         follows_number[self.offsets] = False
         self._kinds[(self._kinds == _UNIT) & ~follows_number[:-1]] = _LITERAL
 
-    def window_hashes(self, reading: int, width: int) -> np.ndarray:
-        """The hash of the template of the `width` words from each word on, even across texts."""
-        spans = SpanHashes(np.where(self._is_slot(self._kinds, reading), self._kinds, self._words))
-        return spans.of(slice(0, -width), slice(width, None)).view(np.int64)
+    def window_hashes(self, reading: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and template hashes of the windows of `width` words, even across texts.
+
+        A window that is mostly slots would match any list of numbers or names. So its hash also
+        takes in its text up to the nearest literal words that bring it to half a window of them.
+        It is listed once for each way to draw those words from before and after it. Hence every
+        window of a copied passage matches, if the passage has that many literal words anywhere.
+        """
+        is_slot, needed = self._is_slot(self._kinds, reading), (width + 1) // 2
+        spans = SpanHashes(np.where(is_slot, self._kinds, self._words))
+        literals_before = offsets_of(~is_slot)
+        missing = needed - (literals_before[width:] - literals_before[:-width])
+        plain, widened = np.flatnonzero(missing <= 0), np.flatnonzero(missing > 0)
+        starts, hashes = [plain], [spans.of(slice(0, -width), slice(width, None))[plain]]
+
+        # Literal words are counted from 1. One that does not exist lies outside every text.
+        literals = np.concatenate([[-1], np.flatnonzero(~is_slot), [len(is_slot)]])
+        rows = self.offsets.searchsorted(widened, "right") - 1
+        for before in range(needed + 1):
+            after = missing[widened] - before
+            first = literals.take(literals_before[widened] + 1 - before, mode="clip")
+            last = literals.take(literals_before[widened + width] + after, mode="clip")
+            begins, ends = np.minimum(first, widened), np.maximum(last + 1, widened + width)
+            fits = (after >= 0) & (begins >= self.offsets[rows]) & (ends <= self.offsets[rows + 1])
+            # Windows that are widened to the same span differ by their place in it.
+            places = (widened - begins)[fits].astype(np.uint64)
+            starts.append(widened[fits])
+            hashes.append(spans.of(begins[fits], ends[fits]) + places)
+        return np.concatenate(starts), np.concatenate(hashes).view(np.int64)
 
     def windows(self, reading: int, width: int, starts: np.ndarray, hashes: np.ndarray) -> pa.Table:
-        """The windows at `starts` that lie in one text and are at least half literal.
+        """The windows with these `starts` and `hashes` that lie in one text.
 
         Each has the `row` of its text, that text's number of `words`, its `position` there, its
         `template` hash, and the values of its slots: `names`, and `quantities` for the other kinds.
@@ -97,13 +122,13 @@ class Templates:
             "words": np.diff(self.offsets)[rows],
             "reading": np.full(len(starts), reading),
             "width": np.full(len(starts), width),
-            "template": hashes[starts],
+            "template": hashes,
             "position": starts - self.offsets[rows],
             "names": slots(is_slot & (kinds == _NAME)),
             "quantities": slots(is_slot & (kinds != _NAME)),
         }
         is_inside = starts + width <= self.offsets[rows + 1]
-        return pa.table(windows).filter(is_inside & (2 * is_slot.sum(axis=1) <= width))
+        return pa.table(windows).filter(is_inside)
 
     @staticmethod
     def _is_slot(kinds: np.ndarray, reading: int) -> np.ndarray:

@@ -55,6 +55,24 @@ def test_a_template_whose_slots_are_filled_inconsistently_is_another_question(sp
     assert leaks_of(spark, texts, [question()]) == []
 
 
+def test_questions_dense_in_slots_are_found_and_all_their_slots_are_checked(spark):
+    # The question and its variants are made up for the test.
+    item = "Tom drives 60 km in 2 hours. Ann drives 90 km in 3 hours. Who is faster?"
+    copy = "Bob drives 80 km in 4 hours. Eve drives 50 km in 5 hours. Who is faster?"
+    texts = [copy, f"{prose(1, 50)} {copy} {prose(2, 50)}"]
+    texts += [copy.replace("Eve", "Bob"), copy.replace("80 km", "80 miles")]
+    assert leaks_of(spark, texts, [item]) == [(0, 0, 1.0, True), (1, 0, 1.0, True)]
+
+
+def test_long_runs_of_slots_count_wherever_the_literal_words_stand(spark):
+    def listing(first: int, wording: str = "{} merged with {} gives {}") -> str:
+        runs = (range(start, start + 15) for start in (first, first + 20, first + 40))
+        return wording.format(*(" ".join(map(str, run)) for run in runs))
+
+    texts = [listing(300), f"7 8 {listing(400)} 9 apples", listing(300, "{} paid for {} of {}")]
+    assert leaks_of(spark, texts, [listing(200)]) == [(0, 0, 1.0, True), (1, 0, 1.0, True)]
+
+
 def test_long_passages_and_edited_copies_count_but_common_phrases_do_not(spark):
     words = prose(1, 40).split()
     edited = [word if place % 10 else "other words" for place, word in enumerate(words)]
