@@ -26,7 +26,6 @@ _PREFIXES = (4, 5, 7)
 
 # Of the 2^32 hash buckets, only those seen in a few toxic training texts have an embedding.
 _MIN_TEXTS = 3
-_MAX_BUCKETS = 2**15
 
 _FILTER_WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
@@ -112,12 +111,12 @@ class WordNetwork:
 
 
 def _telling_buckets(texts: HashedTexts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in most toxic texts, then in most texts, and by how much each raises the odds."""
+    """All buckets that are in enough toxic texts, and by how much each raises the odds."""
     held = [np.unique(words) for words in np.split(texts.buckets, texts.offsets[1:-1])]
     buckets, holders = np.unique(np.concatenate(held), return_counts=True)
     in_toxic = np.concatenate([buckets[:0], *compress(held, toxic)])
     toxic_holders = np.bincount(buckets.searchsorted(np.sort(in_toxic)), minlength=len(buckets))
-    chosen = np.lexsort((-holders, -toxic_holders))[:_MAX_BUCKETS]
+    chosen = np.lexsort((-holders, -toxic_holders))
     chosen = chosen[toxic_holders[chosen] >= _MIN_TEXTS]
     prior = (toxic.sum() + 1) / (len(toxic) + 2)
     share = (toxic_holders[chosen] + _PRIOR_TEXTS * prior) / (holders[chosen] + _PRIOR_TEXTS)

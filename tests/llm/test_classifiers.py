@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from feedops.llm import queries
 from feedops.llm.convnet import ConvNet, softmax
 from feedops.llm.language import LanguageIdentifier
 from feedops.llm.toxicity import Calibration, ToxicityClassifier
+from feedops.llm.word_network import HashedTexts, WordNetwork
 from tests.helpers import assert_same_rows, frame, records, tuples
 from tests.llm.corpora import documents, odd_rows, prose, read_rows
 
@@ -131,6 +133,17 @@ def test_a_score_depends_on_the_text_alone_and_on_all_of_it(spark):
     assert scores[10] == pytest.approx(scores[11]) and scores[1] == scores[2]
 
 
+def test_a_rare_insult_is_learned_beside_any_number_of_common_words():
+    common = [prose(seed, 500) for seed in range(40)]
+    insulting = [f"{prose(seed, 20)} {INSULT}" for seed in range(100, 104)]
+    texts = HashedTexts.of(pa.array(common * 10 + insulting))
+    toxic = np.repeat([0, 1], [len(common) * 5, len(common) * 5 + len(insulting)])
+    model = WordNetwork.train(texts, toxic, steps=20, seed=0)
+    assert np.isin(HashedTexts.of(pa.array([INSULT, *common])).buckets, model.buckets).all()
+    harmless, insult = model.margins(pa.array(["so very true", f"so very {INSULT}"]))
+    assert insult > harmless
+
+
 def test_thresholds_follow_labelled_texts_that_are_outside_the_sample(as_if_large):
     chance, vocabulary = random.Random(0), prose(0, 50).split()
 
