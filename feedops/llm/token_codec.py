@@ -7,8 +7,9 @@ the mixed probabilities of the ids that it has seen again. The rest of the scale
 next shorter context, and from order 0 to the plain bits of the id.
 
 A block of ids is cut into lanes that are coded in step and teach one shared model. The model starts
-empty in every block and is refreshed at growing intervals. The decoder does the same, so no model
-is stored. All of the model's arithmetic is in integers, so every machine decodes alike.
+empty in every block and is refreshed at growing, then even intervals until the lanes end. The
+decoder does the same, so no model is stored. All of the model's arithmetic is in integers, so every
+machine decodes alike.
 """
 
 from functools import cached_property
@@ -32,7 +33,11 @@ _LANE_IDS = 500
 _MIN_COUNTS = (1, 2, 3)
 
 # The steps after which the scales are rebuilt from all ids so far.
-_REFRESH_STEPS = (1, 4, 16, 56, 176)
+_EARLY_STEPS, _REFRESH_INTERVAL = (1, 4, 16, 56, 176), 120
+_REFRESH_STEPS = (*_EARLY_STEPS[:-1], *range(_EARLY_STEPS[-1], _LANE_IDS, _REFRESH_INTERVAL))
+
+# A flag in a block's first byte. Stored blocks that lack it were refreshed at the early steps only.
+_KEEPS_LEARNING = 0x80
 
 # Probabilities are multiples of 2^-24, and counts are discounted by three quarters.
 _PROBABILITY_BITS = 24
@@ -56,7 +61,8 @@ def compress(ids: np.ndarray) -> bytes:
     if ids.min() < 0 or id_bits > MAX_BITS:
         raise ValueError(f"token ids must be from 0 to {2**MAX_BITS - 1}")
     width, steps = _layout(len(ids))
-    model, coder = _Model(width, id_bits), RangeEncoder(width, steps * (len(_ORDERS) + 1))
+    model = _Model(width, id_bits, _REFRESH_STEPS)
+    coder = RangeEncoder(width, steps * (len(_ORDERS) + 1))
     ids = np.pad(ids.astype(_id_type(id_bits)), (0, width * steps - len(ids)))
     ids = _transposed(ids.reshape(width, steps))
     for step in ids:
@@ -65,15 +71,16 @@ def compress(ids: np.ndarray) -> bytes:
             lanes = scales.encode(coder, lanes, model.history[lanes], wanted[lanes])
         coder.put(lanes, wanted[lanes], 1, id_bits)
         model.learn(wanted)
-    return bytes([id_bits]) + coder.finish()
+    return bytes([id_bits | _KEEPS_LEARNING]) + coder.finish()
 
 
 def decompress(data: bytes, count: int) -> np.ndarray:
     """The `count` ids that `compress` turned into `data`."""
     if count == 0:
         return np.empty(0, np.uint32)
-    id_bits, (width, steps) = data[0], _layout(count)
-    model, coder = _Model(width, id_bits), RangeDecoder(data[1:], width)
+    id_bits, (width, steps) = data[0] & ~_KEEPS_LEARNING, _layout(count)
+    refreshes = _REFRESH_STEPS if data[0] & _KEEPS_LEARNING else _EARLY_STEPS
+    model, coder = _Model(width, id_bits, refreshes), RangeDecoder(data[1:], width)
     ids, found = np.empty((steps, width), _id_type(id_bits)), np.empty(width, np.int64)
     for step in range(steps):
         lanes = ALL_LANES
@@ -106,16 +113,16 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
 class _Model:
     """Each lane's `history`, which packs its last three ids, and the `scales` from order 2 down."""
 
-    def __init__(self, lanes: int, id_bits: int):
+    def __init__(self, lanes: int, id_bits: int, refreshes: tuple[int, ...]):
         self.history, self.scales = np.zeros(lanes, np.int64), []
-        self._id_bits, self._steps = id_bits, 0
-        self._seen = np.empty((_REFRESH_STEPS[-1], lanes), np.int64)
+        self._id_bits, self._refreshes, self._steps = id_bits, refreshes, 0
+        self._seen = np.empty((_LANE_IDS, lanes), np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         self.history = (_last_ids(self.history, 2, self._id_bits) << self._id_bits) | ids
-        self._seen[self._steps : self._steps + 1] = self.history
+        self._seen[self._steps] = self.history
         self._steps += 1
-        if self._steps in _REFRESH_STEPS:
+        if self._steps in self._refreshes:
             histories, self.scales = self._seen[: self._steps].ravel(), []
             for order in _ORDERS:
                 shorter = self.scales[0] if order else None

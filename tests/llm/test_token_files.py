@@ -97,6 +97,21 @@ def test_the_codec_learns_what_each_order_of_context_tells(order):
     assert (token_codec.decompress(code, len(ids)) == ids).all()
 
 
+@pytest.mark.parametrize("start", [180, 300])
+def test_the_codec_learns_ids_that_first_appear_late_in_the_lanes(start):
+    lanes = np.zeros((200, 500), np.int64)
+    lanes[:, start:] = 40_000 + np.arange(500 - start) % 7
+    code = token_codec.compress(lanes.ravel())
+    # An id that the model has not learned takes all of its 16 bits, and more for the escapes.
+    assert 8 * len(code) / lanes[:, start:].size < 20
+    assert (token_codec.decompress(code, lanes.size) == lanes.ravel()).all()
+
+
+def test_stored_blocks_with_only_the_early_refreshes_still_decode():
+    code = bytes.fromhex("030400a7b949031d4306aeff3fee40f4ef5dff")
+    assert (token_codec.decompress(code, 500) == np.arange(500) % 7).all()
+
+
 def test_ids_beyond_the_format_are_refused():
     with pytest.raises(ValueError, match="token ids"):
         token_codec.compress(np.array([2**MAX_BITS]))
