@@ -61,8 +61,8 @@ def links_within(nodes: Counted, squared_radius: float) -> DataFrame:
     queries = nodes.rows.select(F.col("node").alias("query_id"), "vector")
     items = nodes.rows.select(F.col("node").alias("item_id"), "vector")
 
-    def link(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        return _spanning_links(query_block, item_block, squared_radius)
+    def link(query_tile: pa.Table, item_tiles: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        return (_spanning_links(query_tile, tile, squared_radius) for tile in item_tiles)
 
     tiles = nodes.size / settings.TILE_ROWS.get(items.sparkSession)
     if tiles <= _MAX_UNPRUNED_TILES:

@@ -8,7 +8,7 @@ and the commonest tokens need no lookup at all (Xiao et al., "Top-k Set Similari
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from feedops import settings
 from feedops.execution import counted_together, materialize
 from feedops.functions.columns import evaluated_once
 from feedops.operators.keyed import lookup, top_per_key
-from feedops.operators.tiles import best_pairs, match_all, match_groups, strips
+from feedops.operators.tiles import best_pairs, leading_rows, match_all, match_groups, strips
 
 # Up to this many tiles of queries, a copy of each item per tile costs less than one per token.
 _MAX_UNROUTED_TILES = 16
@@ -48,12 +48,12 @@ def most_similar(
     fields = [queries.schema["query_id"], *items.drop("tokens").schema]
     schema = StructType(fields).add("similarity", DoubleType())
 
-    def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        return _search_tile(query_block, item_block, k, carry)
+    def search_tiles(query_tile: pa.Table, item_tiles: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        return _search_tiles(query_tile, item_tiles, k, carry)
 
     tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
     if asking.size <= _MAX_UNROUTED_TILES * tile_rows:
-        hits = match_all(asking, offered, search_tile, schema)
+        hits = match_all(asking, offered, search_tiles, schema)
     else:
         sides = counted_together(*needed_lookups(asking.rows, offered.rows, k))
         buckets = math.ceil(sum(side.size for side in sides) / tile_rows + 1) * _BUCKETS_PER_TILE
@@ -62,7 +62,7 @@ def most_similar(
             materialize(side.rows.withColumn("bucket", bucket).dropDuplicates(["bucket", own_id]))
             for side, own_id in zip(sides, ("query_id", "item_id"))
         )
-        hits = match_groups(*routed, ["bucket"], search_tile, schema).distinct()
+        hits = match_groups(*routed, ["bucket"], search_tiles, schema).distinct()
     top = top_per_key(hits, ["query_id"], [F.desc("similarity"), "item_id"], k)
     return top.select("query_id", "rank", "item_id", "similarity", *carry)
 
@@ -112,6 +112,18 @@ def _size_class(size: Column | str) -> Column:
     return F.floor(F.log(_SIZE_RATIO, size))
 
 
+def _search_tiles(
+    queries: pa.Table, tiles: Iterable[pa.Table], k: int, carry: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Each query's best `k` hits in all tiles."""
+    order, best = [("similarity", "descending"), ("item_id", "ascending")], []
+    for items in tiles:
+        found = pa.concat_tables([*best, _search_tile(queries, items, k, carry)])
+        best = [leading_rows(found, order, np.full(queries.num_rows, k))]
+    for hits in best:
+        yield hits.set_column(0, "query_id", queries["query_id"].take(hits["_query"]))
+
+
 def _search_tile(queries: pa.Table, items: pa.Table, k: int, carry: Sequence[str]) -> pa.Table:
     """Count shared tokens through an inverted index of the tile's items."""
     items = items.sort_by("item_id")
@@ -134,9 +146,8 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, carry: Sequence[str
         found.append((query[best], item[best], similarity[best]))
 
     query, item, similarity = map(np.concatenate, zip(*found))
-    query_ids = queries["query_id"].take(query)
     of_item = {name: items[name].take(item) for name in ("item_id", *carry)}
-    return pa.table({"query_id": query_ids, **of_item, "similarity": similarity})
+    return pa.table({"_query": query, **of_item, "similarity": similarity})
 
 
 def _postings(token_sets: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.retainedJobs": "100000",
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
