@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops.functions.ids import by_packed_id
 from feedops.jobs import training
 from feedops.jobs import users as jobs
 from feedops.plans import user_counts, user_history, user_quality
@@ -129,7 +130,7 @@ def users_cdc_flow(
         user_drops.land_drops(_raw(spark, folder).filter(is_due), landing)
         streams.run_user_flow(warehouse, landing, now)
     history, users = streams.stored_history(warehouse), streams.stored_users(warehouse)
-    return user_history.life_summaries(history, users)
+    return by_packed_id(user_history.life_summaries, history, users)
 
 
 def stream_users_change_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # By default a file stream silently skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# For Parquet files. Unlike Spark's default, it also shrinks text that never repeats, such as ids.
+COMPRESSION = "zstd"
+
 
 class SharedPath:
     """A path on the cluster's file system, for markers and receipts rather than for data."""

@@ -2,7 +2,8 @@
 
 Parquet files cannot be edited, and any real batch has keys in every file. So revisions go to a
 second, append-only table, and a view lets them take the place of the settled rows. Once enough of
-them have piled up they are merged in, which spreads the cost of a rewrite over many loads.
+them have piled up they are merged in, which spreads the cost of a rewrite over many loads. A load
+that is large enough to cause a merge by itself rewrites the table at once.
 """
 
 from collections.abc import Sequence
@@ -44,9 +45,7 @@ class KeyedTable:
             WHERE _age = 1"""
 
     def read(self) -> DataFrame:
-        if self._revisions.is_unwritten():
-            return self._settled.read()
-        return self._spark.sql(self.query())
+        return self._settled.read() if self._is_settled() else self._spark.sql(self.query())
 
     def read_before(self, load: Load) -> DataFrame:
         """The rows that `load` starts from. Store what derives from them before `revise`."""
@@ -56,7 +55,7 @@ class KeyedTable:
                 F.lit(None).cast(kind).alias(name) for name, kind in self._settled.read().dtypes
             ]
             return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.sql(self.query(load))
+        return self._settled.read() if self._is_settled() else self._spark.sql(self.query(load))
 
     def is_first(self, load: Load) -> bool:
         return self._settled.was_empty(load)
@@ -70,6 +69,24 @@ class KeyedTable:
             self._empty_revisions(loads)
         return written
 
+    def is_bulk(self, load: Load, changed_rows: int) -> bool:
+        """Whether a later load should `replace` the rows: it changes many and none is revised."""
+
+        def decide() -> bool:
+            return self._is_settled() and changed_rows >= max(self._most_revised_rows(), 1)
+
+        return not self.is_first(load) and load.once(f"{self._spec.name}-is-bulk", decide)
+
+    def replace(self, staged: DataFrame, load: Load) -> None:
+        """Let the rows that a bulk load has staged, one per key, take the place of all others."""
+        name, partition = self._spec.name, self._spec.partition
+        if partition is None:
+            self._settled.replace(staged)
+            return
+        value = F.col(partition).cast("string")
+        held = load.once(f"{name}-held", lambda: partition_values(self._settled.read(), value))
+        self._settled.replace_partitions(staged, including=held)
+
     def amend(self, load: Load, edit: Edit) -> None:
         """Edit the current rows of an unpartitioned table, and keep no earlier form of any row."""
         name = self._spec.name
@@ -77,6 +94,12 @@ class KeyedTable:
         self._settled.replace(load.stage(name, edit(self.read())))
         self._empty_revisions(loads)
 
+    def _is_settled(self) -> bool:
+        return self._revisions.is_unwritten() or self._revisions.read().isEmpty()
+
+    def _most_revised_rows(self) -> float:
+        return _MAX_REVISED_SHARE * self._settled.read().count()
+
     def _empty_revisions(self, loads: Sequence[str]) -> None:
         # Oldest first, so that no revision is ever left without the later ones of its key.
         for merged in loads:
@@ -87,13 +110,13 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, load: Load) -> int:
         if self.is_first(load):
-            return self._settled.replace(self._settled.clustered(rows))
+            return self._settled.replace(rows)
         last = self._revisions.read_before(load).agg(F.max("revision")).first()[0] or 0
         return self._revisions.append(rows.withColumn("revision", F.lit(last + 1)), load)
 
     def _loads_to_merge(self) -> list[str]:
         sizes = self._revision_sizes()
-        most_rows = _MAX_REVISED_SHARE * self._settled.read().count()
+        most_rows = self._most_revised_rows()
         is_due = len(sizes) >= _MAX_LOADS or sum(size["count"] for size in sizes) >= most_rows
         return [size[LOAD] for size in sizes] if is_due else []
 

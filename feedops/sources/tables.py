@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.execution import observed
-from feedops.sources.files import ANY_FILE_AGE, OwnFolder, SharedPath
+from feedops.sources.files import ANY_FILE_AGE, COMPRESSION, OwnFolder, SharedPath
 
 Metrics = dict[str, int | float | None]
 Edit = Callable[[DataFrame], DataFrame]
@@ -61,7 +61,7 @@ class Load:
         def write() -> str:
             folder = OwnFolder(self._staging, label)
             self._folders.append(folder)
-            rows.write.parquet(str(folder.path))
+            rows.write.parquet(str(folder.path), compression=COMPRESSION)
             return str(folder.path)
 
         return self._spark.read.schema(rows.schema).parquet(self.once(label, write))
@@ -173,8 +173,8 @@ class Table:
         layout = f"PARTITIONED BY ({partition} {self._spec.partition_type})" if partition else ""
         self._folder.make_folder()
         self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet
+                OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}')
                 {layout} LOCATION {sql_text(self._folder)}"""
         )
         if partition and not self._folder.is_empty():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedops import schemas, settings
 from feedops.functions.columns import TASK_POSITIONS, position_in_task
 from feedops.functions.times import SECOND_MICROS, format_utc, in_utc
+from feedops.operators.ranges import in_ranges
 from feedops.sources.files import ANY_FILE_AGE, SharedPath
 
 COLUMNS = (
@@ -49,15 +50,15 @@ def write_drop(changes: DataFrame, landing: str, dropped_at: datetime) -> str:
 
 
 def land_drops(raw: DataFrame, landing: str) -> None:
-    """Lay a raw change log out as one drop per `dropped_at`, each in `line_no` order."""
+    """Lay a raw change log out as one gzipped drop per `dropped_at`, each in `line_no` order."""
     (
-        raw.repartitionByRange("dropped_at", "line_no")
+        in_ranges(raw.select(*COLUMNS, "dropped_at", "line_no"), ["dropped_at", "line_no"])
         .withColumn("drop", _drop_name(F.col("dropped_at")))
         .sortWithinPartitions("drop", "line_no")
         .select(*COLUMNS, "drop")
         .write.options(**_WRITE_OPTIONS)
         .partitionBy("drop")
-        .csv(landing, mode="append")
+        .csv(landing, mode="append", compression="gzip")
     )
 
 

@@ -1,10 +1,12 @@
 """Tables that hold the prevailing change of every user, deletes included."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from feedops.execution import materialize
+from feedops.functions.ids import by_packed_id
 from feedops.operators.keyed import rows_of_batch
 from feedops.operators.quality import drop_violations, rule_counters
 from feedops.plans.user_changes import USER_LOG, applicability_rules
@@ -18,20 +20,38 @@ class UserMerge:
 
     `changes` are the batch's applicable rows, and `before` the stored states of the users that they
     name. `winners` are the changes that prevail over those states, and so all that has to be
-    stored.
+    stored. Use either before the table is revised.
     """
 
+    table: KeyedTable
+    load: Load
     changes: DataFrame
-    before: DataFrame
-    winners: DataFrame
     metrics: Metrics
 
     @classmethod
     def plan(cls, table: KeyedTable, batch: DataFrame, load: Load) -> "UserMerge":
         rules = applicability_rules()
         metrics = batch.agg(*rule_counters(rules)).first().asDict()
-        changes = drop_violations(batch, rules)
-        before = table.read_before(load).select(batch.columns)
-        if not table.is_first(load):
-            before = materialize(rows_of_batch(before, changes, "id", metrics["kept_rows"]))
-        return cls(changes, before, USER_LOG.winners(before, changes), metrics)
+        return cls(table, load, drop_violations(batch, rules), metrics)
+
+    @cached_property
+    def before(self) -> DataFrame:
+        stored = self._stored()
+        if self.table.is_first(self.load):
+            return stored
+        return materialize(rows_of_batch(stored, self.changes, "id", self.metrics["kept_rows"]))
+
+    @property
+    def winners(self) -> DataFrame:
+        return by_packed_id(USER_LOG.winners, self.before, self.changes)
+
+    def store(self) -> None:
+        """Write the winners, or fold a large batch together with all states in one shuffle."""
+        if self.table.is_bulk(self.load, self.metrics["kept_rows"]):
+            states = by_packed_id(USER_LOG.latest, self._stored().unionByName(self.changes))
+            self.table.replace(self.load.stage("states", states), self.load)
+        else:
+            self.table.revise(self.winners, self.load)
+
+    def _stored(self) -> DataFrame:
+        return self.table.read_before(self.load).select(self.changes.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedops import schemas
 from feedops.execution import in_parallel, materialize, observed
+from feedops.functions.ids import by_packed_id
 from feedops.functions.times import in_utc, utc_day
 from feedops.operators.keyed import rows_of_batch
 from feedops.operators.quality import expect
@@ -39,6 +40,9 @@ _VERSION_COLUMNS = ("id", "timestamp", *PROFILE, f"timestamp AS {START}", END)
 # The partition of the intervals that have no end yet; it sorts after every real month.
 _OPEN_MONTH = date.max
 
+# A change opens one interval and cuts another short.
+_INTERVALS_PER_CHANGE = 2
+
 
 def run_user_flow(
     warehouse: Warehouse, landing: str, now: datetime, split_files: bool = False
@@ -95,13 +99,13 @@ def update_users(warehouse: Warehouse, changes: DataFrame) -> Counter:
     """Keep `users` current from a stream of typed changes.
 
     `users` is a view of `users_latest`, which also keeps the deletes so that no late change can
-    bring a deleted user back. A batch writes only the users that it changes.
+    bring a deleted user back. A small batch writes only the users that it changes.
     """
     state = _user_states(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> Metrics:
         merge = UserMerge.plan(state, batch, load)
-        state.revise(merge.winners, load)
+        merge.store()
         return merge.metrics
 
     return drain(warehouse, "update_users", changes.select(state.columns), apply)
@@ -111,8 +115,8 @@ def update_history(warehouse: Warehouse, changes: DataFrame, now: datetime) -> C
     """Log typed changes without personal details, and splice them into `users_anonymized`.
 
     That is a view of `users_intervals`, which also keeps the deletes. It is partitioned by the
-    month in which an interval ended, so a batch reads no month before its earliest change. It
-    writes only the intervals that it adds or cuts short.
+    month in which an interval ended, so a small batch reads no month before its earliest change.
+    It writes only the intervals that it adds or cuts short.
     """
     log, intervals = warehouse.table(schemas.USERS_CDC_ANONYMIZED), _intervals(warehouse)
 
@@ -122,14 +126,15 @@ def update_history(warehouse: Warehouse, changes: DataFrame, now: datetime) -> C
         size = log.append(applicable, load)
         logged = log.read_load(load)
         if intervals.is_first(load):
-            revised = USER_LOG.intervals(logged)
+            intervals.revise(_with_end_month(by_packed_id(USER_LOG.intervals, logged)), load)
+        elif intervals.is_bulk(load, size * _INTERVALS_PER_CHANGE):
+            spliced = by_packed_id(USER_LOG.splice, intervals.read_before(load), logged)
+            intervals.replace(load.stage("spliced", _with_end_month(spliced)), load)
         else:
             first_month = F.date_from_unix_date(F.lit(earliest.get["day"]))
             in_reach = intervals.read_before(load).filter(F.col("end_month") >= first_month)
             affected = materialize(rows_of_batch(in_reach, logged, "id", size))
-            revised = USER_LOG.revised_intervals(affected, logged)
-        end_month = F.coalesce(_month(F.col(END)), F.lit(_OPEN_MONTH))
-        intervals.revise(revised.withColumn("end_month", end_month), load)
+            intervals.revise(_with_end_month(USER_LOG.revised_intervals(affected, logged)), load)
         return counts.get
 
     return drain(warehouse, "update_history", anonymized(changes, in_utc(now).year), apply)
@@ -214,5 +219,9 @@ def _without_deletes(table: KeyedTable, columns: tuple[str, ...]) -> str:
     return f"SELECT {', '.join(columns)} FROM ({table.query()}) WHERE NOT ({USER_LOG.delete_when})"
 
 
+def _with_end_month(intervals: DataFrame) -> DataFrame:
+    return intervals.withColumn("end_month", F.coalesce(_month(F.col(END)), F.lit(_OPEN_MONTH)))
+
+
 def _month(instant: Column) -> Column:
     return F.trunc(utc_day(instant), "month")
