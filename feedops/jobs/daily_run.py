@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedops import schemas
 from feedops.execution import in_parallel
+from feedops.functions.ids import packed_id
 from feedops.jobs.recommendations import recommend_for_history
 from feedops.jobs.users import publish_locations
 from feedops.jobs.weather import refresh_daily_stats
@@ -22,7 +23,7 @@ from feedops.sources.news_feed import stream_bodies
 from feedops.sources.places import default_places
 from feedops.sources.warehouse import Warehouse
 from feedops.streaming.news import import_news, ingest_news, update_collection
-from feedops.streaming.users import run_user_flow, stored_history
+from feedops.streaming.users import run_user_flow, stored_history, stored_users
 from feedops.streaming.weather import import_weather, ingest_weather
 
 # The methods of `DailyRun` that can also be started one by one, in an order that works.
@@ -116,11 +117,13 @@ class DailyRun:
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """For each table of a run, its rows and its distinct places, users or urls."""
+    # Unlike the views of these names, these join the revisions only if there are any.
+    views = {"users": stored_users(warehouse), "users_anonymized": stored_history(warehouse)}
 
     def values_of(name: str, values: str) -> DataFrame:
         listed = F.posexplode_outer(F.expr(values)).alias("index", "value")
-        rows = warehouse.read(name).select(F.lit(name).alias("table_name"), listed)
-        return rows.fillna({"index": 0})
+        rows = views[name] if name in views else warehouse.read(name)
+        return rows.select(F.lit(name).alias("table_name"), listed).fillna({"index": 0})
 
     # One row that counts for nothing keeps an empty table in the result.
     names = F.explode(F.lit(list(_COUNTED_VALUES))).alias("table_name")
@@ -130,6 +133,6 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
         .groupBy("table_name")
         .agg(
             F.count_if(F.col("index") == 0).alias("row_count"),
-            F.count_distinct("value").alias("distinct_count"),
+            F.count_distinct(packed_id("value")).alias("distinct_count"),
         )
     )

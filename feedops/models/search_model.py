@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from feedops import schemas
-from feedops.execution import Counted, counted, in_parallel
+from feedops.execution import counted, in_parallel
 from feedops.functions.columns import ColumnOrName, column
 from feedops.models.onnx_encoder import OnnxEncoder
 from feedops.operators.keyed import Measured, lookup
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import DEFAULT_DAYS, as_items, is_recent
-from feedops.plans.query_vectors import vectors_of, with_query_ids
+from feedops.plans.query_vectors import add_query_ids, vectors_of
 from feedops.plans.search import DEFAULT_HITS, search_hits
 from feedops.sources.files import SharedPath
 from feedops.sources.result_json import format_hits
@@ -77,25 +77,22 @@ class SearchModel:
 
         `query` is a text column or a struct with a text field `query`. `rows` is read twice.
         """
-        rows = rows.withColumn("_query", _query_text(rows, column(query)))
-        distinct = rows.select(F.col("_query").alias("query")).distinct()
+        rows = add_query_ids(rows, _query_text(rows, column(query)), "_search", self.embedder)
+        searches = rows.select(F.col("_search").alias("query_id")).dropna()
         days = self.n_days_ago if n_days_ago is None else n_days_ago
         details, recent = ["title", "published_epoch"], self.collection.filter(is_recent(now, days))
-        texts, items = in_parallel(
+        queries, items = in_parallel(
             rows.sparkSession,
-            lambda: Measured.of(with_query_ids(distinct, "query", self.embedder)),
+            lambda: counted(vectors_of(searches, self.embedder)),
             lambda: counted(as_items(recent).select("item_id", "vector", *details)),
         )
-        queries = Counted(vectors_of(texts.rows, self.embedder), texts.row_count)
         hits = nearest(queries, items, self.n if n is None else n, carry=details)
-        searches = texts.broadcast_if_small().toDF("_query", "_search")
         answers = Measured.of(_formatted(hits)).broadcast_if_small()
         never_null = {
             "result": F.coalesce("result", F.lit("[]")),
             "hit_urls": F.coalesce("hit_urls", F.array()),
         }
-        answered = lookup(lookup(rows, searches, ["_query"]), answers, ["_search"])
-        return answered.withColumns(never_null).drop("_query", "_search")
+        return lookup(rows, answers, ["_search"]).withColumns(never_null).drop("_search")
 
 
 def _formatted(hits: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from feedops.functions.columns import evaluated_once
 from feedops.functions.vectors import add_up, is_usable, unit_length
-from feedops.operators.keyed import lookup
+from feedops.operators.keyed import Measured, lookup
 from feedops.plans.collection import TextEncoder
 
 Embedder = DataFrame | TextEncoder
 
+_MAX_CONSTANT_TERMS = 2_000
+
 
 def profile_query(with_age: bool = True) -> Column:
     """The search text of a profile, such as `30代 女性 東京 温泉`; null parts are skipped."""
@@ -32,6 +34,24 @@ def with_query_ids(rows: DataFrame, key: str, embedder: Embedder) -> DataFrame:
     return known.groupBy(key).agg(query_id)
 
 
+def add_query_ids(rows: DataFrame, text: Column, name: str, embedder: Embedder) -> DataFrame:
+    """Add the `query_id` of `text` as the column `name`, null where the text cannot be embedded.
+
+    A short list of terms becomes a constant, which makes this a projection without a shuffle.
+    """
+    if not isinstance(embedder, DataFrame):
+        return rows.withColumn(name, text)
+    listed = _usable(embedder).select("term").limit(_MAX_CONSTANT_TERMS + 1).collect()
+    if len(listed) > _MAX_CONSTANT_TERMS:
+        texts = with_query_ids(rows.select(text.alias("query")).distinct(), "query", embedder)
+        ids = Measured.of(texts).broadcast_if_small().toDF("_text", name)
+        return lookup(rows.withColumn("_text", text), ids, ["_text"]).drop("_text")
+    known = F.filter(F.split(text, " "), lambda term: term.isin([row.term for row in listed]))
+    query_id = F.array_join(F.sort_array(known), " ")
+    rows = rows.withColumn(name, evaluated_once(query_id))
+    return rows.withColumn(name, F.nullif(name, F.lit("")))
+
+
 def vectors_of(rows: DataFrame, embedder: Embedder) -> DataFrame:
     """The `vector` of each distinct `query_id` in `rows`, unless its terms add up to zero."""
     searches = rows.select("query_id").distinct()

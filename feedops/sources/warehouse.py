@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from feedops.execution import observed
 from feedops.session import scratch_folder
-from feedops.sources.files import SharedPath
+from feedops.sources.files import COMPRESSION, SharedPath
 from feedops.sources.tables import LOAD, Load, Metrics, Table, TableSpec, sql_text
 
 logger = logging.getLogger(__name__)
 
+# Many rows share long values, such as lists of hits. Once a Parquet dictionary is full, by default
+# at 1 MiB, each further row stores its own copy.
+_LARGE_DICTIONARIES = {"parquet.dictionary.page.size": 16 * 1024**2}
+
 
 class Warehouse:
     """A catalog schema whose folder holds tables, stream checkpoints, models and receipts.
@@ -63,6 +67,8 @@ class Warehouse:
             partitionBy=partition,
             path=str(self.root / name),
             partitionOverwriteMode="static",
+            compression=COMPRESSION,
+            **_LARGE_DICTIONARIES,
         )
         return totals.get["size"]
 

@@ -14,6 +14,9 @@ from feedops.sources.warehouse import Warehouse
 from feedops.sources.weather_feed import covered_days, hourly_rows, is_well_formed
 from feedops.streaming.runner import drain
 
+# Each task can write a file for each of this many days, which spares the rows a second shuffle.
+_FEW_DAYS = 31
+
 
 def import_weather(warehouse: Warehouse, hours: DataFrame) -> Metrics:
     """Start the `weather` table from existing rows, before any ingest. Later calls do nothing."""
@@ -43,9 +46,10 @@ def ingest_weather(warehouse: Warehouse, responses: DataFrame) -> Counter:
         merged = WEATHER_UPSERT.apply(
             stored, hourly_rows(batch), max(most_pulls.values(), default=0)
         )
+        hours = dated_hours(merged)
         return table.rewrite(
             load,
-            table.clustered(dated_hours(merged)),
+            hours if len(most_pulls) <= _FEW_DAYS else table.clustered(hours),
             num_inserted_rows=F.count_if(F.col("inserted") > 0),
             num_updated_rows=F.coalesce(F.sum("updated"), F.lit(0)),
         )
