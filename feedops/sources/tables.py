@@ -26,6 +26,8 @@ LOAD = "load_id"
 # Put before the name of a load whose rows were edited afterwards.
 _AMENDED = "amended-"
 
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 8
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -181,6 +183,7 @@ class Table:
             self._spark.catalog.recoverPartitions(self.name)
 
     def _overwrite(self, rows: DataFrame, **totals: Column) -> dict:
+        _write_unsorted(rows.sparkSession)
         rows, measured = observed(rows, **totals) if totals else (rows, None)
         rows.select(*self.columns).write.insertInto(self.name, overwrite=True)
         self._spark.catalog.refreshTable(self.name)
@@ -195,3 +198,12 @@ def partition_values(rows: DataFrame, partition: Column | str) -> list:
 def sql_text(value: object) -> str:
     """An SQL string literal, for the clauses that take no parameters."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write_unsorted(spark: SparkSession) -> None:
+    """Let a task write to a few partitions at once, unless the session names a number of its own.
+
+    By default a task first sorts all its rows by partition, even if they all belong to one.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
