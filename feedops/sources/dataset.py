@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedops import schemas
-from feedops.sources.files import ANY_FILE_AGE, SharedPath
+from feedops.sources.files import ANY_FILE_AGE, COMPRESSION, SharedPath
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Dataset:
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table as new files, which its streams pick up."""
-        rows.write.parquet(f"{self.folder}/{table}.parquet", mode="append")
+        rows.write.parquet(f"{self.folder}/{table}.parquet", mode="append", compression=COMPRESSION)
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table's files. The path is a glob, because a stream rejects a plain file."""

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from feedops import schemas
 from feedops.execution import counted, in_parallel, materialize
 from feedops.functions.columns import differs
+from feedops.functions.ids import by_packed_id
 from feedops.functions.times import in_utc
-from feedops.operators.keyed import lookup, rows_near_batch, top_per_key
+from feedops.operators.keyed import Measured, lookup, rows_near_batch, top_per_key
 from feedops.operators.nearest import nearest
 from feedops.plans.collection import SOURCE_COLUMNS, as_items, build_collection, is_recent
-from feedops.plans.query_vectors import profile_query, vectors_of, with_query_ids
+from feedops.plans.query_vectors import add_query_ids, profile_query, vectors_of
 from feedops.plans.search import DEFAULT_HITS
 from feedops.plans.user_changes import USER_LOG, anonymized, typed
 from feedops.sources.keyed_table import KeyedTable
@@ -73,7 +74,7 @@ def update_recommendations(
 
     def merge_profiles(rows: DataFrame, load: Load) -> tuple[DataFrame, Metrics]:
         merge = UserMerge.plan(live.profiles, rows, load)
-        changed = load.stage("profiles", _with_searches(materialize(merge.winners), term_vectors))
+        changed = load.stage("profiles", _with_searches(merge.winners, term_vectors))
         live.profiles.revise(changed, load)
         return changed.select("query_id").dropna(), merge.metrics
 
@@ -121,25 +122,37 @@ def emit_list_changes(warehouse: Warehouse, now: datetime) -> Metrics:
     def rank_in(urls: str) -> Column:
         return F.nullif(F.array_position(urls, F.col("url")), F.lit(0))
 
+    def side_by_side(users: DataFrame, before: DataFrame) -> DataFrame:
+        """Users are shuffled with the name of their search, and get its hits only afterwards."""
+        lists = Measured.of(live.searches.read().selectExpr("query_id", "hits.url AS urls"))
+        both = users.join(before, "user_id", "full")
+        filled = [F.coalesce(name, F.array()).alias(name) for name in ("urls", "old_urls")]
+        return lookup(both, lists.broadcast_if_small(), ["query_id"]).select("user_id", *filled)
+
+    def remember(both: DataFrame, changed: DataFrame, load: Load) -> int:
+        size = changed.count()
+        if emitted.is_bulk(load, size):
+            emitted.replace(both, load)
+        else:
+            emitted.revise(changed, load)
+        return size
+
     def apply(load: Load) -> Metrics:
-        lists = lookup(live.profiles.read(), live.searches.read(), ["query_id"], "inner")
+        users = live.profiles.read().selectExpr("id AS user_id", "query_id").dropna()
         before = emitted.read_before(load).withColumnRenamed("urls", "old_urls")
-        both = lists.selectExpr("id AS user_id", "hits.url AS urls").join(before, "user_id", "full")
-        both = both.withColumns(
-            {name: F.coalesce(name, F.array()) for name in ("urls", "old_urls")}
-        )
-        changed = load.stage("changed", both.filter("urls != old_urls"))
+        both = load.stage("lists", by_packed_id(side_by_side, users, before, key="user_id"))
+        changed = both.filter("urls != old_urls")
         moves = (
             changed.withColumn("url", F.explode(F.array_union("old_urls", "urls")))
             .withColumns({"old_rank": rank_in("old_urls"), "new_rank": rank_in("urls")})
             .filter(differs("old_rank", "new_rank"))
         )
-        rows, users = in_parallel(
+        rows, lists = in_parallel(
             warehouse.spark,
             lambda: feed.append(moves.withColumn("run_at", _first_run_time(load, now)), load),
-            lambda: emitted.revise(changed, load),
+            lambda: remember(both, changed, load),
         )
-        return {"emitted_rows": rows, "changed_lists": users}
+        return {"emitted_rows": rows, "changed_lists": lists}
 
     return warehouse.apply_next_load("emit_list_changes", apply)
 
@@ -151,8 +164,8 @@ def _first_run_time(load: Load, now: datetime) -> Column:
 
 def _with_searches(profiles: DataFrame, term_vectors: DataFrame) -> DataFrame:
     """Add the `query_id` of each profile; null for a delete and for one without a known term."""
-    texts = profiles.filter(~USER_LOG.is_delete).select("id", profile_query().alias("query"))
-    return profiles.join(with_query_ids(texts, "id", term_vectors), "id", "left")
+    text = F.when(~USER_LOG.is_delete, profile_query())
+    return add_query_ids(profiles, text, "query_id", term_vectors)
 
 
 def _changed_searches(
