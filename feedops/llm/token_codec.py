@@ -52,6 +52,9 @@ _SIZE_MASK = (1 << _SCALE_BITS) - 1
 _SPARE_SLOT_BITS, _MIN_SLOT_BITS = 2, 15
 _HASH_MULTIPLIER = 0x2545F4914F6CDD1D
 
+# The sorted runs of ids that recur, their counts, and the counts of their contexts.
+GramCounts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def compress(ids: np.ndarray) -> bytes:
     """Ids from 0 to 2^20 - 1 as bytes. Their number is not stored."""
@@ -116,17 +119,25 @@ class _Model:
     def __init__(self, lanes: int, id_bits: int, refreshes: tuple[int, ...]):
         self.history, self.scales = np.zeros(lanes, np.int64), []
         self._id_bits, self._refreshes, self._steps = id_bits, refreshes, 0
-        self._seen = np.empty((_LANE_IDS, lanes), np.int64)
+        self._fresh, self._seen = [], np.empty(0, np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         self.history = (_last_ids(self.history, 2, self._id_bits) << self._id_bits) | ids
-        self._seen[self._steps] = self.history
+        self._fresh.append(self.history)
         self._steps += 1
         if self._steps in self._refreshes:
-            histories, self.scales = self._seen[: self._steps].ravel(), []
-            for order in _ORDERS:
+            self._sort_in_fresh()
+            self.scales = []
+            for order, counted in enumerate(_count_grams(self._seen, self.history, self._id_bits)):
                 shorter = self.scales[0] if order else None
-                self.scales.insert(0, _Scales(histories, order, self._id_bits, shorter))
+                self.scales.insert(0, _Scales(counted, order, self._id_bits, shorter))
+
+    def _sort_in_fresh(self) -> None:
+        """Each history is sorted once. A stable sort of two sorted runs only merges them."""
+        settled = len(self._seen)
+        self._fresh, self._seen = [], np.concatenate([self._seen, *self._fresh])
+        self._seen[settled:].sort()
+        self._seen.sort(stable=True)
 
 
 class _Scales:
@@ -138,9 +149,9 @@ class _Scales:
     another's context; that costs some bits but decodes all the same.
     """
 
-    def __init__(self, histories: np.ndarray, order: int, id_bits: int, shorter: "_Scales | None"):
+    def __init__(self, counted: GramCounts, order: int, id_bits: int, shorter: "_Scales | None"):
         self._order, self._id_bits = order, id_bits
-        self._grams, counts, totals = _repeated_grams(histories, order, id_bits)
+        self._grams, counts, totals = counted
         contexts = self._grams >> id_bits
         prior = np.full(len(counts), 1 << (_PROBABILITY_BITS - id_bits))
         if shorter is not None:
@@ -245,18 +256,41 @@ def _last_ids(histories: np.ndarray, count: int, id_bits: int) -> np.ndarray:
     return histories & ((1 << (count * id_bits)) - 1)
 
 
-def _repeated_grams(
-    histories: np.ndarray, order: int, id_bits: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted runs of `order + 1` ids that recur, their counts, and those of their contexts."""
-    fits_word = (order + 1) * id_bits <= 32
-    grams = _last_ids(histories.astype(np.uint32) if fits_word else histories, order + 1, id_bits)
-    grams.sort()
+def _count_grams(histories: np.ndarray, latest: np.ndarray, id_bits: int) -> list[GramCounts]:
+    """The counts of every order, from order 0 up, given all sorted `histories` and the `latest`.
+
+    The contexts of one order are the grams of the next lower one, a step late: they hold a zero
+    for the start of each lane and lack the latest. So the lower orders need no sort of their own.
+    """
     # Of a run of n equal grams, all but the last `skip` have an equal one `skip` places on.
-    skip = _MIN_COUNTS[order] - 1
-    recurring = grams[skip:][grams[skip:] == grams[: max(len(grams) - skip, 0)]]
-    contexts = np.right_shift(grams, id_bits, out=grams)
-    firsts, bounds = run_starts(recurring), run_starts(contexts)
-    repeated, counts = recurring[firsts], np.diff(firsts, append=len(recurring)) + skip
-    totals = np.diff(bounds, append=len(grams))[contexts[bounds].searchsorted(repeated >> id_bits)]
-    return repeated.astype(np.int64), counts, totals
+    skip = _MIN_COUNTS[-1] - 1
+    grams, counts = _runs(histories[skip:].compress(histories[skip:] == histories[:-skip]))
+    contexts, totals = _runs(histories >> id_bits)
+    found = [(grams, counts + skip, totals[contexts.searchsorted(grams >> id_bits)])]
+    for order in reversed(_ORDERS[:-1]):
+        totals[0] -= len(latest)
+        grams, counts = _counted_in(_last_ids(latest, order + 1, id_bits), contexts, totals)
+        contexts = grams >> id_bits
+        firsts, kept = run_starts(contexts), np.flatnonzero(counts >= _MIN_COUNTS[order])
+        contexts, totals, grams = contexts[firsts], np.add.reduceat(counts, firsts), grams[kept]
+        found.insert(0, (grams, counts[kept], totals[contexts.searchsorted(grams >> id_bits)]))
+    return found
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among sorted values, and their counts."""
+    firsts = run_starts(values)
+    return gather(values, firsts), np.diff(firsts, append=len(values))
+
+
+def _counted_in(
+    more: np.ndarray, values: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct `values` and their `counts`, after a few `more` have occurred."""
+    more, times = np.unique(more, return_counts=True)
+    places = values.searchsorted(more)
+    is_new = gather(values, places) != more
+    values = np.insert(values, places[is_new], more[is_new])
+    counts = np.insert(counts, places[is_new], 0)
+    counts[places + is_new.cumsum() - is_new] += times
+    return values, counts
